@@ -5,24 +5,13 @@ time the greatest values win, compared in column order. The winner's values come
 filled from an older version. Rows and versions are merged along a timeline and never paired with each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import clock_hour, day_of, midnight
 from tillcast.functions.values import all_present
-from tillcast.operators.skew import salted_join
-
-
-def _packed(versions: DataFrame, keys: Sequence[str], since: str) -> DataFrame:
-    values = [name for name in versions.columns if name not in keys and name != since]
-    return versions.where(all_present(*keys, since)).select(*keys, since, F.struct(since, *values).alias("version"))
-
-
-def _newest_so_far(group: Sequence[str], order: Sequence[str | Column], last_row: int = Window.currentRow) -> Column:
-    frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    return F.last("version", ignorenulls=True).over(frame)
+from tillcast.operators.skew import HotKeys, in_sorted_blocks
 
 
 def as_of_join(
@@ -31,50 +20,44 @@ def as_of_join(
     keys: Sequence[str],
     at: str,
     since: str,
-    row_id: str,
-    time_slice: Callable[[str], Column] = clock_hour,
+    row_id: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the struct ``version`` that held at each row's time ``at``; null without one, or for a null key or time.
 
-    One key may own most rows or most versions. Equal questions are therefore asked once, and each key's timeline is
-    cut into slices that are walked in parallel, each seeded with the last version of the slices before it.
+    Ordinary keys take one shuffle. The timeline of a key that owns very many rows or versions is cut into blocks, for
+    which ``row_id`` has to tell apart the rows of one key and time. Pass ``hot`` if cheaper tables can find such keys.
     """
-    questions = rows.where(all_present(*keys, at)).select(*keys, at, F.lit(True).alias("asked"))
-    timeline = (
-        questions.unionByName(_packed(versions, keys, since).withColumnRenamed(since, at), allowMissingColumns=True)
-        .groupBy(*keys, at)
-        .agg(F.max("version").alias("version"), F.max("asked").alias("asked"))
-        .withColumn("slice", time_slice(at))
+    values = [name for name in versions.columns if name not in keys and name != since]
+    changes = versions.where(all_present(*keys, since)).select(
+        *keys, F.col(since).alias(at), F.struct(since, *values).alias("version")
     )
-    seeds = (
-        timeline.groupBy(*keys, "slice")
-        .agg(F.max("version").alias("version"), F.max("asked").alias("asked"))
-        .withColumn("version", _newest_so_far(keys, ["slice"], last_row=-1))
-        .where("asked")
-        .drop("asked")
+    questions = rows.withColumn("asks", F.lit(True))
+    timeline = questions.unionByName(changes, allowMissingColumns=True)
+    hot = HotKeys.of(timeline, keys) if hot is None else hot
+    if not hot:
+        return _walk(timeline, keys, at).select(*rows.columns, "version")
+
+    ordinary, crowded = hot.split(timeline)
+    winners = crowded.where("asks IS NULL").groupBy(*keys, at).agg(F.max("version").alias("version"))
+    blocks = in_sorted_blocks(
+        crowded.where("asks").unionByName(winners, allowMissingColumns=True), [*keys, at, "asks", *row_id]
     )
-    answers = (
-        timeline.unionByName(seeds, allowMissingColumns=True)
-        .withColumn("version", _newest_so_far([*keys, "slice"], [F.asc_nulls_first(at)]))
-        .where(F.col("asked") & F.col("version").isNotNull())
-        .select(*keys, at, "version")
+    # A block inherits the last version of the blocks before it. Having no time, that version sorts first.
+    inherited = (
+        blocks.groupBy(*keys, "block")
+        .agg(F.max("version").alias("version"))
+        .withColumn("version", _newest_so_far(keys, ["block"], last_row=-1))
     )
-    return salted_join(rows, answers, [*keys, at], [row_id], "left")
+    walked = _walk(blocks.unionByName(inherited, allowMissingColumns=True), [*keys, "block"], at)
+    return _walk(ordinary, keys, at).unionByName(walked.drop("block")).select(*rows.columns, "version")
 
 
-def as_of_day_start(days: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str) -> DataFrame:
-    """Add the struct ``version`` that held when each day began, to rows that are unique per key and ``day``.
+def _walk(timeline: DataFrame, group: Sequence[str], at: str) -> DataFrame:
+    """The rows that ask, each with the last version before it. At equal times versions come first, greatest last."""
+    return timeline.withColumn("version", _newest_so_far(group, [at, "asks", "version"])).where("asks")
 
-    Only the last version before each midnight matters, so a key's timeline has at most two rows per calendar day.
-    """
-    first_day_seen = F.date_add(day_of(since), (F.col(since) > midnight(day_of(since))).cast("int"))
-    openings = (
-        _packed(versions, keys, since).groupBy(*keys, first_day_seen.alias(day)).agg(F.max("version").alias("version"))
-    )
-    return (
-        days.withColumn("asked", F.lit(True))
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumn("version", _newest_so_far(keys, [day, F.asc_nulls_first("asked")]))
-        .where("asked")
-        .drop("asked")
-    )
+
+def _newest_so_far(group: Sequence[str], order: Sequence[str], last_row: int = Window.currentRow) -> Column:
+    frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    return F.last("version", ignorenulls=True).over(frame)

@@ -8,18 +8,15 @@ trees iterate over, and no sampling or row order affects them.
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.curve import array_sum
 from tillcast.functions.dates import is_weekend
 from tillcast.functions.values import hash_bucket, non_negative
 from tillcast.operators.feature_store import FEATURE_DEFAULTS, ITEM_BUCKETS, RESTAURANT_BUCKETS
-from tillcast.operators.features import WINDOW_DAYS
-from tillcast.schemas import SERIES
+from tillcast.operators.features import WINDOW_DAYS, week_statistics
 from tillcast.sources.locations import materialize
 
 MODEL_VERSION = "boosted_v1"
@@ -46,51 +43,12 @@ class BoostingSettings:
 DEFAULT_BOOSTING = BoostingSettings()
 
 
-def _log_units(units: str) -> Column:
-    return F.when(F.col(units).isNotNull(), F.log1p(non_negative(units)))
-
-
-def _log_level() -> Column:
-    return F.coalesce(_log_units("demand_rolling_mean_7"), F.log1p(F.lit(FEATURE_DEFAULTS["demand_rolling_mean_7"])))
-
-
-def _categories() -> dict[str, tuple[Column, int]]:
-    """Each input as a category from 0, null if it is missing, with the number of its categories."""
-
-    def cut(value: Column, edges: tuple[float, ...]) -> tuple[Column, int]:
-        return sum((value > edge).cast("int") for edge in edges), len(edges) + 1
-
-    # Once there is a level to scale by, an id adds little. Without one, it is all that tells series apart.
-    cold = F.col("demand_rolling_mean_7").isNull()
-    return {
-        "store_bucket": (F.when(cold, hash_bucket("store", RESTAURANT_BUCKETS)), RESTAURANT_BUCKETS),
-        "item_bucket": (F.when(cold, hash_bucket("item", ITEM_BUCKETS)), ITEM_BUCKETS),
-        "weekday": (F.weekday("date"), 7),
-        "month": (F.month("date") - 1, 12),
-        "weekend": (is_weekend("date"), 2),
-        "lag_1": cut(_log_units("demand_lag_1") - F.col("log_level"), LAG_EDGES),
-        "lag_7": cut(_log_units("demand_lag_7") - F.col("log_level"), LAG_EDGES),
-        "level": cut(F.col("log_level"), LEVEL_EDGES),
-        "spread": cut(F.col("demand_rolling_std_7") / F.exp("log_level"), SPREAD_EDGES),
-    }
-
-
-def _inputs() -> dict[str, Column]:
-    """The categories with one more for a missing value, and the metadata that marks them as unordered for the trees."""
-    return {
-        f"input_{name}": F.coalesce(category, F.lit(count)).alias(
-            f"input_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-        )
-        for name, (category, count) in _categories().items()
-    }
-
-
-def train(featured_days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> PipelineModel | None:
+def train(featured_days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> GBTRegressionModel | None:
     """Train on sales days that carry their window features. There is no model if there are no days."""
     inputs = _inputs()
     ratio = F.greatest(F.least(_log_units("sales") - F.col("log_level"), F.lit(MAX_LOG_RATIO)), F.lit(-MAX_LOG_RATIO))
     cells = materialize(
-        featured_days.withColumn("log_level", _log_level())
+        _on_log_scale(featured_days)
         .select(*inputs.values(), ratio.alias("ratio"))
         .groupBy(*inputs)
         .agg(F.avg("ratio").alias("label"), F.count("*").alias("days")),
@@ -107,53 +65,79 @@ def train(featured_days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTIN
         maxBins=max(RESTAURANT_BUCKETS, ITEM_BUCKETS) + 1,
         seed=0,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), trees]).fit(cells)
+    return trees.fit(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells))
 
 
-def predict(model: PipelineModel | None, featured_days: DataFrame) -> DataFrame:
+def predict(model: GBTRegressionModel | None, featured_days: DataFrame) -> DataFrame:
     """Add ``predicted`` units to rows with a series, a date and window features. Without a model, it is the level."""
-    return _predict(model, featured_days, _inputs())
-
-
-def _predict(model: PipelineModel | None, featured_days: DataFrame, inputs: dict[str, Column]) -> DataFrame:
-    rows = featured_days.withColumn("log_level", _log_level()).select("*", *inputs.values())
-    ratios = model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
+    inputs = _inputs()
+    rows = _on_log_scale(featured_days).select("*", *inputs.values())
+    if model is None:
+        ratios = rows.withColumn("prediction", F.lit(0.0))
+    else:
+        ratios = model.transform(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows))
     predicted = non_negative(F.expm1(F.col("log_level") + F.col("prediction")))
     return ratios.select(*featured_days.columns, predicted.alias("predicted"))
 
 
-def weeks_ending(days: DataFrame, last_day: Column) -> DataFrame:
-    """Per series, ``last_day`` as ``date``, and the sales of that day and the six before it in ``recent``.
+def known_week(last_day: Column) -> Column:
+    """A map from weekday to sales, for those of the seven days up to ``last_day`` that are in a series' ``history``."""
+    week = F.filter("history", lambda entry: F.datediff(last_day, entry["date"]).between(0, WINDOW_DAYS - 1))
+    by_weekday = F.transform(week, lambda entry: F.struct(F.weekday(entry["date"]), entry["sales"].cast("double")))
+    return F.map_from_entries(by_weekday).alias("known_week")
+
+
+def predict_ahead(model: GBTRegressionModel | None, days: DataFrame) -> DataFrame:
+    """Add ``predicted`` units to rows with a series, its ``known_week``, and a ``date`` any number of days after it.
 
-    The array runs from the newest day back and is null where a day is missing.
+    The days in between have not been sold yet. The known week stands in for the week before the date, and its mean
+    for the day before, so every date is predicted in one pass and errors do not feed on each other.
     """
-    age = F.datediff("last_day", "date")
-    recent = [F.max(F.when(age == days_back, F.col("sales").cast("double"))) for days_back in range(WINDOW_DAYS)]
-    weeks = days.withColumn("last_day", last_day).where(age < WINDOW_DAYS).groupBy(*SERIES, "last_day")
-    return weeks.agg(F.array(*recent).alias("recent")).withColumnRenamed("last_day", "date")
+    week = [F.try_element_at("known_week", F.lit(weekday)) for weekday in range(WINDOW_DAYS)]
+    featured = days.withColumns(week_statistics(week)).withColumns({
+        "demand_lag_1": F.col("demand_rolling_mean_7"),
+        "demand_lag_7": F.try_element_at("known_week", F.weekday("date")),
+    })
+    return predict(model, featured).select(*days.columns, "predicted")
 
 
-def forecast(model: PipelineModel | None, last_weeks: DataFrame, horizon: int) -> DataFrame:
-    """``yhat`` for the ``horizon`` days after each row of ``weeks_ending``, feeding every predicted day into the next.
+def _log_units(units: str) -> Column:
+    return F.when(F.col(units).isNotNull(), F.log1p(non_negative(units)))
 
-    All steps run on that one row, without a shuffle.
-    """
-    known = F.array_compact(F.slice("recent", 1, WINDOW_DAYS))
-    mean = F.try_divide(array_sum(known), F.size(known))
-    squares = array_sum(F.transform(known, lambda units: units * units)) - F.size(known) * mean**2
-    next_day = {
-        "date": F.date_add("date", 1),
-        "demand_lag_1": F.col("recent")[0],
-        "demand_lag_7": F.col("recent")[WINDOW_DAYS - 1],
-        "demand_rolling_mean_7": mean,
-        "demand_rolling_std_7": F.when(F.size(known) > 1, F.sqrt(non_negative(squares) / (F.size(known) - 1))),
+
+def _on_log_scale(featured_days: DataFrame) -> DataFrame:
+    """Add the series' recent ``log_level``, and the two lags and the week's spread relative to it."""
+    default_level = F.log1p(F.lit(FEATURE_DEFAULTS["demand_rolling_mean_7"]))
+    levelled = featured_days.withColumn("log_level", F.coalesce(_log_units("demand_rolling_mean_7"), default_level))
+    return levelled.withColumns({
+        "relative_lag_1": _log_units("demand_lag_1") - F.col("log_level"),
+        "relative_lag_7": _log_units("demand_lag_7") - F.col("log_level"),
+        "relative_spread": F.col("demand_rolling_std_7") / F.exp("log_level"),
+    })
+
+
+def _inputs() -> dict[str, Column]:
+    """The trees' inputs by name, as unordered categories of which the last stands for a missing value."""
+
+    def cut(name: str, edges: tuple[float, ...]) -> tuple[Column, int]:
+        return sum((F.col(name) > edge).cast("int") for edge in edges), len(edges) + 1
+
+    # Once there is a level to scale by, an id adds little. Without one, it is all that tells series apart.
+    no_level = F.col("demand_rolling_mean_7").isNull()
+    categories = {
+        "store_input": (F.when(no_level, hash_bucket("store", RESTAURANT_BUCKETS)), RESTAURANT_BUCKETS),
+        "item_input": (F.when(no_level, hash_bucket("item", ITEM_BUCKETS)), ITEM_BUCKETS),
+        "weekday_input": (F.weekday("date"), 7),
+        "month_input": (F.month("date") - 1, 12),
+        "weekend_input": (is_weekend("date"), 2),
+        "lag_1_input": cut("relative_lag_1", LAG_EDGES),
+        "lag_7_input": cut("relative_lag_7", LAG_EDGES),
+        "level_input": cut("log_level", LEVEL_EDGES),
+        "spread_input": cut("relative_spread", SPREAD_EDGES),
+    }
+    return {
+        name: F.coalesce(category, F.lit(count)).alias(
+            name, metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+        )
+        for name, (category, count) in categories.items()
     }
-    rows, inputs = last_weeks, _inputs()
-    for _ in range(horizon):
-        predicted = _predict(model, rows.withColumns(next_day), inputs)
-        rows = predicted.select(*SERIES, "date", F.concat(F.array("predicted"), "recent").alias("recent"))
-    # Stored, the steps are out of reach of the optimiser, which would copy them into any filter on their result.
-    paths = materialize(rows, "boosted_paths")
-    return paths.select(*SERIES, "date", F.posexplode(F.slice("recent", 1, horizon)).alias("days_back", "yhat")).select(
-        *SERIES, F.date_sub("date", "days_back").alias("forecast_date"), "yhat"
-    )

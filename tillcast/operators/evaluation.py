@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.values import non_negative
 from tillcast.operators.accuracy import error_metrics
-from tillcast.operators.fitting import fit, histories
+from tillcast.operators.fitting import fit
 from tillcast.operators.scoring import score
 from tillcast.schemas import SERIES
 from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings
 
 
+def days_following(cutoff: Column, horizon: int) -> Column:
+    """The entries of a series' ``history`` that lie in the ``horizon`` days after the cutoff."""
+    return F.filter("history", lambda entry: F.datediff(entry["date"], cutoff).between(1, horizon))
+
+
 def held_out_forecasts(
-    days: DataFrame,
+    series: DataFrame,
     cutoffs: Column,
     candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,),
     horizon: int = HORIZON_DAYS,
@@ -27,14 +32,13 @@ def held_out_forecasts(
 ) -> DataFrame:
     """Fit each series through each cutoff under each candidate, and forecast its sales days in the horizon after it.
 
-    ``cutoffs`` is an array of dates, and may be an aggregate over the series' days. A fit needs ``min_days`` days.
+    ``series`` are ``fitting.histories`` and ``cutoffs`` is an array of dates for each. A fit needs ``min_days`` days.
     """
     splits = (
-        histories(days, cutoffs.alias("cutoffs"))
-        .where(F.size("history") > min_days)
-        .select(*SERIES, "history", F.explode("cutoffs").alias("cutoff"))
+        series.where(F.size("history") > min_days)
+        .select(*SERIES, "history", F.explode(cutoffs).alias("cutoff"))
         .withColumns({
-            "held_out": F.filter("history", lambda entry: F.datediff(entry["date"], "cutoff").between(1, horizon)),
+            "held_out": days_following(F.col("cutoff"), horizon),
             "history": F.filter("history", lambda entry: entry["date"] <= F.col("cutoff")),
         })
     )
@@ -51,10 +55,10 @@ def held_out_forecasts(
 
 
 def last_days_held_out(
-    days: DataFrame, candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,), horizon: int = HORIZON_DAYS
+    series: DataFrame, candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,), horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """``held_out_forecasts`` of each series' own last ``horizon`` calendar days."""
-    return held_out_forecasts(days, F.array(F.date_sub(F.max("date"), horizon)), candidates, horizon)
+    return held_out_forecasts(series, F.array(F.date_sub("last_sales_date", horizon)), candidates, horizon)
 
 
 def holdout_errors(held_out: DataFrame) -> DataFrame:

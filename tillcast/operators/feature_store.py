@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates
+from tillcast.functions.parsing import parse_id
 from tillcast.functions.values import all_present, finite_or_null, hash_bucket
-from tillcast.operators.as_of import as_of_day_start, as_of_join
-from tillcast.operators.skew import keep_greatest
-from tillcast.schemas import CALENDAR_FEATURES, ENTITY, LAG_FEATURES, NUMERIC_FEATURES, SERIES
+from tillcast.operators.as_of import as_of_join
+from tillcast.operators.sales import condensed_reports, winning_reports
+from tillcast.operators.skew import HotKeys, keep_greatest
+from tillcast.schemas import CALENDAR_FEATURES, ENTITY, LAG_FEATURES, NUMERIC_FEATURES, SALES_KEY, SERIES
 from tillcast.settings import FEATURE_TTL_DAYS
 
 RESTAURANT_BUCKETS = 100
@@ -41,32 +43,30 @@ def features_as_of(
     """
     versions = features.select(*ENTITY, F.col("event_timestamp").alias("feature_timestamp"), *names)
     return (
-        as_of_join(lookups, versions, ENTITY, "event_timestamp", "feature_timestamp", "lookup_id")
+        as_of_join(lookups, versions, ENTITY, "event_timestamp", "feature_timestamp", ["lookup_id"])
         .withColumn("version", F.when(_is_live(F.col("event_timestamp"), ttl_days), F.col("version")))
         .select(*lookups.columns, "version.*")
     )
 
 
-def with_stored_lags(days: DataFrame, features: DataFrame, ttl_days: int = FEATURE_TTL_DAYS) -> DataFrame:
-    """Add the lag features known when each sales day began, with a ``status`` of found, expired or missing."""
-
-    def exact_number(text: str) -> Column:
-        number = F.col(text).try_cast("bigint")
-        return F.when(number.cast("string") == F.col(text), number)
-
+def with_stored_lags(sales: DataFrame, features: DataFrame, ttl_days: int = FEATURE_TTL_DAYS) -> DataFrame:
+    """The sales days with the lag features known when each began, and a ``status`` of found, expired or missing."""
     versions = features.select(
-        *(exact_number(text).alias(key) for text, key in zip(ENTITY, SERIES)),
+        *(parse_id(text).alias(key) for text, key in zip(ENTITY, SERIES)),
         F.col("event_timestamp").alias("feature_timestamp"),
         *LAG_FEATURES,
     )
-    live = _is_live(dates.midnight("date"), ttl_days)
+    # Features are attached before a day's winning report is picked, so that both steps share one shuffle.
+    reports = condensed_reports(sales).withColumn("day_start", dates.midnight("date"))
+    featured = as_of_join(reports, versions, SERIES, "day_start", "feature_timestamp", hot=HotKeys.of(versions, SERIES))
+    live = _is_live(F.col("day_start"), ttl_days)
     return (
-        as_of_day_start(days, versions, SERIES, "date", "feature_timestamp")
+        winning_reports(featured)
         .withColumns({
             "status": F.when(live, "found").when(~live, "expired").otherwise("missing"),
             "version": F.when(live, F.col("version")),
         })
-        .select(*days.columns, "status", "version.*")
+        .select(*SALES_KEY, "sales", "status", "version.*")
     )
 
 

@@ -1,5 +1,6 @@
 """Demand features computed from sales days and orders. No feature looks at its own day or a later one."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,46 +9,55 @@ from pyspark.sql import functions as F
 from tillcast.functions import dates
 from tillcast.functions.values import whole_units
 from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
+from tillcast.operators.sales import PRECEDENCE, by_date, condensed_reports, whole_series, winning_reports
 from tillcast.schemas import COMPUTED_FEATURES, SALES_KEY, SERIES, WINDOW_FEATURES
 
 WINDOW_DAYS = 7
 
 
-def calendar_days(first: int, last: int) -> WindowSpec:
-    """A series' rows from ``first`` to ``last`` calendar days after the current one. Gaps don't shift the frame."""
-    return Window.partitionBy(*SERIES).orderBy("day_number").rangeBetween(first, last)
+def week_statistics(week: Sequence[Column]) -> dict[str, Column]:
+    """The rolling mean and sample deviation of a week's sales, given as one column per day that is null if missing."""
+    known = sum(units.isNotNull().cast("int") for units in week)
+    mean = F.try_divide(sum(F.coalesce(units, F.lit(0.0)) for units in week), known)
+    # Measuring from one of the week's own values keeps the squares small, and exact for whole units.
+    offsets = [F.coalesce(units - F.coalesce(*week), F.lit(0.0)) for units in week]
+    squares = known * sum(offset * offset for offset in offsets) - sum(offsets) * sum(offsets)
+    deviation = F.when(known > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / (known * (known - 1))))
+    return {"demand_rolling_mean_7": mean, "demand_rolling_std_7": deviation}
 
 
-def with_day_number(days: DataFrame) -> DataFrame:
-    """Add the column that ``calendar_days`` orders by, so that all of its frames share one sort."""
-    return days.withColumn("day_number", F.unix_date("date"))
+def with_window_features(days: DataFrame) -> DataFrame:
+    """Add the sales 1 and 7 calendar days earlier, and the mean and sample deviation of the seven days before.
 
+    Missing days are left out and not taken as zeros. A series has one row per date, so the week before a day lies
+    within its seven preceding rows. Fetching those is twice as fast as sliding range frames, which Spark re-adds per row.
+    """
+    steps = range(1, WINDOW_DAYS + 1)
+    lagged = days.select(
+        "*",
+        *(F.datediff("date", F.lag("date", step).over(by_date())).alias(f"age_{step}") for step in steps),
+        *(F.lag("sales", step).over(by_date()).cast("double").alias(f"units_{step}") for step in steps),
+    )
+    earlier = [(F.col(f"age_{step}"), F.col(f"units_{step}")) for step in steps]
 
-def with_window_features(days: DataFrame, **extra: Column) -> DataFrame:
-    """Add the sales 1 and 7 days earlier, and the mean and sample deviation of the seven days before.
+    def sold(days_back: int) -> Column:
+        return F.coalesce(*(F.when(age == days_back, units) for age, units in earlier[:days_back]))
 
-    Missing days are left out and not taken as zeros. ``extra`` columns over ``calendar_days`` join the same pass.
-    """
-    sales, week_before = F.col("sales").cast("double"), calendar_days(-WINDOW_DAYS, -1)
-    features = {
-        "demand_lag_1": F.max(sales).over(calendar_days(-1, -1)),
-        "demand_lag_7": F.max(sales).over(calendar_days(-WINDOW_DAYS, -WINDOW_DAYS)),
-        "demand_rolling_mean_7": F.avg(sales).over(week_before),
-        "demand_rolling_std_7": F.stddev_samp(sales).over(week_before),
-    }
-    return with_day_number(days).withColumns(features | extra).drop("day_number")
+    lags = {"demand_lag_1": sold(1), "demand_lag_7": sold(WINDOW_DAYS)}
+    week = [F.when(age <= WINDOW_DAYS, units) for age, units in earlier]
+    return lagged.withColumns(lags | week_statistics(week)).select(*days.columns, *WINDOW_FEATURES)
 
 
-def last_week(days: DataFrame) -> DataFrame:
+def last_week(sales: DataFrame) -> DataFrame:
     """Each series' sales days within its own last seven calendar days: all that its next day's features need."""
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-    # The rank filter lets each task drop all but seven days of a series before the shuffle.
+    recency = F.dense_rank().over(Window.partitionBy(*SERIES).orderBy(F.desc("date")))
+    # The rank filter lets each task drop all but seven dates of a series before the shuffle.
+    newest = condensed_reports(sales).withColumn("recency", recency).where(F.col("recency") <= WINDOW_DAYS)
     return (
-        days.withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= WINDOW_DAYS)
-        .withColumn("last_day", F.first("date").over(newest_first))
+        winning_reports(newest)
+        .withColumn("last_day", F.max("date").over(whole_series()))
         .where(F.datediff("last_day", "date") < WINDOW_DAYS)
-        .select(days.columns)
+        .select(*SALES_KEY, *PRECEDENCE)
     )
 
 
@@ -74,21 +84,20 @@ def refreshed_features(stored: DataFrame, new_days: DataFrame) -> DataFrame:
     """The feature rows to insert or update, with their ``action``, when ``new_days`` supersede stored sales days.
 
     A row is affected if its own sales are new or differ, or if those of one of the seven days before it do.
+    ``stored`` has to cover the ``days_within_reach`` of the new days.
     """
-    spans = new_days.groupBy(*SERIES).agg(
-        F.date_sub(F.min("date"), WINDOW_DAYS).alias("first"), F.date_add(F.max("date"), WINDOW_DAYS).alias("last")
-    )
-    context = stored.join(spans, SERIES).where(F.col("date").between(F.col("first"), F.col("last")))
     days = (
-        context.select(*SALES_KEY, F.col("sales").alias("stored_sales"))
-        .join(new_days.select(*SALES_KEY, "sales"), SALES_KEY, "full")
-        .withColumn("sales", F.coalesce("sales", "stored_sales"))
+        stored.select(*SALES_KEY, F.col("sales").alias("stored_sales"))
+        .unionByName(new_days.select(*SALES_KEY, "sales"), allowMissingColumns=True)
+        .repartition(*SERIES)
+        .groupBy(*SALES_KEY)
+        .agg(F.max("stored_sales").alias("before"), F.coalesce(F.max("sales"), F.max("stored_sales")).alias("sales"))
     )
-    changed = ~F.col("sales").eqNullSafe(F.col("stored_sales"))
-    action = F.when(F.col("stored_sales").isNull(), "inserted").otherwise("updated")
+    changed_on = F.when(~F.col("sales").eqNullSafe(F.col("before")), F.col("date"))
+    action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     return (
-        with_window_features(days, affected=F.max(changed).over(calendar_days(-WINDOW_DAYS, 0)))
-        .where("affected")
+        with_window_features(days.withColumn("last_change", F.max(changed_on).over(by_date())))
+        .where(F.datediff("date", "last_change") <= WINDOW_DAYS)
         .select(*SALES_KEY, action.alias("action"), "sales", *WINDOW_FEATURES)
     )
 

@@ -38,16 +38,17 @@ _FIT = table(
 )
 
 
-def histories(days: DataFrame, *summaries: Column, regressors: Sequence[Column] = ()) -> DataFrame:
-    """One row per series of sales days, with their dates, sales and ``regressors`` in the unordered array ``history``."""
-    inputs = (value.cast("double").alias(f"regressor_{index}") for index, value in enumerate(regressors))
-    return days.groupBy(*SERIES).agg(F.collect_list(F.struct("date", "sales", *inputs)).alias("history"), *summaries)
-
+def histories(days: DataFrame, history_rows: Column | None = None, regressors: Sequence[Column] = ()) -> DataFrame:
+    """One row per series of sales days, with their dates, sales and ``regressors`` in the unordered array ``history``.
 
-def counted_histories(days: DataFrame, counts: str | None = None) -> DataFrame:
-    """``histories`` with ``history_rows``: the series' number of days, or its sum of the column ``counts``."""
-    rows = F.sum(F.col(counts).cast("bigint")) if counts else F.count("*")
-    return histories(days, rows.alias("history_rows"))
+    ``history_rows`` is the aggregate that tells whether a series is long enough; by default it counts the days.
+    """
+    inputs = (value.cast("double").alias(f"regressor_{index}") for index, value in enumerate(regressors))
+    return days.groupBy(*SERIES).agg(
+        F.collect_list(F.struct("date", "sales", *inputs)).alias("history"),
+        (F.count("*") if history_rows is None else history_rows).alias("history_rows"),
+        F.max("date").alias("last_sales_date"),
+    )
 
 
 def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = False) -> DataFrame:
@@ -80,7 +81,7 @@ def train(
     min_rows: int = MIN_HISTORY,
     keep_history: bool = False,
 ) -> DataFrame:
-    """A model row for each of the ``counted_histories``, with a ``status`` and, unless it is fitted, a ``reason``.
+    """A model row for each of the ``histories``, with a ``status`` and, unless it is fitted, a ``reason``.
 
     A series is ``short`` with fewer than ``min_rows`` rows, and is not sent to the solver. The others end up
     ``fitted``, ``failed``, or ``unconverged`` with the best numbers found.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import clock_hour, day_of, days_after
 from tillcast.functions.values import all_finite, all_present, non_negative
 from tillcast.operators.sales import complete_rows
-from tillcast.operators.skew import keep_greatest, salted_join
+from tillcast.operators.skew import HotKeys, keep_greatest, salted_join
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.settings import HORIZON_DAYS, MIN_HISTORY
 
@@ -159,7 +159,8 @@ def demand_summary(forecasts: DataFrame, item_names: DataFrame, as_of: date, hor
 
     The score is the summed lower bound over the summed upper bound: the tightness of the interval, not a probability.
     """
-    coming = latest(forecasts.where(within_horizon(as_of, horizon)), FORECAST_VALUES).where(is_complete())
+    in_horizon = forecasts.where(within_horizon(as_of, horizon))
+    coming = latest(in_horizon, FORECAST_VALUES).where(is_complete())
     slope = F.regr_slope("yhat", F.datediff("forecast_date", F.lit(as_of)))
     threshold = TREND_SHARE * F.abs(F.avg("yhat")) + TREND_NOISE
     trend = F.when(slope > threshold, "increasing").when(-slope > threshold, "decreasing").otherwise("stable")
@@ -168,7 +169,7 @@ def demand_summary(forecasts: DataFrame, item_names: DataFrame, as_of: date, hor
         F.try_divide(F.sum("yhat_lower"), F.sum("yhat_upper")).alias("confidence_score"),
         trend.alias("trend"),
     )
-    named = salted_join(summary, item_names, ["item"], ["store"], "left")
+    named = salted_join(summary, item_names, ["item"], ["store"], "left", HotKeys.of(in_horizon, ["item"]))
     return named.select(*SERIES, "item_name", "forecasted_quantity", "confidence_score", "trend")
 
 

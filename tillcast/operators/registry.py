@@ -119,7 +119,7 @@ def with_forecast_status(
 
 
 def due_for_retraining(days: DataFrame, models: DataFrame, min_rows: int = MIN_HISTORY) -> DataFrame:
-    """The series with enough history whose sales days are new to their model, or were corrected after its training."""
+    """The long series with ``series_days`` that are new to their model, or were corrected after its training."""
     unseen = F.col("model_id").isNull() | (F.col("date") > F.col("last_date"))
     trained_on = F.col("date").between(F.col("first_date"), F.col("last_date"))
     revised = trained_on & (F.col("processing_timestamp") > F.col("created_at"))
@@ -129,14 +129,10 @@ def due_for_retraining(days: DataFrame, models: DataFrame, min_rows: int = MIN_H
         .when(F.col("new_days") > 0, "new_data")
     )
     return (
-        days.join(current_models(models, "first_date", "last_date"), SERIES, "left")
+        days.where(F.col("history_rows") >= min_rows)
+        .join(current_models(models, "first_date", "last_date"), SERIES, "left")
         .groupBy(*SERIES, "model_id")
-        .agg(
-            F.sum("reports").alias("history_rows"),
-            F.count_if(unseen).alias("new_days"),
-            F.count_if(revised).alias("revised_days"),
-        )
+        .agg(F.count_if(unseen).alias("new_days"), F.count_if(revised).alias("revised_days"))
         .withColumn("reason", reason)
-        .where((F.col("history_rows") >= min_rows) & all_present("reason"))
-        .drop("history_rows")
+        .where(all_present("reason"))
     )

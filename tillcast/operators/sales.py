@@ -1,20 +1,23 @@
 """From reported till totals to clean daily series.
 
 The sales table may report a day many times. Operators here first reduce it to *sales days*, one row per series and
-date, with an aggregate that combines copies before the shuffle. From then on a series has no more rows than the
-calendar has days, however hot it was, so it is safe to sort, window or fit in one task.
+date: the newest complete report wins, then the largest, and reports are never summed. From then on a series has no
+more rows than the calendar has days, however hot it was, so it is safe to sort, window or fit in one task.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import midnight
 from tillcast.functions.values import all_present
+from tillcast.operators.skew import HotKeys, condense_hot
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import LOOKBACK_DAYS, MIN_HISTORY
 
+PRECEDENCE = ["processing_timestamp", "sales"]
+
 
 def by_date() -> WindowSpec:
     """A series' days in date order."""
@@ -42,19 +45,45 @@ def one_series(sales: DataFrame, store: int, item: int) -> DataFrame:
 
 
 def sales_days(sales: DataFrame) -> DataFrame:
-    """One row per series and date: the newest complete report wins, then the largest. Reports are never summed.
+    """The sales days, each with the winner's ``processing_timestamp`` and the day's number of complete ``reports``.
 
-    ``reports`` counts the day's complete reports, and ``processing_timestamp`` is the winner's.
+    Days are shuffled independently of each other. Work that needs whole series should start from ``series_days``.
     """
     # Rows arrive roughly by date, so leading with it makes the aggregate's local sort much cheaper.
     return (
         complete_rows(sales)
         .groupBy("date", *SERIES)
-        .agg(F.max(F.struct("processing_timestamp", "sales")).alias("kept"), F.count("*").alias("reports"))
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("kept"), F.count("*").alias("reports"))
         .select(*SALES_KEY, "kept.sales", "kept.processing_timestamp", "reports")
     )
 
 
+def series_days(sales: DataFrame) -> DataFrame:
+    """The sales days, each with the winner's ``processing_timestamp`` and its series' number of ``history_rows``.
+
+    They leave their one shuffle grouped by series and in date order, so windows, aggregates and joins per series
+    need no other.
+    """
+    return winning_reports(condensed_reports(sales))
+
+
+def condensed_reports(sales: DataFrame) -> DataFrame:
+    """The complete reports, with hot series already reduced to their days. A row stands for ``reports`` of them."""
+    reports = complete_rows(sales).select(*SALES_KEY, *PRECEDENCE, F.lit(1).alias("reports"))
+    return condense_hot(reports, HotKeys.of(sales.where(all_present(*SERIES)), SERIES), sales_days)
+
+
+def winning_reports(reports: DataFrame) -> DataFrame:
+    """The winner of each day among ``condensed_reports``, with the count of all its series' ``history_rows``."""
+    winner_last = Window.partitionBy(*SERIES).orderBy("date", *PRECEDENCE)
+    all_rows = winner_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = reports.withColumns({
+        "superseded": F.lead("date").over(winner_last).eqNullSafe(F.col("date")),
+        "history_rows": F.sum("reports").over(all_rows),
+    })
+    return ranked.where(~F.col("superseded")).drop("superseded", "reports")
+
+
 def sales_days_from(sales: DataFrame, first_day: DataFrame) -> DataFrame:
     """The sales days from the date in the one-cell table ``first_day`` on. The scan skips older files by it."""
     return sales_days(sales.where(F.col("date") >= first_day.scalar())).select(*SALES_KEY, "sales")
@@ -75,11 +104,12 @@ def series_history(sales: DataFrame) -> DataFrame:
 
 
 def training_frames(days: DataFrame, min_rows: int = MIN_HISTORY) -> DataFrame:
-    """Model input ``ds`` and ``y``, numbered by date, for the series that were reported at least ``min_rows`` times."""
-    return (
-        days.withColumns({"rows": F.sum("reports").over(whole_series()), "position": F.row_number().over(by_date())})
-        .where(F.col("rows") >= min_rows)
-        .select(*SERIES, midnight("date").alias("ds"), F.col("sales").alias("y"), "position")
+    """Model input ``ds`` and ``y``, numbered by date, from the ``series_days`` of series with ``min_rows`` reports."""
+    return days.where(F.col("history_rows") >= min_rows).select(
+        *SERIES,
+        midnight("date").alias("ds"),
+        F.col("sales").alias("y"),
+        F.row_number().over(by_date()).alias("position"),
     )
 
 

@@ -1,14 +1,63 @@
-"""Grouping, joining and numbering that stay balanced when one key holds a large share of the rows."""
+"""Grouping, joining and numbering that stay balanced when one key holds a large share of the rows.
 
-from collections.abc import Sequence
+For ordinary keys the cheapest plan is a single shuffle by key. A quick count finds the *hot* keys, for which that would
+overload a task, and only their rows take a longer way. Both ways give the same result, so the count only affects speed.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.sources.locations import materialize
 
-ROWS_PER_SALT = 200_000
-MAX_SALTED_KEYS = 10_000
+# No key with this many rows or fewer is hot. The session setting overrides the default.
+HOT_ROWS_SETTING = "spark.tillcast.hotKeyRows"
+DEFAULT_HOT_ROWS = 100_000
+
+# A key is hot beyond a quarter of a task's fair share of the rows, which is four times the size of an average bucket.
+_PIECES_PER_TASK = 4
+_BUCKETS_PER_TASK = 16
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session divides a shuffle into, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash buckets that hold hot keys, each with the number of ``pieces`` to cut it into. False without any."""
+
+    bucket: Column
+    pieces: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows per bucket now. This reads only the keys, and its result grows with the cluster alone."""
+        tasks = task_count(rows.sparkSession)
+        bucket = F.pmod(F.xxhash64(*keys), _BUCKETS_PER_TASK * tasks).cast("int")
+        counts = dict(rows.groupBy(bucket).count().collect())
+        floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        limit = max(sum(counts.values()) / (_PIECES_PER_TASK * tasks), floor)
+        return cls(bucket, {number: math.ceil(count / limit) for number, count in counts.items() if count > limit})
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ordinary and the hot rows of a table whose keys have the names and types that were counted."""
+        is_hot = self.bucket.isin(list(self.pieces))
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def pieces_of_row(self) -> Column:
+        """Into how many pieces a row's key is to be cut; 1 for an ordinary key."""
+        lookup = F.map_from_arrays(F.lit(list(self.pieces)), F.lit(list(self.pieces.values())))
+        return F.coalesce(F.try_element_at(lookup, self.bucket), F.lit(1))
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,62 +70,71 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return kept.select([name if name in keys else f"kept.{name}" for name in rows.columns])
 
 
+def condense_hot(rows: DataFrame, hot: HotKeys, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shrink the rows of hot keys with an aggregation, so that the table can then be shuffled by key as a whole."""
+    if not hot:
+        return rows
+    ordinary, crowded = hot.split(rows)
+    return ordinary.unionByName(condense(crowded))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left equi-join of ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
-    A key with more than ``rows_per_salt`` rows is split by a hash of the ``spread_by`` columns, and only its lookup
-    rows are copied. All other keys are joined as they are, so the result is that of a plain join. What is broadcast
-    is at most ``MAX_SALTED_KEYS`` pairs of numbers.
+    A hot key's rows are divided by a hash of the ``spread_by`` columns, and only its lookup rows are copied. Pass
+    ``hot`` if a cheaper table than ``rows`` can tell which keys those are.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_SALTED_KEYS)
-        .select("key_hash", F.ceil(F.col("count") / rows_per_salt).alias("salts"))
-    )
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError("the keys of a salted join must have the same types on both sides, or they hash differently")
+    columns = [*rows.columns, *(name for name in lookup.columns if name not in keys)]
+    hot = HotKeys.of(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(keys), how).select(columns)
+    divided = rows.withColumn("salt", F.pmod(F.hash(*spread_by), hot.pieces_of_row()))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.pieces_of_row() - 1)))
+    return divided.join(copied, [*keys, "salt"], how).select(columns)
+
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.withColumn("key_hash", key_hash).join(F.broadcast(hot_keys), "key_hash", "left")
-        return counted.select(*side.columns, salt.alias("salt"))
+def in_sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Cut the rows into even, consecutive ranges of ``order``, and give each row the number of its ``block``.
 
-    salts = F.coalesce("salts", F.lit(1))
-    split = with_salt(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    added = [name for name in lookup.columns if name not in keys]
-    return split.join(copied, [*keys, "salt"], how).select(*rows.columns, *added)
+    The blocks are stored, because Spark picks the ranges from a sample and might pick others if it were asked again.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
-    """Number the rows of each non-null group from 1, without sending a whole group to one task.
+    """Number the rows of each non-null group from 1, without sending a hot group to one task.
 
-    A range sort cuts the table into even blocks, which may split a group. Each row learns its place in its block,
-    and one small row per block and group says how to shift that into its place in the group. The sorted rows are
-    stored first, since sorting twice would cut the blocks differently.
+    A hot group is numbered block by block, and each block is then shifted by the rows in the blocks before it.
     """
-    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    placed = materialize(
-        ordered.withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "numbering"
+
+    def place_within(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+
+    hot = HotKeys.of(rows, [group])
+    if not hot:
+        return rows.withColumn(name, place_within(group))
+    ordinary, crowded = hot.split(rows)
+    blocks = in_sorted_blocks(crowded, [group, *order])
+    rows_so_far = F.sum("count").over(Window.partitionBy(group).orderBy("block"))
+    shifts = blocks.groupBy(group, "block").count().select(group, "block", (rows_so_far - F.col("count")).alias("shift"))
+    numbered = blocks.withColumn("place", place_within(group, "block")).join(shifts, [group, "block"])
+    return ordinary.withColumn(name, place_within(group)).unionByName(
+        numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
     )
-    blocks = placed.groupBy(group, "block").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    last_number = F.sum("size").over(Window.partitionBy(group).orderBy("block"))
-    shifts = blocks.select(group, "block", (last_number - F.col("last_place")).alias("shift"))
-    return placed.join(shifts, [group, "block"]).select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows over all cores before work that is heavy for their size, which Spark would leave to a few tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

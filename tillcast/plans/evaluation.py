@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +12,13 @@ from tillcast.operators import boosting, evaluation
 from tillcast.operators.accuracy import error_metrics
 from tillcast.operators.boosting import DEFAULT_BOOSTING, BoostingSettings
 from tillcast.operators.features import WINDOW_DAYS, with_window_features
-from tillcast.plans.sales import read_sales_days
+from tillcast.operators.fitting import histories
+from tillcast.operators.sales import condensed_reports, trailing_window, winning_reports
+from tillcast.plans.sales import read_series_days
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
+from tillcast.sources.inputs import read_table
 from tillcast.sources.locations import unique_name
 from tillcast.sources.warehouse import Warehouse, run_name
 
@@ -31,11 +34,12 @@ def holdout_metrics(
 ) -> DataFrame:
     """Measure each series' model on its own last days, held out of training, and log the overall errors."""
     warehouse, run_id = warehouse or Warehouse(spark), run_name("holdout", as_of)
-    held_out = evaluation.last_days_held_out(read_sales_days(spark, data_dir), [settings], horizon)
+    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, data_dir)), [settings], horizon)
     errors = warehouse.save_report("holdout_metrics", run_id, evaluation.holdout_errors(held_out))
     days = F.size("actual")
     overall = [F.try_divide(F.sum(F.col(name) * days), F.sum(days)).alias(name) for name in ("mae", "mse")]
-    warehouse.log_run(run_id, settings.to_params() | {"horizon": horizon}, errors.agg(F.count("*").alias("series"), *overall))
+    metrics = errors.agg(F.count("*").alias("series"), *overall)
+    warehouse.log_run(run_id, settings.to_params() | {"horizon": horizon}, metrics)
     return errors
 
 
@@ -50,8 +54,8 @@ def rolling_backtest(
 ) -> DataFrame:
     """Refit every series at past cutoffs, one horizon apart, and forecast the sales days that followed each."""
     cutoffs = F.lit([as_of - timedelta(days=horizon * fold) for fold in range(folds, 0, -1)])
-    days = read_sales_days(spark, data_dir)
-    return evaluation.held_out_forecasts(days, cutoffs, [settings], horizon).drop("candidate")
+    series = histories(read_series_days(spark, data_dir))
+    return evaluation.held_out_forecasts(series, cutoffs, [settings], horizon).drop("candidate")
 
 
 def model_settings_search(
@@ -72,7 +76,7 @@ def model_settings_search(
         for scale in prior_scales
         for order in yearly_orders
     ]
-    held_out = evaluation.last_days_held_out(read_sales_days(spark, data_dir), candidates, horizon)
+    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, data_dir)), candidates, horizon)
     trials = warehouse.save_report("settings_trials", run_id, evaluation.rank_candidates(held_out, candidates))
     chosen = trials.where("chosen").select(*SERIES, "changepoint_prior_scale", "yearly_order", "mae")
     params = settings.to_params() | {"prior_scales": prior_scales, "yearly_orders": yearly_orders, "horizon": horizon}
@@ -86,14 +90,14 @@ def model_settings_search(
 
 def train_boosted(
     warehouse: Warehouse, run_id: str, days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING
-) -> tuple[PipelineModel | None, str | None]:
+) -> tuple[GBTRegressionModel | None, str | None]:
     """Train the boosted model on sales days and save it. Returns it as loaded back, and its path."""
     model = boosting.train(with_window_features(days), settings)
     if model is None:
         return None, None
     path = f"{warehouse.root.path}/boosted_models/{unique_name(run_id)}"
     model.save(path)
-    return PipelineModel.load(path), path
+    return GBTRegressionModel.load(path), path
 
 
 def boosted_demand_model(
@@ -107,10 +111,11 @@ def boosted_demand_model(
 ) -> DataFrame:
     """Train one boosted-tree model across all series, and predict each of the last ``test_days`` one day ahead."""
     warehouse, run_id = warehouse or Warehouse(spark), run_name("boosted", as_of)
-    days, cutoff = read_sales_days(spark, data_dir), as_of - timedelta(days=test_days)
-    model, path = train_boosted(warehouse, run_id, days.where(F.col("date") <= cutoff), settings)
+    cutoff = as_of - timedelta(days=test_days)
+    reports = condensed_reports(read_table(spark, data_dir, "raw_sales_data"))
+    model, path = train_boosted(warehouse, run_id, winning_reports(reports.where(F.col("date") <= cutoff)), settings)
 
-    recent = days.where((F.col("date") > cutoff - timedelta(days=WINDOW_DAYS)) & (F.col("date") <= as_of))
+    recent = winning_reports(trailing_window(reports, as_of, test_days + WINDOW_DAYS))
     predictions = boosting.predict(model, with_window_features(recent).where(F.col("date") > cutoff)).select(
         *SALES_KEY, "sales", F.col("demand_lag_7").cast("bigint"), "predicted"
     )

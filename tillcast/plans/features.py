@@ -5,11 +5,11 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start, timestamp, utc_now
+from tillcast.functions.dates import month_start, timestamp
 from tillcast.operators import feature_store, features
-from tillcast.operators.sales import sales_days
+from tillcast.operators.sales import sales_days, series_days
 from tillcast.plans.orders import read_order_tables
-from tillcast.plans.sales import read_sales_days
+from tillcast.plans.sales import read_series_days
 from tillcast.schemas import BIGINT, COMPUTED_FEATURES, DATE, DOUBLE, FEATURE_EXPORTS, SALES_KEY, WINDOW_FEATURES, table
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, HISTORY_START, NIGHTLY_RUN, training_day
@@ -17,7 +17,7 @@ from tillcast.sources.feature_files import read_feature_files
 from tillcast.sources.inputs import read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.snapshot_table import upsert_by
-from tillcast.sources.warehouse import Warehouse, run_name
+from tillcast.sources.warehouse import Warehouse
 
 SALES_FEATURES = table(store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, **dict.fromkeys(WINDOW_FEATURES, DOUBLE))
 
@@ -26,12 +26,13 @@ LAST_TRAINING = datetime.combine(training_day(DEFAULT_AS_OF), NIGHTLY_RUN)
 
 def demand_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the lag and rolling features of every sales day."""
-    return features.with_window_features(read_sales_days(spark, data_dir))
+    return features.with_window_features(read_series_days(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str, *, growth_origin: date = HISTORY_START) -> DataFrame:
     """Give every sales day its calendar, weekend, holiday, annual and growth terms, and the units left without them."""
-    return features.calendar_terms(read_sales_days(spark, data_dir), growth_origin).drop("sales")
+    days = sales_days(read_table(spark, data_dir, "raw_sales_data")).select(*SALES_KEY, "sales")
+    return features.calendar_terms(days, growth_origin).drop("sales")
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -70,11 +71,11 @@ def feature_backfill(
     stored = (warehouse or Warehouse(spark)).snapshot_table("sales_features", SALES_FEATURES, month_start("date"))
     if not stored.exists():
         earlier = sales.where(F.col("processing_timestamp").isNull() | ~newly_loaded)
-        stored.replace(features.with_window_features(sales_days(earlier)))
+        stored.replace(features.with_window_features(series_days(earlier)))
 
-    new_days = sales_days(sales.where(newly_loaded))
-    nearby = stored.read(stored.parts_of(features.days_within_reach(new_days)))
-    changes = materialize(features.refreshed_features(nearby, new_days), "feature_changes")
+    arrived = sales.where(newly_loaded)
+    nearby = stored.read(stored.parts_of(features.days_within_reach(arrived)))
+    changes = materialize(features.refreshed_features(nearby, sales_days(arrived)), "feature_changes")
     stored.merge(changes.drop("action"), upsert_by(SALES_KEY))
     return changes
 
@@ -109,5 +110,5 @@ def prediction_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_with_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every sales day with the stored lag features known when it began, for training without leakage."""
     return feature_store.with_stored_lags(
-        read_sales_days(spark, data_dir), read_table(spark, data_dir, "demand_features")
+        read_table(spark, data_dir, "raw_sales_data"), read_table(spark, data_dir, "demand_features")
     )

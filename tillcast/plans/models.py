@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import registry, sampling, scoring
-from tillcast.operators.sales import sales_days, sales_days_from, series_history
+from tillcast.operators.sales import sales_days_from, series_days, series_history
 from tillcast.operators.skew import spread
 from tillcast.schemas import FORECAST_VALUES, SERIES
 from tillcast.settings import DEFAULT_AS_OF, HORIZON_DAYS
@@ -42,7 +42,7 @@ def series_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_due_for_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the series that training must refit: those without a model, or with new or corrected sales."""
-    days = sales_days(read_table(spark, data_dir, "raw_sales_data"))
+    days = series_days(read_table(spark, data_dir, "raw_sales_data"))
     return registry.due_for_retraining(days, read_table(spark, data_dir, "saved_models"))
 
 

@@ -17,7 +17,7 @@ from tillcast.operators import fitting, registry, regression, scoring
 from tillcast.operators.forecasts import forecast_counts
 from tillcast.operators.sales import fill_missing_days, series_history
 from tillcast.plans.orders import daily_sales_from_orders
-from tillcast.plans.sales import read_sales_days
+from tillcast.plans.sales import read_series_days
 from tillcast.plans.training import TrainingRun, train_on_window
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
@@ -93,7 +93,7 @@ def full_history_forecast(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast every long series from a model of all its sales days, which can learn the yearly pattern."""
-    series = fitting.counted_histories(read_sales_days(spark, data_dir))
+    series = fitting.histories(read_series_days(spark, data_dir))
     run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", as_of), settings)
     stored = _train_and_forecast(run, lambda: run.save(fitting.train(series, settings)), horizon)
     return stored.join(run.models().select(*SERIES, "n_obs"), SERIES).select(*FORECAST, "n_obs")
@@ -116,7 +116,7 @@ def orders_to_forecast(
 
     def train() -> None:
         dense = fill_missing_days(daily_sales_from_orders(spark, data_dir, warehouse=run.warehouse), as_of)
-        run.save(fitting.train(fitting.counted_histories(dense, "observed"), settings))
+        run.save(fitting.train(fitting.histories(dense, F.count_if("observed")), settings))
 
     return _train_and_forecast(run, train, horizon).select(FORECAST)
 
@@ -195,7 +195,7 @@ def holiday_model_forecast(
     def indicators(day: str) -> list:
         return [dates.is_holiday(day), dates.in_holiday_season(day)]
 
-    series = fitting.histories(read_sales_days(spark, data_dir), regressors=indicators("date"))
+    series = fitting.histories(read_series_days(spark, data_dir), regressors=indicators("date"))
     models = fitting.fit(series.where(F.size("history") >= MIN_HOLIDAY_HISTORY), settings).where(all_present("sigma"))
     days = models.withColumn("forecast_date", F.explode(dates.days_after("last_date", horizon)))
     return scoring.score(days, "forecast_date", settings, indicators("forecast_date")).select(
@@ -205,9 +205,9 @@ def holiday_model_forecast(
 
 def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each dense series from its lag features, feeding every predicted day back in for the next."""
-    return regression.lag_forecast(read_sales_days(spark, data_dir), horizon)
+    return regression.lag_forecast(read_series_days(spark, data_dir), horizon)
 
 
 def short_series_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the series that are too short to model, from their own level and their item's weekday pattern."""
-    return regression.fallback_forecast(read_sales_days(spark, data_dir), horizon)
+    return regression.fallback_forecast(read_series_days(spark, data_dir), horizon)

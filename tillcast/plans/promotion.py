@@ -1,30 +1,25 @@
-"""Choosing each series' model by backtest: the saved one, a fresh fit of its own, or the boosted model of all."""
+"""The job that picks each series' best model by backtest, registers it, and forecasts from it."""
 
 from dataclasses import asdict
 from datetime import date, timedelta
-from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import non_negative
-from tillcast.operators import boosting, evaluation, fitting, registry, scoring
+from tillcast.operators import fitting, promotion, registry, scoring
 from tillcast.operators.boosting import DEFAULT_BOOSTING, BoostingSettings
-from tillcast.operators.forecasts import floored
+from tillcast.operators.promotion import BOOSTED, CONTENDERS, PER_SERIES, SAVED
+from tillcast.operators.sales import condensed_reports, winning_reports
 from tillcast.plans.evaluation import train_boosted
-from tillcast.plans.sales import read_sales_days
 from tillcast.plans.training import TrainingRun
-from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SALES_KEY, SERIES
+from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
 from tillcast.sources.inputs import read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
-# In order of preference: a challenger has to be strictly better than the models before it.
-CONTENDERS = ("saved", "per_series", "boosted")
-
 
 def model_promotion(
     spark: SparkSession,
@@ -34,33 +29,33 @@ def model_promotion(
     test_days: int = 7,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
-    boosting_settings: BoostingSettings = DEFAULT_BOOSTING,
+    boosting: BoostingSettings = DEFAULT_BOOSTING,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Backtest three models per series on the last ``test_days``, register the best, and store its forecasts.
+    """Backtest three models per series on the last days, register the best, and store its forecasts.
 
-    All three forecast the whole test period from the day before it, so none sees a test day. A saved model therefore
-    competes only if its run finished and its range ends before the test. A series without sales in the test period
-    keeps its saved model. The result holds the forecasts with the ``winner`` and its ``backtest_mae``.
+    All three forecast the whole of the ``test_days`` from the day before them, so none sees a test day. A saved model
+    therefore competes only if its run finished and its range ends before the test. The result holds the forecasts with
+    the ``winner`` and its ``backtest_mae``; the table ``model_registry`` keeps every contender's error.
     """
     warehouse = warehouse or Warehouse(spark)
     run, cutoff = TrainingRun(warehouse, run_name("promotion", as_of), settings), as_of - timedelta(days=test_days)
     register = warehouse.snapshot_table("model_registry")
 
     if not warehouse.forecasts.has(run.run_id):
-        days = materialize(read_sales_days(spark, data_dir).where(F.col("date") <= as_of), "sales_days")
-        finished = registry.finished_runs(read_table(spark, data_dir, "training_runs"))
-        untouched_by_test = read_table(spark, data_dir, "saved_models").where(F.col("last_date") <= cutoff)
-        saved = registry.current_models(registry.from_runs(untouched_by_test, finished), *registry.CURVE, "model_version")
-        (trees, path), refitted = run_together(
+        reports = condensed_reports(read_table(spark, data_dir, "raw_sales_data").where(F.col("date") <= as_of))
+        before_test = winning_reports(reports.where(F.col("date") <= cutoff))
+        (trees, path), (series, saved, curve_errors) = run_together(
             spark,
-            lambda: train_boosted(warehouse, run.run_id, days.where(F.col("date") <= cutoff), boosting_settings),
-            lambda: materialize(evaluation.held_out_forecasts(days, F.lit([cutoff]), [settings], test_days), "backtest"),
+            lambda: train_boosted(warehouse, run.run_id, before_test, boosting),
+            lambda: _test_curves(winning_reports(reports), _saved_by(spark, data_dir, cutoff), cutoff, test_days, run),
         )
-        winners = register.put(run.run_id, _winners(_backtests(days, saved, refitted, trees, cutoff, test_days), days, saved))
-        forecasts = _forecast_from(winners, run, days, saved, trees, horizon)
+        errors = curve_errors.unionByName(promotion.boosted_errors(series, trees, cutoff, test_days))
+        winners = register.put(run.run_id, promotion.winners(series, saved, errors))
+        forecasts = _forecast_from(winners, run, series, saved, trees, horizon)
+
         wins = [F.count_if(F.col("winner") == name).alias(f"{name}_wins") for name in CONTENDERS]
-        params = settings.to_params() | asdict(boosting_settings) | {"cutoff": cutoff, "boosted_model_path": path}
+        params = settings.to_params() | asdict(boosting) | {"cutoff": cutoff, "boosted_model_path": path}
         warehouse.log_run(run.run_id, params, winners.agg(*wins, F.avg("backtest_mae").alias("mae")))
         warehouse.append_forecasts(run.run_id, forecasts)
 
@@ -68,66 +63,36 @@ def model_promotion(
     return stored.select(*FORECAST_KEY, *FORECAST_VALUES, "winner", "backtest_mae")
 
 
-def _backtests(
-    days: DataFrame, saved: DataFrame, refitted: DataFrame, trees: PipelineModel | None, cutoff: date, test_days: int
-) -> DataFrame:
-    """The ``error`` of each ``contender`` on each sales day after the cutoff."""
-    actual = days.where(F.col("date") > cutoff)
-    boosted = boosting.forecast(trees, boosting.weeks_ending(days, F.lit(cutoff)), test_days)
-    forecasts = {
-        "saved": scoring.score(actual.join(saved, SERIES), "date"),
-        "per_series": refitted,
-        "boosted": actual.join(boosted.withColumnRenamed("forecast_date", "date"), SALES_KEY),
-    }
-    error = (non_negative("yhat") - F.col("sales")).alias("error")
-    return reduce(
-        DataFrame.unionByName, (rows.select(*SERIES, F.lit(name).alias("contender"), error) for name, rows in forecasts.items())
-    )
+def _saved_by(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    """Each series' newest usable model among those that a finished run trained on no day after the cutoff."""
+    finished = registry.finished_runs(read_table(spark, data_dir, "training_runs"))
+    models = read_table(spark, data_dir, "saved_models").where(F.col("last_date") <= cutoff)
+    return registry.current_models(registry.from_runs(models, finished), *registry.CURVE, "model_version")
 
 
-def _winners(backtests: DataFrame, days: DataFrame, saved: DataFrame) -> DataFrame:
-    """The registry's rows: each series' errors per contender, the winner, and the id of its saved model."""
-    errors = {name: F.when(F.col("contender") == name, F.col("error")) for name in CONTENDERS}
-    scores = backtests.groupBy(*SERIES).agg(
-        *(F.avg(F.abs(error)).alias(f"{name}_mae") for name, error in errors.items()),
-        F.sqrt(F.avg(errors["boosted"] ** 2)).alias("boosted_rmse"),
-    )
-    best = F.least(*(f"{name}_mae" for name in CONTENDERS))
-    tested_best = [F.when(F.col(f"{name}_mae") == best, name) for name in CONTENDERS]
-    winner = F.coalesce(*tested_best, F.when(F.col("saved_model_id").isNotNull(), "saved"))
-    return (
-        days.groupBy(*SERIES)
-        .agg(F.max("date").alias("last_sales_date"))
-        .join(scores, SERIES, "left")
-        .join(saved.select(*SERIES, F.col("model_id").alias("saved_model_id")), SERIES, "left")
-        .withColumns({"winner": winner, "backtest_mae": best})
-        .where(F.col("winner").isNotNull())
-    )
+def _test_curves(
+    days: DataFrame, saved: DataFrame, cutoff: date, test_days: int, run: TrainingRun
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The series' histories, their saved models and the curves' errors, each computed once for the later steps."""
+    series, saved = materialize(fitting.histories(days), "histories"), materialize(saved, "saved_models")
+    errors = promotion.curve_errors(series, saved, cutoff, test_days, run.settings)
+    return series, saved, materialize(errors, "curve_errors")
 
 
 def _forecast_from(
-    winners: DataFrame, run: TrainingRun, days: DataFrame, saved: DataFrame, trees: PipelineModel | None, horizon: int
+    winners: DataFrame,
+    run: TrainingRun,
+    series: DataFrame,
+    saved: DataFrame,
+    trees: GBTRegressionModel | None,
+    horizon: int,
 ) -> DataFrame:
     """Each winner's forecasts after its series' last day. A series' own model is first refitted on all its days."""
-    won_by = {name: winners.where(F.col("winner") == name) for name in CONTENDERS}
-    own_days = days.join(won_by["per_series"], SERIES, "left_semi")
-    last_weeks = boosting.weeks_ending(days.join(won_by["boosted"], SERIES), F.col("last_sales_date"))
-    _, boosted = run_together(
-        run.warehouse.spark,
-        lambda: run.save(fitting.train(fitting.counted_histories(own_days), run.settings)),
-        lambda: boosting.forecast(trees, last_weeks, horizon),
-    )
-    # Trees give no interval, so theirs is taken from their backtest error.
-    margin = run.settings.z_score * F.col("boosted_rmse")
-    bounded = boosted.join(won_by["boosted"], SERIES).select(
-        *FORECAST_KEY,
-        "yhat",
-        (F.col("yhat") - margin).alias("yhat_lower"),
-        (F.col("yhat") + margin).alias("yhat_upper"),
-        F.lit(boosting.MODEL_VERSION).alias("model_version"),
-    )
+    won = {name: winners.where(F.col("winner") == name) for name in CONTENDERS}
+    run.save_models(fitting.train(series.join(won[PER_SERIES], SERIES, "left_semi"), run.settings))
+    kept, boosted = won[SAVED].join(saved, SERIES), won[BOOSTED].join(series.select(*SERIES, "history"), SERIES)
     return (
-        scoring.forecast(won_by["saved"].join(saved, SERIES), "model_version", after="last_sales_date", horizon=horizon)
+        scoring.forecast(kept, "model_version", after="last_sales_date", horizon=horizon)
         .unionByName(scoring.forecast(run.models(), "model_version", horizon=horizon, settings=run.settings))
-        .unionByName(floored(bounded))
+        .unionByName(promotion.boosted_forecast(boosted, trees, horizon, run.settings.z_score))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import day_of, timestamp
 from tillcast.operators import fitting, scoring
 from tillcast.operators.forecasts import forecast_counts
-from tillcast.operators.sales import complete_rows, sales_days, trailing_window
+from tillcast.operators.sales import complete_rows, series_days, trailing_window
 from tillcast.plans.training import TrainingRun
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.settings import (
@@ -50,7 +50,7 @@ def scheduled_run_replay(
             run = TrainingRun.load(warehouse, run.run_id)
         else:
             seen = trailing_window(sales.where(_visible_on(week)), week - timedelta(days=1))
-            run.save(fitting.train(fitting.counted_histories(sales_days(seen)), settings))
+            run.save(fitting.train(fitting.histories(series_days(seen)), settings))
         recent = sales.where(F.col("date") >= week - timedelta(days=1 + LOOKBACK_DAYS))
         _predict_nights(run, recent, list(nights), horizon)
 

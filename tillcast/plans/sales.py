@@ -23,9 +23,9 @@ SALES_HISTORY = table(
 )
 
 
-def read_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table reduced to one row per series and date."""
-    return sales.sales_days(read_table(spark, data_dir, "raw_sales_data")).select(*SALES_KEY, "sales")
+def read_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table reduced to one row per series and date, and grouped by series."""
+    return sales.series_days(read_table(spark, data_dir, "raw_sales_data")).select(*SALES_KEY, "sales")
 
 
 def sales_history_load(
@@ -108,14 +108,14 @@ def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_demand_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each item's typical daily demand and its 95% range by weekday, across all stores."""
-    return quality.item_demand_ranges(read_sales_days(spark, data_dir))
+    return quality.item_demand_ranges(sales.sales_days(read_table(spark, data_dir, "raw_sales_data")))
 
 
 def training_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare model input for all series with enough reports: one ``ds`` and ``y`` per day, numbered by date."""
-    return sales.training_frames(sales.sales_days(read_table(spark, data_dir, "raw_sales_data")))
+    return sales.training_frames(sales.series_days(read_table(spark, data_dir, "raw_sales_data")))
 
 
 def daily_sales_grid(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Make every series dense from its first sales day to ``as_of``, with 0 for the days that it lacks."""
-    return sales.fill_missing_days(read_sales_days(spark, data_dir), as_of)
+    return sales.fill_missing_days(read_series_days(spark, data_dir), as_of)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import timestamp, utc_now
 from tillcast.functions.values import all_present
 from tillcast.operators import design, fitting, quality, regression
-from tillcast.operators.sales import sales_days, series_history, trailing_window
-from tillcast.plans.sales import read_sales_days
+from tillcast.operators.sales import series_days, series_history, trailing_window
+from tillcast.plans.sales import read_series_days
 from tillcast.schemas import SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, LOOKBACK_DAYS, ModelSettings
@@ -38,15 +38,19 @@ class TrainingRun:
             raise LookupError(f"no finished run {run_id} in {warehouse.root.path}")
         return cls(warehouse, run_id, ModelSettings.from_params(entry.params))
 
-    def save(self, trained: DataFrame) -> TrainingRun:
-        """Save the rows of ``fitting.train`` in place of this run's earlier ones, and log the run."""
+    def save_models(self, trained: DataFrame) -> DataFrame:
+        """Save the rows of ``fitting.train`` in place of this run's earlier ones, and return them as stored."""
         stamps = {
             "model_id": F.xxhash64(F.lit(self.run_id), *SERIES),
             "run_id": F.lit(self.run_id),
             "created_at": timestamp(utc_now()),
             "model_version": F.lit(self.settings.model_version),
         }
-        saved = self.warehouse.models.put(self.run_id, trained.withColumns(stamps))
+        return self.warehouse.models.put(self.run_id, trained.withColumns(stamps))
+
+    def save(self, trained: DataFrame) -> TrainingRun:
+        """Save the models, and log the run with its settings and the number of series in each status."""
+        saved = self.save_models(trained)
         counts = [F.count_if(F.col("status") == status).alias(f"{status}_series") for status in STATUSES]
         metrics = saved.agg(*counts, F.avg("rmse").alias("mean_rmse"))
         self.warehouse.log_run(self.run_id, self.settings.to_params(), metrics)
@@ -71,7 +75,7 @@ def train_on_window(
     warehouse = run.warehouse
     window = warehouse.overwrite_sales(trailing_window(sales, as_of, lookback_days))
     rows = window.join(fitting.first_eligible(series_history(window)), SERIES, "left_semi") if shared else window
-    series = fitting.counted_histories(sales_days(rows), "reports")
+    series = fitting.histories(series_days(rows), F.max("history_rows"))
     run_together(
         warehouse.spark,
         lambda: run.save(fitting.train(series, run.settings, keep_history=shared)),
@@ -113,7 +117,7 @@ def series_model_fit(
 
     The run log counts the series that did not converge, and their saved rows say so.
     """
-    series = fitting.counted_histories(read_sales_days(spark, data_dir))
+    series = fitting.histories(read_series_days(spark, data_dir))
     run = TrainingRun(warehouse or Warehouse(spark), run_name("fit", as_of), settings)
     models = run.save(fitting.train(series, settings, keep_history=True)).models()
     return models.select(*SERIES, F.inline(F.arrays_zip("history", "fitted"))).select(*SERIES, "history.*", "fitted")
@@ -121,14 +125,14 @@ def series_model_fit(
 
 def model_design_rows(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scale each long series' time and sales and attach the seasonal terms: the rows that a model is fitted on."""
-    return design.design_rows(read_sales_days(spark, data_dir), settings)
+    return design.design_rows(read_series_days(spark, data_dir), settings)
 
 
 def trend_changepoints(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Place the candidate changepoints of each series' trend."""
-    return design.changepoints(read_sales_days(spark, data_dir), settings)
+    return design.changepoints(read_series_days(spark, data_dir), settings)
 
 
 def calendar_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each long series' base demand, growth, and weekend, holiday and annual effects."""
-    return regression.calendar_effects(read_sales_days(spark, data_dir))
+    return regression.calendar_effects(read_series_days(spark, data_dir))

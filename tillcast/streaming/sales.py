@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start, week_start
 from tillcast.operators import accuracy, feed, quality
 from tillcast.operators.features import last_week, next_day_features
-from tillcast.operators.sales import complete_rows
+from tillcast.operators.sales import PRECEDENCE, complete_rows
 from tillcast.operators.skew import keep_greatest
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.session import run_together
@@ -19,7 +19,7 @@ _REPORT = [*SALES_KEY, "sales", "processing_timestamp"]
 
 
 def _newest_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return keep_greatest(stored.unionByName(arrived), ["date", *SERIES], ["processing_timestamp", "sales"])
+    return keep_greatest(stored.unionByName(arrived), ["date", *SERIES], PRECEDENCE)
 
 
 def stream_sales_upsert(
@@ -51,12 +51,11 @@ def stream_demand_features(
     """
     warehouse = warehouse or Warehouse(spark)
 
-    def features_of(days: DataFrame) -> DataFrame:
-        recent_days = F.collect_list(F.struct("date", "sales", "processing_timestamp")).alias("recent_days")
-        return next_day_features(last_week(days), recent_days)
+    def features_of(week: DataFrame) -> DataFrame:
+        return next_day_features(week, F.collect_list(F.struct("date", *PRECEDENCE)).alias("recent_days"))
 
     def refresh(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return features_of(_newest_reports(stored.select(*SERIES, F.inline("recent_days")), arrived))
+        return features_of(last_week(stored.select(*SERIES, F.inline("recent_days")).unionByName(arrived)))
 
     sales = complete_rows(read_stream(spark, data_dir, "raw_sales_data", pace.max_files))
     snapshot = warehouse.snapshot_table("next_day_features", features_of(sales).schema)
