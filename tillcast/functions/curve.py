@@ -1,8 +1,10 @@
-"""The additive model's formulas, over rows that hold a model's columns and a day.
+"""The additive model's formulas, over rows that hold a model's columns and a ``date``.
 
 With ``t`` running from 0 on ``first_date`` to 1 on ``last_date``, a model's value in units is::
 
-    y_scale * (m + k*t + sum(delta * max(0, t - changepoints_t)) + sum(beta * fourier_terms(day)))
+    y_scale * (m + k*t + sum(delta * max(0, t - changepoints_t)) + sum(beta * fourier_terms(date)))
+
+The formulas are SQL expressions, which read like the mathematics and reach Spark in one call each.
 """
 
 import math
@@ -10,62 +12,84 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import ColumnOrName, as_column
 from tillcast.settings import ModelSettings, Season
 
 
-def array_sum(values: ColumnOrName) -> Column:
-    """The sum of an array of numbers; 0 if it is empty."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _sum(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, value) -> total + value)"
 
 
-def scaled_time(day: ColumnOrName) -> Column:
-    """A day's place in the training range: 0 on ``first_date`` and 1 on ``last_date``."""
-    return F.try_divide(F.datediff(day, "first_date"), F.datediff("last_date", "first_date"))
+def _columns(**formulas: str) -> dict[str, Column]:
+    return {name: F.expr(formula) for name, formula in formulas.items()}
 
 
-def _waves(day: str, season: Season) -> list[str]:
-    """SQL for a season's terms. One parsed expression is far cheaper to build than hundreds of column calls."""
-    cycle = f"(unix_date(`{day}`) / {season.period!r}D)"
+def _waves(season: Season) -> list[str]:
+    """A season's sine and cosine pairs on a date, counted from 1970-01-01."""
+    cycles = f"(unix_date(date) / {season.period!r}D)"
     return [
-        f"{wave}({2 * math.pi * harmonic!r}D * ({cycle} - floor({cycle})))"
+        f"{wave}({2 * math.pi * harmonic!r}D * ({cycles} - floor({cycles})))"
         for harmonic in range(1, season.order + 1)
         for wave in ("sin", "cos")
     ]
 
 
-def fourier_terms(day: str, settings: ModelSettings) -> Column:
-    """An array of a day's sine and cosine pairs, season by season, counted from 1970-01-01."""
-    terms = [term for season in settings.seasons for term in _waves(day, season)]
-    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
-
-
-def seasonal_effects(day: str, settings: ModelSettings) -> dict[str, Column]:
-    """Each season's part of the model's value on a day, in units, by the season's name."""
-    effects, offset = {}, 0
-    for season in settings.seasons:
-        products = [f"beta[{index}] * {term}" for index, term in enumerate(_waves(day, season), offset)]
-        effects[season.name] = F.expr(f"y_scale * ({' + '.join(products) or '0D'})")
-        offset += len(products)
-    return effects
+def scaled_time() -> Column:
+    """``t``, a date's place in the training range: 0 on ``first_date`` and 1 on ``last_date``."""
+    return F.expr("try_divide(datediff(date, first_date), datediff(last_date, first_date))")
 
 
-def trend(t: ColumnOrName) -> Column:
-    """The piecewise-linear trend at scaled time ``t``, in units."""
-    t = as_column(t)
-    bends = F.zip_with("delta", "changepoints_t", lambda change, start: change * F.greatest(F.lit(0.0), t - start))
-    return F.col("y_scale") * (F.col("m") + F.col("k") * t + array_sum(bends))
+def fourier_terms(settings: ModelSettings) -> Column:
+    """An array of a date's seasonal terms, season by season, each sine before its cosine."""
+    terms = [term for season in settings.seasons for term in _waves(season)]
+    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
 
 
 def typical_slope_change() -> Column:
     """The mean absolute size of the model's slope changes; 0 if it has none."""
-    return array_sum(F.transform("delta", F.abs)) / F.greatest(F.size("delta"), F.lit(1))
+    return F.expr(f"{_sum('transform(delta, change -> abs(change))')} / greatest(size(delta), 1)")
+
 
+def constants() -> dict[str, Column]:
+    """What ``parts`` needs to know of a model's arrays, to be computed once per model and not for each date."""
+    last_line = _columns(
+        last_changepoint="coalesce(array_max(changepoints_t), double('-inf'))",
+        last_offset=f"m - {_sum('zip_with(delta, changepoints_t, (change, since) -> change * since)')}",
+        last_slope=f"k + {_sum('delta')}",
+    )
+    return last_line | {"typical_change": typical_slope_change()}
 
-def trend_variance(t: ColumnOrName) -> Column:
-    """The scaled variance that slope changes after the training range add to the trend at ``t``.
 
-    They are taken to arrive as often as past ones, at random times, with Laplace sizes of the typical scale.
+def parts(settings: ModelSettings) -> dict[str, Column]:
+    """The ``trend`` and each season in units, and the scaled ``trend_variance``, from ``t`` and the ``constants``.
+
+    Past its last changepoint the trend is one straight line. Its variance is that of further slope changes, which
+    arrive after the training range as often as past ones, at random times, with Laplace sizes of the typical scale.
     """
-    ahead = as_column(t) - 1
-    return F.when(ahead > 0, 2 * F.size("delta") * typical_slope_change() ** 2 * ahead**3 / 3).otherwise(0.0)
+    bends = _sum("zip_with(delta, changepoints_t, (change, since) -> change * greatest(0D, t - since))")
+    formulas = {
+        "trend": f"y_scale * if(t >= last_changepoint, last_offset + last_slope * t, m + k * t + {bends})",
+        "trend_variance": "if(t > 1, 2 * size(delta) * pow(typical_change, 2) * pow(t - 1, 3) / 3, 0D)",
+    }
+    first_weight = 0
+    for season in settings.seasons:
+        products = [f"beta[{index}] * {term}" for index, term in enumerate(_waves(season), first_weight)]
+        formulas[season.name] = f"y_scale * ({' + '.join(products) or '0D'})"
+        first_weight += len(products)
+    return _columns(**formulas)
+
+
+def totals(settings: ModelSettings) -> dict[str, Column]:
+    """``yhat``, the sums behind it and the normal bounds, from the ``parts`` and a ``regressor_effect``."""
+    additive = " + ".join([*(season.name for season in settings.seasons), "regressor_effect"])
+    yhat = f"trend + ({additive})"
+    trend_margin = f"{settings.z_score!r}D * abs(y_scale) * sqrt(trend_variance)"
+    margin = f"{settings.z_score!r}D * abs(y_scale) * sqrt(sigma * sigma + trend_variance)"
+    return _columns(
+        additive_terms=additive,
+        multiplicative_terms="0D",
+        trend_lower=f"trend - {trend_margin}",
+        trend_upper=f"trend + {trend_margin}",
+        yhat=yhat,
+        yhat_lower=f"{yhat} - {margin}",
+        yhat_upper=f"{yhat} + {margin}",
+    )

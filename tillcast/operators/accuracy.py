@@ -1,17 +1,24 @@
 """Stored forecasts against what was then sold. A day without a sales row is unknown, not zero."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of
 from tillcast.functions.values import all_finite
-from tillcast.operators.forecasts import NEWEST, latest
+from tillcast.operators.forecasts import NEWEST, floored, latest, within_horizon
 from tillcast.operators.quality import estimated_quantiles
 from tillcast.operators.sales import sales_days_from
 from tillcast.operators.skew import keep_greatest, salted_join
-from tillcast.schemas import FORECAST_VALUES, SALES_KEY, SERIES
+from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SALES_KEY, SERIES
+from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS
+
+COVERAGE = DEFAULT_SETTINGS.interval_width
+
+# Intervals are resized only on enough past days that at least this many of them should fall outside.
+MIN_MISSES = 2
 
 
 def _lead_days(day: str = "forecast_date") -> Column:
@@ -27,7 +34,7 @@ def _made_in_advance(forecasts: DataFrame) -> DataFrame:
 
 
 def _forecast_days_sold(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
-    return sales_days_from(sales, forecasts.agg(F.min("forecast_date")))
+    return sales_days_from(sales, _made_in_advance(forecasts).agg(F.min("forecast_date")))
 
 
 def _by_lead(forecasts: DataFrame, *columns: str) -> DataFrame:
@@ -41,6 +48,11 @@ def standing_forecasts(forecasts: DataFrame, values: Sequence[str] = ("yhat",))
     return latest(_made_in_advance(forecasts), values).withColumnRenamed("forecast_date", "date")
 
 
+def scored_days(forecasts: DataFrame, sales: DataFrame, values: Sequence[str] = ("yhat",)) -> DataFrame:
+    """The sales days that have one of the ``standing_forecasts``, with its id, creation time and ``values``."""
+    return standing_forecasts(forecasts, values).join(_forecast_days_sold(forecasts, sales), SALES_KEY)
+
+
 def error_metrics(error: Column) -> list[Column]:
     """The aggregates ``mae`` and ``mse`` of an error."""
     return [F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse")]
@@ -49,8 +61,7 @@ def error_metrics(error: Column) -> list[Column]:
 def by_series(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each series' error over its forecast days; ``wape`` is the absolute error as a share of the units sold."""
     return (
-        standing_forecasts(forecasts)
-        .join(_forecast_days_sold(forecasts, sales), SALES_KEY)
+        scored_days(forecasts, sales)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("days"),
@@ -80,7 +91,7 @@ def skill_by_store(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
         return F.date_sub(day, (7 * F.ceil(_lead_days(day) / 7)).cast("int"))
 
     days = sales_days_from(sales, _made_in_advance(forecasts).agg(F.min(baseline_day("forecast_date"))))
-    baselines = days.withColumnsRenamed({"date": "baseline_date", "sales": "baseline"})
+    baselines = days.select(*SERIES, F.col("date").alias("baseline_date"), F.col("sales").alias("baseline"))
     return (
         standing_forecasts(forecasts)
         .join(days, SALES_KEY)
@@ -101,9 +112,8 @@ def outside_bounds(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
     sound = all_finite("yhat_lower", "yhat_upper") & (F.col("yhat_lower") <= F.col("yhat_upper"))
     above, below = F.col("sales") - F.col("yhat_upper"), F.col("yhat_lower") - F.col("sales")
     return (
-        standing_forecasts(forecasts, FORECAST_VALUES)
+        scored_days(forecasts, sales, FORECAST_VALUES)
         .where(sound)
-        .join(_forecast_days_sold(forecasts, sales), SALES_KEY)
         .select(
             *SALES_KEY,
             "sales",
@@ -126,6 +136,44 @@ def relative_error_quantiles(forecasts: DataFrame, sales: DataFrame) -> DataFram
     )
 
 
+def calibrated_intervals(
+    forecasts: DataFrame, sales: DataFrame, as_of: date, horizon: int = HORIZON_DAYS, coverage: float = COVERAGE
+) -> DataFrame:
+    """The coming days' latest forecasts, with intervals resized by the ``stretch`` that past ones turned out to need.
+
+    For each number of days ahead, that is the factor by which intervals would have covered the wanted share of the
+    sales up to ``as_of``. Where too few days can tell, it is null and the stored interval stays.
+    """
+    # A lower bound may have been floored, so an interval's half width is measured upward.
+    half_width = F.col("yhat_upper") - F.col("yhat")
+    sound = all_finite(*FORECAST_VALUES) & (half_width > 0)
+    past = forecasts.where(sound & (F.col("forecast_date") <= as_of) & (_lead_days() <= horizon))
+    stretches = (
+        keep_greatest(_by_lead(past, *NEWEST, "yhat", "yhat_upper"), [*SALES_KEY, "lead_days"], NEWEST)
+        .join(_forecast_days_sold(past, sales), SALES_KEY)
+        .groupBy("lead_days")
+        .agg(F.count("*").alias("pairs"), *estimated_quantiles(F.abs(_error()) / half_width, {"stretch": coverage}))
+        .where(F.col("pairs") * (1 - coverage) >= MIN_MISSES)
+    )
+    margin = F.when(sound, F.col("stretch") * half_width)
+    # There is at most one stretch for each day of the horizon.
+    resized = (
+        latest(forecasts.where(within_horizon(as_of, horizon)), FORECAST_VALUES)
+        .where(all_finite(*FORECAST_VALUES))
+        .withColumn("lead_days", _lead_days())
+        .join(F.broadcast(stretches), "lead_days", "left")
+        .select(
+            *FORECAST_KEY,
+            "lead_days",
+            F.when(sound, F.col("stretch")).alias("stretch"),
+            "yhat",
+            F.coalesce(F.col("yhat") - margin, "yhat_lower").alias("yhat_lower"),
+            F.coalesce(F.col("yhat") + margin, "yhat_upper").alias("yhat_upper"),
+        )
+    )
+    return floored(resized)
+
+
 def store_day_errors(scored_days: DataFrame) -> DataFrame:
     """Units sold, units forecast and absolute error per store and date, from sales days that carry their ``yhat``."""
     return scored_days.groupBy("store", "date").agg(

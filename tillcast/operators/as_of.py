@@ -32,25 +32,12 @@ def as_of_join(
     changes = versions.where(all_present(*keys, since)).select(
         *keys, F.col(since).alias(at), F.struct(since, *values).alias("version")
     )
-    questions = rows.withColumn("asks", F.lit(True))
-    timeline = questions.unionByName(changes, allowMissingColumns=True)
+    timeline = rows.withColumn("asks", F.lit(True)).unionByName(changes, allowMissingColumns=True)
     hot = HotKeys.of(timeline, keys) if hot is None else hot
-    if not hot:
-        return _walk(timeline, keys, at).select(*rows.columns, "version")
-
-    ordinary, crowded = hot.split(timeline)
-    winners = crowded.where("asks IS NULL").groupBy(*keys, at).agg(F.max("version").alias("version"))
-    blocks = in_sorted_blocks(
-        crowded.where("asks").unionByName(winners, allowMissingColumns=True), [*keys, at, "asks", *row_id]
+    answered = hot.route(
+        timeline, ordinary=lambda part: _walk(part, keys, at), hot=lambda part: _walk_blocks(part, keys, at, row_id)
     )
-    # A block inherits the last version of the blocks before it. Having no time, that version sorts first.
-    inherited = (
-        blocks.groupBy(*keys, "block")
-        .agg(F.max("version").alias("version"))
-        .withColumn("version", _newest_so_far(keys, ["block"], last_row=-1))
-    )
-    walked = _walk(blocks.unionByName(inherited, allowMissingColumns=True), [*keys, "block"], at)
-    return _walk(ordinary, keys, at).unionByName(walked.drop("block")).select(*rows.columns, "version")
+    return answered.select(*rows.columns, "version")
 
 
 def _walk(timeline: DataFrame, group: Sequence[str], at: str) -> DataFrame:
@@ -58,6 +45,20 @@ def _walk(timeline: DataFrame, group: Sequence[str], at: str) -> DataFrame:
     return timeline.withColumn("version", _newest_so_far(group, [at, "asks", "version"])).where("asks")
 
 
+def _walk_blocks(timeline: DataFrame, keys: Sequence[str], at: str, row_id: Sequence[str]) -> DataFrame:
+    """``_walk`` in parallel blocks, each of which inherits the last version of the blocks before it."""
+    winners = timeline.where("asks IS NULL").groupBy(*keys, at).agg(F.max("version").alias("version"))
+    condensed = timeline.where("asks").unionByName(winners, allowMissingColumns=True)
+    blocks = in_sorted_blocks(condensed, [*keys, at, "asks", *row_id])
+    inherited = (
+        blocks.groupBy(*keys, "block")
+        .agg(F.max("version").alias("version"))
+        .withColumn("version", _newest_so_far(keys, ["block"], last_row=-1))
+    )
+    # An inherited version has no time, so it sorts to the start of its block.
+    return _walk(blocks.unionByName(inherited, allowMissingColumns=True), [*keys, "block"], at).drop("block")
+
+
 def _newest_so_far(group: Sequence[str], order: Sequence[str], last_row: int = Window.currentRow) -> Column:
     frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     return F.last("version", ignorenulls=True).over(frame)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import is_weekend
 from tillcast.functions.values import hash_bucket, non_negative
 from tillcast.operators.feature_store import FEATURE_DEFAULTS, ITEM_BUCKETS, RESTAURANT_BUCKETS
-from tillcast.operators.features import WINDOW_DAYS, week_statistics
+from tillcast.operators.features import WINDOW_DAYS, with_week_statistics
 from tillcast.sources.locations import materialize
 
 MODEL_VERSION = "boosted_v1"
@@ -94,7 +94,7 @@ def predict_ahead(model: GBTRegressionModel | None, days: DataFrame) -> DataFram
     for the day before, so every date is predicted in one pass and errors do not feed on each other.
     """
     week = [F.try_element_at("known_week", F.lit(weekday)) for weekday in range(WINDOW_DAYS)]
-    featured = days.withColumns(week_statistics(week)).withColumns({
+    featured = with_week_statistics(days, week).withColumns({
         "demand_lag_1": F.col("demand_rolling_mean_7"),
         "demand_lag_7": F.try_element_at("known_week", F.weekday("date")),
     })

@@ -1,6 +1,6 @@
 """The inputs of the per-series fit as tables, for inspecting a model or fitting another kind on the same rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.curve import fourier_terms, scaled_time
@@ -9,7 +9,7 @@ from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings
 
 
-def _series_extent() -> dict:
+def _series_extent() -> dict[str, Column]:
     return {
         "n_obs": F.count("*").over(whole_series()),
         "first_date": F.min("date").over(whole_series()),
@@ -25,10 +25,10 @@ def design_rows(days: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, min
         .where(F.col("n_obs") >= min_days)
         .select(
             *SALES_KEY,
-            scaled_time("date").alias("t"),
+            scaled_time().alias("t"),
             "y_scale",
             (F.col("sales") / F.col("y_scale")).alias("y_scaled"),
-            fourier_terms("date", settings).alias("terms"),
+            fourier_terms(settings).alias("terms"),
         )
     )
 
@@ -44,5 +44,5 @@ def changepoints(days: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         days.withColumns(_series_extent() | {"row_index": F.row_number().over(by_date()) - 1})
         .withColumn("j", nearest)
         .where(F.col("j").between(1, count) & (F.rint(F.col("j") * spacing) == F.col("row_index")))
-        .select(*SERIES, "j", "row_index", "date", scaled_time("date").alias("t"))
+        .select(*SERIES, "j", "row_index", "date", scaled_time().alias("t"))
     )

@@ -43,7 +43,7 @@ def held_out_forecasts(
         })
     )
     models, layout = _in_one_layout(fit(splits, *candidates).where(F.col("n_obs") >= min_days), candidates)
-    return score(models.select("*", F.inline("held_out")), "date", layout).select(
+    return score(models, F.inline("held_out"), layout).select(
         *SERIES,
         "cutoff",
         "candidate",

@@ -10,7 +10,7 @@ from tillcast.functions import dates
 from tillcast.functions.parsing import parse_id
 from tillcast.functions.values import all_present, finite_or_null, hash_bucket
 from tillcast.operators.as_of import as_of_join
-from tillcast.operators.sales import condensed_reports, winning_reports
+from tillcast.operators.sales import by_date, condensed_reports, winning_reports
 from tillcast.operators.skew import HotKeys, keep_greatest
 from tillcast.schemas import CALENDAR_FEATURES, ENTITY, LAG_FEATURES, NUMERIC_FEATURES, SALES_KEY, SERIES
 from tillcast.settings import FEATURE_TTL_DAYS
@@ -70,6 +70,24 @@ def with_stored_lags(sales: DataFrame, features: DataFrame, ttl_days: int = FEAT
     )
 
 
+def health_by_store(featured_days: DataFrame) -> DataFrame:
+    """Per store, how many days of ``with_stored_lags`` found features, how old these were, and how far off.
+
+    ``lag_1_mae`` compares the stored ``demand_lag_1`` with what the till sold the day before, where both are known.
+    """
+    follows_a_day = F.datediff("date", F.lag("date").over(by_date())) == 1
+    sold_before = F.when(follows_a_day, F.lag("sales").over(by_date()))
+    return (
+        featured_days.withColumn("lag_1_error", finite_or_null("demand_lag_1").cast("double") - sold_before)
+        .groupBy("store")
+        .agg(
+            *(F.count_if(F.col("status") == name).alias(f"{name}_days") for name in ("found", "expired", "missing")),
+            F.avg(F.datediff("date", dates.day_of("feature_timestamp"))).alias("mean_age_days"),
+            F.avg(F.abs("lag_1_error")).alias("lag_1_mae"),
+        )
+    )
+
+
 def prediction_vectors(lookups: DataFrame, features: DataFrame) -> DataFrame:
     """The twelve model inputs of each complete lookup: two hashed ids, then ten ``other_slots``."""
     day = dates.day_of("event_timestamp")

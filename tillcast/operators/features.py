@@ -1,7 +1,9 @@
 """Demand features computed from sales days and orders. No feature looks at its own day or a later one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,26 +13,38 @@ from tillcast.functions.values import whole_units
 from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
 from tillcast.operators.sales import PRECEDENCE, by_date, condensed_reports, whole_series, winning_reports
 from tillcast.schemas import COMPUTED_FEATURES, SALES_KEY, SERIES, WINDOW_FEATURES
+from tillcast.sources.locations import materialize
 
 WINDOW_DAYS = 7
 
 
-def week_statistics(week: Sequence[Column]) -> dict[str, Column]:
-    """The rolling mean and sample deviation of a week's sales, given as one column per day that is null if missing."""
-    known = sum(units.isNotNull().cast("int") for units in week)
-    mean = F.try_divide(sum(F.coalesce(units, F.lit(0.0)) for units in week), known)
-    # Measuring from one of the week's own values keeps the squares small, and exact for whole units.
-    offsets = [F.coalesce(units - F.coalesce(*week), F.lit(0.0)) for units in week]
-    squares = known * sum(offset * offset for offset in offsets) - sum(offsets) * sum(offsets)
-    deviation = F.when(known > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / (known * (known - 1))))
-    return {"demand_rolling_mean_7": mean, "demand_rolling_std_7": deviation}
+def with_week_statistics(rows: DataFrame, week: Sequence[Column]) -> DataFrame:
+    """Add the rolling mean and sample deviation of a week's sales, given as a column per day that may be null.
+
+    Each step is a projection of its own. As one expression, the generated code would be too long to be compiled.
+    """
+    days = {f"day_{index}": units for index, units in enumerate(week)}
+    known, mean = F.col("known_days"), F.col("demand_rolling_mean_7")
+    offsets = {name: F.coalesce(F.col(name) - mean, F.lit(0.0)) for name in days}
+    deviation = F.when(known > 1, F.sqrt(_total(F.col(name) * F.col(name) for name in offsets) / (known - 1)))
+    return (
+        rows.withColumns(days)
+        .withColumn("known_days", _total(F.col(name).isNotNull().cast("double") for name in days))
+        .withColumn("demand_rolling_mean_7", F.try_divide(_total(F.coalesce(name, F.lit(0.0)) for name in days), known))
+        .withColumns(offsets)
+        .select(*rows.columns, mean, deviation.alias("demand_rolling_std_7"))
+    )
+
+
+def _total(values: Iterable[Column]) -> Column:
+    return reduce(add, values)
 
 
 def with_window_features(days: DataFrame) -> DataFrame:
     """Add the sales 1 and 7 calendar days earlier, and the mean and sample deviation of the seven days before.
 
     Missing days are left out and not taken as zeros. A series has one row per date, so the week before a day lies
-    within its seven preceding rows. Fetching those is twice as fast as sliding range frames, which Spark re-adds per row.
+    within its seven preceding rows. Fetching those is faster than a range frame, which Spark adds up anew per row.
     """
     steps = range(1, WINDOW_DAYS + 1)
     lagged = days.select(
@@ -45,7 +59,7 @@ def with_window_features(days: DataFrame) -> DataFrame:
 
     lags = {"demand_lag_1": sold(1), "demand_lag_7": sold(WINDOW_DAYS)}
     week = [F.when(age <= WINDOW_DAYS, units) for age, units in earlier]
-    return lagged.withColumns(lags | week_statistics(week)).select(*days.columns, *WINDOW_FEATURES)
+    return with_week_statistics(lagged, week).withColumns(lags).select(*days.columns, *WINDOW_FEATURES)
 
 
 def last_week(sales: DataFrame) -> DataFrame:
@@ -127,7 +141,7 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         return Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
     placed = distinct_orders(orders)
-    demand = roll_up(placed, line_totals(items))
+    demand = materialize(roll_up(placed, line_totals(items)), "daily_demand")
     units_so_far, lines_so_far = (F.sum(F.sum(name)).over(earlier_days("item")) for name in ("sales", "line_count"))
     item_averages = demand.groupBy("item", "date").agg((units_so_far / lines_so_far).alias("item_avg_quantity"))
     store_averages = daily_revenue(placed).select(

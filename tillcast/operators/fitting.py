@@ -9,33 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillcast.functions.values import all_present
 from tillcast.operators.solver import Priors, posterior_modes
-from tillcast.schemas import BIGINT, DATE, DOUBLE, DOUBLES, MODEL_ARRAYS, MODEL_NUMBERS, SERIES, TEXT, table
+from tillcast.schemas import FIT, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings
 
 EXAMPLE_ROWS = 5
 SERIES_PER_STACK = 128
 
-_FIT = table(
-    candidate=IntegerType(),
-    error=TEXT,
-    converged=BooleanType(),
-    n_obs=BIGINT,
-    first_date=DATE,
-    last_date=DATE,
-    **dict.fromkeys(MODEL_NUMBERS, DOUBLE),
-    **dict.fromkeys(MODEL_ARRAYS, DOUBLES),
-    regressor_weights=DOUBLES,
-    rmse=DOUBLE,
-    input_example=ArrayType(table(ds=DATE, y=BIGINT)),
-    fitted=DOUBLES,
-)
+_CANDIDATE_FIT = StructType([StructField("candidate", IntegerType()), *FIT])
 
 
 def histories(days: DataFrame, history_rows: Column | None = None, regressors: Sequence[Column] = ()) -> DataFrame:
@@ -59,7 +46,7 @@ def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = Fals
     """
     candidates = candidates or (DEFAULT_SETTINGS,)
     carried = [name for name in series.columns if keep_history or name != "history"]
-    fit_schema = to_arrow_schema(_FIT)
+    fit_schema = to_arrow_schema(_CANDIDATE_FIT)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +58,7 @@ def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = Fals
                     columns = pa.RecordBatch.from_pylist(models, fit_schema).columns
                     yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *fit_schema.names])
 
-    models = series.mapInArrow(fit_batches, StructType([*(series.schema[name] for name in carried), *_FIT]))
+    models = series.mapInArrow(fit_batches, StructType([*(series.schema[name] for name in carried), *_CANDIDATE_FIT]))
     return models if keep_history else models.drop("fitted")
 
 
@@ -97,9 +84,9 @@ def train(
     return models.withColumns({"status": outcome[0], "reason": outcome[1]}).drop("candidate", "error", "converged")
 
 
-def first_eligible(series: DataFrame, min_rows: int = MIN_HISTORY) -> DataFrame:
-    """The key of the smallest store, then item, among ``series_history`` rows that are ``is_eligible``."""
-    return series.where(is_eligible(min_rows)).select(*SERIES).orderBy(*SERIES).limit(1)
+def first_eligible(series: DataFrame, min_rows: int = MIN_HISTORY) -> Row | None:
+    """The smallest store, then item, among the ``series_history`` rows that are ``is_eligible``, if any is."""
+    return series.where(is_eligible(min_rows)).select(*SERIES).orderBy(*SERIES).first()
 
 
 def is_eligible(min_rows: int = MIN_HISTORY) -> Column:

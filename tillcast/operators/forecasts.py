@@ -52,7 +52,7 @@ def floored(forecasts: DataFrame) -> DataFrame:
 def latest(forecasts: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
     """The newest row per series and forecast date, unchanged. Naming the ``values`` needed keeps the others unread."""
     rows = forecasts if values is None else forecasts.select(*FORECAST_KEY, *NEWEST, *values)
-    return keep_greatest(rows.where(all_present(*FORECAST_KEY)), FORECAST_KEY, NEWEST)
+    return keep_greatest(rows.where(all_present(*FORECAST_KEY)), ["forecast_date", *SERIES], NEWEST)
 
 
 def publishable(forecasts: DataFrame, as_of: date) -> DataFrame:
@@ -120,7 +120,8 @@ def run_audit(forecasts: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 def revisions(forecasts: DataFrame) -> DataFrame:
     """How the forecast for a series and day moved across the runs that covered it, where at least two did."""
     usable = forecasts.where(all_present(*FORECAST_KEY, "created_at") & all_finite("yhat"))
-    per_run = keep_greatest(usable.select(*FORECAST_KEY, run_hour(), *NEWEST, "yhat"), [*FORECAST_KEY, "run_hour"], NEWEST)
+    in_runs = usable.select(*FORECAST_KEY, run_hour(), *NEWEST, "yhat")
+    per_run = keep_greatest(in_runs, [*FORECAST_KEY, "run_hour"], NEWEST)
     previous = F.lag("yhat").over(Window.partitionBy(*FORECAST_KEY).orderBy("run_hour"))
     return (
         per_run.withColumn("step", F.abs(F.col("yhat") - previous))
@@ -173,6 +174,21 @@ def demand_summary(forecasts: DataFrame, item_names: DataFrame, as_of: date, hor
     return named.select(*SERIES, "item_name", "forecasted_quantity", "confidence_score", "trend")
 
 
+def revenue_outlook(forecasts: DataFrame, prices: DataFrame, as_of: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Per store and coming day, the units forecast, their ``revenue`` at ``prices``, and the units that have none."""
+    in_horizon = forecasts.where(within_horizon(as_of, horizon))
+    coming, units = latest(in_horizon, ["yhat"]).where(all_finite("yhat")), non_negative("yhat")
+    return (
+        salted_join(coming, prices, ["item"], ["store"], "left", HotKeys.of(in_horizon, ["item"]))
+        .groupBy("store", "forecast_date")
+        .agg(
+            F.sum(units).alias("predicted_demand"),
+            F.sum(units * F.coalesce("unit_price", F.lit(0.0))).alias("revenue"),
+            F.sum(F.when(F.col("unit_price").isNull(), units).otherwise(0.0)).alias("unpriced_demand"),
+        )
+    )
+
+
 def coverage_gaps(
     sales: DataFrame, forecasts: DataFrame, as_of: date, horizon: int = HORIZON_DAYS, min_rows: int = MIN_HISTORY
 ) -> DataFrame:
@@ -190,6 +206,7 @@ def coverage_gaps(
     missing = F.array_except(days_after(F.lit(as_of), horizon), F.coalesce("covered", F.array()))
     return (
         selling.join(coverage, SERIES, "left")
-        .select(*SERIES, F.size(missing).alias("missing_days"), F.array_min(missing).alias("first_missing"), "last_created_at")
+        .withColumns({"missing_days": F.size(missing), "first_missing": F.array_min(missing)})
         .where(F.col("missing_days") > 0)
+        .select(*SERIES, "missing_days", "first_missing", "last_created_at")
     )

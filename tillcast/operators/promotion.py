@@ -27,7 +27,7 @@ def curve_errors(
 ) -> DataFrame:
     """The ``error`` of the saved model, and of a fit through the cutoff, on each sales day of the test after it."""
     tested = series.select(*SERIES, days_following(F.lit(cutoff), test_days).alias("held_out")).join(saved, SERIES)
-    from_saved = score(tested.select("*", F.inline("held_out")), "date")
+    from_saved = score(tested, F.inline("held_out"))
     from_fit = held_out_forecasts(series, F.lit([cutoff]), [settings], test_days)
     return _errors(from_saved, SAVED, "yhat").unionByName(_errors(from_fit, PER_SERIES, "yhat"))
 

@@ -1,13 +1,14 @@
 """Reports on the size, completeness and coverage of the sales table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of, month_start
 from tillcast.functions.values import ColumnOrName, all_present
 from tillcast.operators.sales import by_date, complete_rows
+from tillcast.operators.skew import HotKeys
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import MIN_HISTORY
 
@@ -15,6 +16,12 @@ from tillcast.settings import MIN_HISTORY
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
+# A day is compared with this many sales days on either side. Slow sellers jump by chance, so a peak counts as at least
+# SPIKE_MIN_PEAK units.
+SPIKE_NEIGHBOURS = 7
+SPIKE_MIN_PEAK = 10
+SPIKE_FACTOR = 3.0
+
 
 def estimated_quantiles(value: ColumnOrName, shares: Mapping[str, float]) -> list[Column]:
     """Aggregates that estimate the named quantiles of a value, all from one sketch of bounded size."""
@@ -76,8 +83,16 @@ def readiness_report(
 
 def repeated_days(sales: DataFrame) -> DataFrame:
     """The days that were reported more than once: how the reports differ, and which value is kept."""
+    reports = complete_rows(sales)
+    same_day = Window.partitionBy("date", *SERIES)
+
+    def without_single_reports(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("repeated", F.count("*").over(same_day) > 1).where("repeated").drop("repeated")
+
+    # Nearly all days have one report. Dropping those first leaves little for the two aggregations to shuffle.
     return (
-        complete_rows(sales)
+        HotKeys.of(reports, SALES_KEY)
+        .route(reports, ordinary=without_single_reports)
         .groupBy(*SALES_KEY, "sales")
         .agg(F.count("*").alias("reports"), F.max("processing_timestamp").alias("newest"))
         .groupBy(*SALES_KEY)
@@ -92,15 +107,15 @@ def repeated_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def gaps(sales: DataFrame) -> DataFrame:
-    """Every unbroken run of missing days between two reported days of a series.
+def gaps(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Every unbroken run of missing days between two reported days of a series, or of another group of ``keys``.
 
     Days cross the shuffle as bit masks of 64 days each, which also absorb repeats.
     """
     day = F.unix_date("date")
     masks = (
         complete_rows(sales)
-        .groupBy(*SERIES, (day - F.pmod(day, F.lit(64))).alias("first_day"))
+        .groupBy(*keys, (day - F.pmod(day, F.lit(64))).alias("first_day"))
         .agg(F.bit_or(_bit(day)).alias("mask"))
     )
     # A day with both its neighbours present cannot border a gap.
@@ -110,16 +125,16 @@ def gaps(sales: DataFrame) -> DataFrame:
         masks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(F.getbit(mask.bitwiseXOR(inner_days), "offset") == 1)
         .select(
-            *SERIES,
+            *keys,
             F.date_from_unix_date(F.col("first_day") + F.col("offset")).alias("date"),
             (F.getbit(F.shiftleft(mask, 1), "offset") == 0).alias("opens_run"),
         )
     )
     return (
-        edges.withColumn("gap_start", F.date_add(F.lag("date").over(by_date()), 1))
+        edges.withColumn("gap_start", F.date_add(F.lag("date").over(Window.partitionBy(*keys).orderBy("date")), 1))
         .where(F.col("opens_run") & (F.col("gap_start") < F.col("date")))
         .select(
-            *SERIES,
+            *keys,
             "gap_start",
             F.date_sub("date", 1).alias("gap_end"),
             F.datediff("date", "gap_start").alias("missing_days"),
@@ -127,6 +142,20 @@ def gaps(sales: DataFrame) -> DataFrame:
     )
 
 
+def spikes(days: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """The sales days that sold over ``factor`` times as much as the busiest of the sales days around them.
+
+    Holidays and weekends lift a day by far less, and a change of level lifts its neighbours too. A series' only day has
+    nothing to be compared with, and is no spike.
+    """
+    nearby = [F.lag("sales", rows).over(by_date()) for rows in range(-SPIKE_NEIGHBOURS, SPIKE_NEIGHBOURS + 1) if rows]
+    return (
+        days.withColumn("nearby_peak", F.greatest(*nearby))
+        .withColumn("ratio", F.col("sales") / F.greatest("nearby_peak", F.lit(SPIKE_MIN_PEAK)))
+        .where(all_present("nearby_peak") & (F.col("ratio") > factor))
+    )
+
+
 def _bit(number: Column) -> Column:
     """The 64-bit mask with only bit ``number`` modulo 64 set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)).cast("int"))

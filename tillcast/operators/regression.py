@@ -122,11 +122,12 @@ def fallback_forecast(days: DataFrame, horizon: int = HORIZON_DAYS, min_days: in
     """Forecast each short series at its own mean, shaped by the weekday pattern of the item's long series."""
     sales, weekdays = F.col("sales").cast("double"), range(7)
     on_weekday = [F.when(F.weekday("date") == weekday, sales) for weekday in weekdays]
+    by_weekday = [F.struct(F.count(sold).alias("n_obs"), F.sum(sold).alias("units")) for sold in on_weekday]
     series = days.groupBy(*SERIES).agg(
         F.count("*").alias("n_obs"),
         F.sum(sales).alias("units"),
         F.max("date").alias("last_date"),
-        F.array(*(F.struct(F.count(sold).alias("n_obs"), F.sum(sold).alias("units")) for sold in on_weekday)).alias("weekdays"),
+        F.array(*by_weekday).alias("weekdays"),
     )
     series = materialize(series, "weekday_totals")
 

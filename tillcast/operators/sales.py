@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import midnight
 from tillcast.functions.values import all_present
-from tillcast.operators.skew import HotKeys, condense_hot
+from tillcast.operators.skew import HotKeys
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import LOOKBACK_DAYS, MIN_HISTORY
 
@@ -40,8 +40,8 @@ def trailing_window(sales: DataFrame, as_of: date, lookback_days: int = LOOKBACK
 
 
 def one_series(sales: DataFrame, store: int, item: int) -> DataFrame:
-    """The dates and sales of a single series, in date order, for inspection. Jobs work on all series at once."""
-    return sales.where((F.col("store") == store) & (F.col("item") == item)).select("date", "sales").orderBy("date")
+    """The rows of a single series."""
+    return sales.where((F.col("store") == store) & (F.col("item") == item))
 
 
 def sales_days(sales: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def series_days(sales: DataFrame) -> DataFrame:
 def condensed_reports(sales: DataFrame) -> DataFrame:
     """The complete reports, with hot series already reduced to their days. A row stands for ``reports`` of them."""
     reports = complete_rows(sales).select(*SALES_KEY, *PRECEDENCE, F.lit(1).alias("reports"))
-    return condense_hot(reports, HotKeys.of(sales.where(all_present(*SERIES)), SERIES), sales_days)
+    return HotKeys.of(sales.where(all_present(*SERIES)), SERIES).route(reports, hot=sales_days)
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def winning_reports(reports: DataFrame) -> DataFrame:
 
 def sales_days_from(sales: DataFrame, first_day: DataFrame) -> DataFrame:
     """The sales days from the date in the one-cell table ``first_day`` on. The scan skips older files by it."""
-    return sales_days(sales.where(F.col("date") >= first_day.scalar())).select(*SALES_KEY, "sales")
+    return sales_days(sales.where(F.col("date") >= first_day.scalar()))
 
 
 def series_history(sales: DataFrame) -> DataFrame:
@@ -128,21 +128,28 @@ def fill_missing_days(days: DataFrame, end: date) -> DataFrame:
     )
 
 
+def in_date_ranges(rows: DataFrame) -> DataFrame:
+    """Divide rows with few copies of any day into even ranges of dates.
+
+    Grouping by day then needs no further shuffle, and each task writes to only a few of a table's months.
+    """
+    return rows.repartitionByRange("date", *SERIES)
+
+
 def merge_offers(history: DataFrame, offers: DataFrame, merge_id: str) -> DataFrame:
     """Merge offered sales days into a history of sales days. An offer replaces only a strictly older or undated row.
 
     A written row records ``merge_id`` and its ``last_action``; every other row stays exactly as it was.
     """
-    written = F.struct("sales", "processing_timestamp").alias("offer")
-    paired = history.join(offers.select(*SALES_KEY, written), SALES_KEY, "full")
-    stored_at = F.col("processing_timestamp")
-    accepted = F.col("offer").isNotNull() & (stored_at.isNull() | (stored_at < F.col("offer.processing_timestamp")))
-    new_values = {
-        "sales": F.col("offer.sales"),
-        "processing_timestamp": F.col("offer.processing_timestamp"),
-        "last_action": F.when(F.col("sales").isNull(), "inserted").otherwise("updated"),
-        "merge_id": F.lit(merge_id),
-    }
-    return paired.select(
-        *SALES_KEY, *(F.when(accepted, value).otherwise(F.col(name)).alias(name) for name, value in new_values.items())
+    offered = offers.select(*SALES_KEY, *PRECEDENCE, F.lit(merge_id).alias("merge_id"), F.lit(False).alias("stored"))
+    rows = history.withColumn("stored", F.lit(True)).unionByName(offered, allowMissingColumns=True)
+    winner = F.max(F.struct("processing_timestamp", "stored", "sales", "last_action", "merge_id"))
+    action = F.when(F.col("stored"), F.col("last_action")).when(F.col("rivals") > 1, "updated").otherwise("inserted")
+    return (
+        in_date_ranges(rows)
+        .groupBy("date", *SERIES)
+        .agg(winner.alias("winner"), F.count("*").alias("rivals"))
+        .select(*SALES_KEY, "winner.*", "rivals")
+        .withColumn("last_action", action)
+        .select(history.columns)
     )

@@ -15,9 +15,9 @@ from tillcast.functions.curve import typical_slope_change
 from tillcast.functions.dates import days_after
 from tillcast.functions.values import non_negative
 from tillcast.operators.forecasts import floored
-from tillcast.operators.scoring import score
+from tillcast.operators.scoring import each_date, score
 from tillcast.operators.skew import spread
-from tillcast.schemas import DOUBLES, FORECAST_KEY, SERIES
+from tillcast.schemas import DOUBLES, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
 
 DRAWS = 1000
@@ -64,17 +64,18 @@ def sampled_intervals(
 ) -> DataFrame:
     """Forecast rows for the days after each usable model's range, bounded by quantiles of random demand."""
     tail = (1 - settings.interval_width) / 2
-    margins = _summary_of_futures(lambda futures: np.quantile(futures, [tail, 1 - tail], axis=1).ravel(), seed, horizon, draws)
-    days = (
-        spread(models, SERIES)
-        .withColumn("margins", margins)
-        .select("*", F.posexplode(days_after("last_date", horizon)).alias("step", "forecast_date"))
-    )
-    bounded = score(days, "forecast_date", settings).select(
-        *FORECAST_KEY,
+
+    def daily_margins(futures: np.ndarray) -> np.ndarray:
+        return np.quantile(futures, [tail, 1 - tail], axis=1).ravel()
+
+    sampled = spread(models, SERIES).withColumn("margins", _summary_of_futures(daily_margins, seed, horizon, draws))
+    step = F.datediff("date", "last_date") - 1
+    bounded = score(sampled, each_date(days_after("last_date", horizon)), settings).select(
+        *SERIES,
+        F.col("date").alias("forecast_date"),
         "yhat",
-        (F.col("yhat") + F.get("margins", F.col("step"))).alias("yhat_lower"),
-        (F.col("yhat") + F.get("margins", F.col("step") + horizon)).alias("yhat_upper"),
+        (F.col("yhat") + F.get("margins", step)).alias("yhat_lower"),
+        (F.col("yhat") + F.get("margins", step + horizon)).alias("yhat_upper"),
     )
     return floored(bounded)
 
@@ -91,14 +92,14 @@ def stock_levels(
 
     Adding up daily upper bounds would overstock, because the noise of different days mostly cancels.
     """
-    safety_stock = _summary_of_futures(lambda futures: np.quantile(futures.sum(axis=0), [service_level]), seed, horizon, draws)
-    days = (
-        spread(models, SERIES)
-        .withColumn("safety_stock", safety_stock[0])
-        .withColumn("forecast_date", F.explode(days_after("last_date", horizon)))
-    )
+
+    def total_margin(futures: np.ndarray) -> np.ndarray:
+        return np.quantile(futures.sum(axis=0), [service_level])
+
+    safety_stock = _summary_of_futures(total_margin, seed, horizon, draws)[0]
+    sampled = spread(models, SERIES).withColumn("safety_stock", safety_stock)
     return (
-        score(days, "forecast_date", settings)
+        score(sampled, each_date(days_after("last_date", horizon)), settings)
         .groupBy(*SERIES)
         .agg(
             non_negative(F.sum("yhat")).alias("expected_total"),

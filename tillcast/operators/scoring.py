@@ -15,42 +15,35 @@ from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
 COMPONENTS = ["yearly", "weekly", "daily", "additive_terms", "multiplicative_terms"]
 
 
+def each_date(dates: Column) -> Column:
+    """The ``days`` of ``score`` for an array of dates."""
+    return F.explode(dates).alias("date")
+
+
 def score(
-    rows: DataFrame, day: str, settings: ModelSettings = DEFAULT_SETTINGS, regressors: Sequence[Column] = ()
+    models: DataFrame, days: Column, settings: ModelSettings = DEFAULT_SETTINGS, regressors: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add ``yhat``, its components and their bounds, all unfloored, to rows that hold a usable model and a ``day``.
+    """A row per usable model and day with ``yhat``, its components and their bounds, all unfloored.
 
-    The bounds are the normal approximation to the model's noise and its future slope changes, so they are the same
-    on every call. ``regressors`` are the day's values of the extra inputs that the model was fitted with, if any.
+    ``days`` generates a model's rows, each with a ``date``: ``each_date`` of an array of dates, or ``F.inline`` of
+    history entries. The bounds are the normal approximation to the model's noise and its future slope changes, so they
+    are the same on every call. ``regressors`` are a date's values of the extra inputs that the model was fitted with.
     """
     weighted = (F.col("regressor_weights")[index] * value.cast("double") for index, value in enumerate(regressors))
-    parts = {
-        "trend": curve.trend("t"),
-        "trend_variance": curve.trend_variance("t"),
-        "regressor_effect": F.col("y_scale") * sum(weighted, F.lit(0.0)),
-        **curve.seasonal_effects(day, settings),
-    }
-    additive = sum((F.col(season.name) for season in settings.seasons), F.col("regressor_effect"))
-    yhat = F.col("trend") + additive
-    deviations = settings.z_score * F.abs("y_scale")
-    trend_margin = deviations * F.sqrt("trend_variance")
-    margin = deviations * F.sqrt(F.col("sigma") ** 2 + F.col("trend_variance"))
-    return rows.withColumn("t", curve.scaled_time(day)).withColumns(parts).withColumns({
-        "additive_terms": additive,
-        "multiplicative_terms": F.lit(0.0),
-        "trend_lower": F.col("trend") - trend_margin,
-        "trend_upper": F.col("trend") + trend_margin,
-        "yhat": yhat,
-        "yhat_lower": yhat - margin,
-        "yhat_upper": yhat + margin,
-    })
+    return (
+        models.withColumns(curve.constants())
+        .select("*", days)
+        .withColumns({"t": curve.scaled_time(), "regressor_effect": F.col("y_scale") * sum(weighted, F.lit(0.0))})
+        .withColumns(curve.parts(settings))
+        .withColumns(curve.totals(settings))
+    )
 
 
 def forecast_days(
-    models: DataFrame, days: Column, *columns: str, settings: ModelSettings = DEFAULT_SETTINGS
+    models: DataFrame, dates: Column, *columns: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Forecast rows, floored at 0, for each date in a model's array of ``days``, with the model's named columns."""
-    scored = score(models.withColumn("forecast_date", F.explode(days)), "forecast_date", settings)
+    """Forecast rows, floored at 0, for each of a model's array of ``dates``, with the model's named columns."""
+    scored = score(models, each_date(dates), settings).withColumnRenamed("date", "forecast_date")
     return floored(scored).select(*FORECAST_KEY, *FORECAST_VALUES, *columns)
 
 
@@ -90,21 +83,21 @@ def decomposition(
     models: DataFrame, horizon: int = HORIZON_DAYS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each model's trend and seasons per day ``ds`` of its range and horizon. A season's bounds equal its value."""
-    scored = score(models.withColumn("ds", F.explode(range_and_horizon(horizon))), "ds", settings)
+    scored = score(models, each_date(range_and_horizon(horizon)), settings).withColumnRenamed("date", "ds")
     exact_bounds = [F.col(name).alias(f"{name}_{side}") for name in COMPONENTS for side in ("lower", "upper")]
     return scored.select(
         *SERIES, "ds", "trend", "trend_lower", "trend_upper", *COMPONENTS, *FORECAST_VALUES, *exact_bounds
     )
 
 
-def drift(models: DataFrame, days: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each model's error on the days sold since its training. It has ``drifted`` if that exceeds its own interval."""
-    unseen = days.join(models, SERIES).where(F.col("date") > F.col("last_date"))
+def drift(models: DataFrame, series: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each model's error on the ``history`` after its training. It has ``drifted`` if that exceeds its own interval."""
+    unseen = F.filter("history", lambda entry: entry["date"] > F.col("last_date"))
     error = F.col("sales") - non_negative("yhat")
     rmse = F.sqrt(F.avg(error**2))
     margin = settings.z_score * F.max(F.abs(F.col("sigma") * F.col("y_scale")))
     return (
-        score(unseen, "date", settings)
+        score(series.join(models, SERIES), F.inline(unseen), settings)
         .groupBy(*SERIES, "model_id")
         .agg(F.count("*").alias("days"), rmse.alias("rmse"), (rmse > margin).alias("drifted"))
     )

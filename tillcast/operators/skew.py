@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillcast.sources.locations import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 # No key with this many rows or fewer is hot. The session setting overrides the default.
 HOT_ROWS_SETTING = "spark.tillcast.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -24,6 +26,10 @@ _PIECES_PER_TASK = 4
 _BUCKETS_PER_TASK = 16
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session divides a shuffle into, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -49,10 +55,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ordinary and the hot rows of a table whose keys have the names and types that were counted."""
+    def route(self, rows: DataFrame, ordinary: Step = _unchanged, hot: Step = _unchanged) -> DataFrame:
+        """Send the rows of ordinary keys through one step and those of hot keys through another, and unite them.
+
+        The rows may be another table than the one counted, but must hold the keys under the same names and types.
+        """
+        if not self:
+            return ordinary(rows)
         is_hot = self.bucket.isin(list(self.pieces))
-        return rows.where(~is_hot), rows.where(is_hot)
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
     def pieces_of_row(self) -> Column:
         """Into how many pieces a row's key is to be cut; 1 for an ordinary key."""
@@ -70,14 +81,6 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return kept.select([name if name in keys else f"kept.{name}" for name in rows.columns])
 
 
-def condense_hot(rows: DataFrame, hot: HotKeys, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Shrink the rows of hot keys with an aggregation, so that the table can then be shuffled by key as a whole."""
-    if not hot:
-        return rows
-    ordinary, crowded = hot.split(rows)
-    return ordinary.unionByName(condense(crowded))
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -119,20 +122,17 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
     A hot group is numbered block by block, and each block is then shifted by the rows in the blocks before it.
     """
 
-    def place_within(*keys: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    def numbered_within(members: DataFrame, *keys: str) -> DataFrame:
+        return members.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
 
-    hot = HotKeys.of(rows, [group])
-    if not hot:
-        return rows.withColumn(name, place_within(group))
-    ordinary, crowded = hot.split(rows)
-    blocks = in_sorted_blocks(crowded, [group, *order])
-    rows_so_far = F.sum("count").over(Window.partitionBy(group).orderBy("block"))
-    shifts = blocks.groupBy(group, "block").count().select(group, "block", (rows_so_far - F.col("count")).alias("shift"))
-    numbered = blocks.withColumn("place", place_within(group, "block")).join(shifts, [group, "block"])
-    return ordinary.withColumn(name, place_within(group)).unionByName(
-        numbered.select(*rows.columns, (F.col("place") + F.col("shift")).alias(name))
-    )
+    def numbered_in_blocks(members: DataFrame) -> DataFrame:
+        blocks = in_sorted_blocks(members, [group, *order])
+        rows_before = F.sum("count").over(Window.partitionBy(group).orderBy("block")) - F.col("count")
+        shifts = blocks.groupBy(group, "block").count().select(group, "block", rows_before.alias("shift"))
+        shifted = numbered_within(blocks, group, "block").join(shifts, [group, "block"])
+        return shifted.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
+
+    return HotKeys.of(rows, [group]).route(rows, lambda members: numbered_within(members, group), numbered_in_blocks)
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

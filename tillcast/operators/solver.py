@@ -37,7 +37,9 @@ def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (matrices @ vectors[..., None])[..., 0]
 
 
-def lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lasso(
+    gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise ``x'Gx/2 - m'x + penalty*|x|`` exactly by an active-set method. Returns ``x`` and which were solved.
 
     Neighbouring slope changes are nearly collinear, which would stall coordinate or gradient descent.

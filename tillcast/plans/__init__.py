@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of the input tables, and returns its result as a DataFrame.
+"""Batch jobs. Each takes a session and the ``inputs``, usually a folder of tables, and returns a DataFrame.
 
 A job that stores anything also takes a ``warehouse``. Without one it writes to a new scratch folder, which suits a
 trial run; pass the same warehouse again to build on, or to resume, earlier work.

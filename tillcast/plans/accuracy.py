@@ -1,35 +1,50 @@
 """Jobs that score the stored forecasts against what was then sold."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import accuracy
-from tillcast.sources.inputs import read_table
+from tillcast.settings import DEFAULT_AS_OF, HORIZON_DAYS
+from tillcast.sources.inputs import Inputs, read_table
 
 
-def _forecasts_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "forecasts"), read_table(spark, data_dir, "raw_sales_data")
+def _forecasts_and_sales(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, inputs, "forecasts"), read_table(spark, inputs, "raw_sales_data")
 
 
-def forecast_accuracy_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy_by_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each series on the forecasts that stood when its days began."""
-    return accuracy.by_series(*_forecasts_and_sales(spark, data_dir))
+    return accuracy.by_series(*_forecasts_and_sales(spark, inputs))
 
 
-def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy_by_lead(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare model versions by error and interval coverage at each number of days ahead."""
-    return accuracy.by_version_and_lead(*_forecasts_and_sales(spark, data_dir))
+    return accuracy.by_version_and_lead(*_forecasts_and_sales(spark, inputs))
 
 
-def forecast_skill_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill_by_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell for each store whether its forecasts beat repeating the last known sales of the same weekday."""
-    return accuracy.skill_by_store(*_forecasts_and_sales(spark, data_dir))
+    return accuracy.skill_by_store(*_forecasts_and_sales(spark, inputs))
 
 
-def sales_outside_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_outside_bounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Flag the days whose sales fell outside the interval forecast for them."""
-    return accuracy.outside_bounds(*_forecasts_and_sales(spark, data_dir))
+    return accuracy.outside_bounds(*_forecasts_and_sales(spark, inputs))
 
 
-def approx_forecast_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_forecast_error_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate the spread of relative errors at each lead time, to calibrate the intervals against real sales."""
-    return accuracy.relative_error_quantiles(*_forecasts_and_sales(spark, data_dir))
+    return accuracy.relative_error_quantiles(*_forecasts_and_sales(spark, inputs))
+
+
+def calibrated_forecast_intervals(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    horizon: int = HORIZON_DAYS,
+    coverage: float = accuracy.COVERAGE,
+) -> DataFrame:
+    """Resize the coming days' forecast intervals so that they cover real sales as often as they claim to."""
+    return accuracy.calibrated_intervals(*_forecasts_and_sales(spark, inputs), as_of, horizon, coverage)

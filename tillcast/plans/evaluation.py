@@ -14,18 +14,18 @@ from tillcast.operators.boosting import DEFAULT_BOOSTING, BoostingSettings
 from tillcast.operators.features import WINDOW_DAYS, with_window_features
 from tillcast.operators.fitting import histories
 from tillcast.operators.sales import condensed_reports, trailing_window, winning_reports
-from tillcast.plans.sales import read_series_days
+from tillcast.plans.readers import read_series_days
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.locations import unique_name
 from tillcast.sources.warehouse import Warehouse, run_name
 
 
 def holdout_metrics(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -34,7 +34,7 @@ def holdout_metrics(
 ) -> DataFrame:
     """Measure each series' model on its own last days, held out of training, and log the overall errors."""
     warehouse, run_id = warehouse or Warehouse(spark), run_name("holdout", as_of)
-    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, data_dir)), [settings], horizon)
+    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), [settings], horizon)
     errors = warehouse.save_report("holdout_metrics", run_id, evaluation.holdout_errors(held_out))
     days = F.size("actual")
     overall = [F.try_divide(F.sum(F.col(name) * days), F.sum(days)).alias(name) for name in ("mae", "mse")]
@@ -45,7 +45,7 @@ def holdout_metrics(
 
 def rolling_backtest(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     folds: int = 3,
@@ -54,13 +54,13 @@ def rolling_backtest(
 ) -> DataFrame:
     """Refit every series at past cutoffs, one horizon apart, and forecast the sales days that followed each."""
     cutoffs = F.lit([as_of - timedelta(days=horizon * fold) for fold in range(folds, 0, -1)])
-    series = histories(read_series_days(spark, data_dir))
+    series = histories(read_series_days(spark, inputs))
     return evaluation.held_out_forecasts(series, cutoffs, [settings], horizon).drop("candidate")
 
 
 def model_settings_search(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     prior_scales: Sequence[float] = (0.05, 0.5),
@@ -76,7 +76,7 @@ def model_settings_search(
         for scale in prior_scales
         for order in yearly_orders
     ]
-    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, data_dir)), candidates, horizon)
+    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), candidates, horizon)
     trials = warehouse.save_report("settings_trials", run_id, evaluation.rank_candidates(held_out, candidates))
     chosen = trials.where("chosen").select(*SERIES, "changepoint_prior_scale", "yearly_order", "mae")
     params = settings.to_params() | {"prior_scales": prior_scales, "yearly_orders": yearly_orders, "horizon": horizon}
@@ -102,7 +102,7 @@ def train_boosted(
 
 def boosted_demand_model(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     test_days: int = HORIZON_DAYS,
@@ -112,7 +112,7 @@ def boosted_demand_model(
     """Train one boosted-tree model across all series, and predict each of the last ``test_days`` one day ahead."""
     warehouse, run_id = warehouse or Warehouse(spark), run_name("boosted", as_of)
     cutoff = as_of - timedelta(days=test_days)
-    reports = condensed_reports(read_table(spark, data_dir, "raw_sales_data"))
+    reports = condensed_reports(read_table(spark, inputs, "raw_sales_data"))
     model, path = train_boosted(warehouse, run_id, winning_reports(reports.where(F.col("date") <= cutoff)), settings)
 
     recent = winning_reports(trailing_window(reports, as_of, test_days + WINDOW_DAYS))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start, timestamp
 from tillcast.operators import feature_store, features
 from tillcast.operators.sales import sales_days, series_days
-from tillcast.plans.orders import read_order_tables
-from tillcast.plans.sales import read_series_days
+from tillcast.plans.readers import read_order_tables, read_series_days
 from tillcast.schemas import BIGINT, COMPUTED_FEATURES, DATE, DOUBLE, FEATURE_EXPORTS, SALES_KEY, WINDOW_FEATURES, table
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, HISTORY_START, NIGHTLY_RUN, training_day
 from tillcast.sources.feature_files import read_feature_files
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.snapshot_table import upsert_by
 from tillcast.sources.warehouse import Warehouse
@@ -24,21 +23,21 @@ SALES_FEATURES = table(store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, **dic
 LAST_TRAINING = datetime.combine(training_day(DEFAULT_AS_OF), NIGHTLY_RUN)
 
 
-def demand_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_window_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compute the lag and rolling features of every sales day."""
-    return features.with_window_features(read_series_days(spark, data_dir))
+    return features.with_window_features(read_series_days(spark, inputs))
 
 
-def calendar_features(spark: SparkSession, data_dir: str, *, growth_origin: date = HISTORY_START) -> DataFrame:
+def calendar_features(spark: SparkSession, inputs: Inputs, *, growth_origin: date = HISTORY_START) -> DataFrame:
     """Give every sales day its calendar, weekend, holiday, annual and growth terms, and the units left without them."""
-    days = sales_days(read_table(spark, data_dir, "raw_sales_data")).select(*SALES_KEY, "sales")
+    days = sales_days(read_table(spark, inputs, "raw_sales_data")).select(*SALES_KEY, "sales")
     return features.calendar_terms(days, growth_origin).drop("sales")
 
 
-def feature_table_build(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def feature_table_build(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the table of the eight demand features from the orders, one row per restaurant, item and day."""
     stored = (warehouse or Warehouse(spark)).snapshot_table("order_features", COMPUTED_FEATURES)
-    stored.replace(features.order_features(*read_order_tables(spark, data_dir)))
+    stored.replace(features.order_features(*read_order_tables(spark, inputs)))
     return stored.read()
 
 
@@ -59,14 +58,14 @@ def load_feature_files(warehouse: Warehouse, folder: str, delivery: str) -> Data
 
 
 def feature_backfill(
-    spark: SparkSession, data_dir: str, *, since: datetime = LAST_TRAINING, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, since: datetime = LAST_TRAINING, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Update the stored lag and rolling features for the sales loaded from ``since`` on, and return the changed rows.
 
     The stored table is taken to cover everything loaded before; the first run builds it that way. After that, only the
     newly loaded sales and the months within a week of them are read, and only changed months are rewritten.
     """
-    sales = read_table(spark, data_dir, "raw_sales_data")
+    sales = read_table(spark, inputs, "raw_sales_data")
     newly_loaded = F.col("processing_timestamp") >= timestamp(since)
     stored = (warehouse or Warehouse(spark)).snapshot_table("sales_features", SALES_FEATURES, month_start("date"))
     if not stored.exists():
@@ -81,34 +80,39 @@ def feature_backfill(
 
 
 def online_feature_snapshot(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Upsert each restaurant and item's current features, as of the end of a day, and drop the keys that expired."""
     day_end = datetime.combine(as_of + timedelta(days=1), time())
     snapshot = (warehouse or Warehouse(spark)).snapshot_table("online_features", FEATURE_EXPORTS)
     snapshot.merge(
-        read_table(spark, data_dir, "demand_features"),
+        read_table(spark, inputs, "demand_features"),
         lambda stored, exports: feature_store.current_features(stored.unionByName(exports), day_end),
     )
     return snapshot.read()
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Fetch the two lag features for each lookup as they stood at its time, unless they had expired."""
     return feature_store.features_as_of(
-        read_table(spark, data_dir, "feature_lookups"), read_table(spark, data_dir, "demand_features")
+        read_table(spark, inputs, "feature_lookups"), read_table(spark, inputs, "demand_features")
     )
 
 
-def prediction_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build each lookup's twelve model inputs from its hashed ids, its calendar parts and its stored features."""
     return feature_store.prediction_vectors(
-        read_table(spark, data_dir, "feature_lookups"), read_table(spark, data_dir, "demand_features")
+        read_table(spark, inputs, "feature_lookups"), read_table(spark, inputs, "demand_features")
     )
 
 
-def sales_with_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_with_stored_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Pair every sales day with the stored lag features known when it began, for training without leakage."""
     return feature_store.with_stored_lags(
-        read_table(spark, data_dir, "raw_sales_data"), read_table(spark, data_dir, "demand_features")
+        read_table(spark, inputs, "raw_sales_data"), read_table(spark, inputs, "demand_features")
     )
+
+
+def stored_feature_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Tell for each store whether its stored features are present, fresh and close to what its tills report."""
+    return feature_store.health_by_store(sales_with_stored_features(spark, inputs))

@@ -110,3 +110,13 @@ SELECT store, item, date, sales, CASE WHEN live THEN 'found' WHEN NOT live THEN
     CASE WHEN live THEN demand_lag_1 END AS demand_lag_1, CASE WHEN live THEN demand_lag_7 END AS demand_lag_7
 FROM newest
 """
+
+STORED_FEATURE_HEALTH = f"""
+WITH featured AS ({SALES_WITH_STORED_FEATURES})
+SELECT f.store, count(*) FILTER (f.status = 'found') AS found_days,
+    count(*) FILTER (f.status = 'expired') AS expired_days, count(*) FILTER (f.status = 'missing') AS missing_days,
+    avg(f.date - f.feature_timestamp::DATE) AS mean_age_days,
+    avg(abs(f.demand_lag_1::DOUBLE - before.sales)) FILTER (isfinite(f.demand_lag_1)) AS lag_1_mae
+FROM featured f LEFT JOIN featured before ON (before.store, before.item, before.date + 1) = (f.store, f.item, f.date)
+GROUP BY f.store
+"""

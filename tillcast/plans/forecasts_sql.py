@@ -117,9 +117,34 @@ FROM latest GROUP BY store
 
 FORECAST_REQUEST_RESPONSES = f"""
 WITH {LATEST}, {VALID_REQUESTS}, answers AS (
-    SELECT request_id, {_PREDICTIONS} AS found FROM valid_requests JOIN latest ON {ASKS_FOR_FORECAST} GROUP BY request_id
+    SELECT request_id, {_PREDICTIONS} AS found
+    FROM valid_requests JOIN latest ON {ASKS_FOR_FORECAST} GROUP BY request_id
 )
 SELECT request_id, request_id IN (SELECT request_id FROM valid_requests) AS valid,
     coalesce(len(found), 0)::INT AS total_items_forecasted, coalesce(found, []) AS predictions
 FROM forecast_requests LEFT JOIN answers USING (request_id)
 """
+
+REQUEST_SERVICE_REPORT = f"""
+WITH {VALID_REQUESTS}, answers AS (
+    SELECT request_id, length, count(DISTINCT forecast_date) AS found
+    FROM valid_requests LEFT JOIN forecasts ON {ASKS_FOR_FORECAST} AND item IS NOT NULL AND created_at <= received_at
+    GROUP BY request_id, length
+)
+SELECT received_at::DATE AS date, count(*) AS requests, count(*) FILTER (found = length) AS answered,
+    count(*) FILTER (found > 0 AND found < length) AS partly_answered, count(*) FILTER (found = 0) AS unanswered,
+    count(*) FILTER (found IS NULL) AS invalid
+FROM forecast_requests LEFT JOIN answers USING (request_id) GROUP BY date
+"""
+
+STORE_REVENUE_OUTLOOK = f"""
+WITH {LATEST}, prices AS (
+    SELECT item_id AS item, unit_price FROM raw_order_items WHERE isfinite(unit_price) AND unit_price > 0
+    GROUP BY item_id, unit_price QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, unit_price) = 1
+)
+SELECT store, forecast_date, sum(greatest(0, yhat)) AS predicted_demand,
+    coalesce(sum(greatest(0, yhat) * unit_price), 0) AS revenue,
+    coalesce(sum(greatest(0, yhat)) FILTER (unit_price IS NULL), 0) AS unpriced_demand
+FROM latest LEFT JOIN prices USING (item)
+WHERE forecast_date BETWEEN '2025-07-01' AND '2025-07-15' AND isfinite(yhat) GROUP BY store, forecast_date
+"""

@@ -6,56 +6,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import registry, sampling, scoring
-from tillcast.operators.sales import sales_days_from, series_days, series_history
+from tillcast.operators.fitting import histories
+from tillcast.operators.sales import series_days, series_history
 from tillcast.operators.skew import spread
 from tillcast.schemas import FORECAST_VALUES, SERIES
 from tillcast.settings import DEFAULT_AS_OF, HORIZON_DAYS
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.snapshot_table import upsert_by
 from tillcast.sources.warehouse import Warehouse, run_name
 
 
-def _current_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.current_models(read_table(spark, data_dir, "saved_models"), *registry.CURVE)
+def _current_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return registry.current_models(read_table(spark, inputs, "saved_models"), *registry.CURVE)
 
 
-def saved_model_load(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
+def saved_model_load(spark: SparkSession, inputs: Inputs, *, run_id: int | None = None) -> DataFrame:
     """Load the models of a training run, by default the newest finished one, and tell which can be used."""
-    models, runs = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "training_runs")
+    models, runs = read_table(spark, inputs, "saved_models"), read_table(spark, inputs, "training_runs")
     return registry.models_of_run(models, runs, run_id).select("model_id", "run_id", *SERIES, "status")
 
 
-def training_run_summary(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def training_run_summary(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Record each training run's settings, duration and saved models in one comparable row."""
-    models, runs = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "training_runs")
+    models, runs = read_table(spark, inputs, "saved_models"), read_table(spark, inputs, "training_runs")
     summaries = registry.run_summaries(runs, models)
     stored = (warehouse or Warehouse(spark)).snapshot_table("training_run_summaries", summaries.schema)
     stored.merge(summaries, upsert_by(["run_id"]))
     return stored.read()
 
 
-def series_forecast_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_forecast_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell for every series whether a prediction run can forecast it, or why it would be skipped."""
-    series = series_history(read_table(spark, data_dir, "raw_sales_data")).select(*SERIES, "history_rows")
-    return registry.with_forecast_status(series, read_table(spark, data_dir, "saved_models"))
+    series = series_history(read_table(spark, inputs, "raw_sales_data")).select(*SERIES, "history_rows")
+    return registry.with_forecast_status(series, read_table(spark, inputs, "saved_models"))
 
 
-def series_due_for_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_due_for_retraining(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Select the series that training must refit: those without a model, or with new or corrected sales."""
-    days = series_days(read_table(spark, data_dir, "raw_sales_data"))
-    return registry.due_for_retraining(days, read_table(spark, data_dir, "saved_models"))
+    days = series_days(read_table(spark, inputs, "raw_sales_data"))
+    return registry.due_for_retraining(days, read_table(spark, inputs, "saved_models"))
 
 
-def saved_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each series' model on the days sold since its training, and flag those that no longer fit."""
-    oldest_end = read_table(spark, data_dir, "saved_models").agg(F.min("last_date"))
-    days = sales_days_from(read_table(spark, data_dir, "raw_sales_data"), oldest_end)
-    return scoring.drift(_current_models(spark, data_dir), days)
+    oldest_end = read_table(spark, inputs, "saved_models").agg(F.min("last_date"))
+    recent = read_table(spark, inputs, "raw_sales_data").where(F.col("date") > oldest_end.scalar())
+    return scoring.drift(_current_models(spark, inputs), histories(series_days(recent)))
 
 
 def forecast_components(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -65,25 +66,25 @@ def forecast_components(
 
     The stored table also has bounds for the seasonal parts. They equal the parts themselves and are left out here.
     """
-    parts = scoring.decomposition(spread(_current_models(spark, data_dir), SERIES), horizon)
+    parts = scoring.decomposition(spread(_current_models(spark, inputs), SERIES), horizon)
     stored = (warehouse or Warehouse(spark)).save_report("forecast_components", run_name("components", as_of), parts)
     return stored.select(*SERIES, "ds", "trend", "trend_lower", "trend_upper", *scoring.COMPONENTS, *FORECAST_VALUES)
 
 
 def sampled_forecast_intervals(
-    spark: SparkSession, data_dir: str, *, seed: int = 0, horizon: int = HORIZON_DAYS, draws: int = sampling.DRAWS
+    spark: SparkSession, inputs: Inputs, *, seed: int = 0, horizon: int = HORIZON_DAYS, draws: int = sampling.DRAWS
 ) -> DataFrame:
     """Forecast from each series' model with bounds taken from random futures. The same seed repeats them."""
-    return sampling.sampled_intervals(_current_models(spark, data_dir), seed, horizon, draws)
+    return sampling.sampled_intervals(_current_models(spark, inputs), seed, horizon, draws)
 
 
 def horizon_stock_levels(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     service_level: float = sampling.SERVICE_LEVEL,
     seed: int = 0,
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Estimate the stock that covers each series' total demand over the horizon with the given probability."""
-    return sampling.stock_levels(_current_models(spark, data_dir), seed, service_level, horizon)
+    return sampling.stock_levels(_current_models(spark, inputs), seed, service_level, horizon)

@@ -12,7 +12,8 @@ SELECT model_id, run_id, store, item,
         WHEN len(beta) <> 34 OR len(delta) <> len(changepoints_t) THEN 'bad_shape'
         WHEN model_id IN (SELECT model_id FROM usable_models) THEN 'usable' ELSE 'not_finite' END AS status
 FROM saved_models
-WHERE run_id = (SELECT run_id FROM training_runs WHERE status = 'FINISHED' ORDER BY started_at DESC, run_id DESC LIMIT 1)
+WHERE run_id = (
+    SELECT run_id FROM training_runs WHERE status = 'FINISHED' ORDER BY started_at DESC, run_id DESC LIMIT 1)
 """
 
 

@@ -17,12 +17,12 @@ from tillcast.operators import fitting, registry, regression, scoring
 from tillcast.operators.forecasts import forecast_counts
 from tillcast.operators.sales import fill_missing_days, series_history
 from tillcast.plans.orders import daily_sales_from_orders
-from tillcast.plans.sales import read_series_days
+from tillcast.plans.readers import read_series_days
 from tillcast.plans.training import TrainingRun, train_on_window
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
@@ -46,7 +46,7 @@ def _train_and_forecast(run: TrainingRun, train: Callable[[], object], horizon:
 
 def startup_train_and_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -54,7 +54,7 @@ def startup_train_and_forecast(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Start a warehouse up: load the recent sales, report on them, fit every eligible series, forecast and store."""
-    sales = read_table(spark, data_dir, "raw_sales_data")
+    sales = read_table(spark, inputs, "raw_sales_data")
     run = TrainingRun(warehouse or Warehouse(spark), run_name("startup", as_of), settings)
     stored = _train_and_forecast(run, lambda: train_on_window(run, sales, as_of), horizon)
     return stored.select(*FORECAST, "model_version")
@@ -62,7 +62,7 @@ def startup_train_and_forecast(
 
 def startup_shared_model_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -73,7 +73,7 @@ def startup_shared_model_forecast(
     warehouse = warehouse or Warehouse(spark)
     run = TrainingRun(warehouse, run_name("startup-shared", as_of), settings)
     if not warehouse.forecasts.has(run.run_id):
-        train_on_window(run, read_table(spark, data_dir, "raw_sales_data"), as_of, shared=True)
+        train_on_window(run, read_table(spark, inputs, "raw_sales_data"), as_of, shared=True)
 
     model = run.models()
     model_dates = F.concat("history.date", dates.days_after("last_date", horizon))
@@ -85,7 +85,7 @@ def startup_shared_model_forecast(
 
 def full_history_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -93,7 +93,7 @@ def full_history_forecast(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast every long series from a model of all its sales days, which can learn the yearly pattern."""
-    series = fitting.histories(read_series_days(spark, data_dir))
+    series = fitting.histories(read_series_days(spark, inputs))
     run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", as_of), settings)
     stored = _train_and_forecast(run, lambda: run.save(fitting.train(series, settings)), horizon)
     return stored.join(run.models().select(*SERIES, "n_obs"), SERIES).select(*FORECAST, "n_obs")
@@ -101,7 +101,7 @@ def full_history_forecast(
 
 def orders_to_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
@@ -115,7 +115,7 @@ def orders_to_forecast(
     run = TrainingRun(warehouse or Warehouse(spark), run_name("orders", as_of), settings)
 
     def train() -> None:
-        dense = fill_missing_days(daily_sales_from_orders(spark, data_dir, warehouse=run.warehouse), as_of)
+        dense = fill_missing_days(daily_sales_from_orders(spark, inputs, warehouse=run.warehouse), as_of)
         run.save(fitting.train(fitting.histories(dense, F.count_if("observed")), settings))
 
     return _train_and_forecast(run, train, horizon).select(FORECAST)
@@ -153,20 +153,29 @@ def predict(
 
 def batch_prediction_run(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     clock: datetime | None = None,
+    training_run: str | None = None,
     horizon: int = HORIZON_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Forecast every series with enough history from the saved models. The clock defaults to the current hour."""
-    models, sales = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "raw_sales_data")
-    return predict(warehouse or Warehouse(spark), models, sales, clock or dates.this_hour(), horizon)
+    """Forecast every series with enough history from saved models, and append the rows.
+
+    The models are those of the input table, or of a ``training_run`` in the warehouse. The clock defaults to the start
+    of the current hour.
+    """
+    warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
+    sales = read_table(spark, inputs, "raw_sales_data")
+    if training_run is None:
+        return predict(warehouse, read_table(spark, inputs, "saved_models"), sales, clock, horizon)
+    run = TrainingRun.load(warehouse, training_run)
+    return predict(warehouse, run.outcomes(), sales, clock, horizon, run.settings)
 
 
 def shared_model_prediction_run(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     clock: datetime | None = None,
     horizon: int = HORIZON_DAYS,
@@ -174,13 +183,13 @@ def shared_model_prediction_run(
 ) -> DataFrame:
     """Apply one saved model to every series with enough history, keeping the dates after each series' own end."""
     warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
-    model = materialize(registry.first_model(read_table(spark, data_dir, "saved_models")), "shared_model")
+    model = materialize(registry.first_model(read_table(spark, inputs, "saved_models")), "shared_model")
     chosen = model.select("model_id").first()
     if chosen is None:
         log.warning("No saved model is usable, so the run stores no forecasts")
 
     shared = scoring.forecast_days(model, scoring.range_and_horizon(horizon), "model_version")
-    series = series_history(read_table(spark, data_dir, "raw_sales_data")).where(F.col("history_rows") >= MIN_HISTORY)
+    series = series_history(read_table(spark, inputs, "raw_sales_data")).where(F.col("history_rows") >= MIN_HISTORY)
     run_id = run_name("shared-prediction", clock)
     stored = warehouse.append_forecasts(run_id, scoring.share_forecast(shared, series), clock)
     warehouse.log_run(run_id, {"horizon": horizon, "model_id": chosen and chosen.model_id}, forecast_counts(stored))
@@ -188,26 +197,26 @@ def shared_model_prediction_run(
 
 
 def holiday_model_forecast(
-    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Forecast the series that have a year of history, with learned effects for holidays and the December season."""
-
-    def indicators(day: str) -> list:
-        return [dates.is_holiday(day), dates.in_holiday_season(day)]
-
-    series = fitting.histories(read_series_days(spark, data_dir), regressors=indicators("date"))
+    indicators = [dates.is_holiday("date"), dates.in_holiday_season("date")]
+    series = fitting.histories(read_series_days(spark, inputs), regressors=indicators)
     models = fitting.fit(series.where(F.size("history") >= MIN_HOLIDAY_HISTORY), settings).where(all_present("sigma"))
-    days = models.withColumn("forecast_date", F.explode(dates.days_after("last_date", horizon)))
-    return scoring.score(days, "forecast_date", settings, indicators("forecast_date")).select(
-        *FORECAST_KEY, F.col("regressor_effect").alias("holiday_effect"), non_negative("yhat").alias("yhat")
+    coming_days = scoring.each_date(dates.days_after("last_date", horizon))
+    return scoring.score(models, coming_days, settings, indicators).select(
+        *SERIES,
+        F.col("date").alias("forecast_date"),
+        F.col("regressor_effect").alias("holiday_effect"),
+        non_negative("yhat").alias("yhat"),
     )
 
 
-def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
+def recursive_lag_forecast(spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each dense series from its lag features, feeding every predicted day back in for the next."""
-    return regression.lag_forecast(read_series_days(spark, data_dir), horizon)
+    return regression.lag_forecast(read_series_days(spark, inputs), horizon)
 
 
-def short_series_forecast(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
+def short_series_forecast(spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the series that are too short to model, from their own level and their item's weekday pattern."""
-    return regression.fallback_forecast(read_series_days(spark, data_dir), horizon)
+    return regression.fallback_forecast(read_series_days(spark, inputs), horizon)

@@ -29,7 +29,8 @@ WITH {SALES_DAYS}, pooled AS (
         (SELECT avg(sales) FROM pooled p WHERE p.item = s.item AND isodow(date) = isodow(forecast_date)) AS on_weekday
     FROM short_days s
 )
-SELECT store, item, forecast_date, n_obs, coalesce(CASE WHEN overall > 0 THEN on_weekday / overall END, 1) AS weekday_index,
+SELECT store, item, forecast_date, n_obs,
+    coalesce(CASE WHEN overall > 0 THEN on_weekday / overall END, 1) AS weekday_index,
     greatest(0, level * weekday_index) AS yhat
 FROM means
 """

@@ -16,14 +16,14 @@ from tillcast.plans.training import TrainingRun
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
 
 def model_promotion(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     test_days: int = 7,
@@ -43,12 +43,12 @@ def model_promotion(
     register = warehouse.snapshot_table("model_registry")
 
     if not warehouse.forecasts.has(run.run_id):
-        reports = condensed_reports(read_table(spark, data_dir, "raw_sales_data").where(F.col("date") <= as_of))
+        reports = condensed_reports(read_table(spark, inputs, "raw_sales_data").where(F.col("date") <= as_of))
         before_test = winning_reports(reports.where(F.col("date") <= cutoff))
         (trees, path), (series, saved, curve_errors) = run_together(
             spark,
             lambda: train_boosted(warehouse, run.run_id, before_test, boosting),
-            lambda: _test_curves(winning_reports(reports), _saved_by(spark, data_dir, cutoff), cutoff, test_days, run),
+            lambda: _test_curves(winning_reports(reports), _saved_by(spark, inputs, cutoff), cutoff, test_days, run),
         )
         errors = curve_errors.unionByName(promotion.boosted_errors(series, trees, cutoff, test_days))
         winners = register.put(run.run_id, promotion.winners(series, saved, errors))
@@ -63,10 +63,10 @@ def model_promotion(
     return stored.select(*FORECAST_KEY, *FORECAST_VALUES, "winner", "backtest_mae")
 
 
-def _saved_by(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+def _saved_by(spark: SparkSession, inputs: Inputs, cutoff: date) -> DataFrame:
     """Each series' newest usable model among those that a finished run trained on no day after the cutoff."""
-    finished = registry.finished_runs(read_table(spark, data_dir, "training_runs"))
-    models = read_table(spark, data_dir, "saved_models").where(F.col("last_date") <= cutoff)
+    finished = registry.finished_runs(read_table(spark, inputs, "training_runs"))
+    models = read_table(spark, inputs, "saved_models").where(F.col("last_date") <= cutoff)
     return registry.current_models(registry.from_runs(models, finished), *registry.CURVE, "model_version")
 
 

@@ -6,10 +6,11 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import day_of, timestamp
+from tillcast.functions.dates import day_of, days_after, timestamp
 from tillcast.operators import fitting, scoring
 from tillcast.operators.forecasts import forecast_counts
 from tillcast.operators.sales import complete_rows, series_days, trailing_window
+from tillcast.operators.skew import spread
 from tillcast.plans.training import TrainingRun
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.settings import (
@@ -21,13 +22,13 @@ from tillcast.settings import (
     ModelSettings,
     training_day,
 )
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.warehouse import Warehouse, run_name, stamp_forecasts
 
 
 def scheduled_run_replay(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     first_day: date | None = None,
     last_day: date = DEFAULT_AS_OF,
@@ -40,7 +41,7 @@ def scheduled_run_replay(
     Runs that the log shows as finished are skipped. The result holds the forecasts of every day in the range.
     """
     warehouse, first_day = warehouse or Warehouse(spark), first_day or training_day(last_day)
-    sales = complete_rows(read_table(spark, data_dir, "raw_sales_data"))
+    sales = complete_rows(read_table(spark, inputs, "raw_sales_data"))
     run_dates = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
     finished = set(warehouse.finished_runs())
 
@@ -69,8 +70,14 @@ def _predict_nights(run: TrainingRun, sales: DataFrame, run_dates: list[date], h
         for day in run_dates
     ]
     seen = sales.groupBy(*SERIES).agg(F.array(*nights).alias("nights"))
-    models = run.models().join(seen, SERIES).select("*", F.inline("nights"))
-    rows = scoring.forecast(models, "model_version", "night", "clock", after="last_seen", horizon=horizon, settings=run.settings)
+    models = spread(run.models(), SERIES).join(spread(seen, SERIES), SERIES)
+    # The nights' horizons overlap, so each day is scored once and then handed to the nights that cover it.
+    all_days = F.array_distinct(F.flatten(F.transform("nights.last_seen", lambda day: days_after(day, horizon))))
+    rows = (
+        scoring.forecast_days(models, all_days, "model_version", "nights", settings=run.settings)
+        .select("*", F.inline("nights"))
+        .where(F.datediff("forecast_date", "last_seen").between(1, horizon))
+    )
 
     warehouse, run_ids = run.warehouse, [_run_id(day) for day in run_dates]
     warehouse.append_forecast_runs(stamp_forecasts(rows, F.col("night"), F.col("clock")))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start, timestamp, utc_now
 from tillcast.operators import feed, quality, sales
+from tillcast.plans.readers import read_series_days
 from tillcast.schemas import BIGINT, DATE, SALES_KEY, TEXT, TIMESTAMP, table
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, LOOKBACK_DAYS
-from tillcast.sources.inputs import read_checked_table, read_table
+from tillcast.sources.inputs import Inputs, read_checked_table, read_table
 from tillcast.sources.warehouse import Warehouse, run_name
 
 log = logging.getLogger(__name__)
@@ -23,17 +24,12 @@ SALES_HISTORY = table(
 )
 
 
-def read_series_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table reduced to one row per series and date, and grouped by series."""
-    return sales.series_days(read_table(spark, data_dir, "raw_sales_data")).select(*SALES_KEY, "sales")
-
-
 def sales_history_load(
-    spark: SparkSession, data_dir: str, *, clock: datetime | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, clock: datetime | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the sales table with the feed's valid lines, stamped with one clock, and quarantine the others."""
     warehouse, clock = warehouse or Warehouse(spark), clock or utc_now()
-    lines = read_checked_table(spark, data_dir, "sales_feed")
+    lines = read_checked_table(spark, inputs, "sales_feed")
     loaded, rejected = run_together(
         spark,
         lambda: warehouse.overwrite_sales(feed.valid_lines(lines).withColumn("processing_timestamp", timestamp(clock))),
@@ -43,26 +39,27 @@ def sales_history_load(
     return loaded
 
 
-def sales_feed_rejects(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_feed_rejects(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine and list the delivered lines that cannot be loaded, with the fields at fault."""
-    rejected = feed.rejected_lines(read_checked_table(spark, data_dir, "sales_feed"))
+    rejected = feed.rejected_lines(read_checked_table(spark, inputs, "sales_feed"))
     return (warehouse or Warehouse(spark)).save_report(QUARANTINE, run_name("check", utc_now()), rejected)
 
 
-def sales_history_upsert(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def sales_history_upsert(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the feed into the history of sales days, rewriting only the months that it touches.
 
     The first run seeds the history from the sales table. The result is the merged table, with what this merge did to
     each row: ``inserted``, ``updated`` or ``kept``.
     """
     warehouse, merge_id = warehouse or Warehouse(spark), run_name("merge", utc_now())
-    lines = read_checked_table(spark, data_dir, "sales_feed")
-    history = warehouse.snapshot_table("sales_history", SALES_HISTORY, month_start("date"))
+    lines = read_checked_table(spark, inputs, "sales_feed")
+    history = warehouse.snapshot_table("sales_history", SALES_HISTORY, month_start("date"), rebalance=False)
 
     def merge() -> None:
         if not history.exists():
-            seed = sales.sales_days(read_table(spark, data_dir, "raw_sales_data"))
-            history.replace(seed.withColumns({"last_action": F.lit("seeded"), "merge_id": F.lit(None)}))
+            reports = sales.condensed_reports(read_table(spark, inputs, "raw_sales_data"))
+            seed = sales.sales_days(sales.in_date_ranges(reports))
+            history.replace(seed.withColumns({"last_action": F.lit(None), "merge_id": F.lit(None)}))
         offers = sales.sales_days(feed.valid_lines(lines))
         history.merge(offers, lambda stored, offered: sales.merge_offers(stored, offered, merge_id))
 
@@ -71,51 +68,61 @@ def sales_history_upsert(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return history.read().select(*SALES_KEY, "sales", "processing_timestamp", action.alias("action"))
 
 
-def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the size, date range, key counts, completeness and sales statistics of the uncleaned sales table."""
-    return quality.quality_report(read_table(spark, data_dir, "raw_sales_data"))
+    return quality.quality_report(read_table(spark, inputs, "raw_sales_data"))
 
 
 def series_readiness_report(
-    spark: SparkSession, data_dir: str, *, max_store: int | None = None, max_item: int | None = None
+    spark: SparkSession, inputs: Inputs, *, max_store: int | None = None, max_item: int | None = None
 ) -> DataFrame:
     """Report each series' coverage, and whether it spans the days of history that forecasting needs."""
-    return quality.readiness_report(read_table(spark, data_dir, "raw_sales_data"), max_store, max_item)
+    return quality.readiness_report(read_table(spark, inputs, "raw_sales_data"), max_store, max_item)
 
 
 def trailing_window_summary(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, lookback_days: int = LOOKBACK_DAYS
+    spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Summarise the sales rows that a training run for ``as_of`` would extract."""
-    window = sales.trailing_window(read_table(spark, data_dir, "raw_sales_data"), as_of, lookback_days)
+    window = sales.trailing_window(read_table(spark, inputs, "raw_sales_data"), as_of, lookback_days)
     return quality.sales_summary(window)
 
 
-def sales_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_repeat_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the days that were reported more than once, how the reports differ, and which value training keeps."""
-    return quality.repeated_days(read_table(spark, data_dir, "raw_sales_data"))
+    return quality.repeated_days(read_table(spark, inputs, "raw_sales_data"))
 
 
-def sales_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_gap_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List every run of missing days inside a series, which a check of its span alone would hide."""
-    return quality.gaps(read_table(spark, data_dir, "raw_sales_data"))
+    return quality.gaps(read_table(spark, inputs, "raw_sales_data"))
+
+
+def store_outage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List every run of days for which a store reported nothing at all: lost uploads rather than unsold items."""
+    return quality.gaps(read_table(spark, inputs, "raw_sales_data"), ["store"])
+
+
+def sales_spike_report(spark: SparkSession, inputs: Inputs, *, factor: float = quality.SPIKE_FACTOR) -> DataFrame:
+    """List the days that look like keying errors. One such day sets its series' scale and widens all its bounds."""
+    return quality.spikes(read_series_days(spark, inputs), factor)
 
 
-def approx_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sales_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Profile the sales table by month with sketches: estimated key counts and sales quantiles."""
-    return quality.monthly_profile(read_table(spark, data_dir, "raw_sales_data"))
+    return quality.monthly_profile(read_table(spark, inputs, "raw_sales_data"))
 
 
-def approx_item_demand_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_demand_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate each item's typical daily demand and its 95% range by weekday, across all stores."""
-    return quality.item_demand_ranges(sales.sales_days(read_table(spark, data_dir, "raw_sales_data")))
+    return quality.item_demand_ranges(sales.sales_days(read_table(spark, inputs, "raw_sales_data")))
 
 
-def training_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_frames(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Prepare model input for all series with enough reports: one ``ds`` and ``y`` per day, numbered by date."""
-    return sales.training_frames(sales.series_days(read_table(spark, data_dir, "raw_sales_data")))
+    return sales.training_frames(sales.series_days(read_table(spark, inputs, "raw_sales_data")))
 
 
-def daily_sales_grid(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def daily_sales_grid(spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Make every series dense from its first sales day to ``as_of``, with 0 for the days that it lacks."""
-    return sales.fill_missing_days(read_series_days(spark, data_dir), as_of)
+    return sales.fill_missing_days(read_series_days(spark, inputs), as_of)

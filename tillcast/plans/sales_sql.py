@@ -82,3 +82,22 @@ WITH {SALES_DAYS}, grid AS (
 SELECT store, item, date, coalesce(d.sales, 0) AS sales, d.sales IS NOT NULL AS observed
 FROM grid LEFT JOIN sales_days d USING (store, item, date)
 """
+
+STORE_OUTAGE_REPORT = f"""
+WITH {SALES_DAYS}, steps AS (
+    SELECT store, date, lead(date) OVER (PARTITION BY store ORDER BY date) AS next_date
+    FROM (SELECT DISTINCT store, date FROM sales_days)
+)
+SELECT store, date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - date - 1)::INT AS missing_days
+FROM steps WHERE next_date > date + 1
+"""
+
+SALES_SPIKE_REPORT = f"""
+WITH {SALES_DAYS}, compared AS (
+    SELECT store, item, date, sales, max(sales) OVER (
+        PARTITION BY store, item ORDER BY date ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW
+    ) AS nearby_peak
+    FROM sales_days
+)
+SELECT *, sales / greatest(nearby_peak, 10) AS ratio FROM compared WHERE nearby_peak IS NOT NULL AND ratio > 3
+"""

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import timestamp, utc_now
 from tillcast.functions.values import all_present
 from tillcast.operators import design, fitting, quality, regression
-from tillcast.operators.sales import series_days, series_history, trailing_window
-from tillcast.plans.sales import read_series_days
+from tillcast.operators.sales import one_series, series_days, series_history, trailing_window
+from tillcast.plans.readers import read_series_days
 from tillcast.schemas import SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, LOOKBACK_DAYS, ModelSettings
-from tillcast.sources.inputs import read_table
+from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.warehouse import Warehouse, run_name
 
 STATUSES = ("fitted", "unconverged", "short", "failed")
@@ -74,17 +74,25 @@ def train_on_window(
     """
     warehouse = run.warehouse
     window = warehouse.overwrite_sales(trailing_window(sales, as_of, lookback_days))
-    rows = window.join(fitting.first_eligible(series_history(window)), SERIES, "left_semi") if shared else window
-    series = fitting.histories(series_days(rows), F.max("history_rows"))
+
+    def train() -> None:
+        days = series_days(_first_eligible_series(window) if shared else window)
+        run.save(fitting.train(fitting.histories(days, F.max("history_rows")), run.settings, keep_history=shared))
+
     run_together(
         warehouse.spark,
-        lambda: run.save(fitting.train(series, run.settings, keep_history=shared)),
+        train,
         lambda: warehouse.save_report("quality_reports", run.run_id, quality.quality_report(window)),
         lambda: warehouse.save_report("readiness_reports", run.run_id, quality.readiness_report(window)),
     )
     return run
 
 
+def _first_eligible_series(sales: DataFrame) -> DataFrame:
+    first = fitting.first_eligible(series_history(sales))
+    return sales.limit(0) if first is None else one_series(sales, *first)
+
+
 def train_weekly(
     warehouse: Warehouse, sales: DataFrame, as_of: date, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> TrainingRun:
@@ -94,20 +102,20 @@ def train_weekly(
 
 def weekly_training_run(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Fit every eligible series on its recent sales, save the models, log the run, and describe each model."""
-    run = train_weekly(warehouse or Warehouse(spark), read_table(spark, data_dir, "raw_sales_data"), as_of, settings)
+    run = train_weekly(warehouse or Warehouse(spark), read_table(spark, inputs, "raw_sales_data"), as_of, settings)
     return run.models().select(*SERIES, "n_obs", "first_date", "last_date", "y_scale", "input_example", "rmse")
 
 
 def series_model_fit(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
     settings: ModelSettings = DEFAULT_SETTINGS,
@@ -117,22 +125,22 @@ def series_model_fit(
 
     The run log counts the series that did not converge, and their saved rows say so.
     """
-    series = fitting.histories(read_series_days(spark, data_dir))
+    series = fitting.histories(read_series_days(spark, inputs))
     run = TrainingRun(warehouse or Warehouse(spark), run_name("fit", as_of), settings)
     models = run.save(fitting.train(series, settings, keep_history=True)).models()
     return models.select(*SERIES, F.inline(F.arrays_zip("history", "fitted"))).select(*SERIES, "history.*", "fitted")
 
 
-def model_design_rows(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def model_design_rows(spark: SparkSession, inputs: Inputs, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scale each long series' time and sales and attach the seasonal terms: the rows that a model is fitted on."""
-    return design.design_rows(read_series_days(spark, data_dir), settings)
+    return design.design_rows(read_series_days(spark, inputs), settings)
 
 
-def trend_changepoints(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def trend_changepoints(spark: SparkSession, inputs: Inputs, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Place the candidate changepoints of each series' trend."""
-    return design.changepoints(read_series_days(spark, data_dir), settings)
+    return design.changepoints(read_series_days(spark, inputs), settings)
 
 
-def calendar_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_effect_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate each long series' base demand, growth, and weekend, holiday and annual effects."""
-    return regression.calendar_effects(read_series_days(spark, data_dir))
+    return regression.calendar_effects(read_series_days(spark, inputs))

@@ -5,6 +5,7 @@ A *store* is a restaurant and a *series* is one store and item. Timestamps carry
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -56,6 +57,8 @@ ORDERS = table(order_id=BIGINT, restaurant_id=BIGINT, customer_id=BIGINT, order_
 
 ORDER_ITEMS = table(order_id=BIGINT, item_id=BIGINT, item_name=TEXT, quantity=BIGINT, unit_price=DOUBLE)
 
+ORDER_LINES = StructType([*ORDERS, *ORDER_ITEMS[1:]])
+
 FORECASTS = table(
     id=(BIGINT, "Identifier of the row"),
     created_at=(TIMESTAMP, "When the forecast was made, in UTC"),
@@ -81,6 +84,36 @@ SAVED_MODELS = table(
     **dict.fromkeys(MODEL_ARRAYS, DOUBLES),
 )
 
+# What a fit yields for one series. ``fitted`` holds the model's value for each entry of the series' history.
+FIT = table(
+    error=TEXT,
+    converged=BooleanType(),
+    n_obs=BIGINT,
+    first_date=DATE,
+    last_date=DATE,
+    **dict.fromkeys(MODEL_NUMBERS, DOUBLE),
+    **dict.fromkeys(MODEL_ARRAYS, DOUBLES),
+    regressor_weights=DOUBLES,
+    rmse=DOUBLE,
+    input_example=ArrayType(table(ds=DATE, y=BIGINT)),
+    fitted=DOUBLES,
+)
+
+# The warehouse's own models, one row per run and series. ``history`` and ``fitted`` are null unless a job keeps them.
+TRAINED_MODELS = table(
+    model_id=BIGINT,
+    run_id=TEXT,
+    created_at=TIMESTAMP,
+    store=BIGINT,
+    item=BIGINT,
+    model_version=TEXT,
+    status=TEXT,
+    reason=TEXT,
+    history_rows=BIGINT,
+    history=ArrayType(table(date=DATE, sales=BIGINT)),
+    **{field.name: field.dataType for field in FIT if field.name not in ("error", "converged")},
+)
+
 TRAINING_RUNS = table(
     run_id=BIGINT,
     started_at=TIMESTAMP,

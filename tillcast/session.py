@@ -6,24 +6,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Sales rows compress to a few bytes each, so Spark's byte-based defaults would give a task too many of them.
-# No result depends on these settings.
+# No result depends on any of these settings.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Sales rows compress to a few bytes each, so Spark's byte-based defaults would give a task too many of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that are fixed once the session has started. They let the many steps of a job share compiled code.
+STARTUP_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for the jobs. Whatever ``config`` or the cluster sets wins over the defaults."""
-    builder = SparkSession.builder.appName("tillcast").config(map=dict(config or {}))
+    """A session tuned for the jobs. ``config`` wins over all defaults, and the cluster's settings over the SQL ones."""
+    builder = SparkSession.builder.appName("tillcast").config(map=STARTUP_DEFAULTS | dict(config or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
-        if not given.contains(key):
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 

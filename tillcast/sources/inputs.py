@@ -1,4 +1,6 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` per table, under a data folder."""
+"""The input tables, each a Parquet file or folder, read under their declared schemas."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +8,36 @@ from pyspark.sql.types import StructType
 
 from tillcast.schemas import INPUT_TABLES
 
+# Where a job finds its input: a folder that holds ``<name>.parquet`` for each table, or each table's path by its name.
+Inputs = str | Mapping[str, str]
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it under another type."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def path_of(inputs: Inputs, name: str) -> str:
+    """The path of an input table."""
+    return str(inputs[name]).rstrip("/") if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+
+
+def with_paths(inputs: Inputs, **paths: str) -> Inputs:
+    """The same inputs with some tables taken from other paths, such as the forecasts that a warehouse has stored."""
+    if unknown := paths.keys() - INPUT_TABLES.keys():
+        raise ValueError(f"there is no input table {', '.join(sorted(unknown))}")
+    known = inputs if isinstance(inputs, Mapping) else INPUT_TABLES
+    return {name: path_of(inputs, name) for name in known} | paths
+
+
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(path_of(inputs, name)).select(schema.names)
 
 
-def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_checked_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Like ``read_table``, but raises for a missing or retyped column instead of reading it as null."""
-    found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+    found = dict(spark.read.parquet(path_of(inputs, name)).dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in INPUT_TABLES[name]
@@ -26,18 +45,20 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-    return read_table(spark, data_dir, name)
+    return read_table(spark, inputs, name)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, inputs: Inputs, name: str, max_files: int | None = None) -> DataFrame:
     """An input table as a stream of the files added to it, up to ``max_files`` of them per batch."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    schema = INPUT_TABLES[name]
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").select(INPUT_TABLES[name].names)
+    folder, slash, last = path_of(inputs, name).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}").select(schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -44,7 +44,7 @@ class RunTable:
     def append(self, run_id: str, rows: DataFrame) -> DataFrame:
         """Store one run unless it is there already. Returns its rows as stored."""
         if not self.has(run_id):
-            staged = self.folder / unique_name("_staged")
+            staged = self.folder / unique_name("_staging/attempt")
             rows.select(self.schema.names).write.parquet(staged.path)
             staged.publish_as(self._folder_of(run_id))
         return self.read([run_id]).drop("run_id")
@@ -52,7 +52,7 @@ class RunTable:
     def append_runs(self, rows: DataFrame) -> list[str]:
         """Store all missing runs of rows that carry a ``run_id``, in one pass. Returns the ids of the new runs."""
         missing = rows.where(~F.col("run_id").isin(self.runs())).select(*self.schema.names, "run_id")
-        staged = self.folder / unique_name("_staged")
+        staged = self.folder / unique_name("_staging/attempt")
         # Rebalancing packs small runs together and splits large ones over many tasks.
         missing.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(staged.path)
         added = _runs_in(staged)

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +20,35 @@ _NULL_PART = "none"
 
 @dataclass
 class _Snapshot:
+    """The folder of each part at one version, and the last stream batch that went into it."""
+
     version: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
 
+    @classmethod
+    def read(cls, file: Location) -> Self:
+        return cls(**json.loads(file.read_text()))
+
 
 class SnapshotTable:
     """A table that changes by writing new folders and then one small file that names the current ones.
 
     Overwriting Parquet in place loses rows when a job stops halfway, and cannot read what it replaces. Here a stop
     leaves either the old or the new table, and a merge rewrites only the parts that it touches. ``part_of`` gives a
-    row's part, such as its month, and should have at most a few thousand values. A table has one writer at a time.
+    row's part, such as its month, and should have at most a few thousand values. Before a write, rows are shuffled
+    so that small parts share a task and large ones get many; turn ``rebalance`` off for rows that arrive that way.
+    A table has one writer at a time.
     """
 
-    def __init__(self, folder: Location, schema: StructType | None = None, part_of: Column | None = None):
+    def __init__(
+        self, folder: Location, schema: StructType | None = None, part_of: Column | None = None, rebalance: bool = True
+    ):
         self.folder = folder
         self.schema = None if schema is None else schema.toNullable()
         self._part_of = part_of
+        self._rebalance = rebalance
+        self._seen: _Snapshot | None = None
 
     def exists(self) -> bool:
         return self._current().version > 0
@@ -85,7 +98,7 @@ class SnapshotTable:
         current = self._current()
         if batch_id is not None and batch_id == current.batch_id:
             return []
-        touched = set(self.parts_of(changes)) if current.parts else set()
+        touched = self.parts_of(changes) if current.parts else []
         untouched = {part: name for part, name in current.parts.items() if part not in touched}
         written = self._write(combine(self.read(touched), changes))
         self._commit(current, untouched | written, batch_id)
@@ -109,8 +122,9 @@ class SnapshotTable:
         if self._part_of is None:
             return {_WHOLE_TABLE: self._write_folder(rows)}
         name = unique_name("rows")
-        # Rebalancing packs small parts together and splits large ones over many tasks.
-        by_part = self._with_part(self._declared(rows)).hint("rebalance", "part")
+        by_part = self._with_part(self._declared(rows))
+        if self._rebalance:
+            by_part = by_part.hint("rebalance", "part")
         by_part.write.partitionBy("part").parquet(f"{self.folder.path}/{name}")
         return self._parts_under(name)
 
@@ -124,16 +138,23 @@ class SnapshotTable:
         return {child.removeprefix("part="): f"{name}/{child}" for child in children}
 
     def _current(self) -> _Snapshot:
-        names = [name for name in (self.folder / "_snapshots").names() if name.endswith(".json")]
-        if not names:
-            return _Snapshot()
-        return _Snapshot(**json.loads((self.folder / f"_snapshots/{names[-1]}").read_text()))
+        """The newest snapshot. The folder is listed once; after that, only the next version is looked for."""
+        if self._seen is None:
+            names = [name for name in (self.folder / "_snapshots").names() if name.endswith(".json")]
+            self._seen = _Snapshot.read(self.folder / f"_snapshots/{names[-1]}") if names else _Snapshot()
+        while (newer := self._snapshot_file(self._seen.version + 1)).exists():
+            self._seen = _Snapshot.read(newer)
+        return self._seen
+
+    def _snapshot_file(self, version: int) -> Location:
+        return self.folder / f"_snapshots/{version:012d}.json"
 
     def _commit(self, previous: _Snapshot, parts: dict[str, str], batch_id: int | None = None) -> None:
         snapshot = _Snapshot(previous.version + 1, parts, previous.batch_id if batch_id is None else batch_id)
         draft = self.folder / f"_snapshots/{unique_name('draft')}"
         draft.write_text(json.dumps(asdict(snapshot), indent=1))
-        draft.publish_as(self.folder / f"_snapshots/{snapshot.version:012d}.json")
+        draft.publish_as(self._snapshot_file(snapshot.version))
+        self._seen = snapshot
 
 
 def overwrite_parts(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.dates import timestamp, utc_now
-from tillcast.schemas import FORECAST_KEY, FORECASTS, RUN_LOG, SALES
+from tillcast.schemas import FORECAST_KEY, FORECASTS, RUN_LOG, SALES, TRAINED_MODELS
 from tillcast.sources.locations import Location, scratch_folder
 from tillcast.sources.run_table import RunTable
 from tillcast.sources.snapshot_table import SnapshotTable, overwrite_parts
@@ -33,7 +33,7 @@ class Warehouse:
         self.root = Location(spark, root or scratch_folder(spark, "warehouse")).qualified()
         self.database = database or f"forecasting_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
         self.forecasts = self.run_table(FORECAST_TABLE, FORECASTS)
-        self.models = self.snapshot_table("models")
+        self.models = self.snapshot_table("models", TRAINED_MODELS)
         self.run_log = self.snapshot_table("run_log", RUN_LOG, F.col("run_id"))
         self._created = False
 
@@ -41,9 +41,9 @@ class Warehouse:
         return RunTable(self.root / name, schema)
 
     def snapshot_table(
-        self, name: str, schema: StructType | None = None, part_of: Column | None = None
+        self, name: str, schema: StructType | None = None, part_of: Column | None = None, rebalance: bool = True
     ) -> SnapshotTable:
-        return SnapshotTable(self.root / name, schema, part_of)
+        return SnapshotTable(self.root / name, schema, part_of, rebalance)
 
     def catalog_name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -54,9 +54,7 @@ class Warehouse:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root.path)}")
         self._create_table(SALES_TABLE, SALES, "COMMENT 'Daily till totals per store and item'")
-        self._create_table(
-            FORECAST_TABLE, FORECASTS, "PARTITIONED BY (run_id STRING) COMMENT 'Demand forecasts, one partition per run'"
-        )
+        self._create_table(FORECAST_TABLE, FORECASTS, "COMMENT 'Demand forecasts' PARTITIONED BY (run_id STRING)")
         self._created = True
 
     def sales(self) -> DataFrame:

@@ -7,7 +7,7 @@ from tillcast.operators import serving
 from tillcast.operators.forecasts import latest
 from tillcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, FORECAST_VALUES, FORECASTS, table
 from tillcast.session import run_together
-from tillcast.sources.inputs import no_rows, read_stream, read_table
+from tillcast.sources.inputs import Inputs, no_rows, read_stream, read_table
 from tillcast.sources.snapshot_table import upsert_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
@@ -16,7 +16,7 @@ ANSWERS = table(request_id=BIGINT, item_id=BIGINT, forecast_date=DATE, predicted
 
 
 def stream_latest_forecasts(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the serving table at the newest forecast per store, item and day, in whatever order runs arrive."""
     warehouse = warehouse or Warehouse(spark)
@@ -26,14 +26,14 @@ def stream_latest_forecasts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         served.merge(batch, lambda stored, arrived: latest(stored.unionByName(arrived)))
 
-    forecasts = read_stream(spark, data_dir, "forecasts", pace.max_files)
+    forecasts = read_stream(spark, inputs, "forecasts", pace.max_files)
     run_stream(forecasts, apply_batch, warehouse, "serving_forecasts", pace)
     rows = served.read().withColumnRenamed("created_at", "created_timestamp")
     return rows.select(*FORECAST_KEY, *FORECAST_VALUES, "model_version", "created_timestamp")
 
 
 def forecast_notification_stream(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Tell the dashboard about each run's predictions, with a count and a preview, and return each run's last message.
 
@@ -49,21 +49,21 @@ def forecast_notification_stream(
         # A replayed batch finds its messages in the outbox, and carries those forward instead of counting again.
         last_sent.merge(outbox.append(batch_name(batch_id), messages), upsert_by(["run_hour"]))
 
-    run_stream(read_stream(spark, data_dir, "forecasts", pace.max_files), apply_batch, warehouse, "notifications", pace)
+    run_stream(read_stream(spark, inputs, "forecasts", pace.max_files), apply_batch, warehouse, "notifications", pace)
     return last_sent.read().select("run_hour", "type", "prediction_count", "preview", "message")
 
 
 def stream_request_answers(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Answer each forecast request once, from the forecasts that existed when it was received; record invalid ones."""
     warehouse = warehouse or Warehouse(spark)
-    requests = read_stream(spark, data_dir, "forecast_requests", pace.max_files)
+    requests = read_stream(spark, inputs, "forecast_requests", pace.max_files)
     answers = warehouse.run_table("request_answers", ANSWERS)
     invalid = warehouse.run_table("request_answers_invalid", serving.invalid_requests(requests).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        forecasts = read_table(spark, data_dir, "forecasts")
+        forecasts = read_table(spark, inputs, "forecasts")
         run_together(
             spark,
             lambda: answers.append(batch_name(batch_id), serving.answers_when_received(batch, forecasts)),

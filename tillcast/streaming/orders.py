@@ -11,7 +11,7 @@ from tillcast.functions.dates import month_start
 from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
 from tillcast.schemas import BIGINT, DATE, DOUBLE, ORDERS, SALES_KEY, table
 from tillcast.session import run_together
-from tillcast.sources.inputs import read_stream
+from tillcast.sources.inputs import Inputs, read_stream
 from tillcast.sources.run_table import RunTable
 from tillcast.sources.snapshot_table import add_up_by
 from tillcast.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def _logged_before(log: RunTable, batch: DataFrame, batch_id: int, column: str)
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep daily sales per series current from the streams of orders and lines, whichever of a pair arrives first."""
     warehouse = warehouse or Warehouse(spark)
@@ -52,15 +52,15 @@ def stream_daily_sales(
         added = roll_up(new_orders, old_lines.unionByName(new_lines)).unionByName(roll_up(old_orders, new_lines))
         sales.merge(added, add_up_by(SALES_KEY), batch_id)
 
-    order_stream = read_stream(spark, data_dir, "raw_orders", pace.max_files).withColumn("is_order", F.lit(True))
-    line_stream = read_stream(spark, data_dir, "raw_order_items", pace.max_files).withColumn("is_order", F.lit(False))
+    order_stream = read_stream(spark, inputs, "raw_orders", pace.max_files).withColumn("is_order", F.lit(True))
+    line_stream = read_stream(spark, inputs, "raw_order_items", pace.max_files).withColumn("is_order", F.lit(False))
     both = order_stream.unionByName(line_stream, allowMissingColumns=True)
     run_stream(both, apply_batch, warehouse, "daily_sales", pace)
     return sales.read()
 
 
 def stream_restaurant_revenue(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each restaurant's daily order count and revenue current, counting a redelivered order once."""
     warehouse = warehouse or Warehouse(spark)
@@ -72,5 +72,5 @@ def stream_restaurant_revenue(
         added = daily_revenue(order_log.append(batch_name(batch_id), unseen)).fillna({"revenue": 0.0})
         revenue.merge(added, add_up_by(["restaurant_id", "date"]), batch_id)
 
-    run_stream(read_stream(spark, data_dir, "raw_orders", pace.max_files), apply_batch, warehouse, "daily_revenue", pace)
+    run_stream(read_stream(spark, inputs, "raw_orders", pace.max_files), apply_batch, warehouse, "daily_revenue", pace)
     return revenue.read()

@@ -31,7 +31,7 @@ def batch_name(batch_id: int) -> str:
 def run_stream(
     stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pace: Pace
 ) -> None:
-    """Hand each batch of new or updated rows to ``apply_batch``. After a stop, the last batch may be handed in again."""
+    """Hand each batch of new or updated rows to ``apply_batch``. After a stop, the last one may come again."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)

@@ -8,14 +8,18 @@ from tillcast.operators import accuracy, feed, quality
 from tillcast.operators.features import last_week, next_day_features
 from tillcast.operators.sales import PRECEDENCE, complete_rows
 from tillcast.operators.skew import keep_greatest
-from tillcast.schemas import SALES_KEY, SERIES
+from tillcast.schemas import BIGINT, DATE, DOUBLE, SERIES, TIMESTAMP, table
 from tillcast.session import run_together
-from tillcast.sources.inputs import read_stream, read_table
-from tillcast.sources.snapshot_table import overwrite_parts
+from tillcast.sources.inputs import Inputs, read_stream, read_table
+from tillcast.sources.snapshot_table import overwrite_parts, upsert_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
 
-_REPORT = [*SALES_KEY, "sales", "processing_timestamp"]
+CURRENT_SALES = table(store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, processing_timestamp=TIMESTAMP)
+SCORED_DAYS = table(store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, processing_timestamp=TIMESTAMP, yhat=DOUBLE)
+FORECAST_ERRORS = table(
+    store=BIGINT, date=DATE, item_count=BIGINT, actual_units=BIGINT, predicted_units=DOUBLE, absolute_error=DOUBLE
+)
 
 
 def _newest_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -23,12 +27,12 @@ def _newest_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def stream_sales_upsert(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the sales feed continuously into one current row per series and day, and quarantine invalid lines."""
     warehouse = warehouse or Warehouse(spark)
-    lines = read_stream(spark, data_dir, "sales_feed", pace.max_files)
-    current = warehouse.snapshot_table("current_sales", feed.valid_lines(lines).select(_REPORT).schema, month_start("date"))
+    lines = read_stream(spark, inputs, "sales_feed", pace.max_files)
+    current = warehouse.snapshot_table("current_sales", CURRENT_SALES, month_start("date"))
     quarantine = warehouse.run_table("current_sales_quarantine", feed.rejected_lines(lines).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +47,7 @@ def stream_sales_upsert(
 
 
 def stream_demand_features(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each series' lag and rolling features for its next day current as sales and corrections arrive.
 
@@ -57,54 +61,52 @@ def stream_demand_features(
     def refresh(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return features_of(last_week(stored.select(*SERIES, F.inline("recent_days")).unionByName(arrived)))
 
-    sales = complete_rows(read_stream(spark, data_dir, "raw_sales_data", pace.max_files))
+    sales = complete_rows(read_stream(spark, inputs, "raw_sales_data", pace.max_files))
     snapshot = warehouse.snapshot_table("next_day_features", features_of(sales).schema)
     run_stream(sales, lambda batch, _: snapshot.merge(batch, refresh), warehouse, "next_day_features", pace)
     return snapshot.read().drop("recent_days")
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Track each store's daily forecast error as sales arrive.
 
     The totals of a touched week are rebuilt from its current sales days, so a corrected value leaves no trace.
     """
     warehouse = warehouse or Warehouse(spark)
-    forecasts = read_table(spark, data_dir, "forecasts")
-    standing = accuracy.standing_forecasts(forecasts).select(*SALES_KEY, "yhat")
-    sales = complete_rows(read_stream(spark, data_dir, "raw_sales_data", pace.max_files))
-    scored_days = warehouse.snapshot_table("scored_sales_days", sales.join(standing, SALES_KEY).schema, week_start("date"))
-    errors = warehouse.snapshot_table(
-        "forecast_errors", accuracy.store_day_errors(scored_days.read([])).schema, week_start("date")
-    )
-
-    def score(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _newest_reports(stored.drop("yhat"), arrived).join(standing, SALES_KEY)
+    scored_days = warehouse.snapshot_table("scored_sales_days", SCORED_DAYS, week_start("date"))
+    errors = warehouse.snapshot_table("forecast_errors", FORECAST_ERRORS, week_start("date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        weeks = scored_days.merge(batch.where(F.col("date") >= forecasts.agg(F.min("forecast_date")).scalar()), score)
+        # Only the forecasts for the batch's range of dates are read.
+        since = batch.agg(F.min("date")).scalar()
+        forecasts = read_table(spark, inputs, "forecasts").where(F.col("forecast_date") >= since)
+        weeks = scored_days.merge(accuracy.scored_days(forecasts, batch).select(SCORED_DAYS.names), _newest_reports)
         errors.merge(accuracy.store_day_errors(scored_days.read(weeks)), overwrite_parts)
 
+    sales = read_stream(spark, inputs, "raw_sales_data", pace.max_files)
     run_stream(sales, apply_batch, warehouse, "forecast_errors", pace)
     return errors.read()
 
 
 def stream_sales_quality(
-    spark: SparkSession, data_dir: str, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
+    spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the data quality report current per day of loading, including how many rows came late."""
     warehouse = warehouse or Warehouse(spark)
-    running = quality.load_tallies(read_stream(spark, data_dir, "raw_sales_data", pace.max_files))
-    tallies = warehouse.snapshot_table("load_tallies", running.schema)
+    running = quality.load_tallies(read_stream(spark, inputs, "raw_sales_data", pace.max_files))
+    tallies = warehouse.snapshot_table("load_tallies", running.schema, month_start("load_date"))
     report = warehouse.snapshot_table("load_quality", quality.load_report(tallies.read([])).schema)
 
     def furthest(stored: DataFrame, updated: DataFrame) -> DataFrame:
         return keep_greatest(stored.unionByName(updated), ["load_date", "store_block"], ["row_count"])
 
     def apply_batch(updated: DataFrame, batch_id: int) -> None:
-        tallies.merge(updated, furthest)
-        report.replace(quality.load_report(tallies.read()))
+        # The merge reads the batch twice, and every read of it would otherwise update Spark's state again.
+        months = tallies.merge(updated.persist(), furthest)
+        updated.unpersist()
+        report.merge(quality.load_report(tallies.read(months)), upsert_by(["load_date"]))
 
     run_stream(running, apply_batch, warehouse, "load_quality", pace)
     return report.read()
