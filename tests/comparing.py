@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tests.building import rows_of
 from tillcast.schemas import INPUT_TABLES
 
 
@@ -57,3 +58,21 @@ def _assert_equal_values(name, actual, expected):
             same = pc.equal(actual, expected).to_numpy(zero_copy_only=False)
         wrong = np.flatnonzero(~same)
         assert not len(wrong), f"{name} differs in {len(wrong)} rows: {actual[wrong[0]]} is not {expected[wrong[0]]}"
+
+
+def by_series(result, *columns):
+    """For each store and item in a result, the tuple of the named columns' values, sorted by the first."""
+    grouped = {}
+    for store, item, *values in rows_of(result, "store", "item", *columns):
+        grouped.setdefault((store, item), []).append(values)
+    return {key: tuple(map(list, zip(*rows))) for key, rows in grouped.items()}
+
+
+def assert_forecasts_follow(result, curves, dates):
+    """Assert that each series has forecasts for exactly its ``dates``, on its floored curve, within ordered bounds."""
+    found = by_series(result, "forecast_date", "yhat", "yhat_lower", "yhat_upper")
+    assert curves and found.keys() == curves.keys()
+    for key, (days, yhat, lower, upper) in found.items():
+        assert days == dates[key]
+        np.testing.assert_allclose(yhat, np.maximum(curves[key](days), 0), rtol=0, atol=0.002 * curves[key].y_scale)
+        assert all(0 <= low <= value <= high < np.inf for low, value, high in zip(lower, yhat, upper))

@@ -69,7 +69,7 @@ def series_days(sales: DataFrame) -> DataFrame:
 
 def condensed_reports(sales: DataFrame) -> DataFrame:
     """The complete reports, with hot series already reduced to their days. A row stands for ``reports`` of them."""
-    reports = complete_rows(sales).select(*SALES_KEY, *PRECEDENCE, F.lit(1).alias("reports"))
+    reports = complete_rows(sales).select(*SALES_KEY, "sales", "processing_timestamp", F.lit(1).alias("reports"))
     return HotKeys.of(sales.where(all_present(*SERIES)), SERIES).route(reports, hot=sales_days)
 
 

@@ -68,7 +68,7 @@ def sampled_intervals(
     def daily_margins(futures: np.ndarray) -> np.ndarray:
         return np.quantile(futures, [tail, 1 - tail], axis=1).ravel()
 
-    sampled = spread(models, SERIES).withColumn("margins", _summary_of_futures(daily_margins, seed, horizon, draws))
+    sampled = spread(models).withColumn("margins", _summary_of_futures(daily_margins, seed, horizon, draws))
     step = F.datediff("date", "last_date") - 1
     bounded = score(sampled, each_date(days_after("last_date", horizon)), settings).select(
         *SERIES,
@@ -97,7 +97,7 @@ def stock_levels(
         return np.quantile(futures.sum(axis=0), [service_level])
 
     safety_stock = _summary_of_futures(total_margin, seed, horizon, draws)[0]
-    sampled = spread(models, SERIES).withColumn("safety_stock", safety_stock)
+    sampled = spread(models).withColumn("safety_stock", safety_stock)
     return (
         score(sampled, each_date(days_after("last_date", horizon)), settings)
         .groupBy(*SERIES)

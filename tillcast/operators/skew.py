@@ -135,6 +135,6 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column], name: str)
     return HotKeys.of(rows, [group]).route(rows, lambda members: numbered_within(members, group), numbered_in_blocks)
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash rows over all cores before work that is heavy for their size, which Spark would leave to a few tasks."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before work that is heavy for their size, which Spark would leave to a few tasks."""
+    return rows.repartition(task_count(rows.sparkSession))

@@ -66,7 +66,7 @@ def forecast_components(
 
     The stored table also has bounds for the seasonal parts. They equal the parts themselves and are left out here.
     """
-    parts = scoring.decomposition(spread(_current_models(spark, inputs), SERIES), horizon)
+    parts = scoring.decomposition(spread(_current_models(spark, inputs)), horizon)
     stored = (warehouse or Warehouse(spark)).save_report("forecast_components", run_name("components", as_of), parts)
     return stored.select(*SERIES, "ds", "trend", "trend_lower", "trend_upper", *scoring.COMPONENTS, *FORECAST_VALUES)
 

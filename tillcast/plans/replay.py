@@ -70,7 +70,7 @@ def _predict_nights(run: TrainingRun, sales: DataFrame, run_dates: list[date], h
         for day in run_dates
     ]
     seen = sales.groupBy(*SERIES).agg(F.array(*nights).alias("nights"))
-    models = spread(run.models(), SERIES).join(spread(seen, SERIES), SERIES)
+    models = spread(run.models().join(seen, SERIES))
     # The nights' horizons overlap, so each day is scored once and then handed to the nights that cover it.
     all_days = F.array_distinct(F.flatten(F.transform("nights.last_seen", lambda day: days_after(day, horizon))))
     rows = (

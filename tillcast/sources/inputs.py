@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.schemas import INPUT_TABLES
+from tillcast.sources.locations import Location
 
 # Where a job finds its input: a folder that holds ``<name>.parquet`` for each table, or each table's path by its name.
 Inputs = str | Mapping[str, str]
@@ -54,9 +55,12 @@ def read_stream(spark: SparkSession, inputs: Inputs, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    folder, slash, last = path_of(inputs, name).rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{last}}}").select(schema.names)
+    path = path_of(inputs, name)
+    if Location(spark, path).is_file():
+        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
+        folder, slash, file = path.rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
+    return reader.parquet(path).select(schema.names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -27,6 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []

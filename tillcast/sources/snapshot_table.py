@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillcast.sources.locations import Location, unique_name
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _WHOLE_TABLE = "all"
-_NULL_PART = "none"
+_NO_PART = "none"
 
 
 @dataclass
@@ -113,7 +114,7 @@ class SnapshotTable:
         return [f"{self.folder.path}/{name}" for name in names if name not in live]
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", self._part_of.cast("string")).fillna({"part": _NULL_PART})
+        return rows.withColumn("part", F.coalesce(F.nullif(self._part_of.cast("string"), F.lit("")), F.lit(_NO_PART)))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
@@ -135,7 +136,7 @@ class SnapshotTable:
 
     def _parts_under(self, name: str) -> dict[str, str]:
         children = [child for child in (self.folder / name).names() if child.startswith("part=")]
-        return {child.removeprefix("part="): f"{name}/{child}" for child in children}
+        return {unquote(child.removeprefix("part=")): f"{name}/{child}" for child in children}
 
     def _current(self) -> _Snapshot:
         """The newest snapshot. The folder is listed once; after that, only the next version is looked for."""
