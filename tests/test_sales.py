@@ -3,6 +3,8 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.building import at, day, rows_of, series, write_tables
 from tests.comparing import assert_equal_tables
@@ -11,6 +13,7 @@ from tillcast.plans import sales
 from tillcast.schemas import SALES
 from tillcast.sources.inputs import SchemaMismatch, read_table
 from tillcast.sources.snapshot_table import SnapshotTable
+from tillcast.sources.warehouse import Warehouse
 
 
 def test_readiness_goes_by_span_and_training_by_rows(spark, tmp_path):
@@ -41,6 +44,15 @@ def test_loading_twice_replaces_the_table_and_keeps_its_comments(spark, odd, war
     assert spark.catalog.tableExists(warehouse.catalog_name("forecast_results"))
 
 
+def test_a_failed_load_leaves_the_old_rows_for_this_and_any_later_catalog(spark, odd, warehouse):
+    loaded = rows_of(sales.sales_history_load(spark, odd, warehouse=warehouse))
+    with pytest.raises(SparkRuntimeException):
+        warehouse.overwrite_sales(warehouse.sales().withColumn("sales", F.raise_error("disk full").cast("bigint")))
+
+    assert rows_of(warehouse.sales()) == loaded
+    assert rows_of(Warehouse(spark, warehouse.root.path, database="reopened").sales()) == loaded
+
+
 def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"line_id": ["1"], "date": ["2025-06-30"]}), tmp_path / "sales_feed.parquet")
     with pytest.raises(SchemaMismatch, match="line_id should be bigint but is string.*store .* is missing"):

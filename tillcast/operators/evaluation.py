@@ -4,7 +4,6 @@ A series' history is split inside its own row, so the held-out days travel with
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +14,12 @@ from tillcast.operators.accuracy import error_metrics
 from tillcast.operators.fitting import fit
 from tillcast.operators.scoring import score
 from tillcast.schemas import SERIES
-from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings
+from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings, widest
 
 
 def days_following(cutoff: Column, horizon: int) -> Column:
-    """The entries of a series' ``history`` that lie in the ``horizon`` days after the cutoff."""
-    return F.filter("history", lambda entry: F.datediff(entry["date"], cutoff).between(1, horizon))
+    """``held_out``: the entries of a series' ``history`` that lie in the ``horizon`` days after the cutoff."""
+    return F.filter("history", lambda entry: F.datediff(entry["date"], cutoff).between(1, horizon)).alias("held_out")
 
 
 def held_out_forecasts(
@@ -42,8 +41,8 @@ def held_out_forecasts(
             "history": F.filter("history", lambda entry: entry["date"] <= F.col("cutoff")),
         })
     )
-    models, layout = _in_one_layout(fit(splits, *candidates).where(F.col("n_obs") >= min_days), candidates)
-    return score(models, F.inline("held_out"), layout).select(
+    models = fit(splits, *candidates).where(F.col("n_obs") >= min_days)
+    return score(models, F.inline("held_out"), widest(candidates)).select(
         *SERIES,
         "cutoff",
         "candidate",
@@ -84,22 +83,3 @@ def rank_candidates(held_out: DataFrame, candidates: Sequence[ModelSettings]) ->
         .withColumns(settings)
         .select(*SERIES, *settings, "test_days", "mae", (F.row_number().over(best_first) == 1).alias("chosen"))
     )
-
-
-def _in_one_layout(models: DataFrame, candidates: Sequence[ModelSettings]) -> tuple[DataFrame, ModelSettings]:
-    """Pad every candidate's seasonal weights with zeros to the highest orders, so that one formula scores them all."""
-    highest = {
-        f"{seasons[0].name}_order": max(season.order for season in seasons)
-        for seasons in zip(*(candidate.seasons for candidate in candidates))
-    }
-    layout = replace(candidates[0], **highest)
-    beta = F.col("beta")
-    for index, candidate in enumerate(candidates):
-        if candidate.seasons != layout.seasons:
-            pieces, start = [], 1
-            for own, widest in zip(candidate.seasons, layout.seasons):
-                padding = F.array_repeat(F.lit(0.0), 2 * (widest.order - own.order))
-                pieces += [F.slice("beta", start, 2 * own.order), padding]
-                start += 2 * own.order
-            beta = F.when(F.col("candidate") == index, F.concat(*pieces)).otherwise(beta)
-    return models.withColumn("beta", beta), layout

@@ -5,6 +5,7 @@ entry per calendar day, so the job grows with the number of series and no task d
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillcast.functions.values import all_present
 from tillcast.operators.solver import Priors, posterior_modes
 from tillcast.schemas import FIT, SERIES
-from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings
+from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings, widest
 
 EXAMPLE_ROWS = 5
 SERIES_PER_STACK = 128
@@ -41,25 +42,27 @@ def histories(days: DataFrame, history_rows: Column | None = None, regressors: S
 def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = False) -> DataFrame:
     """Fit each row's ``history`` under each of the ``candidates``, giving one model row for both.
 
-    The row's other columns pass through. A series that cannot be fitted gets an ``error`` and null numbers, and does
-    not affect any other. With ``keep_history`` the history stays, next to the model's ``fitted`` value of each entry.
+    The row's other columns pass through, and ``beta`` is laid out for the ``widest`` of the candidates. A series that
+    cannot be fitted gets an ``error`` and null numbers, and does not affect any other. With ``keep_history`` the
+    history stays, next to the model's ``fitted`` value of each entry.
     """
     candidates = candidates or (DEFAULT_SETTINGS,)
+    layout = widest(candidates)
     carried = [name for name in series.columns if keep_history or name != "history"]
-    fit_schema = to_arrow_schema(_CANDIDATE_FIT)
+    added = [field for field in _CANDIDATE_FIT if keep_history or field.name != "fitted"]
+    added_schema = to_arrow_schema(StructType(added))
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SERIES_PER_STACK):
                 rows = batch.slice(start, SERIES_PER_STACK)
-                stack = _unpack(rows["history"])
+                problems = _pose_all(rows["history"], layout)
                 for index, settings in enumerate(candidates):
-                    models = [{"candidate": index, **model} for model in _fit_or_fail(stack, settings, keep_history)]
-                    columns = pa.RecordBatch.from_pylist(models, fit_schema).columns
-                    yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *fit_schema.names])
+                    models = [{"candidate": index, **model} for model in _solve_or_fail(problems, layout, settings)]
+                    columns = pa.RecordBatch.from_pylist(models, added_schema).columns
+                    yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *added_schema.names])
 
-    models = series.mapInArrow(fit_batches, StructType([*(series.schema[name] for name in carried), *_CANDIDATE_FIT]))
-    return models if keep_history else models.drop("fitted")
+    return series.mapInArrow(fit_batches, StructType([*(series.schema[name] for name in carried), *added]))
 
 
 def train(
@@ -95,83 +98,50 @@ def is_eligible(min_rows: int = MIN_HISTORY) -> Column:
 
 
 class _Problem(NamedTuple):
-    """A series as the solver's columns ``[X, y]``, and what is already known of its model."""
+    """A series as the solver's columns ``[X, y]`` with their cross products, and what is already known of its model."""
 
     columns: np.ndarray
+    products: np.ndarray
     model: dict
 
 
-def _unpack(history: pa.ListArray) -> list[np.ndarray]:
-    """Each series as a matrix with the columns day number, sales and regressors."""
-    dates, *others = history.flatten().flatten()
-    values = np.column_stack([field.to_numpy().astype(float) for field in (dates.cast(pa.int32()), *others)])
-    return np.split(values, np.cumsum(history.value_lengths().fill_null(0).to_numpy())[:-1])
+def _pose_all(stack: pa.ListArray, layout: ModelSettings) -> list[_Problem | None]:
+    """A problem for each history, or None for one with fewer than two dates."""
+    dates, *others = stack.flatten().flatten()
+    days = dates.cast(pa.int32()).to_numpy()
+    values = np.column_stack([field.to_numpy().astype(float) for field in others])
+    calendar, day_index = np.unique(days, return_inverse=True)
+    terms = _fourier_terms(calendar, layout)
+    ends = np.cumsum(stack.value_lengths().fill_null(0).to_numpy())
+    return [
+        _pose(days[start:end], values[start:end], terms[day_index[start:end]], layout) if end - start > 1 else None
+        for start, end in pairwise([0, *ends])
+    ]
 
 
-def _fit_or_fail(stack: list[np.ndarray], settings: ModelSettings, keep_fitted: bool) -> list[dict]:
-    """A model or an error for each series. If the stack fails, its series are tried alone to single out the cause."""
-    try:
-        models = _fit_stack([values for values in stack if len(values) > 1], settings, keep_fitted)
-        return [next(models) if len(values) > 1 else {"error": "fewer than two dates"} for values in stack]
-    except (np.linalg.LinAlgError, FloatingPointError) as error:
-        if len(stack) == 1:
-            return [{"error": str(error)}]
-        return [_fit_or_fail([values], settings, keep_fitted)[0] for values in stack]
-
-
-def _fit_stack(stack: list[np.ndarray], settings: ModelSettings, keep_fitted: bool) -> Iterator[dict]:
-    calendar = np.unique(np.concatenate([values[:, 0] for values in stack]))
-    terms = _fourier_terms(calendar, settings)
-    scales = np.repeat(
-        [settings.trend_prior_scale, settings.seasonality_prior_scale, settings.regressor_prior_scale],
-        [2, settings.seasonal_terms, stack[0].shape[1] - 2],
-    )
-    priors = Priors(scales, settings.changepoint_prior_scale, settings.noise_prior_scale, settings.noise_floor)
-    with np.errstate(all="ignore"):
-        problems = [_pose(values, terms[np.searchsorted(calendar, values[:, 0])], settings) for values in stack]
-        products = np.stack([problem.columns.T @ problem.columns for problem in problems])
-    if not np.isfinite(products).all():
-        raise FloatingPointError("the history holds a value that is not finite")
-    modes = posterior_modes(products, np.array([len(values) for values in stack], dtype=float), priors)
-
-    for (columns, model), weights, variance, converged in zip(problems, modes.weights, modes.variance, modes.converged):
-        (m, k), beta, regressor_weights, delta = np.split(weights, [2, 2 + settings.seasonal_terms, len(scales)])
-        fitted = columns[:, :-1] @ weights
-        yield model | {
-            "converged": bool(converged),
-            "k": k,
-            "m": m,
-            "sigma": np.sqrt(variance),
-            "delta": delta[: len(model["changepoints_t"])],
-            "beta": beta,
-            "regressor_weights": regressor_weights,
-            "rmse": model["y_scale"] * np.sqrt(np.mean((fitted - columns[:, -1]) ** 2)),
-            "fitted": model["y_scale"] * fitted if keep_fitted else None,
-        }
-
-
-def _fourier_terms(days: np.ndarray, settings: ModelSettings) -> np.ndarray:
+def _fourier_terms(days: np.ndarray, layout: ModelSettings) -> np.ndarray:
     angles = np.hstack([
-        2 * np.pi * np.outer(days / season.period % 1, np.arange(1, season.order + 1)) for season in settings.seasons
+        2 * np.pi * np.outer(days / season.period % 1, np.arange(1, season.order + 1)) for season in layout.seasons
     ])
-    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), -1)
+    return np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(days), layout.seasonal_terms)
 
 
-def _pose(values: np.ndarray, terms: np.ndarray, settings: ModelSettings) -> _Problem:
+def _pose(days: np.ndarray, values: np.ndarray, terms: np.ndarray, layout: ModelSettings) -> _Problem:
     """Scale a series and lay out its columns: offset, slope, seasons, regressors, slope changes, and sales."""
-    days, sales = values[:, 0], values[:, 1]
+    sales, regressors = values[:, 0], values[:, 1:]
     by_date = np.argsort(days)
     first, last = days[by_date[[0, -1]]]
     t = (days - first) / (last - first)
     y_scale = np.abs(sales).max() or 1.0
 
-    last_row = max(int(len(days) * settings.changepoint_range) - 1, 0)
-    rows = np.rint(np.linspace(0, last_row, min(settings.changepoints, last_row) + 1)[1:]).astype(int)
+    last_row = max(int(len(days) * layout.changepoint_range) - 1, 0)
+    rows = np.rint(np.linspace(0, last_row, min(layout.changepoints, last_row) + 1)[1:]).astype(int)
     # A short series has fewer changepoints. Padding them with the end of time gives columns of zeros.
-    changepoints = np.ones(settings.changepoints)
+    changepoints = np.ones(layout.changepoints)
     changepoints[: len(rows)] = t[by_date[rows]]
     bends = np.maximum(t[:, None] - changepoints, 0)
 
+    columns = np.column_stack([np.ones(len(t)), t, terms, regressors, bends, sales / y_scale])
     model = {
         "n_obs": len(days),
         "first_date": int(first),
@@ -180,4 +150,51 @@ def _pose(values: np.ndarray, terms: np.ndarray, settings: ModelSettings) -> _Pr
         "changepoints_t": changepoints[: len(rows)],
         "input_example": [{"ds": int(days[row]), "y": int(sales[row])} for row in by_date[:EXAMPLE_ROWS]],
     }
-    return _Problem(np.column_stack([np.ones(len(t)), t, terms, values[:, 2:], bends, sales / y_scale]), model)
+    return _Problem(columns, columns.T @ columns, model)
+
+
+def _solve_or_fail(problems: list[_Problem | None], layout: ModelSettings, settings: ModelSettings) -> list[dict]:
+    """A model or an error for each series. If the stack fails, its series are tried alone to single out the cause."""
+    try:
+        models = _solve([problem for problem in problems if problem], layout, settings)
+        return [next(models) if problem else {"error": "fewer than two dates"} for problem in problems]
+    except (np.linalg.LinAlgError, FloatingPointError) as error:
+        if len(problems) == 1:
+            return [{"error": str(error)}]
+        return [_solve_or_fail([problem], layout, settings)[0] for problem in problems]
+
+
+def _solve(problems: list[_Problem], layout: ModelSettings, settings: ModelSettings) -> Iterator[dict]:
+    products = np.stack([problem.products for problem in problems])
+    if not np.isfinite(products).all():
+        raise FloatingPointError("the history holds a value that is not finite")
+
+    # The layout's harmonics beyond the candidate's orders are left out of the fit, and their weights stay 0.
+    seasons_end, smooth_end = 2 + layout.seasonal_terms, products.shape[1] - layout.changepoints - 1
+    used = np.ones(products.shape[1], dtype=bool)
+    used[2:seasons_end] = np.concatenate([
+        np.arange(2 * full.order) < 2 * own.order for full, own in zip(layout.seasons, settings.seasons)
+    ])
+    scales = np.repeat(
+        [settings.trend_prior_scale, settings.seasonality_prior_scale, settings.regressor_prior_scale],
+        [2, settings.seasonal_terms, smooth_end - seasons_end],
+    )
+    priors = Priors(scales, settings.changepoint_prior_scale, settings.noise_prior_scale, settings.noise_floor)
+    counts = np.array([len(problem.columns) for problem in problems], dtype=float)
+    modes = posterior_modes(np.ascontiguousarray(products[:, used][:, :, used]), counts, priors)
+    all_weights = np.zeros((len(problems), len(used) - 1))
+    all_weights[:, used[:-1]] = modes.weights
+
+    for (columns, _, model), weights, variance, done in zip(problems, all_weights, modes.variance, modes.converged):
+        fitted = columns[:, :-1] @ weights
+        yield model | {
+            "converged": bool(done),
+            "m": weights[0],
+            "k": weights[1],
+            "sigma": np.sqrt(variance),
+            "beta": weights[2:seasons_end],
+            "regressor_weights": weights[seasons_end:smooth_end],
+            "delta": weights[smooth_end:][: len(model["changepoints_t"])],
+            "rmse": model["y_scale"] * np.linalg.norm(fitted - columns[:, -1]) / np.sqrt(len(fitted)),
+            "fitted": model["y_scale"] * fitted,
+        }

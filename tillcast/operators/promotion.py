@@ -22,22 +22,24 @@ from tillcast.settings import MIN_HISTORY, ModelSettings
 CONTENDERS = SAVED, PER_SERIES, BOOSTED = ("saved", "per_series", "boosted")
 
 
-def curve_errors(
-    series: DataFrame, saved: DataFrame, cutoff: date, test_days: int, settings: ModelSettings
+def backtest_errors(
+    series: DataFrame,
+    saved: DataFrame,
+    trees: GBTRegressionModel | None,
+    cutoff: date,
+    test_days: int,
+    settings: ModelSettings,
 ) -> DataFrame:
-    """The ``error`` of the saved model, and of a fit through the cutoff, on each sales day of the test after it."""
-    tested = series.select(*SERIES, days_following(F.lit(cutoff), test_days).alias("held_out")).join(saved, SERIES)
-    from_saved = score(tested, F.inline("held_out"))
+    """The ``error`` of each ``contender`` on each sales day of the test, knowing only the days up to the cutoff."""
+    tested = series.select(*SERIES, days_following(F.lit(cutoff), test_days), boosting.known_week(F.lit(cutoff)))
+    from_saved = score(tested.join(saved, SERIES), F.inline("held_out"))
     from_fit = held_out_forecasts(series, F.lit([cutoff]), [settings], test_days)
-    return _errors(from_saved, SAVED, "yhat").unionByName(_errors(from_fit, PER_SERIES, "yhat"))
-
-
-def boosted_errors(series: DataFrame, trees: GBTRegressionModel | None, cutoff: date, test_days: int) -> DataFrame:
-    """The ``error`` of the trees on each sales day of the test, knowing only the week up to the cutoff."""
-    tested = series.select(*SERIES, "history", boosting.known_week(F.lit(cutoff))).select(
-        *SERIES, "known_week", F.inline(days_following(F.lit(cutoff), test_days))
+    from_trees = boosting.predict_ahead(trees, tested.select(*SERIES, "known_week", F.inline("held_out")))
+    return (
+        _errors(from_saved, SAVED, "yhat")
+        .unionByName(_errors(from_fit, PER_SERIES, "yhat"))
+        .unionByName(_errors(from_trees, BOOSTED, "predicted"))
     )
-    return _errors(boosting.predict_ahead(trees, tested), BOOSTED, "predicted")
 
 
 def winners(series: DataFrame, saved: DataFrame, errors: DataFrame) -> DataFrame:

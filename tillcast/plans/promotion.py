@@ -45,12 +45,13 @@ def model_promotion(
     if not warehouse.forecasts.has(run.run_id):
         reports = condensed_reports(read_table(spark, inputs, "raw_sales_data").where(F.col("date") <= as_of))
         before_test = winning_reports(reports.where(F.col("date") <= cutoff))
-        (trees, path), (series, saved, curve_errors) = run_together(
+        (trees, path), series, saved = run_together(
             spark,
             lambda: train_boosted(warehouse, run.run_id, before_test, boosting),
-            lambda: _test_curves(winning_reports(reports), _saved_by(spark, inputs, cutoff), cutoff, test_days, run),
+            lambda: materialize(fitting.histories(winning_reports(reports)), "histories"),
+            lambda: materialize(_saved_by(spark, inputs, cutoff), "saved_models"),
         )
-        errors = curve_errors.unionByName(promotion.boosted_errors(series, trees, cutoff, test_days))
+        errors = promotion.backtest_errors(series, saved, trees, cutoff, test_days, settings)
         winners = register.put(run.run_id, promotion.winners(series, saved, errors))
         forecasts = _forecast_from(winners, run, series, saved, trees, horizon)
 
@@ -70,15 +71,6 @@ def _saved_by(spark: SparkSession, inputs: Inputs, cutoff: date) -> DataFrame:
     return registry.current_models(registry.from_runs(models, finished), *registry.CURVE, "model_version")
 
 
-def _test_curves(
-    days: DataFrame, saved: DataFrame, cutoff: date, test_days: int, run: TrainingRun
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The series' histories, their saved models and the curves' errors, each computed once for the later steps."""
-    series, saved = materialize(fitting.histories(days), "histories"), materialize(saved, "saved_models")
-    errors = promotion.curve_errors(series, saved, cutoff, test_days, run.settings)
-    return series, saved, materialize(errors, "curve_errors")
-
-
 def _forecast_from(
     winners: DataFrame,
     run: TrainingRun,

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import date, time, timedelta
 from statistics import NormalDist
 from typing import NamedTuple
@@ -99,3 +99,11 @@ class ModelSettings:
 
 
 DEFAULT_SETTINGS = ModelSettings()
+
+
+def widest(candidates: Sequence[ModelSettings]) -> ModelSettings:
+    """Settings with room for every candidate's seasonal weights, so that one layout can fit and score them all."""
+    if len({(candidate.changepoints, candidate.changepoint_range) for candidate in candidates}) != 1:
+        raise ValueError("candidates that are fitted together must place their changepoints alike")
+    orders = [f"{season.name}_order" for season in candidates[0].seasons]
+    return replace(candidates[0], **{name: max(getattr(other, name) for other in candidates) for name in orders})

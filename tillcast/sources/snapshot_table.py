@@ -60,12 +60,17 @@ class SnapshotTable:
             self._commit(_Snapshot(), {})
 
     def parts(self) -> list[str]:
+        """The names of the current parts, sorted."""
         return sorted(self._current().parts)
 
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The plain Parquet folders that now hold the given parts, or all."""
+        current = self._current().parts
+        return [f"{self.folder.path}/{current[part]}" for part in current if parts is None or part in parts]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all. Later changes don't affect the returned rows."""
-        current = self._current().parts
-        paths = [f"{self.folder.path}/{current[part]}" for part in current if parts is None or part in parts]
+        paths = self.folders(parts)
         if self.schema is None:
             if not paths:
                 raise FileNotFoundError(f"{self.folder.path} holds no rows for {parts or 'any part'}")

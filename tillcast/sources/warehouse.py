@@ -35,17 +35,21 @@ class Warehouse:
         self.forecasts = self.run_table(FORECAST_TABLE, FORECASTS)
         self.models = self.snapshot_table("models", TRAINED_MODELS)
         self.run_log = self.snapshot_table("run_log", RUN_LOG, F.col("run_id"))
+        self._sales = self.snapshot_table(SALES_TABLE, SALES)
         self._created = False
 
     def run_table(self, name: str, schema: StructType) -> RunTable:
+        """The append-only table of this name."""
         return RunTable(self.root / name, schema)
 
     def snapshot_table(
         self, name: str, schema: StructType | None = None, part_of: Column | None = None, rebalance: bool = True
     ) -> SnapshotTable:
+        """The replaceable table of this name. Reading it needs only the name."""
         return SnapshotTable(self.root / name, schema, part_of, rebalance)
 
     def catalog_name(self, table: str) -> str:
+        """The name of the sales or the forecast table in Spark SQL."""
         return f"`{self.database}`.`{table}`"
 
     def create_tables(self) -> None:
@@ -53,28 +57,38 @@ class Warehouse:
         if self._created:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root.path)}")
-        self._create_table(SALES_TABLE, SALES, "COMMENT 'Daily till totals per store and item'")
-        self._create_table(FORECAST_TABLE, FORECASTS, "COMMENT 'Demand forecasts' PARTITIONED BY (run_id STRING)")
+        self._create_table(SALES_TABLE, SALES, self._sales_folder(), "COMMENT 'Daily till totals per store and item'")
+        by_run = "COMMENT 'Demand forecasts' PARTITIONED BY (run_id STRING)"
+        self._create_table(FORECAST_TABLE, FORECASTS, self.forecasts.folder.path, by_run)
+        # A catalog that does not outlive its session has to learn the stored runs again.
+        self._register_forecast_runs(self.forecasts.runs())
         self._created = True
 
     def sales(self) -> DataFrame:
+        """The sales table."""
         self.create_tables()
         return self.spark.table(self.catalog_name(SALES_TABLE))
 
     def overwrite_sales(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows of the sales table, keeping its definition, and return the table."""
+        """Replace all rows of the sales table, keeping its definition, and return the table.
+
+        The rows go to a new folder and the table is then pointed at it, so a failed load leaves the old rows in place.
+        """
         self.create_tables()
-        rows.select(SALES.names).write.insertInto(self.catalog_name(SALES_TABLE), overwrite=True)
+        self._sales.replace(rows)
+        self.spark.sql(f"ALTER TABLE {self.catalog_name(SALES_TABLE)} SET LOCATION {_quoted(self._sales_folder())}")
         return self.sales()
 
     def append_forecasts(self, run_id: str, rows: DataFrame, clock: datetime | None = None) -> DataFrame:
         """Append one run's forecasts, all or nothing and at most once, and return them as stored."""
+        self.create_tables()
         stored = self.forecasts.append(run_id, stamp_forecasts(rows, F.lit(run_id), timestamp(clock or utc_now())))
         self._register_forecast_runs([run_id])
         return stored
 
     def append_forecast_runs(self, rows: DataFrame) -> None:
         """Append the runs of stamped forecasts that the table lacks, each all or nothing."""
+        self.create_tables()
         added = self.forecasts.append_runs(rows)
         self._register_forecast_runs(self.forecasts.runs())
         log.info("Appended %d runs to %s", len(added), self.forecasts.folder.path)
@@ -85,24 +99,29 @@ class Warehouse:
 
     def log_run(self, run_id: str, params: Mapping[str, object], metrics: DataFrame) -> None:
         """Record a finished run. ``metrics`` is one row with a numeric column per metric."""
-        self.run_log.put(run_id, _log_entries(params, metrics.withColumn("run_id", F.lit(run_id))))
-        log.info("Finished run %s in %s", run_id, self.root.path)
+        entry = self.run_log.put(run_id, _log_entries(params, metrics.withColumn("run_id", F.lit(run_id))))
+        if log.isEnabledFor(logging.INFO):
+            log.info("Finished run %s in %s: %s", run_id, self.root.path, entry.first().metrics)
 
     def log_runs(self, params: Mapping[str, object], metrics: DataFrame) -> None:
         """Record several finished runs. ``metrics`` has a row per ``run_id``."""
         self.run_log.merge(_log_entries(params, metrics), overwrite_parts)
 
     def finished_runs(self) -> list[str]:
+        """The ids of the runs in the log."""
         return self.run_log.parts()
 
-    def _create_table(self, name: str, schema: StructType, clauses: str) -> None:
+    def _sales_folder(self) -> str:
+        (folder,) = self._sales.folders() or [f"{self._sales.folder.path}/empty"]
+        return folder
+
+    def _create_table(self, name: str, schema: StructType, folder: str, clauses: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(name)} ({schema.toDDL()}) USING parquet {clauses} "
-            f"LOCATION {_quoted(f'{self.root.path}/{name}')}"
+            f"LOCATION {_quoted(folder)}"
         )
 
     def _register_forecast_runs(self, run_ids: list[str]) -> None:
-        self.create_tables()
         if run_ids:
             partitions = " ".join(f"PARTITION (run_id = {_quoted(run_id)})" for run_id in run_ids)
             self.spark.sql(f"ALTER TABLE {self.catalog_name(FORECAST_TABLE)} ADD IF NOT EXISTS {partitions}")
