@@ -10,8 +10,12 @@ from tillcast.functions import dates, parsing, values
 
 
 def applied(spark, function, inputs):
-    literals = (dates.timestamp(value) if isinstance(value, datetime) else F.lit(value) for value in inputs)
-    return list(spark.range(1).select([function(literal) for literal in literals]).first())
+    def literal(value):
+        if isinstance(value, datetime):
+            return dates.timestamp(value)
+        return F.lit(list(value) if isinstance(value, tuple) else value)
+
+    return list(spark.range(1).select([function(literal(value)) for value in inputs]).first())
 
 
 CASES = {
@@ -30,6 +34,7 @@ CASES = {
     parsing.parse_decimal: {"0.95": 0.95, "10": 10.0, **dict.fromkeys(["1e-3", "-1", "NaN", "ten"])},
     parsing.parse_flag: {"TRUE": True, "false": False, **dict.fromkeys(["yes", "1", "true ", "falſe"])},
     values.all_finite: {1.5: True, NAN: False, INF: False, -INF: False, None: False},
+    values.only_finite: {(1.0, -2.0): True, **dict.fromkeys([(1.0, NAN), (INF,), (-INF,), (1.0, None)], False)},
     values.non_negative: {2.5: 2.5, -3.0: 0.0, NAN: 0.0},
     values.whole_units: {2.7: 2, -2.7: 0},
     dates.is_weekend: {date(2025, 7, 25): 0, date(2025, 7, 26): 1, date(2025, 7, 27): 1, date(2025, 7, 28): 0},

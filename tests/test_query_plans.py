@@ -50,6 +50,7 @@ BUDGETS = {
     forecasts.store_forecast_history: (1, 0),
     accuracy.sales_outside_bounds: (2, 0),
     orders.order_source_audit: (2, 0),
+    orders.restaurant_menus: (3, 0),
 }
 
 

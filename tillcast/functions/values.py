@@ -1,5 +1,6 @@
 """Checks and clean-ups for values that may be null, NaN, infinite or negative."""
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -22,7 +23,13 @@ def all_present(*values: ColumnOrName) -> Column:
 def all_finite(*values: ColumnOrName) -> Column:
     """Whether no value is null, NaN or infinite. The answer itself is never null."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return reduce(and_, (as_column(value).isNotNull() & (F.abs(value) < float("inf")) for value in values))
+    return reduce(and_, (as_column(value).isNotNull() & (F.abs(value) < math.inf) for value in values))
+
+
+def only_finite(numbers: ColumnOrName) -> Column:
+    """Whether an array is there and holds no null, NaN or infinite number. The answer itself is never null."""
+    # The overlap is null, not false, for an array that holds a null.
+    return F.arrays_overlap(numbers, F.lit([math.nan, math.inf, -math.inf])).eqNullSafe(False)
 
 
 def finite_or_null(value: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import dates
 from tillcast.functions.values import whole_units
-from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
+from tillcast.operators.orders import daily_revenue, daily_sales, distinct_orders
 from tillcast.operators.sales import PRECEDENCE, by_date, condensed_reports, whole_series, winning_reports
 from tillcast.schemas import COMPUTED_FEATURES, SALES_KEY, SERIES, WINDOW_FEATURES
 from tillcast.sources.locations import materialize
@@ -140,11 +140,10 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     def earlier_days(key: str) -> WindowSpec:
         return Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
 
-    placed = distinct_orders(orders)
-    demand = materialize(roll_up(placed, line_totals(items)), "daily_demand")
+    demand = materialize(daily_sales(orders, items), "daily_demand")
     units_so_far, lines_so_far = (F.sum(F.sum(name)).over(earlier_days("item")) for name in ("sales", "line_count"))
     item_averages = demand.groupBy("item", "date").agg((units_so_far / lines_so_far).alias("item_avg_quantity"))
-    store_averages = daily_revenue(placed).select(
+    store_averages = daily_revenue(distinct_orders(orders)).select(
         F.col("restaurant_id").alias("store"),
         "date",
         F.avg("revenue").over(earlier_days("restaurant_id")).alias("restaurant_avg_revenue"),

@@ -15,8 +15,9 @@ def _parsed() -> dict[str, Column]:
 
 def valid_lines(feed: DataFrame) -> DataFrame:
     """The lines whose four fields all parse, as rows of the sales table stamped with their delivery time."""
-    typed = feed.withColumns(_parsed()).where(all_present(*_READERS))
-    return typed.select(*_READERS, F.col("delivered_at").alias("processing_timestamp"))
+    # Behind a generator the fields are parsed once. A plain projection would be copied into the filter as well.
+    fields = F.inline(F.array(F.struct(*(value.alias(name) for name, value in _parsed().items()))))
+    return feed.select(fields, F.col("delivered_at").alias("processing_timestamp")).where(all_present(*_READERS))
 
 
 def rejected_lines(feed: DataFrame) -> DataFrame:

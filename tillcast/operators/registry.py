@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import parse_decimal, parse_flag
-from tillcast.functions.values import all_finite, all_present
+from tillcast.functions.values import all_present, only_finite
 from tillcast.operators.skew import keep_greatest
 from tillcast.schemas import MODEL_ARRAYS, MODEL_NUMBERS, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings
@@ -33,7 +33,7 @@ def model_status(settings: ModelSettings = DEFAULT_SETTINGS) -> Column:
         .when(~all_present(*MODEL_NUMBERS, *MODEL_ARRAYS), "failed_fit")
         .when(~spans_days, "bad_range")
         .when(~well_shaped, "bad_shape")
-        .when(~F.forall(numbers, lambda number: all_finite(number)), "not_finite")
+        .when(~only_finite(numbers), "not_finite")
         .otherwise("usable")
     )
 

@@ -55,15 +55,17 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def route(self, rows: DataFrame, ordinary: Step = _unchanged, hot: Step = _unchanged) -> DataFrame:
-        """Send the rows of ordinary keys through one step and those of hot keys through another, and unite them.
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ordinary and the hot rows of any table that holds the counted keys under the same names and types."""
+        is_hot = self.bucket.isin(list(self.pieces))
+        return rows.where(~is_hot), rows.where(is_hot)
 
-        The rows may be another table than the one counted, but must hold the keys under the same names and types.
-        """
+    def route(self, rows: DataFrame, ordinary: Step = _unchanged, hot: Step = _unchanged) -> DataFrame:
+        """Send the rows of ordinary keys through one step and those of hot keys through another, and unite them."""
         if not self:
             return ordinary(rows)
-        is_hot = self.bucket.isin(list(self.pieces))
-        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+        ordinary_rows, hot_rows = self.split(rows)
+        return ordinary(ordinary_rows).unionByName(hot(hot_rows))
 
     def pieces_of_row(self) -> Column:
         """Into how many pieces a row's key is to be cut; 1 for an ordinary key."""
@@ -107,6 +109,22 @@ def salted_join(
     return divided.join(copied, [*keys, "salt"], how).select(columns)
 
 
+def join_reduced(left: DataFrame, right: DataFrame, key: str, reduce_left: Step, reduce_right: Step) -> DataFrame:
+    """An inner join of two tables, each first reduced by aggregations that group by the ``key`` and more.
+
+    Ordinary keys are shuffled once, for the aggregations and the join alike. The rows of a key that is hot on either
+    side are aggregated where they lie, and what is left of them is salted.
+    """
+    hot = HotKeys.of(left.select(key).unionByName(right.select(key)).where(F.col(key).isNotNull()), [key])
+    (left, hot_left), (right, hot_right) = hot.split(left), hot.split(right)
+    # Both sides already lie together, so even a small one is not worth broadcasting.
+    joined = reduce_left(left.repartition(key)).join(reduce_right(right.repartition(key)).hint("merge"), key)
+    if not hot:
+        return joined
+    reduced = reduce_left(hot_left)
+    return joined.unionByName(salted_join(reduced, reduce_right(hot_right), [key], reduced.columns, hot=hot))
+
+
 def in_sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Cut the rows into even, consecutive ranges of ``order``, and give each row the number of its ``block``.
 

@@ -1,19 +1,31 @@
 """Streams of forecasts and requests: the serving table, dashboard notifications, and answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
 from tillcast.functions.dates import utc_now, week_start
 from tillcast.operators import serving
 from tillcast.operators.forecasts import latest
-from tillcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, FORECAST_VALUES, FORECASTS, table
+from tillcast.operators.notifications import run_previews, with_messages
+from tillcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, FORECAST_VALUES, FORECASTS, TEXT, TIMESTAMP, table
 from tillcast.session import run_together
-from tillcast.sources.inputs import Inputs, no_rows, read_stream, read_table
+from tillcast.sources.inputs import Inputs, read_stream, read_table
 from tillcast.sources.snapshot_table import upsert_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
 
 ANSWERS = table(request_id=BIGINT, item_id=BIGINT, forecast_date=DATE, predicted_demand=DOUBLE, yhat_lower=DOUBLE)
 
+_PREDICTION = StructType([FORECASTS[name] for name in (*FORECAST_KEY, *FORECAST_VALUES, "model_version")])
+NOTIFICATIONS = table(
+    run_hour=TIMESTAMP,
+    type=TEXT,
+    prediction_count=BIGINT,
+    preview=ArrayType(_PREDICTION),
+    message=TEXT,
+    first_rows=ArrayType(table(id=BIGINT, prediction=_PREDICTION)),
+)
+
 
 def stream_latest_forecasts(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
@@ -40,17 +52,16 @@ def forecast_notification_stream(
     Every batch appends one message per run that it added to, counting the whole run so far, to ``notification_outbox``.
     """
     warehouse = warehouse or Warehouse(spark)
-    schema = serving.notifications(serving.run_previews(no_rows(spark, FORECASTS)), utc_now()).schema
-    outbox = warehouse.run_table("notification_outbox", schema)
-    last_sent = warehouse.snapshot_table("last_notifications", schema)
+    outbox = warehouse.run_table("notification_outbox", NOTIFICATIONS)
+    last_sent = warehouse.snapshot_table("last_notifications", NOTIFICATIONS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = serving.notifications(serving.run_previews(batch, last_sent.read()), utc_now())
+        messages = with_messages(run_previews(batch, last_sent.read()), utc_now())
         # A replayed batch finds its messages in the outbox, and carries those forward instead of counting again.
         last_sent.merge(outbox.append(batch_name(batch_id), messages), upsert_by(["run_hour"]))
 
     run_stream(read_stream(spark, inputs, "forecasts", pace.max_files), apply_batch, warehouse, "notifications", pace)
-    return last_sent.read().select("run_hour", "type", "prediction_count", "preview", "message")
+    return last_sent.read().drop("first_rows")
 
 
 def stream_request_answers(
