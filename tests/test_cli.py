@@ -1,5 +1,8 @@
 """The command line, and a night's jobs chained through it."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.building import day, demand, rows_of, series, write_tables
@@ -20,6 +23,11 @@ def test_every_job_has_help(capsys):
         assert name in parser.format_help()
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^### (\w+)$", catalogue, re.MULTILINE) == list(cli.jobs())
+
+
 def test_a_result_is_shown_unless_an_output_is_named(spark, sample, capsys):
     run(spark, "trailing_window_summary", "--inputs", sample, "--as-of", "2020-01-01")
     assert "|        0|      NULL|" in capsys.readouterr().out

@@ -112,6 +112,22 @@ def test_training_again_replaces_only_its_own_models(spark, small, warehouse):
         TrainingRun.load(warehouse, "training-2025-06-16")
 
 
+def test_only_drifted_series_and_those_without_a_model_are_refitted(spark, tmp_path, warehouse):
+    flat = {"y_scale": 100.0, "m": 1.0, "k": 0.0, "delta": [], "changepoints_t": [], "beta": [0.0] * 34}
+    sold_since = {1: [105] * 7, 2: [130] * 7, 3: [100] * 7}
+    sales = [row for item, week in sold_since.items() for row in series(1, item, [100] * 90 + week)]
+    inputs = write_tables(
+        tmp_path,
+        raw_sales_data=sales + series(1, 4, [100] * 50, last=-7) * 2 + series(1, 5, [100] * 20),
+        saved_models=[saved_model(item, item=item, **flat) for item in (1, 2, 4)],
+    )
+    result = training.drifted_model_refit(spark, inputs, warehouse=warehouse)
+
+    assert rows_of(result.drop("rmse")) == [(1, 2, 2, 30.0, 91), (1, 3, None, None, 91)]
+    outcomes = TrainingRun.load(warehouse, "refit-2025-06-30").outcomes()
+    assert rows_of(outcomes, "item", "status") == [(2, "fitted"), (3, "fitted"), (5, "short")]
+
+
 def test_prediction_reports_skipped_series_and_appends_once_per_clock(spark, small, warehouse):
     for hour in (2, 2, 3):
         prediction.batch_prediction_run(spark, small, clock=at(day(1), hour), warehouse=warehouse)

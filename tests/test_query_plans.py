@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.comparing import assert_equal_tables
 from tillcast.plans import accuracy, evaluation, features, forecasts, models, orders, prediction, sales, training
+from tillcast.sources.inputs import read_table
 
 SHUFFLE = r"Exchange (?!SinglePartition)"
 PYTHON_STEP = r"MapInArrow|ArrowEvalPython|BatchEvalPython|InPandas"
@@ -14,8 +16,8 @@ PYTHON_STEP = r"MapInArrow|ArrowEvalPython|BatchEvalPython|InPandas"
 def plan_of(spark, sample, capsys):
     """The plan that a job gets when no table is small enough to broadcast."""
 
-    def explained(job, **options):
-        job(spark, sample, **options).explain()
+    def explained(job, inputs=sample, **options):
+        job(spark, inputs, **options).explain()
         return capsys.readouterr().out
 
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -61,6 +63,14 @@ def test_shuffles_and_python_steps(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_a_sales_table_bucketed_by_series_is_not_shuffled_at_all(spark, sample, plan_of):
+    read_table(spark, sample, "raw_sales_data").write.bucketBy(4, "store", "item").saveAsTable("bucketed_sales")
+    inputs = {"raw_sales_data": spark.table("bucketed_sales")}
+    for job in (features.demand_window_features, evaluation.rolling_backtest):
+        assert not re.search(SHUFFLE, plan_of(job, inputs))
+        assert_equal_tables(job(spark, inputs), job(spark, sample))
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     window = plan_of(sales.trailing_window_summary)
     assert "GreaterThanOrEqual(date,2025-04-01), LessThanOrEqual(date,2025-06-30)" in window

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.building import at, day, rows_of, series, write_tables
 from tests.comparing import assert_equal_tables
 from tests.failing import Stop, stop_at
+from tillcast.operators import sales as sales_operators
 from tillcast.plans import sales
 from tillcast.schemas import SALES
 from tillcast.sources.inputs import SchemaMismatch, read_table
-from tillcast.sources.snapshot_table import SnapshotTable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def test_loading_twice_replaces_the_table_and_keeps_its_comments(spark, odd, war
     for hour in (1, 2):
         loaded = sales.sales_history_load(spark, odd, clock=at(day(1), hour), warehouse=warehouse)
 
-    quarantined = warehouse.snapshot_table(sales.QUARANTINE).read(["load-2025-07-01T020000"])
+    quarantined = warehouse.snapshot_table("sales_feed_quarantine").read()
     assert loaded.count() + quarantined.count() == read_table(spark, odd, "sales_feed").count()
     assert rows_of(loaded.select("processing_timestamp").distinct()) == [(at(day(1), 2),)]
     columns = spark.catalog.listColumns(warehouse.catalog_name("raw_sales_data"))
@@ -61,19 +61,20 @@ def test_a_feed_with_other_columns_is_refused(spark, tmp_path):
 
 def test_merging_the_same_feed_again_changes_nothing(spark, odd, warehouse):
     first = sales.sales_history_upsert(spark, odd, warehouse=warehouse)
-    stored = warehouse.snapshot_table("sales_history").read()
+    stored = {name: warehouse.snapshot_table(name).read() for name in ("sales_history", "sales_feed_quarantine")}
     again = sales.sales_history_upsert(spark, odd, warehouse=warehouse)
 
     assert rows_of(first.select("action").distinct()) == [("inserted",), ("kept",), ("updated",)]
     assert rows_of(again.select("action").distinct()) == [("kept",)]
-    assert_equal_tables(warehouse.snapshot_table("sales_history").read(), stored)
+    for name, rows in stored.items():
+        assert_equal_tables(warehouse.snapshot_table(name).read(), rows)
 
 
 def test_a_stopped_merge_leaves_the_old_history_and_can_be_repeated(spark, tmp_path, warehouse):
     inputs = write_tables(
         tmp_path, raw_sales_data=series(1, 1, [5, 6]), sales_feed=[(1, at(day(3)), "2025-06-30", "1", "1", "9")]
     )
-    with stop_at(SnapshotTable, "merge"), pytest.raises(Stop):
+    with stop_at(sales_operators, "merge_offers"), pytest.raises(Stop):
         sales.sales_history_upsert(spark, inputs, warehouse=warehouse)
     assert rows_of(warehouse.snapshot_table("sales_history").read(), "sales") == [(5,), (6,)]
 

@@ -3,6 +3,8 @@
 import json
 import random
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -67,6 +69,29 @@ def test_shuffled_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch,
     assert_same_rows(start().drop("message"), connect(inputs), sql)
 
 
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    def deliver_and_wait(order_id):
+        write_tables(tmp_path / "outside", raw_orders=[(order_id, 1, None, at(day(0)), 10.0)])
+        name = f"part-{order_id}.parquet"
+        (tmp_path / "raw_orders.parquet" / name).hardlink_to(tmp_path / "outside" / "raw_orders.parquet" / name)
+        while not (job.done() or table.parts() and rows_of(table.read(), "order_count") == [(order_id + 1,)]):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    (tmp_path / "raw_orders.parquet").mkdir()
+    table, deadline = warehouse.snapshot_table("daily_revenue"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        options = {"pace": Pace(poll_seconds=1), "warehouse": warehouse}
+        job = pool.submit(orders.stream_restaurant_revenue, spark, str(tmp_path), **options)
+        try:
+            deliver_and_wait(0)
+            deliver_and_wait(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(job.result()) == [(1, day(0), 2, 20.0)]
+
+
 def test_invalid_lines_and_requests_are_recorded_once_across_a_restart(spark, tmp_path, warehouse, monkeypatch):
     # Both rows are made up to be invalid.
     inputs = write_tables(

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.building import rows_of
+from tests.building import frame, rows_of, series
 from tests.failing import Stop, stop_at
-from tillcast.schemas import BIGINT, TEXT, table
+from tillcast.schemas import BIGINT, SALES, TEXT, table
 from tillcast.sources.locations import Location, materialize, scratch_folder
 from tillcast.sources.snapshot_table import add_up_by, upsert_by
+from tillcast.sources.warehouse import Warehouse
 
 COUNTS = table(shelf=TEXT, key=BIGINT, units=BIGINT)
 
@@ -27,7 +28,7 @@ def failing_halfway(spark):
 
 @pytest.fixture
 def shelves(spark, warehouse):
-    stored = warehouse.snapshot_table("counts", COUNTS, F.col("shelf"))
+    stored = warehouse.snapshot_table("counts", COUNTS, "shelf")
     stored.replace(counts(spark, ("a", 1, 10), ("b", 2, 20), (None, 3, 30)))
     return stored
 
@@ -50,6 +51,21 @@ def test_a_part_may_have_a_name_that_a_folder_cannot(spark, shelves, shelf):
     assert rows_of(shelves.read(), "key") == [(1,), (2,), (3,), (8,), (9,)]
 
 
+@pytest.mark.parametrize(
+    ("period", "parts"),
+    [("day", ["2025-06-29", "2025-06-30"]), ("week", ["2025-06-23", "2025-06-30"]), ("month", ["2025-06-01"])],
+)
+def test_a_dated_table_keeps_the_period_that_it_began_with(spark, tmp_path, period, parts):
+    rows = frame(spark, "raw_sales_data", series(1, 1, [5, 6]))
+    stored = Warehouse(spark, str(tmp_path), period=period).dated_table("days", SALES, "date")
+    stored.merge(rows, upsert_by(["date"]))
+    assert stored.parts() == parts
+
+    changed = Warehouse(spark, str(tmp_path), period="week" if period == "day" else "day")
+    with pytest.raises(ValueError, match="is divided by"):
+        changed.dated_table("days", SALES, "date").merge(rows, upsert_by(["date"]))
+
+
 def test_a_failed_write_or_commit_leaves_the_old_table(spark, shelves):
     before = rows_of(shelves.read())
     with pytest.raises(SparkRuntimeException):
@@ -60,7 +76,7 @@ def test_a_failed_write_or_commit_leaves_the_old_table(spark, shelves):
 
 
 def test_a_replayed_batch_is_added_once(spark, warehouse, shelves):
-    reopened = warehouse.snapshot_table("counts", COUNTS, F.col("shelf"))
+    reopened = warehouse.snapshot_table("counts", COUNTS, "shelf")
     for stored, batch_id in ((shelves, 0), (reopened, 0), (reopened, 1)):
         stored.merge(counts(spark, ("a", 1, 1)), add_up_by(["shelf", "key"]), batch_id)
     assert rows_of(shelves.read(["a"])) == [("a", 1, 12)]
@@ -68,7 +84,7 @@ def test_a_replayed_batch_is_added_once(spark, warehouse, shelves):
 
 def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, warehouse, shelves):
     def overtaken(stored, changes):
-        warehouse.snapshot_table("counts", COUNTS, F.col("shelf")).put("z", counts(spark, ("z", 9, 90)))
+        warehouse.snapshot_table("counts", COUNTS, "shelf").put("z", counts(spark, ("z", 9, 90)))
         return changes
 
     with pytest.raises(OSError):

@@ -31,7 +31,7 @@ from tillcast.plans import (
 from tillcast.session import build_session
 from tillcast.sources.database import Database
 from tillcast.sources.inputs import Inputs, with_paths
-from tillcast.sources.warehouse import Warehouse
+from tillcast.sources.warehouse import DEFAULT_PERIOD, PERIODS, Warehouse
 from tillcast.streaming import forecasts as forecast_streams
 from tillcast.streaming import orders as order_streams
 from tillcast.streaming import sales as sales_streams
@@ -105,6 +105,7 @@ def _add_options(command: argparse.ArgumentParser, name: str, kind: type, defaul
     elif kind is Warehouse:
         command.add_argument(flag, required=required, metavar="FOLDER", help="where the job keeps its tables")
         command.add_argument("--catalog-database", metavar="NAME", help="the warehouse's name in Spark SQL")
+        command.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD, help="how it divides upserted tables")
     elif kind is Database:
         login = " and ".join(LOGIN_VARIABLES.values())
         command.add_argument(flag, required=required, metavar="JDBC_URL", help=f"the login is read from {login}")
@@ -128,7 +129,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind:
     if kind == Inputs:
         return with_paths(value, **dict(table.split("=", 1) for table in options.table))
     if kind is Warehouse:
-        return Warehouse(spark, value, options.catalog_database)
+        return Warehouse(spark, value, options.catalog_database, options.period)
     if kind is Database and value:
         login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
         return Database(spark, value, login)

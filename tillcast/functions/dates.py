@@ -62,11 +62,6 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day_of(day), "month")
 
 
-def week_start(day: ColumnOrName) -> Column:
-    """The Monday of the week of a day or timestamp."""
-    return F.trunc(day_of(day), "week")
-
-
 def days_after(day: ColumnOrName, horizon: int) -> Column:
     """An array of the ``horizon`` days that follow a day."""
     if horizon < 1:

@@ -23,4 +23,4 @@ def valid_lines(feed: DataFrame) -> DataFrame:
 def rejected_lines(feed: DataFrame) -> DataFrame:
     """All other lines, exactly as delivered, with the names of their ``bad_fields``."""
     bad_fields = F.array_compact(F.array(*(F.when(value.isNull(), name) for name, value in _parsed().items())))
-    return feed.where(~all_present(*_parsed().values())).select("line_id", *_READERS, bad_fields.alias("bad_fields"))
+    return feed.where(~all_present(*_parsed().values())).withColumn("bad_fields", bad_fields)

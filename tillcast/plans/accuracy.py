@@ -14,27 +14,43 @@ def _forecasts_and_sales(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame
 
 
 def forecast_accuracy_by_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each series on the forecasts that stood when its days began."""
+    """Measure how far each series' forecasts were from its sales, to find the series that need a better model.
+
+    A day is judged by the last forecast made before it began. A positive ``bias`` means that too much was forecast.
+    """
     return accuracy.by_series(*_forecasts_and_sales(spark, inputs))
 
 
 def forecast_accuracy_by_lead(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Compare model versions by error and interval coverage at each number of days ahead."""
+    """Show how each model version's error grows with the days ahead, and how often its bounds held.
+
+    ``coverage`` is the share of sales within the bounds, and should be near 0.95.
+    """
     return accuracy.by_version_and_lead(*_forecasts_and_sales(spark, inputs))
 
 
 def forecast_skill_by_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Tell for each store whether its forecasts beat repeating the last known sales of the same weekday."""
+    """Compare each store's forecasts with the rule of thumb of repeating the same weekday's last known sales.
+
+    Both are scored on the same days. The forecasts earn their keep where ``error_ratio`` is below 1.
+    """
     return accuracy.skill_by_store(*_forecasts_and_sales(spark, inputs))
 
 
 def sales_outside_bounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Flag the days whose sales fell outside the interval forecast for them."""
+    """List the days that surprised their forecast, as leads for stock-outs, events and keying errors.
+
+    A day is judged by the last forecast made before it began. ``excess`` is its distance above or below the bounds.
+    """
     return accuracy.outside_bounds(*_forecasts_and_sales(spark, inputs))
 
 
 def approx_forecast_error_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate the spread of relative errors at each lead time, to calibrate the intervals against real sales."""
+    """Estimate the median and 95% range of relative forecast errors for each number of days ahead.
+
+    An error is sales minus forecast, as a share of the forecast or of one unit if that is more. The range shows how
+    wide honest bounds would be.
+    """
     return accuracy.relative_error_quantiles(*_forecasts_and_sales(spark, inputs))
 
 
@@ -46,5 +62,9 @@ def calibrated_forecast_intervals(
     horizon: int = HORIZON_DAYS,
     coverage: float = accuracy.COVERAGE,
 ) -> DataFrame:
-    """Resize the coming days' forecast intervals so that they cover real sales as often as they claim to."""
+    """Resize the coming days' forecast intervals so that they cover real sales as often as they claim to.
+
+    ``stretch`` is the factor that past intervals with the same lead would have needed. Without enough of them it is
+    null, and the stored interval stays.
+    """
     return accuracy.calibrated_intervals(*_forecasts_and_sales(spark, inputs), as_of, horizon, coverage)

@@ -27,13 +27,16 @@ def holdout_metrics(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    run_date: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Measure each series' model on its own last days, held out of training, and log the overall errors."""
-    warehouse, run_id = warehouse or Warehouse(spark), run_name("holdout", as_of)
+    """Test each series' model on its own last days, which are kept out of its fit, and log the overall errors.
+
+    A series needs 90 earlier sales days. Its row lists the held-out sales and their forecasts in date order.
+    """
+    warehouse, run_id = warehouse or Warehouse(spark), run_name("holdout", run_date)
     held_out = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), [settings], horizon)
     errors = warehouse.save_report("holdout_metrics", run_id, evaluation.holdout_errors(held_out))
     days = F.size("actual")
@@ -52,7 +55,11 @@ def rolling_backtest(
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Refit every series at past cutoffs, one horizon apart, and forecast the sales days that followed each."""
+    """Show what the model would have forecast at several past cutoffs, one horizon apart.
+
+    Each series with 90 sales days by a cutoff is refitted on those alone. There is a row for every sales day in the
+    horizon after it, so one lucky fortnight cannot flatter the model.
+    """
     cutoffs = F.lit([as_of - timedelta(days=horizon * fold) for fold in range(folds, 0, -1)])
     series = histories(read_series_days(spark, inputs))
     return evaluation.held_out_forecasts(series, cutoffs, [settings], horizon).drop("candidate")
@@ -62,15 +69,18 @@ def model_settings_search(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    run_date: date = DEFAULT_AS_OF,
     prior_scales: Sequence[float] = (0.05, 0.5),
     yearly_orders: Sequence[int] = (0, 3, 10),
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Choose each series' trend flexibility and yearly order by holdout error, and save all trials and the choices."""
-    warehouse, run_id = warehouse or Warehouse(spark), run_name("search", as_of)
+    """Try several trend flexibilities and yearly orders on each series, and save the trials and the best.
+
+    Every candidate is scored on the series' last days, kept out of its fit. Ties go to the simpler model.
+    """
+    warehouse, run_id = warehouse or Warehouse(spark), run_name("search", run_date)
     candidates = [
         replace(settings, changepoint_prior_scale=float(scale), yearly_order=order)
         for scale in prior_scales
@@ -109,7 +119,11 @@ def boosted_demand_model(
     settings: BoostingSettings = DEFAULT_BOOSTING,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Train one boosted-tree model across all series, and predict each of the last ``test_days`` one day ahead."""
+    """Train one boosted-tree model across all series, and test it one day ahead on the last ``test_days``.
+
+    The trees learn only from earlier days, and are saved and loaded back before they predict. ``demand_lag_7`` is the
+    rule of thumb to beat.
+    """
     warehouse, run_id = warehouse or Warehouse(spark), run_name("boosted", as_of)
     cutoff = as_of - timedelta(days=test_days)
     reports = condensed_reports(read_table(spark, inputs, "raw_sales_data"))

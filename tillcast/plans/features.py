@@ -5,7 +5,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start, timestamp
+from tillcast.functions.dates import timestamp
 from tillcast.operators import feature_store, features
 from tillcast.operators.sales import sales_days, series_days
 from tillcast.plans.readers import read_order_tables, read_series_days
@@ -24,18 +24,28 @@ LAST_TRAINING = datetime.combine(training_day(DEFAULT_AS_OF), NIGHTLY_RUN)
 
 
 def demand_window_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Compute the lag and rolling features of every sales day."""
+    """Give every sales day its series' sales 1 and 7 days earlier, and the mean and deviation of the week before.
+
+    Windows count calendar days and end the day before, so the features are safe to train on. A feature is null where
+    its days are missing.
+    """
     return features.with_window_features(read_series_days(spark, inputs))
 
 
 def calendar_features(spark: SparkSession, inputs: Inputs, *, growth_origin: date = HISTORY_START) -> DataFrame:
-    """Give every sales day its calendar, weekend, holiday, annual and growth terms, and the units left without them."""
-    days = sales_days(read_table(spark, inputs, "raw_sales_data")).select(*SALES_KEY, "sales")
-    return features.calendar_terms(days, growth_origin).drop("sales")
+    """Give every sales day its calendar parts and the chain's standard weekend, holiday, annual and growth effects.
+
+    ``base_units`` is what the day would have sold without those effects, which makes days comparable.
+    """
+    return features.calendar_terms(read_series_days(spark, inputs), growth_origin).drop("sales")
 
 
 def feature_table_build(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the table of the eight demand features from the orders, one row per restaurant, item and day."""
+    """Rebuild the feature table from the orders, with a row for each restaurant, item and day that has any.
+
+    A row holds the day's lag and rolling demand, the item's and the restaurant's running averages, and its weekday. All
+    come from earlier days only, so they were known at the row's ``event_timestamp``, the day's midnight.
+    """
     stored = (warehouse or Warehouse(spark)).snapshot_table("order_features", COMPUTED_FEATURES)
     stored.replace(features.order_features(*read_order_tables(spark, inputs)))
     return stored.read()
@@ -67,7 +77,7 @@ def feature_backfill(
     """
     sales = read_table(spark, inputs, "raw_sales_data")
     newly_loaded = F.col("processing_timestamp") >= timestamp(since)
-    stored = (warehouse or Warehouse(spark)).snapshot_table("sales_features", SALES_FEATURES, month_start("date"))
+    stored = (warehouse or Warehouse(spark)).dated_table("sales_features", SALES_FEATURES, "date")
     if not stored.exists():
         earlier = sales.where(F.col("processing_timestamp").isNull() | ~newly_loaded)
         stored.replace(features.with_window_features(series_days(earlier)))
@@ -82,7 +92,11 @@ def feature_backfill(
 def online_feature_snapshot(
     spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Upsert each restaurant and item's current features, as of the end of a day, and drop the keys that expired."""
+    """Keep a table with just the current feature row of each restaurant and item, for quick lookups.
+
+    The newest export up to the end of ``as_of`` replaces a key's stored row, and keys whose row is over 365 days old
+    are removed.
+    """
     day_end = datetime.combine(as_of + timedelta(days=1), time())
     snapshot = (warehouse or Warehouse(spark)).snapshot_table("online_features", FEATURE_EXPORTS)
     snapshot.merge(
@@ -93,26 +107,40 @@ def online_feature_snapshot(
 
 
 def point_in_time_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Fetch the two lag features for each lookup as they stood at its time, unless they had expired."""
+    """Answer each lookup with the two lag features that were current at its time.
+
+    They come from the newest feature row that is at most 365 days older, and are null without one. A later row is never
+    used, so training sets built this way cannot leak.
+    """
     return feature_store.features_as_of(
         read_table(spark, inputs, "feature_lookups"), read_table(spark, inputs, "demand_features")
     )
 
 
 def prediction_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Build each lookup's twelve model inputs from its hashed ids, its calendar parts and its stored features."""
+    """Build the twelve model inputs of each complete lookup.
+
+    They are the hash buckets of its two ids, then weekday, month and weekend flag, the six numeric features that were
+    current at its time, and a constant. A feature that is missing takes a fixed default.
+    """
     return feature_store.prediction_vectors(
         read_table(spark, inputs, "feature_lookups"), read_table(spark, inputs, "demand_features")
     )
 
 
 def sales_with_stored_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Pair every sales day with the stored lag features known when it began, for training without leakage."""
+    """Build a training set from the feature store: each sales day with the lags that were known at its midnight.
+
+    ``status`` tells whether a feature row was found, had expired, or was missing altogether.
+    """
     return feature_store.with_stored_lags(
         read_table(spark, inputs, "raw_sales_data"), read_table(spark, inputs, "demand_features")
     )
 
 
 def stored_feature_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Tell for each store whether its stored features are present, fresh and close to what its tills report."""
+    """Tell for each store whether its stored features are present, fresh and close to what its tills report.
+
+    Features come from another system, and a model served stale or different values errs without any sign of it.
+    """
     return feature_store.health_by_store(sales_with_stored_features(spark, inputs))

@@ -95,7 +95,7 @@ WITH {LATEST}, names AS (
         if(count(*) > 1, regr_slope(yhat, day(forecast_date)), 0) AS slope, abs(avg(yhat)) / 100 AS threshold
     FROM latest WHERE forecast_date BETWEEN '2025-07-01' AND '2025-07-15' AND {_COMPLETE} GROUP BY store, item
 )
-SELECT store, item, item_name, round(round(units, 6))::BIGINT AS forecasted_quantity, confidence_score,
+SELECT store, item, item_name, try_cast(round(round(units, 6)) AS BIGINT) AS forecasted_quantity, confidence_score,
     CASE WHEN slope - threshold > 1e-9 THEN 'increasing' WHEN -slope - threshold > 1e-9 THEN 'decreasing'
         ELSE 'stable' END AS trend
 FROM totals LEFT JOIN names USING (item)

@@ -21,13 +21,20 @@ def _current_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def saved_model_load(spark: SparkSession, inputs: Inputs, *, run_id: int | None = None) -> DataFrame:
-    """Load the models of a training run, by default the newest finished one, and tell which can be used."""
+    """Check the models of a training run, by default the newest finished one, before they are used.
+
+    Each model's ``status`` is usable or its first fault: no_key, failed_fit, bad_range, bad_shape or not_finite.
+    """
     models, runs = read_table(spark, inputs, "saved_models"), read_table(spark, inputs, "training_runs")
     return registry.models_of_run(models, runs, run_id).select("model_id", "run_id", *SERIES, "status")
 
 
 def training_run_summary(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Record each training run's settings, duration and saved models in one comparable row."""
+    """Keep a table that sets the training runs side by side.
+
+    A run's row holds its duration, its six settings as typed columns, and counts of its models, series and failed fits.
+    A setting that is absent or unreadable is null.
+    """
     models, runs = read_table(spark, inputs, "saved_models"), read_table(spark, inputs, "training_runs")
     summaries = registry.run_summaries(runs, models)
     stored = (warehouse or Warehouse(spark)).snapshot_table("training_run_summaries", summaries.schema)
@@ -36,19 +43,28 @@ def training_run_summary(spark: SparkSession, inputs: Inputs, *, warehouse: Ware
 
 
 def series_forecast_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Tell for every series whether a prediction run can forecast it, or why it would be skipped."""
+    """Preview what a prediction run would do with each series.
+
+    The ``status`` is short, no_model, bad_model or ready, and a ready series names the model that would be used.
+    """
     series = series_history(read_table(spark, inputs, "raw_sales_data")).select(*SERIES, "history_rows")
     return registry.with_forecast_status(series, read_table(spark, inputs, "saved_models"))
 
 
 def series_due_for_retraining(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Select the series that training must refit: those without a model, or with new or corrected sales."""
+    """Pick the series whose model is out of date, so that training can leave the others alone.
+
+    The ``reason`` is no_model, revised if a day that the model was trained on was loaded again since, or new_data.
+    """
     days = series_days(read_table(spark, inputs, "raw_sales_data"))
     return registry.due_for_retraining(days, read_table(spark, inputs, "saved_models"))
 
 
 def saved_model_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Score each series' model on the days sold since its training, and flag those that no longer fit."""
+    """Check each series' model against the days sold since its training.
+
+    A model has ``drifted`` if its root mean squared error exceeds the 95% margin of its own noise.
+    """
     oldest_end = read_table(spark, inputs, "saved_models").agg(F.min("last_date"))
     recent = read_table(spark, inputs, "raw_sales_data").where(F.col("date") > oldest_end.scalar())
     return scoring.drift(_current_models(spark, inputs), histories(series_days(recent)))
@@ -58,7 +74,7 @@ def forecast_components(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    run_date: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
@@ -67,14 +83,18 @@ def forecast_components(
     The stored table also has bounds for the seasonal parts. They equal the parts themselves and are left out here.
     """
     parts = scoring.decomposition(spread(_current_models(spark, inputs)), horizon)
-    stored = (warehouse or Warehouse(spark)).save_report("forecast_components", run_name("components", as_of), parts)
+    stored = (warehouse or Warehouse(spark)).save_report("forecast_components", run_name("components", run_date), parts)
     return stored.select(*SERIES, "ds", "trend", "trend_lower", "trend_upper", *scoring.COMPONENTS, *FORECAST_VALUES)
 
 
 def sampled_forecast_intervals(
     spark: SparkSession, inputs: Inputs, *, seed: int = 0, horizon: int = HORIZON_DAYS, draws: int = sampling.DRAWS
 ) -> DataFrame:
-    """Forecast from each series' model with bounds taken from random futures. The same seed repeats them."""
+    """Forecast from each series' model with bounds taken from random futures.
+
+    Unlike the closed-form bounds of the other jobs, these keep the heavy tails of sudden trend changes. The same
+    ``seed`` repeats them.
+    """
     return sampling.sampled_intervals(_current_models(spark, inputs), seed, horizon, draws)
 
 
@@ -86,5 +106,9 @@ def horizon_stock_levels(
     seed: int = 0,
     horizon: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Estimate the stock that covers each series' total demand over the horizon with the given probability."""
+    """Estimate how much of each item a store needs in order not to run out over the horizon.
+
+    ``stock_level`` covers the total demand with the probability ``service_level``; what it adds to ``expected_total``
+    is the safety stock.
+    """
     return sampling.stock_levels(_current_models(spark, inputs), seed, service_level, horizon)

@@ -1,7 +1,7 @@
 """Jobs that forecast the coming days, from saved models or end to end from sales or orders.
 
-A job's forecasts are appended as one run, named after its ``as_of`` day or its clock. A run that is already stored is
-returned as it is, so a restart adds no repeats.
+A job's forecasts are appended as one run, named after its day or its clock. A run that is already stored is returned
+as it is, so a restart adds no repeats.
 """
 
 import logging
@@ -53,7 +53,11 @@ def startup_train_and_forecast(
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Start a warehouse up: load the recent sales, report on them, fit every eligible series, forecast and store."""
+    """Take a new warehouse from raw sales to stored forecasts in one go.
+
+    The last 91 days are loaded and reported on. Every series with 90 reports on two or more dates is fitted, and
+    forecast from its model as loaded back. A series that fails is recorded and skipped.
+    """
     sales = read_table(spark, inputs, "raw_sales_data")
     run = TrainingRun(warehouse or Warehouse(spark), run_name("startup", as_of), settings)
     stored = _train_and_forecast(run, lambda: train_on_window(run, sales, as_of), horizon)
@@ -69,7 +73,11 @@ def startup_shared_model_forecast(
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Start a warehouse up with a single model, fitted on the first eligible series and shared by all eligible ones."""
+    """Start a warehouse up with a single model, fitted on the first eligible series and shared by all eligible ones.
+
+    All series get the same values, so this suits only a smoke test or a chain of very similar series. Each gets the
+    model's dates that lie after its own last day.
+    """
     warehouse = warehouse or Warehouse(spark)
     run = TrainingRun(warehouse, run_name("startup-shared", as_of), settings)
     if not warehouse.forecasts.has(run.run_id):
@@ -87,14 +95,17 @@ def full_history_forecast(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    as_of: date = DEFAULT_AS_OF,
+    run_date: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Forecast every long series from a model of all its sales days, which can learn the yearly pattern."""
+    """Forecast every series with 90 sales days from a model of all of them, and store models and forecasts.
+
+    With more than a year of history the yearly terms learn a real pattern, which 91 days cannot give them.
+    """
     series = fitting.histories(read_series_days(spark, inputs))
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", as_of), settings)
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", run_date), settings)
     stored = _train_and_forecast(run, lambda: run.save(fitting.train(series, settings)), horizon)
     return stored.join(run.models().select(*SERIES, "n_obs"), SERIES).select(*FORECAST, "n_obs")
 
@@ -181,7 +192,11 @@ def shared_model_prediction_run(
     horizon: int = HORIZON_DAYS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Apply one saved model to every series with enough history, keeping the dates after each series' own end."""
+    """Forecast every series with enough history from one saved model, that of the first series that has one.
+
+    Each series gets the days of the model's range and horizon that lie after its own last sale. Without a usable model
+    the run stores nothing, and says so.
+    """
     warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
     model = materialize(registry.first_model(read_table(spark, inputs, "saved_models")), "shared_model")
     chosen = model.select("model_id").first()
@@ -199,7 +214,10 @@ def shared_model_prediction_run(
 def holiday_model_forecast(
     spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Forecast the series that have a year of history, with learned effects for holidays and the December season."""
+    """Forecast the series that have a year of history, learning what holidays and the December season add.
+
+    ``holiday_effect`` is that part of the forecast, and is 0 on ordinary days.
+    """
     indicators = [dates.is_holiday("date"), dates.in_holiday_season("date")]
     series = fitting.histories(read_series_days(spark, inputs), regressors=indicators)
     models = fitting.fit(series.where(F.size("history") >= MIN_HOLIDAY_HISTORY), settings).where(all_present("sigma"))
@@ -213,10 +231,17 @@ def holiday_model_forecast(
 
 
 def recursive_lag_forecast(spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast each dense series from its lag features, feeding every predicted day back in for the next."""
+    """Forecast each series from its own previous week, one day at a time, as a simple rival to the curve model.
+
+    A predicted day counts as sold for the days after it. A series needs 90 days that follow an unbroken week, and must
+    end on one.
+    """
     return regression.lag_forecast(read_series_days(spark, inputs), horizon)
 
 
 def short_series_forecast(spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the series that are too short to model, from their own level and their item's weekday pattern."""
+    """Forecast the series that are too short for a model, such as newly launched items.
+
+    The forecast is the series' own mean times the ``weekday_index`` of the same item in stores that have sold it long.
+    """
     return regression.fallback_forecast(read_series_days(spark, inputs), horizon)

@@ -6,43 +6,57 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start, timestamp, utc_now
+from tillcast.functions.dates import timestamp, utc_now
 from tillcast.operators import feed, quality, sales
 from tillcast.plans.readers import read_series_days
 from tillcast.schemas import BIGINT, DATE, SALES_KEY, TEXT, TIMESTAMP, table
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, LOOKBACK_DAYS
 from tillcast.sources.inputs import Inputs, read_checked_table, read_table
+from tillcast.sources.snapshot_table import upsert_by
 from tillcast.sources.warehouse import Warehouse, run_name
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "sales_feed_quarantine"
-
 SALES_HISTORY = table(
     store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, processing_timestamp=TIMESTAMP, last_action=TEXT, merge_id=TEXT
 )
 
 
+def _quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add a feed's invalid lines to the quarantine, which holds each line once however often it is loaded."""
+    rejected = feed.rejected_lines(lines)
+    quarantine = warehouse.dated_table("sales_feed_quarantine", rejected.schema, "delivered_at")
+    quarantine.merge(rejected, upsert_by(["line_id"]))
+    return quarantine.read()
+
+
 def sales_history_load(
     spark: SparkSession, inputs: Inputs, *, clock: datetime | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace the sales table with the feed's valid lines, stamped with one clock, and quarantine the others."""
+    """Replace the sales table with the feed's valid lines, and quarantine the others.
+
+    Every valid line becomes a row, repeats included, and all rows carry the load's ``clock``. A feed whose columns
+    differ from the declared ones is refused before anything is written.
+    """
     warehouse, clock = warehouse or Warehouse(spark), clock or utc_now()
     lines = read_checked_table(spark, inputs, "sales_feed")
     loaded, rejected = run_together(
         spark,
         lambda: warehouse.overwrite_sales(feed.valid_lines(lines).withColumn("processing_timestamp", timestamp(clock))),
-        lambda: warehouse.save_report(QUARANTINE, run_name("load", clock), feed.rejected_lines(lines)),
+        lambda: _quarantine(warehouse, lines),
     )
-    log.info("Wrote %d sales rows and quarantined %d lines", *run_together(spark, loaded.count, rejected.count))
+    log.info("Wrote %d sales rows; %d lines are in quarantine", *run_together(spark, loaded.count, rejected.count))
     return loaded
 
 
 def sales_feed_rejects(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Quarantine and list the delivered lines that cannot be loaded, with the fields at fault."""
-    rejected = feed.rejected_lines(read_checked_table(spark, inputs, "sales_feed"))
-    return (warehouse or Warehouse(spark)).save_report(QUARANTINE, run_name("check", utc_now()), rejected)
+    """Quarantine the feed lines that do not parse, so that their senders can correct them.
+
+    Each row shows a line exactly as it was delivered, with the names of its ``bad_fields``.
+    """
+    lines = read_checked_table(spark, inputs, "sales_feed")
+    return _quarantine(warehouse or Warehouse(spark), lines).drop("delivered_at")
 
 
 def sales_history_upsert(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -53,7 +67,7 @@ def sales_history_upsert(spark: SparkSession, inputs: Inputs, *, warehouse: Ware
     """
     warehouse, merge_id = warehouse or Warehouse(spark), run_name("merge", utc_now())
     lines = read_checked_table(spark, inputs, "sales_feed")
-    history = warehouse.snapshot_table("sales_history", SALES_HISTORY, month_start("date"), rebalance=False)
+    history = warehouse.dated_table("sales_history", SALES_HISTORY, "date", rebalance=False)
 
     def merge() -> None:
         if not history.exists():
@@ -63,38 +77,56 @@ def sales_history_upsert(spark: SparkSession, inputs: Inputs, *, warehouse: Ware
         offers = sales.sales_days(feed.valid_lines(lines))
         history.merge(offers, lambda stored, offered: sales.merge_offers(stored, offered, merge_id))
 
-    run_together(spark, merge, lambda: warehouse.save_report(QUARANTINE, merge_id, feed.rejected_lines(lines)))
+    run_together(spark, merge, lambda: _quarantine(warehouse, lines))
     action = F.when(F.col("merge_id") == merge_id, F.col("last_action")).otherwise("kept")
     return history.read().select(*SALES_KEY, "sales", "processing_timestamp", action.alias("action"))
 
 
 def sales_quality_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Report the size, date range, key counts, completeness and sales statistics of the uncleaned sales table."""
+    """Describe the uncleaned sales table in one row, as a check before anything is trained on it.
+
+    The row holds the table's size and date range, its distinct stores and items, the non-null values per column, and
+    the mean, deviation and range of sales.
+    """
     return quality.quality_report(read_table(spark, inputs, "raw_sales_data"))
 
 
 def series_readiness_report(
     spark: SparkSession, inputs: Inputs, *, max_store: int | None = None, max_item: int | None = None
 ) -> DataFrame:
-    """Report each series' coverage, and whether it spans the days of history that forecasting needs."""
+    """Show how much history each series has, and how many span the 90 days that forecasting needs.
+
+    Only the first and last date decide whether a series is ``ready``; ``sales_gap_report`` shows what is missing in
+    between. ``max_store`` and ``max_item`` limit the report to the lowest ids.
+    """
     return quality.readiness_report(read_table(spark, inputs, "raw_sales_data"), max_store, max_item)
 
 
 def trailing_window_summary(
     spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Summarise the sales rows that a training run for ``as_of`` would extract."""
+    """Count the rows that training for ``as_of`` would extract, with the mean and range of their sales.
+
+    The window holds that day and the ``lookback_days`` before it. Nothing is cleaned, so a bad extract shows.
+    """
     window = sales.trailing_window(read_table(spark, inputs, "raw_sales_data"), as_of, lookback_days)
     return quality.sales_summary(window)
 
 
 def sales_repeat_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List the days that were reported more than once, how the reports differ, and which value training keeps."""
+    """Tell redeliveries from corrections among the days that were reported more than once.
+
+    There is one row per such series and day. ``distinct_values`` above 1 means that the reports disagree, and
+    ``kept_sales`` is the value that all other jobs use.
+    """
     return quality.repeated_days(read_table(spark, inputs, "raw_sales_data"))
 
 
 def sales_gap_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List every run of missing days inside a series, which a check of its span alone would hide."""
+    """List the stretches of days that are missing inside each series.
+
+    A gap lies between two reported days, so a late start or an early end is none. A day with zero sales is reported.
+    """
     return quality.gaps(read_table(spark, inputs, "raw_sales_data"))
 
 
@@ -109,20 +141,34 @@ def sales_spike_report(spark: SparkSession, inputs: Inputs, *, factor: float = q
 
 
 def approx_sales_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Profile the sales table by month with sketches: estimated key counts and sales quantiles."""
+    """Profile the sales table by month in one cheap pass, for tables too large to count exactly.
+
+    Row counts are exact. Distinct stores, items and series are estimated to about 1%, and the median, 95th and 99th
+    percentile of sales to a tenth of a percentile.
+    """
     return quality.monthly_profile(read_table(spark, inputs, "raw_sales_data"))
 
 
 def approx_item_demand_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate each item's typical daily demand and its 95% range by weekday, across all stores."""
-    return quality.item_demand_ranges(sales.sales_days(read_table(spark, inputs, "raw_sales_data")))
+    """Estimate what one store usually sells of each item on each weekday, as a guide for new stores.
+
+    The median and the 2.5% and 97.5% quantiles are taken over the sales days of all stores.
+    """
+    return quality.item_demand_ranges(read_series_days(spark, inputs))
 
 
 def training_frames(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Prepare model input for all series with enough reports: one ``ds`` and ``y`` per day, numbered by date."""
+    """Shape the sales of every series with at least 90 reports as model input ``ds`` and ``y``.
+
+    Reports are counted before repeats are removed. Each remaining day gets its ``position`` in its series, and missing
+    days stay missing.
+    """
     return sales.training_frames(sales.series_days(read_table(spark, inputs, "raw_sales_data")))
 
 
 def daily_sales_grid(spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Make every series dense from its first sales day to ``as_of``, with 0 for the days that it lacks."""
+    """Give every series a row for each day from its first sale to ``as_of``, for models that need no gaps.
+
+    A day without a report gets 0 sales and is marked as not ``observed``, so totals do not change.
+    """
     return sales.fill_missing_days(read_series_days(spark, inputs), as_of)

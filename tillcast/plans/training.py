@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import timestamp, utc_now
 from tillcast.functions.values import all_present
-from tillcast.operators import design, fitting, quality, regression
+from tillcast.operators import design, fitting, quality, registry, regression, scoring
 from tillcast.operators.sales import one_series, series_days, series_history, trailing_window
 from tillcast.plans.readers import read_series_days
 from tillcast.schemas import SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, LOOKBACK_DAYS, ModelSettings
 from tillcast.sources.inputs import Inputs, read_table
+from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
 STATUSES = ("fitted", "unconverged", "short", "failed")
@@ -108,12 +109,16 @@ def weekly_training_run(
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Fit every eligible series on its recent sales, save the models, log the run, and describe each model."""
+    """Fit every eligible series on its last 91 days, save the models, and log the run.
+
+    A series is eligible with 90 reports on two or more dates; the others are saved with the reason. The window also
+    replaces the sales table and is reported on. The result describes each model.
+    """
     run = train_weekly(warehouse or Warehouse(spark), read_table(spark, inputs, "raw_sales_data"), as_of, settings)
     return run.models().select(*SERIES, "n_obs", "first_date", "last_date", "y_scale", "input_example", "rmse")
 
 
-def series_model_fit(
+def drifted_model_refit(
     spark: SparkSession,
     inputs: Inputs,
     *,
@@ -121,26 +126,66 @@ def series_model_fit(
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Fit every long series on its whole history, save the models under ``as_of``, and return the fitted history.
+    """Between weekly trainings, refit only the eligible series whose saved model has drifted or that have none.
+
+    The new models are fitted on the last 91 days and saved as a run. Each row names the model that it replaces, with
+    that model's error on the days sold since its training.
+    """
+    days = series_days(trailing_window(read_table(spark, inputs, "raw_sales_data"), as_of))
+    series = materialize(fitting.histories(days, F.max("history_rows")), "histories")
+    saved = registry.current_models(read_table(spark, inputs, "saved_models"), *registry.CURVE)
+    drift = scoring.drift(saved, series).select(*SERIES, "drifted", F.col("rmse").alias("replaced_rmse"))
+    due = materialize(
+        series.select(*SERIES)
+        .join(saved.select(*SERIES, F.col("model_id").alias("replaced_model_id")), SERIES, "left")
+        .join(drift, SERIES, "left")
+        .where(F.col("drifted") | F.col("replaced_model_id").isNull()),
+        "due_series",
+    )
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("refit", as_of), settings)
+    run.save(fitting.train(series.join(due, SERIES, "left_semi"), settings))
+    return run.models().join(due, SERIES).select(*SERIES, "replaced_model_id", "replaced_rmse", "n_obs", "rmse")
+
+
+def series_model_fit(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    run_date: date = DEFAULT_AS_OF,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Fit every long series on its whole history, save the models under ``run_date``, and return the fitted history.
 
     The run log counts the series that did not converge, and their saved rows say so.
     """
     series = fitting.histories(read_series_days(spark, inputs))
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("fit", as_of), settings)
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("fit", run_date), settings)
     models = run.save(fitting.train(series, settings, keep_history=True)).models()
     return models.select(*SERIES, F.inline(F.arrays_zip("history", "fitted"))).select(*SERIES, "history.*", "fitted")
 
 
 def model_design_rows(spark: SparkSession, inputs: Inputs, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scale each long series' time and sales and attach the seasonal terms: the rows that a model is fitted on."""
+    """Show the rows that each long series' model is fitted on, for inspection or for fitting another kind.
+
+    Time runs from 0 to 1 over the series, sales are divided by their largest size, and ``terms`` holds the day's
+    seasonal sines and cosines.
+    """
     return design.design_rows(read_series_days(spark, inputs), settings)
 
 
 def trend_changepoints(spark: SparkSession, inputs: Inputs, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Place the candidate changepoints of each series' trend."""
+    """Show the days on which each series' trend is allowed to bend.
+
+    Up to 25 lie evenly over the first 80% of its sales days, so that the last days cannot tilt the forecast alone.
+    """
     return design.changepoints(read_series_days(spark, inputs), settings)
 
 
 def calendar_effect_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimate each long series' base demand, growth, and weekend, holiday and annual effects."""
+    """Explain each long series' demand by five numbers that a planner can read.
+
+    They are its base level, its growth per year, and the units added by a weekend, a holiday and the crest of the
+    annual wave.
+    """
     return regression.calendar_effects(read_series_days(spark, inputs))

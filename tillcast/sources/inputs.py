@@ -1,4 +1,4 @@
-"""The input tables, each a Parquet file or folder, read under their declared schemas."""
+"""The input tables, read under their declared schemas."""
 
 from collections.abc import Mapping
 
@@ -9,17 +9,17 @@ from pyspark.sql.types import StructType
 from tillcast.schemas import INPUT_TABLES
 from tillcast.sources.locations import Location
 
-# Where a job finds its input: a folder that holds ``<name>.parquet`` for each table, or each table's path by its name.
-Inputs = str | Mapping[str, str]
+# Where a job finds its input: a folder that holds ``<name>.parquet`` for each table, or else each table by its name,
+# as a Parquet path or as a DataFrame from any other source, such as a catalog, a database or a stream.
+Inputs = str | Mapping[str, str | DataFrame]
 
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it under another type."""
 
 
-def path_of(inputs: Inputs, name: str) -> str:
-    """The path of an input table."""
-    return str(inputs[name]).rstrip("/") if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
+def _source(inputs: Inputs, name: str) -> str | DataFrame:
+    return inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
 
 
 def with_paths(inputs: Inputs, **paths: str) -> Inputs:
@@ -27,18 +27,21 @@ def with_paths(inputs: Inputs, **paths: str) -> Inputs:
     if unknown := paths.keys() - INPUT_TABLES.keys():
         raise ValueError(f"there is no input table {', '.join(sorted(unknown))}")
     known = inputs if isinstance(inputs, Mapping) else INPUT_TABLES
-    return {name: path_of(inputs, name) for name in known} | paths
+    return {name: _source(inputs, name) for name in known} | paths
 
 
 def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    schema = INPUT_TABLES[name]
-    return spark.read.schema(schema).parquet(path_of(inputs, name)).select(schema.names)
+    schema, source = INPUT_TABLES[name], _source(inputs, name)
+    if isinstance(source, DataFrame):
+        return _declared(source, schema)
+    return spark.read.schema(schema).parquet(source).select(schema.names)
 
 
 def read_checked_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """Like ``read_table``, but raises for a missing or retyped column instead of reading it as null."""
-    found = dict(spark.read.parquet(path_of(inputs, name)).dtypes)
+    source = _source(inputs, name)
+    found = dict((source if isinstance(source, DataFrame) else spark.read.parquet(source)).dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in INPUT_TABLES[name]
@@ -50,17 +53,20 @@ def read_checked_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFr
 
 
 def read_stream(spark: SparkSession, inputs: Inputs, name: str, max_files: int | None = None) -> DataFrame:
-    """An input table as a stream of the files added to it, up to ``max_files`` of them per batch."""
-    schema = INPUT_TABLES[name]
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = path_of(inputs, name)
-    if Location(spark, path).is_file():
+    """An input table as a stream: the given one, or that of the files added to its path, ``max_files`` per batch."""
+    schema, source = INPUT_TABLES[name], _source(inputs, name)
+    if isinstance(source, DataFrame):
+        return _declared(source, schema)
+    if Location(spark, source).is_file():
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        folder, slash, file = path.rpartition("/")
-        path = f"{folder}{slash}{{{file}}}"
-    return reader.parquet(path).select(schema.names)
+        folder, slash, file = source.rpartition("/")
+        source = f"{folder}{slash}{{{file}}}"
+    options = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(schema).options(**options).parquet(source).select(schema.names)
+
+
+def _declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -30,6 +30,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,11 @@ _NO_PART = "none"
 
 @dataclass
 class _Snapshot:
-    """The folder of each part at one version, and the last stream batch that went into it."""
+    """The folder of each part at one version, how rows were divided, and the last stream batch that went into it."""
 
     version: int = 0
     parts: dict[str, str] = field(default_factory=dict)
+    part_of: str | None = None
     batch_id: int | None = None
 
     @classmethod
@@ -36,14 +37,16 @@ class SnapshotTable:
     """A table that changes by writing new folders and then one small file that names the current ones.
 
     Overwriting Parquet in place loses rows when a job stops halfway, and cannot read what it replaces. Here a stop
-    leaves either the old or the new table, and a merge rewrites only the parts that it touches. ``part_of`` gives a
-    row's part, such as its month, and should have at most a few thousand values. Before a write, rows are shuffled
-    so that small parts share a task and large ones get many; turn ``rebalance`` off for rows that arrive that way.
-    A table has one writer at a time.
+    leaves either the old or the new table, and a merge rewrites only the parts that it touches. A table has one writer
+    at a time.
+
+    ``part_of`` is a SQL expression for a row's part, such as its month, with at most a few thousand values. Rows are
+    shuffled before a write so that small parts share a task and large ones get many; turn ``rebalance`` off for rows
+    that arrive that way.
     """
 
     def __init__(
-        self, folder: Location, schema: StructType | None = None, part_of: Column | None = None, rebalance: bool = True
+        self, folder: Location, schema: StructType | None = None, part_of: str | None = None, rebalance: bool = True
     ):
         self.folder = folder
         self.schema = None if schema is None else schema.toNullable()
@@ -102,6 +105,8 @@ class SnapshotTable:
         Pass a stream's ``batch_id`` when ``combine`` adds rather than overwrites: a replayed batch is then skipped.
         """
         current = self._current()
+        if current.parts and current.part_of != self._part_of:
+            raise ValueError(f"{self.folder.path} is divided by {current.part_of}, not by {self._part_of}")
         if batch_id is not None and batch_id == current.batch_id:
             return []
         touched = self.parts_of(changes) if current.parts else []
@@ -119,7 +124,7 @@ class SnapshotTable:
         return [f"{self.folder.path}/{name}" for name in names if name not in live]
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", F.coalesce(F.nullif(self._part_of.cast("string"), F.lit("")), F.lit(_NO_PART)))
+        return rows.withColumn("part", F.expr(f"coalesce(nullif(CAST({self._part_of} AS STRING), ''), '{_NO_PART}')"))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else rows.to(self.schema)
@@ -156,7 +161,8 @@ class SnapshotTable:
         return self.folder / f"_snapshots/{version:012d}.json"
 
     def _commit(self, previous: _Snapshot, parts: dict[str, str], batch_id: int | None = None) -> None:
-        snapshot = _Snapshot(previous.version + 1, parts, previous.batch_id if batch_id is None else batch_id)
+        last_batch = previous.batch_id if batch_id is None else batch_id
+        snapshot = _Snapshot(previous.version + 1, parts, self._part_of, last_batch)
         draft = self.folder / f"_snapshots/{unique_name('draft')}"
         draft.write_text(json.dumps(asdict(snapshot), indent=1))
         draft.publish_as(self._snapshot_file(snapshot.version))

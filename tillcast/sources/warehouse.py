@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 SALES_TABLE = "raw_sales_data"
 FORECAST_TABLE = "forecast_results"
+PERIODS = ("day", "week", "month")
+DEFAULT_PERIOD = "month"
 
 
 class Warehouse:
@@ -26,15 +28,23 @@ class Warehouse:
 
     The sales and forecast tables are also registered in the catalog, for SQL users. Their ``database`` is named
     after the root unless it is given, so two warehouses never share a table by accident.
+
+    Tables that are upserted are divided by ``period``, and a change rewrites the periods that it touches. Choose "day"
+    for a chain so large that rewriting a month is slow. The choice cannot be changed once such a table exists.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, database: str | None = None, period: str = DEFAULT_PERIOD
+    ):
+        if period not in PERIODS:
+            raise ValueError(f"the period must be one of: {', '.join(PERIODS)}")
         self.spark = spark
+        self.period = period
         self.root = Location(spark, root or scratch_folder(spark, "warehouse")).qualified()
         self.database = database or f"forecasting_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
         self.forecasts = self.run_table(FORECAST_TABLE, FORECASTS)
         self.models = self.snapshot_table("models", TRAINED_MODELS)
-        self.run_log = self.snapshot_table("run_log", RUN_LOG, F.col("run_id"))
+        self.run_log = self.snapshot_table("run_log", RUN_LOG, "run_id")
         self._sales = self.snapshot_table(SALES_TABLE, SALES)
         self._created = False
 
@@ -42,11 +52,15 @@ class Warehouse:
         """The append-only table of this name."""
         return RunTable(self.root / name, schema)
 
-    def snapshot_table(
-        self, name: str, schema: StructType | None = None, part_of: Column | None = None, rebalance: bool = True
-    ) -> SnapshotTable:
+    def snapshot_table(self, name: str, schema: StructType | None = None, part_of: str | None = None) -> SnapshotTable:
         """The replaceable table of this name. Reading it needs only the name."""
-        return SnapshotTable(self.root / name, schema, part_of, rebalance)
+        return SnapshotTable(self.root / name, schema, part_of)
+
+    def dated_table(self, name: str, schema: StructType, column: str, rebalance: bool = True) -> SnapshotTable:
+        """A replaceable table with a part for each period of a date or timestamp ``column``."""
+        day = f"CAST({column} AS DATE)"
+        first_day = day if self.period == "day" else f"trunc({day}, '{self.period}')"
+        return SnapshotTable(self.root / name, schema, first_day, rebalance)
 
     def catalog_name(self, table: str) -> str:
         """The name of the sales or the forecast table in Spark SQL."""
@@ -94,8 +108,8 @@ class Warehouse:
         log.info("Appended %d runs to %s", len(added), self.forecasts.folder.path)
 
     def save_report(self, name: str, run_id: str, rows: DataFrame) -> DataFrame:
-        """Keep a run's report or quarantined rows in place of an earlier attempt's, and return them as stored."""
-        return self.snapshot_table(name).put(run_id, rows)
+        """Keep a run's rows, with its ``run_id``, in place of an earlier attempt's, and return them as stored."""
+        return self.snapshot_table(name).put(run_id, rows.withColumn("run_id", F.lit(run_id))).drop("run_id")
 
     def log_run(self, run_id: str, params: Mapping[str, object], metrics: DataFrame) -> None:
         """Record a finished run. ``metrics`` is one row with a numeric column per metric."""
@@ -116,6 +130,7 @@ class Warehouse:
         return folder
 
     def _create_table(self, name: str, schema: StructType, folder: str, clauses: str) -> None:
+        Location(self.spark, folder).make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name(name)} ({schema.toDDL()}) USING parquet {clauses} "
             f"LOCATION {_quoted(folder)}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from tillcast.functions.dates import utc_now, week_start
+from tillcast.functions.dates import utc_now
 from tillcast.operators import serving
 from tillcast.operators.forecasts import latest
 from tillcast.operators.notifications import run_previews, with_messages
@@ -30,9 +30,12 @@ NOTIFICATIONS = table(
 def stream_latest_forecasts(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the serving table at the newest forecast per store, item and day, in whatever order runs arrive."""
+    """Keep the serving table at the newest forecast per store, item and day as runs are appended.
+
+    Creation time decides, not arrival, so a delayed run never displaces a newer one.
+    """
     warehouse = warehouse or Warehouse(spark)
-    served = warehouse.snapshot_table("serving_forecasts", FORECASTS, week_start("forecast_date"))
+    served = warehouse.dated_table("serving_forecasts", FORECASTS, "forecast_date")
     served.create()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +70,11 @@ def forecast_notification_stream(
 def stream_request_answers(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Answer each forecast request once, from the forecasts that existed when it was received; record invalid ones."""
+    """Answer each arriving forecast request once, and record the invalid ones with a reason.
+
+    An answer has a row per item and day, from the forecast that was newest when the request was received. Processing a
+    request late therefore gives the same answer.
+    """
     warehouse = warehouse or Warehouse(spark)
     requests = read_stream(spark, inputs, "forecast_requests", pace.max_files)
     answers = warehouse.run_table("request_answers", ANSWERS)

@@ -7,7 +7,6 @@ consults only the stretch of the log that overlaps its own ids or times; Parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start
 from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
 from tillcast.schemas import BIGINT, DATE, DOUBLE, ORDERS, SALES_KEY, table
 from tillcast.session import run_together
@@ -33,11 +32,14 @@ def _logged_before(log: RunTable, batch: DataFrame, batch_id: int, column: str)
 def stream_daily_sales(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep daily sales per series current from the streams of orders and lines, whichever of a pair arrives first."""
+    """Keep the units ordered per day, store and item current from the streams of orders and lines.
+
+    A line counts as soon as both it and its order have arrived, in either order. A redelivered order counts once.
+    """
     warehouse = warehouse or Warehouse(spark)
     order_log = warehouse.run_table("daily_sales_orders", ORDERS)
     line_log = warehouse.run_table("daily_sales_lines", LINE_TOTALS)
-    sales = warehouse.snapshot_table("daily_sales", DAILY_SALES, month_start("date"))
+    sales = warehouse.dated_table("daily_sales", DAILY_SALES, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         old_orders = _logged_before(order_log, batch, batch_id, "order_id")
@@ -62,10 +64,13 @@ def stream_daily_sales(
 def stream_restaurant_revenue(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep each restaurant's daily order count and revenue current, counting a redelivered order once."""
+    """Keep each restaurant's orders and revenue per day current as orders arrive.
+
+    An order that equals an earlier one in every column is a redelivery, however much later it comes.
+    """
     warehouse = warehouse or Warehouse(spark)
     order_log = warehouse.run_table("daily_revenue_orders", ORDERS)
-    revenue = warehouse.snapshot_table("daily_revenue", DAILY_REVENUE, month_start("date"))
+    revenue = warehouse.dated_table("daily_revenue", DAILY_REVENUE, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         unseen = distinct_orders(batch).subtract(_logged_before(order_log, batch, batch_id, "order_date"))

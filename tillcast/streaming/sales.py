@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start, week_start
 from tillcast.operators import accuracy, feed, quality
 from tillcast.operators.features import last_week, next_day_features
 from tillcast.operators.sales import PRECEDENCE, complete_rows
@@ -29,10 +28,13 @@ def _newest_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def stream_sales_upsert(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the sales feed continuously into one current row per series and day, and quarantine invalid lines."""
+    """Load the sales feed as it arrives into one current row per series and day, and quarantine invalid lines.
+
+    The newest delivery wins, then the largest sales, so a line that arrives out of order changes nothing.
+    """
     warehouse = warehouse or Warehouse(spark)
     lines = read_stream(spark, inputs, "sales_feed", pace.max_files)
-    current = warehouse.snapshot_table("current_sales", CURRENT_SALES, month_start("date"))
+    current = warehouse.dated_table("current_sales", CURRENT_SALES, "date")
     quarantine = warehouse.run_table("current_sales_quarantine", feed.rejected_lines(lines).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,8 +77,8 @@ def stream_forecast_errors(
     The totals of a touched week are rebuilt from its current sales days, so a corrected value leaves no trace.
     """
     warehouse = warehouse or Warehouse(spark)
-    scored_days = warehouse.snapshot_table("scored_sales_days", SCORED_DAYS, week_start("date"))
-    errors = warehouse.snapshot_table("forecast_errors", FORECAST_ERRORS, week_start("date"))
+    scored_days = warehouse.dated_table("scored_sales_days", SCORED_DAYS, "date")
+    errors = warehouse.dated_table("forecast_errors", FORECAST_ERRORS, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Only the forecasts for the batch's range of dates are read.
@@ -93,10 +95,13 @@ def stream_forecast_errors(
 def stream_sales_quality(
     spark: SparkSession, inputs: Inputs, *, pace: Pace = CATCH_UP, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the data quality report current per day of loading, including how many rows came late."""
+    """Keep a quality report current for each day of loading, so that a bad upload shows when it happens.
+
+    A row counts the day's incomplete, negative and late reports and its stores. Late means over a day after the sale.
+    """
     warehouse = warehouse or Warehouse(spark)
     running = quality.load_tallies(read_stream(spark, inputs, "raw_sales_data", pace.max_files))
-    tallies = warehouse.snapshot_table("load_tallies", running.schema, month_start("load_date"))
+    tallies = warehouse.dated_table("load_tallies", running.schema, "load_date")
     report = warehouse.snapshot_table("load_quality", quality.load_report(tallies.read([])).schema)
 
     def furthest(stored: DataFrame, updated: DataFrame) -> DataFrame:
