@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import rows_of
+from tests.building import at, day, frame, rows_of
 from tests.comparing import assert_equal_tables
 from tillcast.operators.as_of import as_of_join
+from tillcast.operators.orders import order_lines
 from tillcast.operators.sales import condensed_reports, sales_days, series_days
 from tillcast.operators.skew import HotKeys, in_sorted_blocks, keep_greatest, number_rows, salted_join
 
@@ -67,6 +68,13 @@ def test_salted_join_refuses_what_it_would_get_wrong(spark):
         salted_join(rows, rows.select("key"), ["key"], ["id"], "full")
 
 
+def test_copies_of_one_order_line_are_all_kept_and_divided_among_tasks(spark, hot_keys, plain_shuffles):
+    orders = frame(spark, "raw_orders", [(1, 1, None, at(day(0)), 5.0)] * 3)
+    lines = order_lines(orders, frame(spark, "raw_order_items", [(1, 1, "soup", 1, 5.0)] * 1001))
+    assert rows_of(lines.groupBy(lines.columns).count(), "count") == [(3003,)]
+    assert largest_share(lines.select(F.spark_partition_id().alias("task")), "task") < 1 / 4
+
+
 def test_sorted_blocks_are_even_and_consecutive(spark):
     blocks = in_sorted_blocks(skewed(spark, 30_000), ["key", "id"])
     numbers = [block for *_, block in rows_of(blocks, "key", "id", "block")]

@@ -25,6 +25,8 @@ DEFAULT_HOT_ROWS = 100_000
 _PIECES_PER_TASK = 4
 _BUCKETS_PER_TASK = 16
 
+COPIES_PER_BUNDLE = 16
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -125,6 +127,23 @@ def join_reduced(left: DataFrame, right: DataFrame, key: str, reduce_left: Step,
     return joined.unionByName(salted_join(reduced, reduce_right(hot_right), [key], reduced.columns, hot=hot))
 
 
+def count_copies(rows: DataFrame, hot: HotKeys, name: str) -> DataFrame:
+    """Replace the identical rows of hot keys, which no salt can tell apart, by one that counts them in ``name``."""
+    return hot.route(
+        rows,
+        ordinary=lambda part: part.withColumn(name, F.lit(1)),
+        hot=lambda part: part.groupBy(rows.columns).agg(F.count("*").alias(name)),
+    )
+
+
+def sort_with_copies(rows: DataFrame, order: Sequence[str], copies: Column) -> DataFrame:
+    """Sort rows and repeat each ``copies`` times. They travel in bundles, so that many tasks can share one row's."""
+    bundles = rows.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BUNDLE))))
+    last_copy = F.least(copies, F.col("first_copy") + COPIES_PER_BUNDLE - 1)
+    repeated = bundles.orderBy(*order, "first_copy").withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+    return repeated.select(rows.columns)
+
+
 def in_sorted_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Cut the rows into even, consecutive ranges of ``order``, and give each row the number of its ``block``.
 
