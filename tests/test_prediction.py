@@ -108,6 +108,7 @@ def test_training_again_replaces_only_its_own_models(spark, small, warehouse):
     counts = warehouse.models.read().groupBy("run_id").count()
     assert rows_of(counts) == [("training-2025-06-23", 3), ("training-2025-06-30", 3)]
     assert_equal_tables(TrainingRun.load(warehouse, "training-2025-06-23").outcomes().drop("history"), earlier)
+    assert TrainingRun.load(warehouse, "latest").run_id == "training-2025-06-30"
     with pytest.raises(LookupError):
         TrainingRun.load(warehouse, "training-2025-06-16")
 

@@ -7,6 +7,7 @@ import pytest
 from tests.comparing import assert_equal_tables
 from tillcast.plans import accuracy, evaluation, features, forecasts, models, orders, prediction, sales, training
 from tillcast.sources.inputs import read_table
+from tillcast.sources.snapshot_table import upsert_by
 
 SHUFFLE = r"Exchange (?!SinglePartition)"
 PYTHON_STEP = r"MapInArrow|ArrowEvalPython|BatchEvalPython|InPandas"
@@ -71,6 +72,12 @@ def test_a_sales_table_bucketed_by_series_is_not_shuffled_at_all(spark, sample,
         assert_equal_tables(job(spark, inputs), job(spark, sample))
 
 
+def test_an_upsert_into_a_new_table_needs_no_join(spark, sample, warehouse, capsys):
+    rows = read_table(spark, sample, "forecasts")
+    upsert_by(["id"])(warehouse.snapshot_table("new", rows.schema).read(), rows).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     window = plan_of(sales.trailing_window_summary)
     assert "GreaterThanOrEqual(date,2025-04-01), LessThanOrEqual(date,2025-06-30)" in window

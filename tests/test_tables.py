@@ -92,6 +92,19 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, warehouse
     assert rows_of(shelves.read(), "units") == [(10,), (20,), (30,), (90,)]
 
 
+def test_two_jobs_may_put_their_own_parts_at_the_same_time(spark, warehouse, monkeypatch):
+    slow, quick = (warehouse.snapshot_table("counts", COUNTS) for _ in range(2))
+    write = slow._write_folder
+
+    def overtaken(rows):
+        quick.put("b", counts(spark, ("b", 2, 20)))
+        return write(rows)
+
+    monkeypatch.setattr(slow, "_write_folder", overtaken)
+    slow.put("a", counts(spark, ("a", 1, 10)))
+    assert rows_of(quick.read(), "units") == [(10,), (20,)]
+
+
 def test_a_run_is_stored_whole_once_or_not_at_all(spark, warehouse):
     runs = warehouse.run_table("runs", COUNTS)
     with pytest.raises(Exception, match="disk full"):

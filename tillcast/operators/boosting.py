@@ -93,7 +93,7 @@ def predict_ahead(model: GBTRegressionModel | None, days: DataFrame) -> DataFram
     The days in between have not been sold yet. The known week stands in for the week before the date, and its mean
     for the day before, so every date is predicted in one pass and errors do not feed on each other.
     """
-    week = [F.try_element_at("known_week", F.lit(weekday)) for weekday in range(WINDOW_DAYS)]
+    week = [f"try_element_at(known_week, {weekday})" for weekday in range(WINDOW_DAYS)]
     featured = with_week_statistics(days, week).withColumns({
         "demand_lag_1": F.col("demand_rolling_mean_7"),
         "demand_lag_7": F.try_element_at("known_week", F.weekday("date")),
@@ -102,7 +102,7 @@ def predict_ahead(model: GBTRegressionModel | None, days: DataFrame) -> DataFram
 
 
 def _log_units(units: str) -> Column:
-    return F.when(F.col(units).isNotNull(), F.log1p(non_negative(units)))
+    return F.expr(f"log1p(if({units} < 0, 0, {units}))")
 
 
 def _on_log_scale(featured_days: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def _inputs() -> dict[str, Column]:
     """The trees' inputs by name, as unordered categories of which the last stands for a missing value."""
 
     def cut(name: str, edges: tuple[float, ...]) -> tuple[Column, int]:
-        return sum((F.col(name) > edge).cast("int") for edge in edges), len(edges) + 1
+        edges_passed = " + ".join(f"double({name} > {edge}D)" for edge in edges)
+        return F.expr(f"int({edges_passed})"), len(edges) + 1
 
     # Once there is a level to scale by, an id adds little. Without one, it is all that tells series apart.
     no_level = F.col("demand_rolling_mean_7").isNull()

@@ -1,9 +1,7 @@
 """Demand features computed from sales days and orders. No feature looks at its own day or a later one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,47 +16,47 @@ from tillcast.sources.locations import materialize
 WINDOW_DAYS = 7
 
 
-def with_week_statistics(rows: DataFrame, week: Sequence[Column]) -> DataFrame:
-    """Add the rolling mean and sample deviation of a week's sales, given as a column per day that may be null.
+def with_week_statistics(rows: DataFrame, week: Sequence[str]) -> DataFrame:
+    """Add the rolling mean and sample deviation of a week's sales, given as a SQL expression per day that may be null.
 
     Each step is a projection of its own. As one expression, the generated code would be too long to be compiled.
     """
-    days = {f"day_{index}": units for index, units in enumerate(week)}
-    known, mean = F.col("known_days"), F.col("demand_rolling_mean_7")
-    offsets = {name: F.coalesce(F.col(name) - mean, F.lit(0.0)) for name in days}
-    deviation = F.when(known > 1, F.sqrt(_total(F.col(name) * F.col(name) for name in offsets) / (known - 1)))
+    days = {f"day_{index}": F.expr(units) for index, units in enumerate(week)}
+
+    def total(term: str) -> str:
+        return f"({' + '.join(term.format(day=day) for day in days)})"
+
     return (
         rows.withColumns(days)
-        .withColumn("known_days", _total(F.col(name).isNotNull().cast("double") for name in days))
-        .withColumn("demand_rolling_mean_7", F.try_divide(_total(F.coalesce(name, F.lit(0.0)) for name in days), known))
-        .withColumns(offsets)
-        .select(*rows.columns, mean, deviation.alias("demand_rolling_std_7"))
+        .withColumn("known_days", F.expr(total("double({day} IS NOT NULL)")))
+        .withColumn("demand_rolling_mean_7", F.expr(f"try_divide({total('coalesce({day}, 0D)')}, known_days)"))
+        .withColumns({day: F.expr(f"coalesce({day} - demand_rolling_mean_7, 0D)") for day in days})
+        .selectExpr(
+            *rows.columns,
+            "demand_rolling_mean_7",
+            f"if(known_days > 1, sqrt({total('{day} * {day}')} / (known_days - 1)), NULL) AS demand_rolling_std_7",
+        )
     )
 
 
-def _total(values: Iterable[Column]) -> Column:
-    return reduce(add, values)
-
-
 def with_window_features(days: DataFrame) -> DataFrame:
     """Add the sales 1 and 7 calendar days earlier, and the mean and sample deviation of the seven days before.
 
     Missing days are left out and not taken as zeros. A series has one row per date, so the week before a day lies
     within its seven preceding rows. Fetching those is faster than a range frame, which Spark adds up anew per row.
     """
-    steps = range(1, WINDOW_DAYS + 1)
+    steps, in_order = range(1, WINDOW_DAYS + 1), by_date()
     lagged = days.select(
         "*",
-        *(F.datediff("date", F.lag("date", step).over(by_date())).alias(f"age_{step}") for step in steps),
-        *(F.lag("sales", step).over(by_date()).cast("double").alias(f"units_{step}") for step in steps),
+        *(F.lag(name, step).over(in_order).alias(f"{name}_{step}") for name in ("date", "sales") for step in steps),
     )
-    earlier = [(F.col(f"age_{step}"), F.col(f"units_{step}")) for step in steps]
 
     def sold(days_back: int) -> Column:
-        return F.coalesce(*(F.when(age == days_back, units) for age, units in earlier[:days_back]))
+        cases = (f"WHEN datediff(date, date_{step}) = {days_back} THEN sales_{step}" for step in steps[:days_back])
+        return F.expr(f"double(CASE {' '.join(cases)} END)")
 
     lags = {"demand_lag_1": sold(1), "demand_lag_7": sold(WINDOW_DAYS)}
-    week = [F.when(age <= WINDOW_DAYS, units) for age, units in earlier]
+    week = [f"if(datediff(date, date_{step}) <= {WINDOW_DAYS}, double(sales_{step}), NULL)" for step in steps]
     return with_week_statistics(lagged, week).withColumns(lags).select(*days.columns, *WINDOW_FEATURES)
 
 

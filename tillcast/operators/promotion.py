@@ -18,7 +18,7 @@ from tillcast.operators.scoring import score
 from tillcast.schemas import SERIES
 from tillcast.settings import MIN_HISTORY, ModelSettings
 
-# In order of preference: a challenger has to be strictly better than the models before it.
+# In order of priority: a challenger has to be strictly better than the models before it.
 CONTENDERS = SAVED, PER_SERIES, BOOSTED = ("saved", "per_series", "boosted")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates
-from tillcast.functions.values import non_negative
+from tillcast.functions.values import all_present, non_negative
 from tillcast.operators.features import WINDOW_DAYS
 from tillcast.operators.sales import by_date, whole_series
 from tillcast.operators.skew import salted_join
@@ -73,48 +73,57 @@ def calendar_effects(days: DataFrame, min_days: int = MIN_HISTORY) -> DataFrame:
     return effects.select(*SERIES, "n_obs", F.col("intercept").alias("base"), *inputs, "rmse")
 
 
-def lag_forecast(days: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = MIN_HISTORY) -> DataFrame:
-    """Forecast each series from its previous seven days, feeding every predicted day back in as the newest of them.
+def _lag_inputs(week: list[Column], day: Column) -> dict[str, Column]:
+    """A day's inputs by the name of their weight, from the sales of the week before it, newest first."""
+    return {
+        "yesterday_weight": week[0],
+        "last_week_weight": week[-1],
+        "mean_weight": sum(week) / WINDOW_DAYS,
+        "weekend_weight": dates.is_weekend(day),
+    }
+
+
+def lag_models(days: DataFrame, min_days: int = MIN_HISTORY) -> DataFrame:
+    """Each series' regression of a day on the week before it, with its ``last_date`` and ``final_week`` of sales.
 
     Only days that follow seven unbroken sales days are learned from, and the series must end on such a week.
     """
-    dense = F.datediff("date", F.lag("date", WINDOW_DAYS).over(by_date())) == WINDOW_DAYS
-    ends_week = F.datediff("date", F.lag("date", WINDOW_DAYS - 1).over(by_date())) == WINDOW_DAYS - 1
+
+    def follows_unbroken(count: int) -> Column:
+        return F.datediff("date", F.lag("date", count).over(by_date())) == count
+
     lagged = days.withColumns({
         **{f"lag_{lag}": F.lag(F.col("sales").cast("double"), lag).over(by_date()) for lag in range(WINDOW_DAYS + 1)},
-        "trains": dense,
-        "seeds": ends_week & F.lead("date").over(by_date()).isNull(),
+        "trains": follows_unbroken(WINDOW_DAYS),
+        "ends": follows_unbroken(WINDOW_DAYS - 1) & F.lead("date").over(by_date()).isNull(),
     })
-
-    def inputs_from(week: list[Column], day: Column) -> dict[str, Column]:
-        return {
-            "yesterday_weight": week[0],
-            "last_week_weight": week[-1],
-            "mean_weight": sum(week) / WINDOW_DAYS,
-            "weekend_weight": dates.is_weekend(day),
-        }
-
-    observed = inputs_from([F.col(f"lag_{lag + 1}") for lag in range(WINDOW_DAYS)], F.col("date"))
-    final_week = F.array(*(F.max(F.when(F.col("seeds"), F.col(f"lag_{lag}"))) for lag in range(WINDOW_DAYS)))
+    trains, ends, lags = F.col("trains"), F.col("ends"), [F.col(f"lag_{lag}") for lag in range(WINDOW_DAYS + 1)]
     models = ridge_by_series(
         lagged,
-        F.when(F.col("trains"), F.col("sales")),
-        {name: F.when(F.col("trains"), value) for name, value in observed.items()},
+        F.when(trains, F.col("sales")),
+        {name: F.when(trains, value) for name, value in _lag_inputs(lags[1:], F.col("date")).items()},
         LAG_PENALTY,
         min_days,
-        final_week.alias("final_week"),
-        F.max(F.when(F.col("seeds"), F.col("date"))).alias("last_date"),
+        F.array(*(F.max(F.when(ends, units)) for units in lags[:-1])).alias("final_week"),
+        F.max(F.when(ends, F.col("date"))).alias("last_date"),
     )
+    return models.where(all_present("last_date"))
+
+
+def lag_forecast(days: DataFrame, horizon: int = HORIZON_DAYS, min_days: int = MIN_HISTORY) -> DataFrame:
+    """Forecast from the ``lag_models``, feeding every predicted day back in as the newest of the week."""
 
     def predict_next(newest_first: Column, day: Column) -> Column:
-        inputs = inputs_from([newest_first[lag] for lag in range(WINDOW_DAYS)], day)
+        inputs = _lag_inputs([newest_first[lag] for lag in range(WINDOW_DAYS)], day)
         yhat = sum((F.col(weight) * value for weight, value in inputs.items()), F.col("intercept"))
         return F.concat(F.array(non_negative(yhat)), newest_first)
 
     path = F.aggregate(dates.days_after("last_date", horizon), "final_week", predict_next)
     step = F.col("index") + 1
-    return models.select("*", F.posexplode(F.reverse(F.slice(path, 1, horizon))).alias("index", "yhat")).select(
-        *SERIES, step.alias("step"), F.date_add("last_date", step).alias("forecast_date"), "yhat"
+    return (
+        lag_models(days, min_days)
+        .select("*", F.posexplode(F.reverse(F.slice(path, 1, horizon))).alias("index", "yhat"))
+        .select(*SERIES, step.alias("step"), F.date_add("last_date", step).alias("forecast_date"), "yhat")
     )
 
 

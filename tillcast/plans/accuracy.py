@@ -16,7 +16,7 @@ def _forecasts_and_sales(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame
 def forecast_accuracy_by_series(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure how far each series' forecasts were from its sales, to find the series that need a better model.
 
-    A day is judged by the last forecast made before it began. A positive ``bias`` means that too much was forecast.
+    A day is scored on the last forecast made before it began. A positive ``bias`` means that too much was forecast.
     """
     return accuracy.by_series(*_forecasts_and_sales(spark, inputs))
 
@@ -40,7 +40,7 @@ def forecast_skill_by_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def sales_outside_bounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the days that surprised their forecast, as leads for stock-outs, events and keying errors.
 
-    A day is judged by the last forecast made before it began. ``excess`` is its distance above or below the bounds.
+    A day is scored on the last forecast made before it began. ``excess`` is its distance above or below the bounds.
     """
     return accuracy.outside_bounds(*_forecasts_and_sales(spark, inputs))
 

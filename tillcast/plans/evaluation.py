@@ -14,6 +14,7 @@ from tillcast.operators.boosting import DEFAULT_BOOSTING, BoostingSettings
 from tillcast.operators.features import WINDOW_DAYS, with_window_features
 from tillcast.operators.fitting import histories
 from tillcast.operators.sales import condensed_reports, trailing_window, winning_reports
+from tillcast.operators.skew import spread
 from tillcast.plans.readers import read_series_days
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.session import run_together
@@ -130,7 +131,8 @@ def boosted_demand_model(
     model, path = train_boosted(warehouse, run_id, winning_reports(reports.where(F.col("date") <= cutoff)), settings)
 
     recent = winning_reports(trailing_window(reports, as_of, test_days + WINDOW_DAYS))
-    predictions = boosting.predict(model, with_window_features(recent).where(F.col("date") > cutoff)).select(
+    tested = spread(with_window_features(recent).where(F.col("date") > cutoff))
+    predictions = boosting.predict(model, tested).select(
         *SALES_KEY, "sales", F.col("demand_lag_7").cast("bigint"), "predicted"
     )
     stored = warehouse.save_report("boosted_predictions", run_id, predictions)

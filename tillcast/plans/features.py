@@ -73,7 +73,7 @@ def feature_backfill(
     """Update the stored lag and rolling features for the sales loaded from ``since`` on, and return the changed rows.
 
     The stored table is taken to cover everything loaded before; the first run builds it that way. After that, only the
-    newly loaded sales and the months within a week of them are read, and only changed months are rewritten.
+    newly loaded sales and the periods within a week of them are read, and only changed periods are rewritten.
     """
     sales = read_table(spark, inputs, "raw_sales_data")
     newly_loaded = F.col("processing_timestamp") >= timestamp(since)

@@ -173,8 +173,8 @@ def batch_prediction_run(
 ) -> DataFrame:
     """Forecast every series with enough history from saved models, and append the rows.
 
-    The models are those of the input table, or of a ``training_run`` in the warehouse. The clock defaults to the start
-    of the current hour.
+    The models are those of the input table, or of a ``training_run`` in the warehouse, given by its id or as "latest".
+    A series needs 90 reports and a usable model. The clock defaults to the start of the current hour.
     """
     warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
     sales = read_table(spark, inputs, "raw_sales_data")

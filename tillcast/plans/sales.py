@@ -60,7 +60,7 @@ def sales_feed_rejects(spark: SparkSession, inputs: Inputs, *, warehouse: Wareho
 
 
 def sales_history_upsert(spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the feed into the history of sales days, rewriting only the months that it touches.
+    """Merge the feed into the history of sales days, rewriting only the periods that it touches.
 
     The first run seeds the history from the sales table. The result is the merged table, with what this merge did to
     each row: ``inserted``, ``updated`` or ``kept``.

@@ -21,6 +21,7 @@ from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
 STATUSES = ("fitted", "unconverged", "short", "failed")
+WEEKLY = "training"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,9 @@ class TrainingRun:
 
     @classmethod
     def load(cls, warehouse: Warehouse, run_id: str) -> TrainingRun:
-        """The handle of an earlier run, with the settings that it logged."""
+        """The handle of an earlier run, with its logged settings. "latest" is the last day's finished weekly run."""
+        if run_id == "latest":
+            run_id = max((run for run in warehouse.finished_runs() if run.startswith(f"{WEEKLY}-")), default=run_id)
         entry = warehouse.run_log.read([run_id]).first()
         if entry is None:
             raise LookupError(f"no finished run {run_id} in {warehouse.root.path}")
@@ -98,7 +101,7 @@ def train_weekly(
     warehouse: Warehouse, sales: DataFrame, as_of: date, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> TrainingRun:
     """The weekly training for ``as_of``. Returns the run's handle; running it again replaces only its own models."""
-    return train_on_window(TrainingRun(warehouse, run_name("training", as_of), settings), sales, as_of)
+    return train_on_window(TrainingRun(warehouse, run_name(WEEKLY, as_of), settings), sales, as_of)
 
 
 def weekly_training_run(

@@ -55,6 +55,7 @@ class SnapshotTable:
         self._seen: _Snapshot | None = None
 
     def exists(self) -> bool:
+        """Whether the table has been created or written."""
         return self._current().version > 0
 
     def create(self) -> None:
@@ -94,8 +95,9 @@ class SnapshotTable:
 
     def put(self, part: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of one named part, and return them as stored."""
-        current = self._current()
         name = self._write_folder(rows)
+        # Looked up only now, the snapshot includes any part that another job has put in the meantime.
+        current = self._current()
         self._commit(current, current.parts | {part: name})
         return self.folder.spark.read.schema(self.schema or rows.schema).parquet(f"{self.folder.path}/{name}")
 

@@ -74,18 +74,18 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Track each store's daily forecast error as sales arrive.
 
-    The totals of a touched week are rebuilt from its current sales days, so a corrected value leaves no trace.
+    The totals of a touched period are rebuilt from its current sales days, so a corrected value leaves no trace.
     """
     warehouse = warehouse or Warehouse(spark)
     scored_days = warehouse.dated_table("scored_sales_days", SCORED_DAYS, "date")
     errors = warehouse.dated_table("forecast_errors", FORECAST_ERRORS, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Only the forecasts for the batch's range of dates are read.
+        # Only the forecasts from the batch's first date on are read.
         since = batch.agg(F.min("date")).scalar()
         forecasts = read_table(spark, inputs, "forecasts").where(F.col("forecast_date") >= since)
-        weeks = scored_days.merge(accuracy.scored_days(forecasts, batch).select(SCORED_DAYS.names), _newest_reports)
-        errors.merge(accuracy.store_day_errors(scored_days.read(weeks)), overwrite_parts)
+        periods = scored_days.merge(accuracy.scored_days(forecasts, batch).select(SCORED_DAYS.names), _newest_reports)
+        errors.merge(accuracy.store_day_errors(scored_days.read(periods)), overwrite_parts)
 
     sales = read_stream(spark, inputs, "raw_sales_data", pace.max_files)
     run_stream(sales, apply_batch, warehouse, "forecast_errors", pace)
@@ -109,9 +109,9 @@ def stream_sales_quality(
 
     def apply_batch(updated: DataFrame, batch_id: int) -> None:
         # The merge reads the batch twice, and every read of it would otherwise update Spark's state again.
-        months = tallies.merge(updated.persist(), furthest)
+        periods = tallies.merge(updated.persist(), furthest)
         updated.unpersist()
-        report.merge(quality.load_report(tallies.read(months)), upsert_by(["load_date"]))
+        report.merge(quality.load_report(tallies.read(periods)), upsert_by(["load_date"]))
 
     run_stream(running, apply_batch, warehouse, "load_quality", pace)
     return report.read()
