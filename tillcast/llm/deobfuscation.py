@@ -33,7 +33,8 @@ _SIGNS = {"plus": "+", "dash": "-"} | dict.fromkeys(_DOT_NAMES.split("|"), ".")
 
 _MAY_BE_HOMOGLYPH = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _BRACKETED = re.compile(rf"[\[({{<] ?(?:({_AT_NAMES}|@)|{_DOT_NAMES}|\.) ?[\])}}>] {{0,3}}")
-_SPOKEN_DOT = re.compile(rf" (?:{_DOT_NAMES}|\.) ")
+# Between words, "point" is far more often itself than a dot.
+_SPOKEN_DOT = re.compile(r" (?:dot|punkt|punto|\.) ")
 _DOMAIN = re.compile(rf"(?: (?:{_AT_NAMES}|@) |@)(?=([a-z0-9-]++(?:(?:{_SPOKEN_DOT.pattern}|\.)[a-z0-9-]++)++))")
 _SPOKEN_NAME_PART = re.compile(rf"(?<=[a-z0-9])({_SPOKEN_DOT.pattern})[a-z0-9._%+-]+$")
 
