@@ -51,6 +51,7 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in slice_ranges(sizes_of(batch[column]), limit):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -70,9 +71,12 @@ def arrow_type(spark_type: str) -> pa.DataType:
 def slice_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands slices of its arguments to ``kernel`` as Arrow arrays."""
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        ranges = slice_ranges(sum(sizes_of(column) for column in columns))
-        return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in ranges])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slice_ranges(sum(sizes_of(column) for column in columns)):
+                yield kernel(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, returns)
 
