@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Piece, PieceModel
-from tillcast.llm.texts import cut_bytes, cut_lists, flat_bytes, offsets_of, share, slice_function, whole_text
+from tillcast.llm.texts import (
+    cut_bytes,
+    cut_lists,
+    flat_bytes,
+    offsets_of,
+    share,
+    slice_function,
+    whole_text,
+    with_fields,
+)
 from tillcast.llm.token_cache import ID_TYPE, WordEncoder, read_tokenizer_file
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -40,29 +49,33 @@ _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 Arc = tuple[str, bytes, float]
 
 
-def with_piece_ids(docs: DataFrame, model_path: str | None = None, output: str = "ids") -> DataFrame:
-    """The documents with the ids of their text, without begin and end marks. An empty or null text has none."""
-    spark = docs.sparkSession
-    model = PieceModel.parse(read_tokenizer_file(spark, model_path, MODEL_FILE))
-    shared = share(spark, PieceEncoder(model))
+def with_piece_ids(docs: DataFrame, model_path: str | None = None, decode: bool = False) -> DataFrame:
+    """The documents with the ``ids`` of their text, without begin and end marks. An empty or null text has none.
+
+    With ``decode``, the same pass also adds the ``decoded`` text of those ids.
+    """
+    model = PieceModel.parse(read_tokenizer_file(docs.sparkSession, model_path, MODEL_FILE))
+    shared = share(docs.sparkSession, (PieceEncoder(model), PieceDecoder(model)))
+    outputs = {"ids": "array<int>", "decoded": "string"} if decode else {"ids": "array<int>"}
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = shared.value.encode(texts)
-        return cut_lists(ids.astype(np.int32), offsets)
+        encoder, decoder = shared.value
+        ids, offsets = encoder.encode(texts)
+        lists = cut_lists(ids.astype(np.int32), offsets)
+        return pa.StructArray.from_arrays([lists, decoder.decode(lists)] if decode else [lists], list(outputs))
 
-    return docs.withColumn(output, slice_function(encode, "array<int>")(whole_text()))
+    coded = slice_function(encode, ", ".join(f"{name} {kind}" for name, kind in outputs.items()))(whole_text())
+    return with_fields(docs, coded, *outputs)
 
 
-def with_decoded_text(
-    rows: DataFrame, model_path: str | None = None, ids: str = "ids", output: str = "decoded"
-) -> DataFrame:
-    """The rows with the text that their ids spell. Encoding loses only a literal U+2581, which comes back as a space.
+def with_decoded_text(rows: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The rows with the ``decoded`` text of their ``ids``. A literal U+2581 in the source comes back as a space.
 
     A null list is the empty text, and control ids spell nothing. A null id or one outside the vocabulary reads as the
     unknown piece, and each byte that is not part of a UTF-8 character as U+FFFD.
     """
     decoder = PieceDecoder(PieceModel.parse(read_tokenizer_file(rows.sparkSession, model_path, MODEL_FILE)))
-    return rows.withColumn(output, slice_function(decoder.decode, "string")(F.coalesce(ids, F.array())))
+    return rows.withColumn("decoded", slice_function(decoder.decode, "string")(F.coalesce("ids", F.array())))
 
 
 class PieceEncoder(WordEncoder):

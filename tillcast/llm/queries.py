@@ -10,7 +10,7 @@ from tillcast.llm import pii, secret_scan, spans
 from tillcast.llm.exact_dedup import find_exact_copies
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.packing import cut_examples, expected_pieces, with_placements
-from tillcast.llm.piece_transducer import with_decoded_text, with_piece_ids
+from tillcast.llm.piece_transducer import with_piece_ids
 from tillcast.llm.sharding import document_size, with_shards
 from tillcast.llm.simhash import find_near_copies
 from tillcast.llm.texts import whole_text
@@ -44,7 +44,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
-    coded = with_decoded_text(with_piece_ids(read_table(spark, folder, "documents")))
+    coded = with_piece_ids(read_table(spark, folder, "documents"), decode=True)
     return coded.select(
         "doc_id",
         "ids",
