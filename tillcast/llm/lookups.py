@@ -11,7 +11,7 @@ from tillcast.sources.locations import materialize, unique_name
 # Tables of fixed-width keys are broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_KEYS = 500_000
 
-# Once this many of the most frequent keys are set aside, no other key can hold more than 1 / CROWDED_KEYS of the rows.
+# A key is crowded if it holds more than 1 / CROWDED_KEYS of the rows, so there are fewer than this many such keys.
 CROWDED_KEYS = 10_000
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
@@ -38,6 +38,13 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
+def hash_sample(rows: DataFrame, key: Column, at_most: int) -> DataFrame:
+    """The ``at_most`` rows whose keys have the smallest hashes. Only about twice as many are ever sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1)
+    likely = rows.where(draw / 2.0**63 <= (2 * at_most + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(at_most)
+
+
 def select_documents(docs: DataFrame, keys: DataFrame, at_most: int, how: str = "left_semi") -> DataFrame:
     """The documents whose ``document_key`` is (or for ``left_anti``, is not) among ``at_most`` keys."""
     name = unique_name("key")
@@ -47,10 +54,11 @@ def select_documents(docs: DataFrame, keys: DataFrame, at_most: int, how: str =
 def attach(rows: DataFrame, facts: DataFrame, keys: list[str], frequency: str) -> DataFrame:
     """Join each row to the one row of ``facts`` for its key, where ``frequency`` tells how many rows have that key.
 
-    The facts of the most frequent keys are broadcast, so those keys' rows stay spread over the tasks that read them.
+    The facts of crowded keys are broadcast, so those keys' rows stay spread over the tasks that read them.
     Both tables are read more than once, and should be stored ones.
     """
-    crowded = F.broadcast(facts.where(F.col(frequency) > 1).orderBy(F.desc(frequency), *keys).limit(CROWDED_KEYS))
+    fair_share = (facts.agg(F.sum(frequency)).first()[0] or 0) // CROWDED_KEYS
+    crowded = F.broadcast(facts.where(F.col(frequency) > max(fair_share, 1)))
     others = rows.join(crowded, keys, "left_anti").join(facts, keys)
     return rows.join(crowded, keys).unionByName(others)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.lexicon import Folder, Matcher
-from tillcast.llm.lookups import broadcast_if_few
+from tillcast.llm.lookups import broadcast_if_few, hash_sample
 from tillcast.llm.texts import row_function, share, whole_text, with_fields
 from tillcast.sources.locations import materialize
 
@@ -132,7 +132,7 @@ def _strength(evidence: Column, words: Column) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(at_most)
+    chosen = hash_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), F.col("doc_id"), at_most)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_few(chosen, at_most), "doc_id")
     return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
 
