@@ -7,11 +7,14 @@ is reported when its log-likelihood ratio favours the random class, both per cha
 import re
 import string
 from dataclasses import dataclass
+from importlib import import_module
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.lookups import document_key, hash_sample
 from tillcast.llm.spans import SPANS_TYPE, Span, uncovered
 from tillcast.llm.texts import offsets_of, row_function, whole_text, with_fields
 
@@ -21,15 +24,23 @@ KINDS = ("assign", "access", "hex", "random")
 MIN_ASSIGNED_LENGTH = 6
 MIN_CANDIDATE_LENGTH = 16
 
+# This share of a model knows only the kinds of characters, so that a word of another language does not look random.
+SHAPE_SHARE = 0.1
+
+# Modules whose names serve as examples of real identifiers.
+STANDARD_MODULES = """argparse ast builtins calendar configparser datetime decimal email.message http.client inspect
+ipaddress json logging pathlib random tarfile threading typing unittest urllib.request xml.dom.minidom zipfile""".split()
+
 _ASSIGNMENT = re.compile(
     r"""(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
 )
-_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f][0-9a-f]{23,}")}
+_KEY_PATTERNS = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f][0-9a-f]{23,}")}
 _CANDIDATE = re.compile(f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_LENGTH},}}={{0,2}}")
 
 # The characters that the models tell apart. The first stands for the start of a string and for any other character.
 _ALPHABET = " " + string.ascii_letters + string.digits + "+/_-="
 _SYMBOLS = np.array([max(_ALPHABET.find(chr(byte)), 0) for byte in range(256)], np.uint8)
+_SHAPE_OF = np.array([char.islower() + 2 * char.isupper() + 3 * char.isdigit() for char in _ALPHABET])
 
 
 @dataclass(frozen=True)
@@ -73,7 +84,7 @@ def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 def rule_spans(text: str) -> list[Span]:
     """Assignments to a name such as ``password`` (name included), access key ids, and long hexadecimal strings."""
-    matches = {kind: shape.finditer(text) for kind, shape in _SHAPES.items()}
+    matches = {kind: pattern.finditer(text) for kind, pattern in _KEY_PATTERNS.items()}
     matches["assign"] = (match for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= MIN_ASSIGNED_LENGTH)
     return _in_order([(kind, *match.span()) for kind, found in matches.items() for match in found])
 
@@ -92,24 +103,33 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     symbols = _symbols("".join(table["triple"].to_pylist())).reshape(-1, 3)
     counts[table["label"].to_numpy(), *symbols.T] = table["count"].to_numpy()
     ordinary, random = counts
-    ratios = np.log2(_probabilities(random) / _probabilities(ordinary)) * (ordinary.any() and random.any())
+    ratios = np.log2(_markov_model(random) / _markov_model(ordinary)) * (ordinary.any() and random.any())
     return SecretModel(ratios.astype(np.float32))
 
 
 def corpus_samples(docs: DataFrame, max_documents: int = 2000, max_samples: int = 30_000) -> DataFrame:
-    """Labelled samples for a corpus that has none: up to ``max_samples`` of each class, from about ``max_documents``.
+    """Labelled samples for a corpus that has none: up to ``max_samples`` of each class, from ``max_documents``.
 
-    Ordinary identifiers are the corpus' own words, alone and joined in the styles of programmers. Random strings are
-    digests of them in the alphabets that keys are written in. Documents and words are chosen by hash.
+    Ordinary identifiers are the corpus' own words and those of Python's standard names, joined in the styles of
+    programmers. Random strings are digests of them in the alphabets that keys are written in. All choices go by hash.
     """
-    every = max(1, -(-docs.count() // max_documents))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
+    chosen = hash_sample(docs.select("doc_id", "text"), document_key(), max_documents)
     runs = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"(?U)\b[a-z]{1,40}(?: [a-z]{1,40}){0,2}\b"), 0)
-    phrases = chosen.select(F.explode(runs).alias("phrase")).distinct().orderBy(F.xxhash64("phrase")).limit(max_samples)
+    names = pa.table({"phrase": _standard_names()})[: max_samples // 2]
+    words = chosen.select(F.explode(runs).alias("phrase")).distinct().orderBy(F.xxhash64("phrase"))
+    phrases = words.limit(max_samples - len(names)).union(docs.sparkSession.createDataFrame(names))
     pair = [F.lit(False), _identifier(F.col("phrase")), F.lit(True), _random_string(F.col("phrase"))]
     return phrases.select(F.stack(F.lit(2), *pair).alias("is_random", "value"))
 
 
+def _standard_names() -> list[str]:
+    """The names that ``STANDARD_MODULES`` and their classes define, as lower-case words with spaces between."""
+    modules = [import_module(name) for name in STANDARD_MODULES]
+    owners = [*modules, *(value for module in modules for value in vars(module).values() if isinstance(value, type))]
+    words = (re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name) for owner in owners for name in vars(owner))
+    return sorted({" ".join(parts).lower() for parts in words if len(parts) > 1})
+
+
 def _identifier(phrase: Column) -> Column:
     snake, pascal = F.translate(phrase, " ", "_"), F.translate(F.initcap(phrase), " ", "")
     camel = F.concat(F.left(phrase, F.lit(1)), F.substr(pascal, F.lit(2)))
@@ -134,6 +154,14 @@ def _one_of(draw: Column, *options: Column) -> Column:
     return F.array(*options)[F.pmod(draw, F.lit(len(options)))]
 
 
+def _markov_model(counts: np.ndarray) -> np.ndarray:
+    """P(c | a b), blended with the same model over kinds: small letter, capital, digit and sign."""
+    members = np.eye(_SHAPE_OF.max() + 1)[_SHAPE_OF]
+    shapes = _probabilities(np.einsum("abc,ax,by,cz->xyz", counts, members, members, members, optimize=True))
+    by_shape = (shapes / members.sum(axis=0))[np.ix_(_SHAPE_OF, _SHAPE_OF, _SHAPE_OF)]
+    return (1 - SHAPE_SHARE) * _probabilities(counts) + SHAPE_SHARE * by_shape
+
+
 def _probabilities(counts: np.ndarray) -> np.ndarray:
     """P(last character | those before), by Witten-Bell interpolation down to equal chances."""
     shorter = _probabilities(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
