@@ -52,7 +52,8 @@ def test_a_sealed_snapshot_screens_later_batches(spark, tmp_path, monkeypatch):
 
 
 def test_one_of_several_tying_rows_stays_with_all_its_columns(spark):
-    rows = [(7, "a", "z", {"x": 1}), (7, "a", "y", None), (3, "A", "x", None), (None, None, "w", None), (None, "", "v", None)]
+    rows = [(7, "a", "z", {"x": 1}), (7, "a", "y", None), (3, "A", "x", None)]
+    rows += [(None, None, "w", None), (None, "", "v", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key string, row map<string, int>")
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes

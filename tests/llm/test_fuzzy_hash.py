@@ -24,9 +24,10 @@ def test_edit_distance_matches_the_full_table(left, right):
 @pytest.mark.parametrize("words", [150, 20_000])
 def test_likeness_follows_the_share_that_is_left_of_a_text(spark, words):
     text, other = prose(1, words), prose(2, words)
-    revisions = [text, "A new opening. " + text, text[:-3] + "END", text[: len(text) // 2] + other[len(text) // 2 :], other]
-    rows = spark.createDataFrame([(number, text, revision) for number, revision in enumerate(revisions)], ["doc_id", "text", "new"])
-    same, shifted, ending, half, unrelated = (near for _, near in rows_of(with_likeness(rows, "new"), "doc_id", "near_new"))
+    middle = len(text) // 2
+    revisions = [text, "A new opening. " + text, text[:-3] + "END", text[:middle] + other[middle:], other]
+    rows = numbered(spark, revisions).withColumn("old", F.lit(text))
+    _, (same, shifted, ending, half, unrelated) = zip(*rows_of(with_likeness(rows, "old"), "doc_id", "near_old"))
     assert same == 1 and shifted > 0.9 and ending > 0.9 and 0.35 < half < 0.75 and unrelated == 0
 
 
@@ -43,6 +44,6 @@ def test_repetitive_texts_have_short_fingerprints_that_cover_their_ends(spark):
 
 
 def test_odd_rows_have_one_fingerprint_for_each_text(spark):
-    found = {(text or "", value) for text, value in rows_of(with_fingerprints(documents(spark, odd_rows())), "text", "fingerprint")}
+    found = {(row.text or "", row.fingerprint) for row in with_fingerprints(documents(spark, odd_rows())).collect()}
     assert len(found) == len({text or "" for _, text in odd_rows()}) and ("", "3::") in found
     assert with_fingerprints(documents(spark, [])).collect() == []

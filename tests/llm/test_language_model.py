@@ -15,8 +15,13 @@ from tillcast.llm.queries import language_model_scores
 from tillcast.llm.words import count_words, unigram_scores
 
 
+def is_held_out(number):
+    return number is not None and crc32(str(number).encode()) % 7 == 2
+
+
 def add_one(tokens, counts):
-    return sum(log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) * n for token, n in Counter(tokens).items())
+    total = counts.total() + len(counts) + 1
+    return sum(log10((counts[token] + 1) / total) for token in tokens)
 
 
 def quantised_scores(training, texts, smoothing):
@@ -51,10 +56,10 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
 
 
 def test_the_baseline_is_exact(spark, corpus):
-    rows = [(number, crc32(str(number).encode()) % 7 == 2, [*words_of(text), ""]) for number, text in read_rows(corpus)]
-    counts = Counter(token for number, held, tokens in rows if number is None or not held for token in tokens)
+    rows = [(number, is_held_out(number), [*words_of(text), ""]) for number, text in read_rows(corpus)]
+    counts = Counter(token for _, held, tokens in rows if not held for token in tokens)
     expected = in_order(
-        (number, held and number is not None, len(tokens), sum(token in counts for token in tokens), add_one(tokens, counts))
+        (number, held, len(tokens), sum(token in counts for token in tokens), add_one(tokens, counts))
         for number, held, tokens in rows
     )
     found = rows_of(language_model_scores(spark, corpus))

@@ -21,7 +21,7 @@ from tillcast.llm.packing import TOKENIZER_FILE, Limits, assemble_sequences, pac
 from tillcast.llm.queries import packed_pieces
 from tillcast.llm.texts import cut_lists
 
-FRAGMENTS = [*"as'  \n\t.!1é漢😀\x1c\x85\xa0 　", "'re", "the", "   ", "<|endoftext|>", "2025"]
+FRAGMENTS = [*"as'  \n\t.!1é漢😀\x1c\x85\xa0 \u3000", "'re", "the", "   ", "<|endoftext|>", "2025"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4)
 
 
@@ -74,9 +74,11 @@ def test_complementary_examples_are_put_together():
 def test_instruction_data_meets_all_three_limits_and_masks_its_prompts(spark, monkeypatch):
     monkeypatch.setattr(packing, "POOL_PIECES", 40)
     # The exchanges are made up for this test.
-    rows = [(number, prose(number, number % 40), prose(-number, number % 7 * 4)) for number in range(90)] + [(90, None, None)]
+    rows = [(number, prose(number, number % 40), prose(-number, number % 7 * 4)) for number in range(90)]
+    rows.append((90, None, None))
     limits, ids_of = Limits(tokens=96, segments=3, loss_tokens=40), library()
-    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, question string, text string"), limits, "question")
+    examples = spark.createDataFrame(rows, "doc_id long, question string, text string")
+    pieces = pack_documents(examples, limits, prompt="question")
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, limits).collect()}
     for row in sequences.values():
         assert len(row.input_ids) == len(row.segment_ids) == len(row.loss_mask) in (96, row.n_tokens)
@@ -84,9 +86,11 @@ def test_instruction_data_meets_all_three_limits_and_masks_its_prompts(spark, mo
 
     rebuilt = defaultdict(list)
     for number, _, length, sequence, offset in rows_of(pieces, "doc_id", "start", "length", "sequence_id", "offset"):
-        rebuilt[number] += list(zip(sequences[sequence].input_ids, sequences[sequence].loss_mask))[offset : offset + length]
+        tokens = list(zip(sequences[sequence].input_ids, sequences[sequence].loss_mask))
+        rebuilt[number] += tokens[offset : offset + length]
     for number, question, answer in rows:
-        assert rebuilt[number] == [(id_, False) for id_ in ids_of(question)] + [(id_, True) for id_ in [*ids_of(answer), 1]]
+        parts = {False: ids_of(question), True: [*ids_of(answer), 1]}
+        assert rebuilt[number] == [(token, bears_loss) for bears_loss, ids in parts.items() for token in ids]
 
 
 def test_the_layout_does_not_depend_on_partitioning(spark):

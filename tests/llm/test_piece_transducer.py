@@ -55,7 +55,8 @@ def test_the_shortest_path_is_the_librarys_encoding(coders, texts):
 @given(lists=st.lists(st.lists(st.integers(0, 266) | st.integers(257, 266), max_size=8), min_size=1, max_size=4))
 def test_any_ids_decode_as_in_the_library(coders, lists):
     _, decoder, library = coders
-    assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) or "" for ids in lists]
+    decoded = decoder.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) or "" for ids in lists]
 
 
 def test_every_document_is_encoded_exactly_and_comes_back(spark, corpus):

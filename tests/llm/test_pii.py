@@ -29,7 +29,7 @@ RULES = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 PLAIN = [*"@@..  -+_()é😀", "a", "b.c", "1", ".1", ".25", "0256", "00001", "4111 1111", "11111111", "+49 30"]
-DISGUISES = [" at ", " AT ", " dot ", "[at]", " (dot) ", "one", " Two", " five ", "plus ", "​", "＠", "１", "о", "İ", " . "]
+DISGUISES = [*"\u200b＠１оİ", " at ", " AT ", " dot ", "[at]", " (dot) ", "one", " Two", " five ", "plus ", " . "]
 
 
 def expected_spans(text):
@@ -63,7 +63,7 @@ def test_deobfuscation_only_adds_spans_and_they_lie_in_the_source(text):
         ("email", "ann dot lee at example DOT org"),
         ("email", "ann AT example.org"),
         ("email", "ann @ example . org"),
-        ("email", "аnn＠exa​mple．оrg"),
+        ("email", "аnn＠exa\u200bmple．оrg"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
@@ -74,20 +74,20 @@ def test_deobfuscation_only_adds_spans_and_they_lie_in_the_source(text):
     ],
 )
 def test_disguised_data_maps_back_to_its_source_characters(kind, disguised):
-    opening = "İ😀­ (dot) one two three four; then "
+    opening = "İ😀\u00ad (dot) one two three four; then "
     plain, spans = personal_spans(f"{opening}{disguised}; done")
     assert (plain, spans) == ([], [(kind, len(opening), len(opening) + len(disguised))])
 
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.org", "one or two at the dot", "we met at one point in time", "version 1.2.3", "one two three four"],
+    ["look at example.org", "one or two at the dot", "we met at one point in time", "v1.2.3", "one two three four"],
 )
 def test_ordinary_sentences_hold_nothing(text):
     assert personal_spans(text) == ([], [])
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1 ", "+1", "one ", "a dot ", "a at ", "a at b dot ", " ", "[at]", "о"])
+@pytest.mark.parametrize("unit", [*"a1 о", "a@", "1 ", "+1", "one ", "a dot ", "a at ", "a at b dot ", "[at]"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     personal_spans(unit * 30_000 + " at x.y")
@@ -95,7 +95,8 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_redaction_replaces_overlaps_once_and_updates_the_length(spark):
-    rows = [(1, "mail +49301234567@example.org or bo [at] example [dot] org.", 59), (2, "clean", 99), (3, None, None), (4, "", 0)]
+    personal = "mail +49301234567@example.org or bo [at] example [dot] org."
+    rows = [(1, personal, len(personal)), (2, "clean", 99), (3, None, None), (4, "", 0)]
     redacted = redact_personal_data(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
     assert rows_of(redacted) == [(1, "mail [EMAIL] or [EMAIL].", 24), *rows[1:]]
 

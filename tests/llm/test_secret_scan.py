@@ -47,7 +47,9 @@ def test_the_rules_find_what_their_patterns_state(text):
     assert rule_spans(text) == expected_spans(text)
 
 
-@pytest.mark.parametrize("letters", [string.ascii_letters + "+/", string.ascii_lowercase, string.ascii_uppercase, "ABCDEF"])
+@pytest.mark.parametrize(
+    "letters", [string.ascii_letters + "+/", string.ascii_lowercase, string.ascii_uppercase, "ABCDEF"]
+)
 def test_unseen_random_strings_are_found(model, letters):
     draw = random.Random(0)
     keys = ["".join(draw.choices(letters + string.digits, k=draw.randint(24, 48))) for _ in range(300)]

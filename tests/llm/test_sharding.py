@@ -64,7 +64,8 @@ def test_every_document_is_placed_without_python(spark, corpus, capsys):
     result = balanced_shards(spark, corpus)
     rows = rows_of(result)
     texts = [(number, (text or "").encode()) for number, text in read_rows(corpus)]
-    assert [row[:4] for row in rows] == in_order((number, len(data) + 8, crc32(data), "bytes") for number, data in texts)
+    expected = in_order((number, len(data) + 8, crc32(data), "bytes") for number, data in texts)
+    assert [row[:4] for row in rows] == expected
     assert len({(row[2], row[4]) for row in rows}) == len({data for _, data in texts})
     assert all(0 <= row[4] < 24 and row[6] is None for row in rows)
     assert_gapless(row[4:6] for row in rows)

@@ -52,11 +52,13 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, monkeypatch, max_dista
     values |= {centres[0] ^ mask_of(draw.sample(range(0, 64, 5), 3)) for _ in range(400)}
     rows = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     stars = connected_components(hamming_links(rows, max_distance, bucket_size=16))
-    assert dict(rows_of(stars)) == {node: root for node, root in smallest_reachable(values, max_distance).items() if node != root}
+    roots = smallest_reachable(values, max_distance)
+    assert dict(rows_of(stars)) == {node: root for node, root in roots.items() if node != root}
 
 
 def test_thresholds_are_the_cheapest_that_add_up():
-    costs = [np.pad(np.random.default_rng(seed).exponential(size=(50, 5)).cumsum(1), ((0, 0), (1, 0))) for seed in range(3)]
+    steps = np.random.default_rng(0).exponential(size=(3, 50, 5))
+    costs = [np.pad(partition.cumsum(axis=1), ((0, 0), (1, 0))) for partition in steps]
     valid = [choice for choice in product(range(-1, 5), repeat=3) if sum(choice) == 4 - 3 + 1]
     for row, chosen in enumerate(allocate_thresholds(costs).T.tolist()):
         assert tuple(chosen) == min(valid, key=lambda choice: sum(cost[row, t + 1] for cost, t in zip(costs, choice)))

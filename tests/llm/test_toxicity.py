@@ -16,7 +16,7 @@ TERMS = ["idiot", "loser", "trash", "shut up"]
     [
         ("You IDIOT! Idiot, idiot.", ["idiot"] * 3),
         ("1d10t l0$3r 1oser tr@5h id!ot", ["idiot", "loser", "loser", "trash", "idiot"]),
-        ("іdіοt ＬＯＳＥＲ tra​sh 𝐢𝐝𝐢𝐨𝐭", ["idiot", "loser", "trash", "idiot"]),
+        ("іdіοt ＬＯＳＥＲ tra\u200bsh 𝐢𝐝𝐢𝐨𝐭", ["idiot", "loser", "trash", "idiot"]),
         ("shut \n- up", ["shut up"]),
         ("idiotic closer trashy", []),
         ("take out the trash, you trash, into the tr4sh can", ["trash"]),
@@ -39,7 +39,8 @@ def test_scores_rise_with_weight_and_fall_with_length(spark):
 
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, larger_sample, tmp_path):
-    labels, result = dict(read_rows(larger_sample, "labels", LABELS.names)), rows_of(toxicity_scores(spark, larger_sample))
+    labels = dict(read_rows(larger_sample, "labels", LABELS.names))
+    result = rows_of(toxicity_scores(spark, larger_sample))
     held_out = {number: predicted for number, held, _, predicted, *_ in result if held and number in labels}
     caught = sum(predicted and labels[number] for number, predicted in held_out.items())
     assert caught >= 0.9 * sum(held_out.values()) and caught >= 0.7 * sum(labels[number] for number in held_out)

@@ -108,7 +108,7 @@ class Snapshot(Batch):
         return digests.groupBy("lane").cogroup(copies.groupBy("lane")).applyInArrow(passing, "digest long")
 
     def matches(self, batch: Batch) -> DataFrame:
-        """One row for each text that is both in the batch and here, with its group there (``new``) and here (``old``)."""
+        """One row for each text that is both in the batch and here, with its ``new`` group and its ``old`` one."""
         positives, count = counted(self.screen(batch), "positives")
 
         def bucketed(side: Batch, name: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def into_blocks(batches: Batches) -> Batches:
         for batch in sliced(batches):
             columns = (batch["key"], *(values.view(np.int64) for values in _hashed_tokens(batch["text"])))
-            yield pa.record_batch([cut_lists(values, [0, len(values)]) for values in columns], ["texts", "tokens", "at"])
+            yield pa.record_batch([cut_lists(part, [0, len(part)]) for part in columns], ["texts", "tokens", "at"])
 
     def ask(batches: Batches) -> Batches:
         for block in sliced(batches, "tokens", limit=1):
@@ -204,7 +204,8 @@ def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordB
     shard = shard_of(keys, shards)
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     offsets = _run_offsets(shard[order])
-    lists = {name: cut_lists(column[order], offsets) for name, column in {"keys": keys.view(np.int64), **values}.items()}
+    columns = {"keys": keys.view(np.int64), **values}
+    lists = {name: cut_lists(column[order], offsets) for name, column in columns.items()}
     return pa.record_batch({"shard": shard[order[offsets[:-1]]], **lists})
 
 

@@ -15,6 +15,7 @@ from tillcast.llm.homoglyphs import plain_form
 SUBSTITUTIONS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s"}
 
 _UNSEEN, _INVISIBLE, _SPACE = 0, 1, ord(" ")
+_LOOSE_ACCENTS = range(0x300, 0x370)
 _BANG_INSIDE_WORD = re.compile(r"!(?<=\w!)(?=[a-z0-9])")
 
 
@@ -87,6 +88,6 @@ def _fold(char: str) -> int:
     forms = [plain_form(form).lower() for form in (char.lower()[0], char.upper(), char) if len(form) == 1]
     plain = next((form for form in forms if form.isascii()), forms[0])[0]
     plain = SUBSTITUTIONS.get(plain, plain)
-    if "̀" <= plain <= "ͯ":
+    if ord(plain) in _LOOSE_ACCENTS:
         return _INVISIBLE
     return ord(plain) if unicodedata.category(plain)[0] in "LMN" else _SPACE

@@ -44,7 +44,7 @@ class PieceModel:
             "spaces at the end of pieces": trainer.get(24),
             "a character map": normaliser.get(2),
             "unescaped spaces": not normaliser.get(5, True),
-            "user-defined or unused pieces": any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces),
+            "user-defined or unused pieces": {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE},
         }
         if found := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"models with {' or '.join(found)} are not supported")

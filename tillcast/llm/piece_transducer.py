@@ -43,7 +43,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 FALLBACK_PENALTY = 10.0
 
 _CACHED_PAIRS = 200_000
-_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 # What an arc reads, the bytes of the ids that it writes, and its weight.
 Arc = tuple[str, bytes, float]

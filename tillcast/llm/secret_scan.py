@@ -29,7 +29,7 @@ SHAPE_SHARE = 0.1
 
 # Modules whose names serve as examples of real identifiers.
 STANDARD_MODULES = """argparse ast builtins calendar configparser datetime decimal email.message http.client inspect
-ipaddress json logging pathlib random tarfile threading typing unittest urllib.request xml.dom.minidom zipfile""".split()
+ipaddress json logging pathlib random tarfile threading typing unittest urllib.request xml.dom.minidom""".split()
 
 _ASSIGNMENT = re.compile(
     r"""(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A

@@ -43,7 +43,9 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return row_function(fingerprint, "long")(text.cast("binary"))
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint``, ``component_id``, ``component_size``, ``kept`` and its ``key``.
 
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits reach, and null only if all those
@@ -73,6 +75,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     )
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """One document of each group of near copies: the one that ``find_near_copies`` keeps."""
     return keep_documents(docs, find_near_copies(docs, shingle_words, max_distance))
