@@ -69,10 +69,13 @@ def by_series(result, *columns):
 
 
 def assert_forecasts_follow(result, curves, dates):
-    """Assert that each series has forecasts for exactly its ``dates``, on its floored curve, within ordered bounds."""
+    """Assert that each series has forecasts for exactly its ``dates``, on its floored curve, with the right bounds."""
     found = by_series(result, "forecast_date", "yhat", "yhat_lower", "yhat_upper")
     assert curves and found.keys() == curves.keys()
     for key, (days, yhat, lower, upper) in found.items():
         assert days == dates[key]
         np.testing.assert_allclose(yhat, np.maximum(curves[key](days), 0), rtol=0, atol=0.002 * curves[key].y_scale)
         assert all(0 <= low <= value <= high < np.inf for low, value, high in zip(lower, yhat, upper))
+        # Noise alone sets the margin of the first day, and possible slope changes only widen the later ones.
+        margins = np.subtract(upper, yhat) / (1.96 * curves[key].sigma * curves[key].y_scale)
+        assert (margins[np.greater(yhat, 0)] > 0.98).all() and margins[0] < 1.25

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
@@ -66,6 +67,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test, so that its plan and its files can be looked at."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
 @pytest.fixture
 def hot_keys(spark):
     """Let keys of any size count as hot, so that small tables take the ways meant for them."""

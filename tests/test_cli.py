@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import day, demand, rows_of, series, write_tables
+from tests import brute_force
+from tests.building import at, day, demand, rows_of, series, write_tables
 from tillcast import cli
 from tillcast.sources.database import Database
 
+TODAY = ["--as-of", day(0)]
+
 
 def run(spark, *arguments):
     cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
@@ -32,7 +35,7 @@ def test_a_result_is_shown_unless_an_output_is_named(spark, sample, capsys):
     run(spark, "trailing_window_summary", "--inputs", sample, "--as-of", "2020-01-01")
     assert "|        0|      NULL|" in capsys.readouterr().out
     with pytest.raises(ValueError, match="no input table sale"):
-        run(spark, "trailing_window_summary", "--inputs", sample, "--table", "sale=elsewhere")
+        run(spark, "trailing_window_summary", "--inputs", sample, *TODAY, "--table", "sale=elsewhere")
 
 
 def test_training_prediction_notification_and_publishing_feed_each_other(spark, tmp_path):
@@ -41,13 +44,44 @@ def test_training_prediction_notification_and_publishing_feed_each_other(spark,
     own_forecasts = ["--table", f"forecasts={tmp_path}/warehouse/forecast_results"]
     into_database = ["--inputs", inputs, "--database", Database.embedded(spark).url]
 
-    run(spark, "weekly_training_run", *into_warehouse, "--yearly-order", 0, "--model-version", "from_cli")
+    run(spark, "weekly_training_run", *into_warehouse, *TODAY, "--yearly-order", 0, "--model-version", "from_cli")
     for hour, horizon in ((2, 3), (3, 2)):
         options = ["--training-run", "training-2025-06-30", "--clock", f"2025-07-01T0{hour}:00", "--horizon", horizon]
         run(spark, "batch_prediction_run", *into_warehouse, *options)
         run(spark, "forecast_notification_stream", *into_warehouse, *own_forecasts, "--output", tmp_path / f"at{hour}")
-    run(spark, "forecast_database_store", *into_database, *own_forecasts, "--output", tmp_path / "served")
+    run(spark, "forecast_database_store", *into_database, *own_forecasts, *TODAY, "--output", tmp_path / "served")
 
     assert rows_of(spark.read.parquet(str(tmp_path / "at3")), "prediction_count") == [(2,), (3,)]
     served = spark.read.parquet(str(tmp_path / "served")).where("model_version = 'from_cli'")
     assert rows_of(served.selectExpr("forecast_date", "hour(created_at)")) == [(day(1), 3), (day(2), 3), (day(3), 2)]
+
+
+def test_a_job_that_is_not_told_its_day_does_not_run(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["weekly_training_run", "--inputs", "anywhere"])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
+def test_a_feed_reaches_the_lookup_through_training_refit_and_prediction(spark, tmp_path):
+    new_units = {1: 100, 2: 300}
+    sold = [(day(-back), 1, item, units) for back in range(7) for item, units in new_units.items()]
+    lines = [(at(day(1)), *map(str, fields)) for fields in sold]
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_sales_data=series(1, 1, [100] * 100, last=-7) + series(1, 2, [100] * 100, last=-7),
+        sales_feed=[(number, *line) for number, line in enumerate(lines)],
+    )
+    common = ["--inputs", inputs, "--warehouse", tmp_path / "warehouse"]
+    merged = [*common, "--table", "raw_sales_data=warehouse:sales_history"]
+
+    run(spark, "sales_history_upsert", *common)
+    run(spark, "weekly_training_run", *merged, "--as-of", day(-7), "--model-version", "weekly")
+    run(spark, "drifted_model_refit", *merged, *TODAY, "--yearly-order", 0, "--model-version", "refitted")
+    run(spark, "batch_prediction_run", *merged, "--training-run", "latest", "--horizon", 1)
+    own_forecasts = ["--table", "forecasts=warehouse:forecast_results"]
+    run(spark, "latest_forecasts", *common, *own_forecasts, "--output", tmp_path / "out")
+
+    steady, risen = rows_of(spark.read.parquet(str(tmp_path / "out")), "item", "forecast_date", "model_version", "yhat")
+    assert steady == (1, day(1), "weekly", pytest.approx(100, abs=0.1))
+    curve = brute_force.fit({day(-back): 300 if back < 7 else 100 for back in range(91)}, yearly_order=0)
+    assert risen == (2, day(1), "refitted", pytest.approx(curve([day(1)])[0], abs=1))

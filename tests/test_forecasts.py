@@ -82,7 +82,37 @@ def test_compaction_changes_no_latest_forecast_and_reports_what_it_removed(spark
 
     assert f"removed {everything.count() - compact.count()} forecast rows" in caplog.text
     assert_equal_tables(latest(compact), latest(everything))
-    assert forecasts.compact_forecasts(warehouse.snapshot_table("forecast_history")) == 0
+    with caplog.at_level(logging.INFO, "tillcast"):
+        again = forecasts.forecast_history_compaction(spark, odd, warehouse=warehouse)
+    assert "removed 0 forecast rows from 0 days" in caplog.text and set(again.inputFiles()) == set(compact.inputFiles())
+
+
+def test_compaction_rewrites_only_the_days_that_gained_rows(spark, inputs, warehouse):
+    before = forecasts.forecast_history_compaction(spark, inputs, warehouse=warehouse)
+    write_tables(inputs, forecasts=[(100 + number, *row) for number, row in enumerate(run(25) + run(26))])
+    after = forecasts.forecast_history_compaction(spark, inputs, warehouse=warehouse)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert rows_of(after.where("id >= 100").groupBy("yhat").count()) == [(26.0, 30)]
+
+
+def test_rows_that_come_after_their_run_was_stored_are_quarantined(spark, inputs, warehouse):
+    forecasts.forecast_run_append(spark, inputs, warehouse=warehouse)
+    write_tables(inputs, forecasts=[(100, *run(1.5)[0])])
+    summary = forecasts.forecast_run_append(spark, inputs, warehouse=warehouse)
+    assert rows_of(summary.where("hour(run_hour) = 1"), "stored_rows", "rejected_rows") == [(30, 1)]
+    assert rows_of(warehouse.read("forecast_quarantine"), "id", "reason")[-1] == (100, "its run was already stored")
+
+
+def test_a_request_is_answered_in_full_only_if_all_its_items_are(spark, tmp_path):
+    asked = [["1", "2", "2"], None, ["1", "2", "3"], ["3"]]
+    requests = [(at(day(number), 9), "1", "2", items, None) for number, items in enumerate(asked)]
+    inputs = write_tables(tmp_path, forecasts=numbered(run(1)), forecast_requests=numbered(requests))
+    assert rows_of(forecasts.request_service_report(spark, inputs)) == [
+        (day(0), 1, 1, 0, 0, 0),
+        (day(1), 1, 1, 0, 0, 0),
+        (day(2), 1, 0, 1, 0, 0),
+        (day(3), 1, 0, 0, 1, 0),
+    ]
 
 
 def test_the_models_of_a_named_run_can_be_loaded(spark, odd):

@@ -9,8 +9,10 @@ from tests import brute_force
 from tests.building import at, day, demand, rows_of, saved_model, series, write_tables
 from tests.comparing import assert_equal_tables, assert_forecasts_follow, by_series, connect
 from tests.failing import Stop, stop_at
+from tillcast.operators.forecasts import latest
 from tillcast.plans import prediction, replay, training
 from tillcast.plans.orders_sql import DAILY_SALES_FROM_ORDERS
+from tillcast.plans.sales_sql import SALES_HISTORY_UPSERT
 from tillcast.plans.training import TrainingRun
 from tillcast.settings import ModelSettings
 from tillcast.sources.run_table import RunTable
@@ -129,6 +131,58 @@ def test_only_drifted_series_and_those_without_a_model_are_refitted(spark, tmp_p
     assert rows_of(outcomes, "item", "status") == [(2, "fitted"), (3, "fitted"), (5, "short")]
 
 
+def test_refitted_models_are_in_force_and_drift_counts_all_days_since_training(spark, tmp_path, warehouse):
+    flat = {"y_scale": 100.0, "m": 1.0, "k": 0.0, "delta": [], "changepoints_t": [], "beta": [0.0] * 34}
+    old = {"first_date": day(-300), "last_date": day(-200)}
+    inputs = write_tables(
+        tmp_path,
+        raw_sales_data=series(1, 1, [160] * 50 + [100] * 150) + series(1, 2, [100] * 200),
+        saved_models=[saved_model(item, item=item, **flat, **old) for item in (1, 2)],
+    )
+    options = {"settings": ModelSettings(yearly_order=0, model_version="refitted"), "warehouse": warehouse}
+    for _ in range(2):
+        refitted = training.drifted_model_refit(spark, inputs, **options)
+        assert rows_of(refitted, "item", "replaced_rmse") == [(1, 30.0)]
+    assert training.drifted_model_refit(spark, inputs, as_of=day(1), **options).isEmpty()
+
+    result = prediction.batch_prediction_run(spark, inputs, training_run="latest", horizon=1, warehouse=warehouse)
+    expected = [(1, "refitted", pytest.approx(100, abs=0.1)), (2, "v2", 100)]
+    assert rows_of(result, "item", "model_version", "yhat") == expected
+
+
+def test_the_later_job_is_served_and_other_options_make_another_run(spark, small, warehouse):
+    for horizon in (3, 15, 3):
+        result = prediction.startup_train_and_forecast(spark, small, horizon=horizon, warehouse=warehouse)
+        assert result.count() == 2 * horizon
+    assert len(warehouse.forecasts.runs()) == 2
+
+    def served_by():
+        served = rows_of(latest(warehouse.forecasts.read()).where("item = 1"), "forecast_date", "run_id")
+        return [run_id.split("-")[0] for _, run_id in served]
+
+    prediction.batch_prediction_run(spark, small, warehouse=warehouse)
+    assert served_by() == ["prediction"] * 15
+    # The shared model's own horizon ends on the eighth coming day.
+    prediction.shared_model_prediction_run(spark, small, warehouse=warehouse)
+    assert served_by() == ["shared"] * 8 + ["prediction"] * 7
+
+
+def test_the_feed_is_merged_before_training_and_a_restart_changes_nothing(spark, odd, warehouse):
+    merged = {}
+    for store, item, sold, units, *_ in connect(odd).sql(SALES_HISTORY_UPSERT).fetchall():
+        merged.setdefault((store, item), {})[sold] = units
+    merged = {key: days for key, days in merged.items() if len(days) >= 90}
+    result = prediction.feed_to_forecast(spark, odd, warehouse=warehouse)
+    stored_sales = warehouse.read("sales_history").toArrow()
+
+    assert_follows_own_fits(result, merged)
+    expected = [(*key, len(days), pytest.approx(np.mean(list(days.values())))) for key, days in sorted(merged.items())]
+    assert rows_of(result.select("store", "item", "n_obs", "mean_sales").distinct()) == expected
+    assert_equal_tables(prediction.feed_to_forecast(spark, odd, warehouse=warehouse), result)
+    assert_equal_tables(warehouse.read("sales_history"), stored_sales)
+    assert warehouse.forecasts.read().count() == result.count()
+
+
 def test_prediction_reports_skipped_series_and_appends_once_per_clock(spark, small, warehouse):
     for hour in (2, 2, 3):
         prediction.batch_prediction_run(spark, small, clock=at(day(1), hour), warehouse=warehouse)
@@ -136,7 +190,7 @@ def test_prediction_reports_skipped_series_and_appends_once_per_clock(spark, sma
     stored = warehouse.forecasts.read()
     assert rows_of(stored.groupBy("created_at").count()) == [(at(day(1), 2), 15), (at(day(1), 3), 15)]
     assert stored.select("id").distinct().count() == 30
-    skipped = warehouse.snapshot_table("skipped_series").read(["prediction-2025-07-01T020000"])
+    skipped = warehouse.read("skipped_series").where("run_id LIKE 'prediction-2025-07-01T020000-%'")
     assert rows_of(skipped, "store", "item", "status") == [(1, 2, "no_model"), (2, 1, "short")]
     assert [run.metrics for run in warehouse.run_log.read().collect()] == [{"forecast_rows": 15, "series": 1}] * 2
 

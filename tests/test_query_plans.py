@@ -14,11 +14,13 @@ PYTHON_STEP = r"MapInArrow|ArrowEvalPython|BatchEvalPython|InPandas"
 
 
 @pytest.fixture
-def plan_of(spark, sample, capsys):
-    """The plan that a job gets when no table is small enough to broadcast."""
+def plan_of(spark, sample, capsys, written):
+    """The plans of all that a job writes and returns, when no table is small enough to broadcast."""
 
     def explained(job, inputs=sample, **options):
-        job(spark, inputs, **options).explain()
+        written.clear()
+        for rows in (job(spark, inputs, **options), *written):
+            rows.explain()
         return capsys.readouterr().out
 
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -85,3 +87,18 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
     lookup = plan_of(forecasts.store_forecast_responses, restaurant=2)
     assert "EqualTo(store,2)" in lookup and "model_version" not in lookup
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (sales.series_readiness_report, "raw_sales_data.parquet", 1),
+        (forecasts.forecast_request_responses, "forecasts.parquet", 1),
+        (forecasts.request_service_report, "forecasts.parquet", 1),
+        # The stored window is read for its quality report, for its coverage, and for the fit.
+        (prediction.startup_train_and_forecast, "raw_sales_data/rows_", 3),
+        (prediction.startup_shared_model_forecast, "raw_sales_data/rows_", 3),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(plan_of, job, table, scans):
+    assert len(re.findall(f"FileScan .*/{table}", plan_of(job))) == scans

@@ -83,7 +83,29 @@ def test_a_stopped_merge_leaves_the_old_history_and_can_be_repeated(spark, tmp_p
 
 
 def test_a_keying_error_is_a_spike_but_a_holiday_or_a_new_level_is_not(spark, tmp_path):
-    week = [40] * 7
-    rows = series(1, 1, [*week, 400, *week, 90, *week, *[400] * 7]) + series(1, 2, [0, 0, 9, 0]) + series(1, 3, [500])
+    week = [35] * 7
+    rows = series(1, 1, [*week, 395, *week, 90, *week, *[400] * 7]) + series(1, 2, [0, 0, 9, 0]) + series(1, 3, [500])
     result = sales.sales_spike_report(spark, write_tables(tmp_path, raw_sales_data=rows))
-    assert rows_of(result) == [(1, 1, day(-22), 400, 40, 10.0)]
+    assert rows_of(result) == [(1, 1, day(-22), 395, 35, 6, 60)]
+
+
+def test_spikes_are_found_side_by_side_below_zero_and_in_slow_sellers(spark, tmp_path):
+    usual = [20] * 10
+    rows = series(1, 1, [*usual, 2000, 20, 20, 2100, *usual]) + series(1, 2, [*usual, -2000, *usual])
+    inputs = write_tables(tmp_path, raw_sales_data=rows + series(1, 3, [1] * 10 + [30]))
+    found = rows_of(sales.sales_spike_report(spark, inputs), "item", "sales")
+    assert found == [(1, 2000), (1, 2100), (2, -2000), (3, 30)]
+
+
+def test_outages_include_those_still_going_on_and_any_row_is_a_report(spark, tmp_path):
+    rows = series(1, 1, [5, None, None, None, 5]) + series(2, 1, [5], last=-3) + series(2, 1, [5], last=4)
+    inputs = write_tables(tmp_path, raw_sales_data=[*rows, (day(-1), 1, None, None, None), *series(3, 1, [5], last=2)])
+    expected = [(1, day(-3), day(-2), 2, False), (2, day(-2), day(0), 3, True)]
+    assert rows_of(sales.store_outage_report(spark, inputs)) == expected
+
+
+def test_a_feed_is_told_only_its_own_rejects(spark, tmp_path, warehouse):
+    for line_id, units, rejects in ((1, "many", [(1,)]), (2, "3", []), (3, "", [(3,)])):
+        feed = write_tables(tmp_path / str(line_id), sales_feed=[(line_id, at(day(0)), "2025-06-29", "1", "1", units)])
+        assert rows_of(sales.sales_feed_rejects(spark, feed, warehouse=warehouse), "line_id") == rejects
+    assert rows_of(warehouse.read("sales_feed_quarantine"), "line_id") == [(1,), (3,)]

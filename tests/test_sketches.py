@@ -76,9 +76,22 @@ def test_calibration_makes_overconfident_intervals_cover_later_sales(spark, tmp_
     )
     result = calibrated_forecast_intervals(spark, inputs)
 
-    assert rows_of(result.where("item > 1")) == [(0, 2, day(9), 9, None, 5.0, 0.0, 11.0)]
+    # A lead without a past takes the stretch of all leads together, which here lies between those of the two.
+    pooled, upper = pytest.approx(3.3, rel=0.1), pytest.approx(5 + 3.3 * 6, rel=0.1)
+    assert rows_of(result.where("item > 1")) == [(0, 2, day(9), 9, 0, pooled, 5.0, 0.0, upper)]
     for lead in (1, 2):
         rows = result.where(result.lead_days == lead).collect()
         covered = [row.yhat_lower <= sales[row.store, row.forecast_date] <= row.yhat_upper for row in rows]
         assert len(rows) == 400 and rows[0].stretch == pytest.approx(1.96 * lead, rel=0.1)
         assert np.mean(covered) == pytest.approx(0.95, abs=0.03)
+
+
+def test_every_lead_is_calibrated_however_few_its_pairs_and_however_far_ahead(spark, tmp_path):
+    def forecast(store, made, due):
+        return at(day(made), 2), store, 1, day(due), 100.0, 90.0, 110.0, "v1"
+
+    sold = [(day(0), store, 1, 120, None) for store in range(99)] + [(day(0), 99, 1, 530, None)]
+    rows = [*(forecast(store, -1, 0) for store in range(99)), forecast(99, -30, 0), forecast(99, -29, 1)]
+    inputs = write_tables(tmp_path, raw_sales_data=sold, forecasts=[(number, *row) for number, row in enumerate(rows)])
+    result = calibrated_forecast_intervals(spark, inputs)
+    assert rows_of(result, "lead_days", "pairs", "stretch") == [(30, 1, pytest.approx((43 + 40 * 2) / 41))]

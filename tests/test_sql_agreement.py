@@ -18,7 +18,13 @@ from tillcast.plans import (
 )
 from tillcast.streaming import results_sql
 
-JOBS = {name: job for name, job in jobs().items() if "inputs" in inspect.signature(job).parameters}
+
+def needs_only_inputs(job):
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "inputs"]
+
+
+JOBS = {name: job for name, job in jobs().items() if needs_only_inputs(job)}
 
 BATCH_SQL = (accuracy_sql, features_sql, forecasts_sql, models_sql, orders_sql, prediction_sql, sales_sql, training_sql)
 

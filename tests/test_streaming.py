@@ -6,6 +6,8 @@ import sys
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -134,3 +136,58 @@ def test_the_outbox_gets_one_message_per_batch_and_run(spark, tmp_path, warehous
     values = {"forecast_date": "2025-07-01", "yhat": 2.5, "yhat_lower": None, "yhat_upper": 4.0, "model_version": "v1"}
     preview = [{"store": 1, "item": item, **values} for item in (0, 1, 2, 10, 11)]
     assert message == {"type": "new_predictions", "count": 7, "predictions": preview}
+
+
+def sale(number, units=5):
+    return day(number % 5), 64 * (number % 7), number, units, at(day(9), units)
+
+
+def forecast(number):
+    return number, at(day(-1), number / 1000), 64 * (number % 7), number % 35, day(number % 5), 1.0, 0.0, 2.0, "v1"
+
+
+def order(number, total=1.0):
+    return number % 7 << orders.ID_BLOCK_BITS | number, 1, None, at(day(number % 5)), total
+
+
+def line(number):
+    return number, at(day(9), number), str(day(number % 5)), "1", "1", "5"
+
+
+# Each stream with its first delivery, a single row that follows, and stored tables with their numbers of parts.
+SMALL_BATCHES = {
+    sales.stream_sales_upsert: ("sales_feed", line, line(35), {"current_sales": 5}),
+    sales.stream_demand_features: ("raw_sales_data", sale, sale(0, 6), {"next_day_features": 7}),
+    sales.stream_forecast_errors: ("raw_sales_data", sale, sale(0, 6), {"scored_sales_days": 5, "forecast_errors": 5}),
+    orders.stream_daily_sales: ("raw_orders", order, order(0, 2.0), {"daily_sales_orders": 7}),
+    orders.stream_restaurant_revenue: ("raw_orders", order, order(0, 2.0), {"daily_revenue_orders": 5}),
+    forecasts.stream_latest_forecasts: ("forecasts", forecast, forecast(35), {"serving_forecasts": 5}),
+}
+
+
+@pytest.mark.parametrize("job", SMALL_BATCHES, ids=lambda job: job.__name__)
+def test_one_row_reads_and_writes_one_part(spark, tmp_path, warehouse, written, job):
+    def parts(table):
+        return {file.parent for file in (tmp_path / "warehouse" / table).rglob("*.parquet")}
+
+    name, make_row, last_row, tables = SMALL_BATCHES[job]
+    delivery = {"raw_order_items": [], "forecasts": map(forecast, range(35)), name: map(make_row, range(35))}
+    job(spark, write_tables(tmp_path, **delivery), warehouse=warehouse)
+    before = {table: parts(table) for table in tables}
+    written.clear()
+    job(spark, write_tables(tmp_path, **{name: [last_row]}), warehouse=warehouse)
+
+    read = {Path(urlparse(file).path).parent for rows in written for file in rows.inputFiles()}
+    for table, count in tables.items():
+        assert len(before[table]) == count and len(before[table] & read) <= 1 and len(parts(table) - before[table]) == 1
+
+
+def test_a_request_takes_only_its_own_store_and_days_from_the_forecasts(spark, tmp_path, written, capsys):
+    request = (1, at(day(0)), "64", "2", None, None)
+    inputs = write_tables(tmp_path, forecasts=map(forecast, range(35)), forecast_requests=[request])
+    assert forecasts.stream_request_answers(spark, inputs).count() == 2
+
+    (taken,) = (rows for rows in written if any("/forecasts.parquet/" in file for file in rows.inputFiles()))
+    taken.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(forecast_date,2025-07-02)" in plan and "GreaterThanOrEqual(store,64)" in plan

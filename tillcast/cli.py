@@ -43,6 +43,8 @@ STREAM_JOBS = (sales_streams, order_streams, forecast_streams)
 # A database login comes from the environment, where other users of the machine cannot read it.
 LOGIN_VARIABLES = {"user": "TILLCAST_DB_USER", "password": "TILLCAST_DB_PASSWORD"}
 
+STORED = "warehouse:"
+
 Job = Callable[..., DataFrame]
 
 
@@ -67,6 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         defaults = inspect.signature(job).parameters
         for parameter, kind in _parameter_types(job).items():
             _add_options(command, parameter, kind, defaults[parameter].default)
+        if "inputs" in defaults and "warehouse" not in defaults:
+            _add_options(command, "warehouse", Warehouse, None)
         command.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit has set it")
     return parser
@@ -97,11 +101,14 @@ def _parameter_types(function: Callable) -> dict[str, type]:
 
 def _add_options(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag, required = f"--{name.replace('_', '-')}", default is inspect.Parameter.empty
+    # A scheduled job that forgot its day must fail, rather than quietly run for the sample tables' day.
+    required |= isinstance(default, date)
     if kind is SparkSession:
         return
     if kind == Inputs:
         command.add_argument(flag, required=True, metavar="FOLDER", help="the folder of the <name>.parquet tables")
-        command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a table kept elsewhere")
+        elsewhere = f"a table kept elsewhere; {STORED}TABLE is one that a job stored in the warehouse"
+        command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help=elsewhere)
     elif kind is Warehouse:
         command.add_argument(flag, required=required, metavar="FOLDER", help="where the job keeps its tables")
         command.add_argument("--catalog-database", metavar="NAME", help="the warehouse's name in Spark SQL")
@@ -112,12 +119,11 @@ def _add_options(command: argparse.ArgumentParser, name: str, kind: type, defaul
     elif is_dataclass(kind):
         for field, field_kind in _parameter_types(kind).items():
             _add_options(command, field, field_kind, getattr(default, field))
-    elif get_origin(kind) is Sequence:
-        command.add_argument(flag, nargs="+", type=get_args(kind)[0], default=default, help="default: %(default)s")
     else:
+        kind, count = (get_args(kind)[0], "+") if get_origin(kind) is Sequence else (kind, None)
         parse = kind.fromisoformat if kind in (date, datetime) else kind
         explanation = None if required else "default: %(default)s"
-        command.add_argument(flag, type=parse, required=required, default=default, help=explanation)
+        command.add_argument(flag, nargs=count, type=parse, required=required, default=default, help=explanation)
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind: type) -> object:
@@ -127,10 +133,19 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str, kind:
         return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
     value = getattr(options, name)
     if kind == Inputs:
-        return with_paths(value, **dict(table.split("=", 1) for table in options.table))
+        tables = (table.split("=", 1) for table in options.table)
+        return with_paths(value, **{table: _source(spark, options, path) for table, path in tables})
     if kind is Warehouse:
         return Warehouse(spark, value, options.catalog_database, options.period)
     if kind is Database and value:
         login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
         return Database(spark, value, login)
     return value
+
+
+def _source(spark: SparkSession, options: argparse.Namespace, path: str) -> str | DataFrame:
+    if not path.startswith(STORED):
+        return path
+    if not options.warehouse:
+        raise ValueError(f"{path} needs --warehouse")
+    return Warehouse(spark, options.warehouse).read(path.removeprefix(STORED))

@@ -14,11 +14,12 @@ from tillcast.operators.sales import sales_days_from
 from tillcast.operators.skew import keep_greatest, salted_join
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SALES_KEY, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS
+from tillcast.sources.locations import materialize
 
 COVERAGE = DEFAULT_SETTINGS.interval_width
 
-# Intervals are resized only on enough past days that at least this many of them should fall outside.
-MIN_MISSES = 2
+# A lead's own stretch is blended with that of all leads together, which weighs as much as this many of its past days.
+POOLED_PAIRS = 40
 
 
 def _lead_days(day: str = "forecast_date") -> Column:
@@ -43,6 +44,14 @@ def _by_lead(forecasts: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def forecasts_of_sales(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Only the forecasts for the stores and dates of some sales. The scan skips the files of other dates."""
+    first, last = (sales.agg(bound("date")).scalar() for bound in (F.min, F.max))
+    store_days = sales.select("store", F.col("date").alias("forecast_date")).distinct()
+    in_range = forecasts.where(F.col("forecast_date").between(first, last))
+    return in_range.join(store_days, store_days.columns, "left_semi")
+
+
 def standing_forecasts(forecasts: DataFrame, values: Sequence[str] = ("yhat",)) -> DataFrame:
     """Per series and ``date``, the newest finite forecast made before that day began."""
     return latest(_made_in_advance(forecasts), values).withColumnRenamed("forecast_date", "date")
@@ -142,29 +151,34 @@ def calibrated_intervals(
     """The coming days' latest forecasts, with intervals resized by the ``stretch`` that past ones turned out to need.
 
     For each number of days ahead, that is the factor by which intervals would have covered the wanted share of the
-    sales up to ``as_of``. Where too few days can tell, it is null and the stored interval stays.
+    sales up to ``as_of``. The fewer ``pairs`` of forecast and sale a lead has, the nearer it stays to the factor of all
+    leads together. Without any past at all, or for an interval of no width, it is null and the stored interval stays.
     """
     # A lower bound may have been floored, so an interval's half width is measured upward.
     half_width = F.col("yhat_upper") - F.col("yhat")
     sound = all_finite(*FORECAST_VALUES) & (half_width > 0)
-    past = forecasts.where(sound & (F.col("forecast_date") <= as_of) & (_lead_days() <= horizon))
-    stretches = (
+    past = forecasts.where(sound & (F.col("forecast_date") <= as_of))
+    stretches = materialize(
         keep_greatest(_by_lead(past, *NEWEST, "yhat", "yhat_upper"), [*SALES_KEY, "lead_days"], NEWEST)
         .join(_forecast_days_sold(past, sales), SALES_KEY)
-        .groupBy("lead_days")
-        .agg(F.count("*").alias("pairs"), *estimated_quantiles(F.abs(_error()) / half_width, {"stretch": coverage}))
-        .where(F.col("pairs") * (1 - coverage) >= MIN_MISSES)
+        .rollup("lead_days")
+        .agg(F.count("*").alias("pairs"), *estimated_quantiles(F.abs(_error()) / half_width, {"own": coverage})),
+        "stretches",
     )
+    pooled = stretches.where(F.col("lead_days").isNull()).select("own").scalar()
+    trust = F.col("pairs") / (F.col("pairs") + POOLED_PAIRS)
     margin = F.when(sound, F.col("stretch") * half_width)
-    # There is at most one stretch for each day of the horizon.
+    # There is one stretch for each number of days ahead, so the calendar bounds what is broadcast.
     resized = (
         latest(forecasts.where(within_horizon(as_of, horizon)), FORECAST_VALUES)
         .where(all_finite(*FORECAST_VALUES))
         .withColumn("lead_days", _lead_days())
         .join(F.broadcast(stretches), "lead_days", "left")
+        .withColumn("stretch", pooled + F.zeroifnull(trust * (F.col("own") - pooled)))
         .select(
             *FORECAST_KEY,
             "lead_days",
+            F.zeroifnull("pairs").alias("pairs"),
             F.when(sound, F.col("stretch")).alias("stretch"),
             "yhat",
             F.coalesce(F.col("yhat") - margin, "yhat_lower").alias("yhat_lower"),

@@ -21,9 +21,6 @@ from tillcast.sources.locations import materialize
 
 MODEL_VERSION = "boosted_v1"
 
-# A day counts as at most this far from its level on the log scale, so that a keying error cannot drag a leaf along.
-MAX_LOG_RATIO = 1.5
-
 # Category edges: of a lag against the level and of the level, both on the log scale, and of the week's relative spread.
 LAG_EDGES = (-0.8, -0.4, -0.2, -0.07, 0.07, 0.2, 0.4, 0.8)
 LEVEL_EDGES = (0.01, 0.7, 1.5, 2.5, 3.5)
@@ -46,7 +43,7 @@ DEFAULT_BOOSTING = BoostingSettings()
 def train(featured_days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING) -> GBTRegressionModel | None:
     """Train on sales days that carry their window features. There is no model if there are no days."""
     inputs = _inputs()
-    ratio = F.greatest(F.least(_log_units("sales") - F.col("log_level"), F.lit(MAX_LOG_RATIO)), F.lit(-MAX_LOG_RATIO))
+    ratio = _log_units("sales") - F.col("log_level")
     cells = materialize(
         _on_log_scale(featured_days)
         .select(*inputs.values(), ratio.alias("ratio"))
@@ -80,25 +77,26 @@ def predict(model: GBTRegressionModel | None, featured_days: DataFrame) -> DataF
     return ratios.select(*featured_days.columns, predicted.alias("predicted"))
 
 
-def known_week(last_day: Column) -> Column:
-    """A map from weekday to sales, for those of the seven days up to ``last_day`` that are in a series' ``history``."""
-    week = F.filter("history", lambda entry: F.datediff(last_day, entry["date"]).between(0, WINDOW_DAYS - 1))
-    by_weekday = F.transform(week, lambda entry: F.struct(F.weekday(entry["date"]), entry["sales"].cast("double")))
-    return F.map_from_entries(by_weekday).alias("known_week")
-
-
-def predict_ahead(model: GBTRegressionModel | None, days: DataFrame) -> DataFrame:
-    """Add ``predicted`` units to rows with a series, its ``known_week``, and a ``date`` any number of days after it.
+def predict_ahead(model: GBTRegressionModel | None, series: DataFrame, last_day: Column, horizon: int) -> DataFrame:
+    """Replace each series' ``history`` by ``ahead``, the predicted units of the ``horizon`` days after ``last_day``.
 
-    The days in between have not been sold yet. The known week stands in for the week before the date, and its mean
-    for the day before, so every date is predicted in one pass and errors do not feed on each other.
+    Each day is predicted as in training, from the week before it, in which a predicted day counts as sold. No day of
+    the history after ``last_day`` is looked at.
     """
-    week = [f"try_element_at(known_week, {weekday})" for weekday in range(WINDOW_DAYS)]
-    featured = with_week_statistics(days, week).withColumns({
-        "demand_lag_1": F.col("demand_rolling_mean_7"),
-        "demand_lag_7": F.try_element_at("known_week", F.weekday("date")),
-    })
-    return predict(model, featured).select(*days.columns, "predicted")
+
+    def sold_on(day: Column) -> Column:
+        return F.get("history.sales", F.array_position("history.date", day).cast("int") - 1).cast("double")
+
+    week = F.array(*(sold_on(F.date_sub(last_day, back)) for back in reversed(range(WINDOW_DAYS))))
+    carried = [name for name in series.columns if name != "history"]
+    days = series.select(*carried, week.alias("units"), F.date_add(last_day, 1).alias("date"))
+    last_week = [f"element_at(units, {place})" for place in range(-WINDOW_DAYS, 0)]
+    lags = {"demand_lag_1": F.expr(last_week[-1]), "demand_lag_7": F.expr(last_week[0])}
+    # A generator keeps the optimiser from copying one day's expressions into those of the next.
+    next_day = F.expr("inline(array(struct(array_append(units, predicted) AS units, date + 1 AS date)))")
+    for _ in range(horizon):
+        days = predict(model, with_week_statistics(days, last_week).withColumns(lags)).select(*carried, next_day)
+    return days.select(*carried, F.slice("units", WINDOW_DAYS + 1, horizon).alias("ahead"))
 
 
 def _log_units(units: str) -> Column:

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.values import non_negative
+from tillcast.functions.values import all_present, non_negative
 from tillcast.operators.accuracy import error_metrics
 from tillcast.operators.fitting import fit
 from tillcast.operators.scoring import score
@@ -22,14 +22,14 @@ def days_following(cutoff: Column, horizon: int) -> Column:
     return F.filter("history", lambda entry: F.datediff(entry["date"], cutoff).between(1, horizon)).alias("held_out")
 
 
-def held_out_forecasts(
+def held_out_fits(
     series: DataFrame,
     cutoffs: Column,
     candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,),
     horizon: int = HORIZON_DAYS,
     min_days: int = MIN_HISTORY,
 ) -> DataFrame:
-    """Fit each series through each cutoff under each candidate, and forecast its sales days in the horizon after it.
+    """Fit each series through each cutoff under each candidate, keeping the horizon after it ``held_out``.
 
     ``series`` are ``fitting.histories`` and ``cutoffs`` is an array of dates for each. A fit needs ``min_days`` days.
     """
@@ -41,8 +41,12 @@ def held_out_forecasts(
             "history": F.filter("history", lambda entry: entry["date"] <= F.col("cutoff")),
         })
     )
-    models = fit(splits, *candidates).where(F.col("n_obs") >= min_days)
-    return score(models, F.inline("held_out"), widest(candidates)).select(
+    return fit(splits.where(F.size("history") >= min_days), *candidates)
+
+
+def held_out_forecasts(fits: DataFrame, candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,)) -> DataFrame:
+    """The forecast of each held-out sales day, from those ``held_out_fits`` that did not fail."""
+    return score(fits.where(all_present("sigma")), F.inline("held_out"), widest(candidates)).select(
         *SERIES,
         "cutoff",
         "candidate",
@@ -56,8 +60,8 @@ def held_out_forecasts(
 def last_days_held_out(
     series: DataFrame, candidates: Sequence[ModelSettings] = (DEFAULT_SETTINGS,), horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """``held_out_forecasts`` of each series' own last ``horizon`` calendar days."""
-    return held_out_forecasts(series, F.array(F.date_sub("last_sales_date", horizon)), candidates, horizon)
+    """``held_out_fits`` without each series' own last ``horizon`` calendar days."""
+    return held_out_fits(series, F.array(F.date_sub("last_sales_date", horizon)), candidates, horizon)
 
 
 def holdout_errors(held_out: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillcast.functions.parsing import parse_id
 from tillcast.functions.values import all_present, finite_or_null, hash_bucket
 from tillcast.operators.as_of import as_of_join
 from tillcast.operators.sales import by_date, condensed_reports, winning_reports
-from tillcast.operators.skew import HotKeys, keep_greatest
+from tillcast.operators.skew import HotKeys, keep_greatest, salted_join
 from tillcast.schemas import CALENDAR_FEATURES, ENTITY, LAG_FEATURES, NUMERIC_FEATURES, SALES_KEY, SERIES
 from tillcast.settings import FEATURE_TTL_DAYS
 
@@ -106,3 +106,13 @@ def current_features(features: DataFrame, at: datetime, ttl_days: int = FEATURE_
     now = dates.timestamp(at)
     live = features.where(all_present(*ENTITY) & F.col("event_timestamp").between(now - dates.days(ttl_days), now))
     return keep_greatest(live, ENTITY, ["event_timestamp", *NUMERIC_FEATURES, *CALENDAR_FEATURES])
+
+
+def with_online_lags(lookups: DataFrame, snapshot: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the two lags and their time from a table of ``current_features``, whatever the lookup's own time."""
+    current = snapshot.select(
+        *ENTITY,
+        F.col("event_timestamp").alias("online_timestamp"),
+        *(F.col(name).alias(name.replace("demand", "online")) for name in LAG_FEATURES),
+    )
+    return salted_join(lookups, current, ENTITY, ["lookup_id"], "left", hot)

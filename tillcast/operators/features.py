@@ -10,6 +10,7 @@ from tillcast.functions import dates
 from tillcast.functions.values import whole_units
 from tillcast.operators.orders import daily_revenue, daily_sales, distinct_orders
 from tillcast.operators.sales import PRECEDENCE, by_date, condensed_reports, whole_series, winning_reports
+from tillcast.operators.skew import HotKeys, salted_join
 from tillcast.schemas import COMPUTED_FEATURES, SALES_KEY, SERIES, WINDOW_FEATURES
 from tillcast.sources.locations import materialize
 
@@ -146,9 +147,9 @@ def order_features(orders: DataFrame, items: DataFrame) -> DataFrame:
         "date",
         F.avg("revenue").over(earlier_days("restaurant_id")).alias("restaurant_avg_revenue"),
     )
+    popular = HotKeys.of(demand, ["item", "date"])
     return (
-        with_window_features(demand)
-        .join(item_averages, ["item", "date"])
+        salted_join(with_window_features(demand), item_averages, ["item", "date"], ["store"], hot=popular)
         .join(store_averages, ["store", "date"])
         .withColumns({
             "restaurant_id": F.col("store").cast("string"),

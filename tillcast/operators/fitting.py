@@ -78,13 +78,24 @@ def train(
     """
     short = F.col("history_rows") < min_rows
     models = fit(series.withColumn("history", F.when(~short, F.col("history"))), settings, keep_history=keep_history)
-    outcome = (
-        F.when(short, F.array(F.lit("short"), F.format_string(f"has %d of {min_rows} rows needed", "history_rows")))
-        .when(all_present("error"), F.array(F.lit("failed"), "error"))
+    too_short = F.array(F.lit("short"), F.format_string(f"has %d of {min_rows} rows needed", "history_rows"))
+    outcome = F.when(short, too_short).otherwise(_outcome())
+    return models.withColumns({"status": outcome[0], "reason": outcome[1]}).drop("candidate", "error", "converged")
+
+
+def unsound_fits(fits: DataFrame) -> DataFrame:
+    """The rows of ``fit`` that failed or did not converge: which trial each was, its ``status`` and ``reason``."""
+    cutoff = F.col("cutoff") if "cutoff" in fits.columns else F.lit(None).cast("date")
+    outcomes = fits.withColumns({"cutoff": cutoff, "status": _outcome()[0], "reason": _outcome()[1]})
+    return outcomes.where(F.col("status") != "fitted").select(*SERIES, "cutoff", "candidate", "status", "reason")
+
+
+def _outcome() -> Column:
+    return (
+        F.when(all_present("error"), F.array(F.lit("failed"), "error"))
         .when(~F.col("converged"), F.lit(["unconverged", "reached the iteration limit"]))
         .otherwise(F.lit(["fitted", None]))
     )
-    return models.withColumns({"status": outcome[0], "reason": outcome[1]}).drop("candidate", "error", "converged")
 
 
 def first_eligible(series: DataFrame, min_rows: int = MIN_HISTORY) -> Row | None:

@@ -69,6 +69,18 @@ def compacted(forecasts: DataFrame) -> DataFrame:
     return keep_greatest(groups, [*FORECAST_KEY, "created_on", "kept_apart"], NEWEST).select(forecasts.columns)
 
 
+def day_tallies(forecasts: DataFrame) -> DataFrame:
+    """For each day of creation, a count and a checksum of its ids, which change when the day gains a row."""
+    by_day = forecasts.groupBy(day_of("created_at").alias("created_on"))
+    return by_day.agg(F.count("*").alias("row_count"), F.bit_xor(F.xxhash64("id")).alias("checksum"))
+
+
+def created_on_any(days: Sequence[date | None]) -> Column:
+    """Whether a row was created on one of the days, where None stands for rows without a creation time."""
+    known = [day for day in days if day is not None]
+    return F.coalesce(day_of("created_at").isin(known), F.lit(False)) | (F.isnull("created_at") & F.lit(None in days))
+
+
 def rejection_reason() -> Column:
     """Why a prediction cannot be stored; null if it can."""
     return (

@@ -9,43 +9,47 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import days_after
 from tillcast.functions.values import all_present, non_negative
 from tillcast.operators import boosting
-from tillcast.operators.evaluation import days_following, held_out_forecasts
+from tillcast.operators.evaluation import days_following
 from tillcast.operators.forecasts import floored
 from tillcast.operators.scoring import score
 from tillcast.schemas import SERIES
-from tillcast.settings import MIN_HISTORY, ModelSettings
+from tillcast.settings import MIN_HISTORY
 
 # In order of priority: a challenger has to be strictly better than the models before it.
 CONTENDERS = SAVED, PER_SERIES, BOOSTED = ("saved", "per_series", "boosted")
 
+NO_WINNER = "no sales during the test, no saved model, and too few days for a model of its own"
+
 
 def backtest_errors(
     series: DataFrame,
     saved: DataFrame,
+    from_fit: DataFrame,
     trees: GBTRegressionModel | None,
     cutoff: date,
     test_days: int,
-    settings: ModelSettings,
 ) -> DataFrame:
-    """The ``error`` of each ``contender`` on each sales day of the test, knowing only the days up to the cutoff."""
-    tested = series.select(*SERIES, days_following(F.lit(cutoff), test_days), boosting.known_week(F.lit(cutoff)))
+    """The ``error`` of each ``contender`` on each sales day of the test, knowing only the days up to the cutoff.
+
+    ``from_fit`` are the ``held_out_forecasts`` of the series' own models for the same test.
+    """
+    tested = series.select(*SERIES, "history", days_following(F.lit(cutoff), test_days))
     from_saved = score(tested.join(saved, SERIES), F.inline("held_out"))
-    from_fit = held_out_forecasts(series, F.lit([cutoff]), [settings], test_days)
-    from_trees = boosting.predict_ahead(trees, tested.select(*SERIES, "known_week", F.inline("held_out")))
-    return (
-        _errors(from_saved, SAVED, "yhat")
-        .unionByName(_errors(from_fit, PER_SERIES, "yhat"))
-        .unionByName(_errors(from_trees, BOOSTED, "predicted"))
+    from_trees = (
+        boosting.predict_ahead(trees, tested, F.lit(cutoff), test_days)
+        .select(*SERIES, "ahead", F.inline("held_out"))
+        .withColumn("yhat", F.element_at("ahead", F.datediff("date", F.lit(cutoff))))
     )
+    return _errors(from_saved, SAVED).union(_errors(from_fit, PER_SERIES)).union(_errors(from_trees, BOOSTED))
 
 
 def winners(series: DataFrame, saved: DataFrame, errors: DataFrame) -> DataFrame:
     """Per series, each contender's mean absolute error, the ``winner`` and its ``backtest_mae``.
 
     A series that sold nothing during the test keeps its saved model, or else gets its own if it is long enough.
+    Every series has a row; one without a winner has a ``reason``.
     """
     error_of = {name: F.when(F.col("contender") == name, F.col("error")) for name in CONTENDERS}
     scores = errors.groupBy(*SERIES).agg(
@@ -62,18 +66,18 @@ def winners(series: DataFrame, saved: DataFrame, errors: DataFrame) -> DataFrame
         .join(scores, SERIES, "left")
         .join(saved.select(*SERIES, F.col("model_id").alias("saved_model_id")), SERIES, "left")
         .withColumns({"winner": winner, "backtest_mae": best})
-        .where(all_present("winner"))
+        .withColumn("reason", F.when(F.isnull("winner"), NO_WINNER))
     )
 
 
 def boosted_forecast(series: DataFrame, trees: GBTRegressionModel | None, horizon: int, z_score: float) -> DataFrame:
     """Forecast rows from the trees. They give no interval, so it is taken from each series' ``boosted_rmse``."""
-    weeks = series.select(*SERIES, "boosted_rmse", "last_sales_date", boosting.known_week(F.col("last_sales_date")))
-    days = weeks.withColumn("date", F.explode(days_after("last_sales_date", horizon)))
+    series = series.select(*SERIES, "history", "boosted_rmse", "last_sales_date")
+    paths = boosting.predict_ahead(trees, series, F.col("last_sales_date"), horizon)
     yhat, margin = F.col("predicted"), z_score * F.col("boosted_rmse")
-    bounded = boosting.predict_ahead(trees, days).select(
+    bounded = paths.select("*", F.posexplode("ahead").alias("step", "predicted")).select(
         *SERIES,
-        F.col("date").alias("forecast_date"),
+        F.date_add("last_sales_date", F.col("step") + 1).alias("forecast_date"),
         yhat.alias("yhat"),
         (yhat - margin).alias("yhat_lower"),
         (yhat + margin).alias("yhat_upper"),
@@ -82,6 +86,6 @@ def boosted_forecast(series: DataFrame, trees: GBTRegressionModel | None, horizo
     return floored(bounded)
 
 
-def _errors(days: DataFrame, contender: str, forecast: str) -> DataFrame:
-    error = non_negative(forecast) - F.col("sales")
+def _errors(days: DataFrame, contender: str) -> DataFrame:
+    error = non_negative("yhat") - F.col("sales")
     return days.select(*SERIES, F.lit(contender).alias("contender"), error.alias("error"))

@@ -1,26 +1,29 @@
 """Reports on the size, completeness and coverage of the sales table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import day_of, month_start
 from tillcast.functions.values import ColumnOrName, all_present
-from tillcast.operators.sales import by_date, complete_rows
+from tillcast.operators.sales import by_date, complete_rows, series_history
 from tillcast.operators.skew import HotKeys
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import MIN_HISTORY
+from tillcast.sources.locations import materialize
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY; a distinct count by about 1.04 / sqrt(2 ** SKETCH_BITS).
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
-# A day is compared with this many sales days on either side. Slow sellers jump by chance, so a peak counts as at least
-# SPIKE_MIN_PEAK units.
+# A day is compared with this many sales days on either side, and is a spike beyond this many times their spread.
 SPIKE_NEIGHBOURS = 7
-SPIKE_MIN_PEAK = 10
-SPIKE_FACTOR = 3.0
+SPIKE_FACTOR = 12.0
+
+# The standard deviation of normal noise over its median absolute deviation.
+MAD_TO_DEVIATION = 1.4826
 
 
 def estimated_quantiles(value: ColumnOrName, shares: Mapping[str, float]) -> list[Column]:
@@ -61,24 +64,24 @@ def quality_report(sales: DataFrame) -> DataFrame:
     )
 
 
-def readiness_report(
-    sales: DataFrame, max_store: int | None = None, max_item: int | None = None, min_days: int = MIN_HISTORY
-) -> DataFrame:
-    """Each series' rows and date span, whether the span reaches ``min_days``, and how many series are ready."""
-    rows = sales.where(all_present(*SERIES))
+def series_coverage(sales: DataFrame, max_store: int | None = None, max_item: int | None = None) -> DataFrame:
+    """A stored table of the ``series_history``, with the count and date range of all rows, complete or not."""
     for key, limit in (("store", max_store), ("item", max_item)):
         if limit is not None:
-            rows = rows.where(F.col(key) <= limit)
-    coverage = (
-        rows.groupBy(*SERIES)
-        .agg(F.count("*").alias("record_count"), F.min("date").alias("start_date"), F.max("date").alias("end_date"))
+            sales = sales.where(F.col(key) <= limit)
+    all_rows = F.count("*").alias("record_count"), F.min("date").alias("start_date"), F.max("date").alias("end_date")
+    return materialize(series_history(sales, *all_rows), "series_coverage")
+
+
+def readiness_report(coverage: DataFrame, min_days: int = MIN_HISTORY) -> DataFrame:
+    """From the ``series_coverage``: each series' date span, whether it reaches ``min_days``, and how many do."""
+    spans = (
+        coverage.select(*SERIES, "record_count", "start_date", "end_date")
         .withColumn("days_of_data", F.datediff("end_date", "start_date") + 1)
         .withColumn("ready", F.coalesce(F.col("days_of_data") >= min_days, F.lit(False)))
     )
-    # The totals use every aggregate of a series, so Spark serves them from the same shuffle and scans only once.
-    counts = F.struct(F.count_if("ready").alias("ready"), F.count_if(F.col("record_count") > 0).alias("total"))
-    totals = coverage.agg(counts).scalar()
-    return coverage.withColumns({"ready_series": totals["ready"], "total_series": totals["total"]})
+    totals = spans.agg(F.struct(F.count_if("ready").alias("ready"), F.count("*").alias("total"))).scalar()
+    return spans.withColumns({"ready_series": totals["ready"], "total_series": totals["total"]})
 
 
 def repeated_days(sales: DataFrame) -> DataFrame:
@@ -107,17 +110,22 @@ def repeated_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def gaps(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def outages(sales: DataFrame, as_of: date) -> DataFrame:
+    """Every run of days up to ``as_of`` without a row of a store that had reported before, and if it is ``ongoing``."""
+    reports = sales.where(all_present("store") & (F.col("date") <= as_of))
+    # A mark on the day after closes the run that would otherwise stay open.
+    marked = reports.withColumn("date", F.explode(F.array("date", F.date_add(F.lit(as_of), 1))))
+    return gaps(marked, ["store"]).withColumn("ongoing", F.col("gap_end") == as_of)
+
+
+def gaps(reports: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every unbroken run of missing days between two reported days of a series, or of another group of ``keys``.
 
     Days cross the shuffle as bit masks of 64 days each, which also absorb repeats.
     """
     day = F.unix_date("date")
-    masks = (
-        complete_rows(sales)
-        .groupBy(*keys, (day - F.pmod(day, F.lit(64))).alias("first_day"))
-        .agg(F.bit_or(_bit(day)).alias("mask"))
-    )
+    stretches = reports.groupBy(*keys, (day - F.pmod(day, F.lit(64))).alias("first_day"))
+    masks = stretches.agg(F.bit_or(_bit(day)).alias("mask"))
     # A day with both its neighbours present cannot border a gap.
     mask = F.col("mask")
     inner_days = mask.bitwiseAND(F.shiftleft(mask, 1)).bitwiseAND(F.shiftrightunsigned(mask, 1))
@@ -143,16 +151,37 @@ def gaps(sales: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def spikes(days: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """The sales days that sold over ``factor`` times as much as the busiest of the sales days around them.
+    """The sales days that lie over ``factor`` spreads above or below the median of the sales days around them.
 
-    Holidays and weekends lift a day by far less, and a change of level lifts its neighbours too. A series' only day has
-    nothing to be compared with, and is no spike.
+    The spread comes from the neighbours' median absolute deviation, so errors that lie close together cannot hide each
+    other. Counts vary by chance, so it is at least that of a Poisson count. A day that is like the three or more days
+    on one side of it begins or ends a level, and is no spike; nor is a series' only day.
     """
-    nearby = [F.lag("sales", rows).over(by_date()) for rows in range(-SPIKE_NEIGHBOURS, SPIKE_NEIGHBOURS + 1) if rows]
+
+    def median(name: str) -> Column:
+        count = F.size(name)
+        return (F.get(name, F.shiftright(count - 1, 1)) + F.get(name, F.shiftright(count, 1))) / 2
+
+    def side(shift: Callable[..., Column]) -> Column:
+        sold = (shift("sales", rows + 1).over(by_date()).cast("double") for rows in range(SPIKE_NEIGHBOURS))
+        return F.sort_array(F.array_compact(F.array(*sold)))
+
+    def is_like(name: str) -> Column:
+        return (F.size(name) >= 3) & (2 * F.abs(F.col("sales") - median(name)) < gap)
+
+    usual, gap = F.col("usual_sales"), F.abs(F.col("sales") - F.col("usual_sales"))
+    chance = F.sqrt(F.abs(usual) + 1)
     return (
-        days.withColumn("nearby_peak", F.greatest(*nearby))
-        .withColumn("ratio", F.col("sales") / F.greatest("nearby_peak", F.lit(SPIKE_MIN_PEAK)))
-        .where(all_present("nearby_peak") & (F.col("ratio") > factor))
+        days.withColumns({"before": side(F.lag), "after": side(F.lead)})
+        .withColumn("nearby", F.sort_array(F.concat("before", "after")))
+        .withColumn("usual_sales", median("nearby"))
+        # Behind a generator the arrays are built once. The filters would otherwise get copies of them.
+        .select(*SALES_KEY, "sales", F.inline(F.array(F.struct("before", "after", "nearby", "usual_sales"))))
+        .where((gap > factor * chance) & ~is_like("before") & ~is_like("after"))
+        .withColumn("deviations", F.sort_array(F.transform("nearby", lambda units: F.abs(units - usual))))
+        .withColumn("spread", F.greatest(MAD_TO_DEVIATION * median("deviations"), chance))
+        .select(*SALES_KEY, "sales", "usual_sales", "spread", (gap / F.col("spread")).alias("distance"))
+        .where(F.col("distance") > factor)
     )
 
 

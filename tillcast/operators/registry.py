@@ -48,6 +48,18 @@ def current_models(models: DataFrame, *columns: str, settings: ModelSettings = D
     return keep_greatest(usable(models, settings).select(*SERIES, *NEWEST, *columns), SERIES, NEWEST)
 
 
+def in_layout(models: DataFrame, own: ModelSettings, layout: ModelSettings) -> DataFrame:
+    """Models of their ``own`` settings, with zeros for the harmonics that a wider ``layout`` adds to each season."""
+    if own.seasons == layout.seasons:
+        return models
+    parts, start = [], 1
+    for season, wider in zip(own.seasons, layout.seasons):
+        zeros = F.array_repeat(F.lit(0.0), 2 * (wider.order - season.order))
+        parts += [F.slice("beta", start, 2 * season.order), zeros]
+        start += 2 * season.order
+    return models.withColumn("beta", F.when(F.size("beta") == own.seasonal_terms, F.concat(*parts)))
+
+
 def first_model(models: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The newest usable model of the series with the smallest store, then item; no row if there is none."""
     return usable(models, settings).orderBy(*SERIES, *(F.desc(name) for name in NEWEST)).limit(1)

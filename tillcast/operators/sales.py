@@ -7,7 +7,7 @@ more rows than the calendar has days, however hot it was, so it is safe to sort,
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import midnight
@@ -58,19 +58,20 @@ def sales_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def series_days(sales: DataFrame) -> DataFrame:
+def series_days(sales: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The sales days, each with the winner's ``processing_timestamp`` and its series' number of ``history_rows``.
 
     They leave their one shuffle grouped by series and in date order, so windows, aggregates and joins per series
-    need no other.
+    need no other. Pass the ``hot`` series if they are known, to save the scan that finds them.
     """
-    return winning_reports(condensed_reports(sales))
+    return winning_reports(condensed_reports(sales, hot))
 
 
-def condensed_reports(sales: DataFrame) -> DataFrame:
+def condensed_reports(sales: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The complete reports, with hot series already reduced to their days. A row stands for ``reports`` of them."""
     reports = complete_rows(sales).select(*SALES_KEY, "sales", "processing_timestamp", F.lit(1).alias("reports"))
-    return HotKeys.of(sales.where(all_present(*SERIES)), SERIES).route(reports, hot=sales_days)
+    hot = HotKeys.of(sales.where(all_present(*SERIES)), SERIES) if hot is None else hot
+    return hot.route(reports, hot=sales_days)
 
 
 def winning_reports(reports: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def sales_days_from(sales: DataFrame, first_day: DataFrame) -> DataFrame:
     return sales_days(sales.where(F.col("date") >= first_day.scalar()))
 
 
-def series_history(sales: DataFrame) -> DataFrame:
+def series_history(sales: DataFrame, *others: Column) -> DataFrame:
     """One row per series: ``history_rows`` counts its complete reports, repeats too, and two dates bound them."""
     sold_on = F.when(F.col("sales").isNotNull(), F.col("date"))
     return (
@@ -99,6 +100,7 @@ def series_history(sales: DataFrame) -> DataFrame:
             F.count(sold_on).alias("history_rows"),
             F.min(sold_on).alias("first_sales_date"),
             F.max(sold_on).alias("last_sales_date"),
+            *others,
         )
     )
 

@@ -45,14 +45,17 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows per bucket now. This reads only the keys, and its result grows with the cluster alone."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], count: str | None = None) -> HotKeys:
+        """Count the rows per bucket now. This reads only the keys, and its result grows with the cluster alone.
+
+        A table that already has a ``count`` of each key's rows can stand in for the rows themselves.
+        """
         tasks = task_count(rows.sparkSession)
         bucket = F.pmod(F.xxhash64(*keys), _BUCKETS_PER_TASK * tasks).cast("int")
-        counts = dict(rows.groupBy(bucket).count().collect())
+        counts = dict(rows.groupBy(bucket).agg(F.sum(count or F.lit(1))).collect())
         floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         limit = max(sum(counts.values()) / (_PIECES_PER_TASK * tasks), floor)
-        return cls(bucket, {number: math.ceil(count / limit) for number, count in counts.items() if count > limit})
+        return cls(bucket, {number: math.ceil(size / limit) for number, size in counts.items() if size > limit})
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

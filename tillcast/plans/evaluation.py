@@ -16,6 +16,7 @@ from tillcast.operators.fitting import histories
 from tillcast.operators.sales import condensed_reports, trailing_window, winning_reports
 from tillcast.operators.skew import spread
 from tillcast.plans.readers import read_series_days
+from tillcast.plans.training import checked_fits
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
@@ -24,6 +25,13 @@ from tillcast.sources.locations import unique_name
 from tillcast.sources.warehouse import Warehouse, run_name
 
 
+def checked_forecasts(
+    warehouse: Warehouse, run_id: str, fits: DataFrame, candidates: Sequence[ModelSettings]
+) -> DataFrame:
+    """The held-out forecasts of ``evaluation.held_out_fits``, after reporting the unsound ones among them."""
+    return evaluation.held_out_forecasts(checked_fits(warehouse, run_id, fits), candidates)
+
+
 def holdout_metrics(
     spark: SparkSession,
     inputs: Inputs,
@@ -38,7 +46,8 @@ def holdout_metrics(
     A series needs 90 earlier sales days. Its row lists the held-out sales and their forecasts in date order.
     """
     warehouse, run_id = warehouse or Warehouse(spark), run_name("holdout", run_date)
-    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), [settings], horizon)
+    fits = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), [settings], horizon)
+    held_out = checked_forecasts(warehouse, run_id, fits, [settings])
     errors = warehouse.save_report("holdout_metrics", run_id, evaluation.holdout_errors(held_out))
     days = F.size("actual")
     overall = [F.try_divide(F.sum(F.col(name) * days), F.sum(days)).alias(name) for name in ("mae", "mse")]
@@ -55,15 +64,17 @@ def rolling_backtest(
     folds: int = 3,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Show what the model would have forecast at several past cutoffs, one horizon apart.
 
     Each series with 90 sales days by a cutoff is refitted on those alone. There is a row for every sales day in the
-    horizon after it, so one lucky fortnight cannot flatter the model.
+    horizon after it, so one lucky fortnight cannot flatter the model. Unsound fits are reported.
     """
     cutoffs = F.lit([as_of - timedelta(days=horizon * fold) for fold in range(folds, 0, -1)])
-    series = histories(read_series_days(spark, inputs))
-    return evaluation.held_out_forecasts(series, cutoffs, [settings], horizon).drop("candidate")
+    fits = evaluation.held_out_fits(histories(read_series_days(spark, inputs)), cutoffs, [settings], horizon)
+    held_out = checked_forecasts(warehouse or Warehouse(spark), run_name("backtest", as_of), fits, [settings])
+    return held_out.drop("candidate")
 
 
 def model_settings_search(
@@ -87,7 +98,8 @@ def model_settings_search(
         for scale in prior_scales
         for order in yearly_orders
     ]
-    held_out = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), candidates, horizon)
+    fits = evaluation.last_days_held_out(histories(read_series_days(spark, inputs)), candidates, horizon)
+    held_out = checked_forecasts(warehouse, run_id, fits, candidates)
     trials = warehouse.save_report("settings_trials", run_id, evaluation.rank_candidates(held_out, candidates))
     chosen = trials.where("chosen").select(*SERIES, "changepoint_prior_scale", "yearly_order", "mae")
     params = settings.to_params() | {"prior_scales": prior_scales, "yearly_orders": yearly_orders, "horizon": horizon}

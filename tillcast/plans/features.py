@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import timestamp
 from tillcast.operators import feature_store, features
 from tillcast.operators.sales import sales_days, series_days
+from tillcast.operators.skew import HotKeys
 from tillcast.plans.readers import read_order_tables, read_series_days
-from tillcast.schemas import BIGINT, COMPUTED_FEATURES, DATE, DOUBLE, FEATURE_EXPORTS, SALES_KEY, WINDOW_FEATURES, table
+from tillcast.schemas import (
+    BIGINT,
+    COMPUTED_FEATURES,
+    DATE,
+    DOUBLE,
+    ENTITY,
+    FEATURE_EXPORTS,
+    SALES_KEY,
+    WINDOW_FEATURES,
+    table,
+)
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, HISTORY_START, NIGHTLY_RUN, training_day
 from tillcast.sources.feature_files import read_feature_files
@@ -23,6 +34,10 @@ SALES_FEATURES = table(store=BIGINT, item=BIGINT, date=DATE, sales=BIGINT, **dic
 LAST_TRAINING = datetime.combine(training_day(DEFAULT_AS_OF), NIGHTLY_RUN)
 
 
+def _end_of(day: date) -> datetime:
+    return datetime.combine(day + timedelta(days=1), time())
+
+
 def demand_window_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give every sales day its series' sales 1 and 7 days earlier, and the mean and deviation of the week before.
 
@@ -97,11 +112,10 @@ def online_feature_snapshot(
     The newest export up to the end of ``as_of`` replaces a key's stored row, and keys whose row is over 365 days old
     are removed.
     """
-    day_end = datetime.combine(as_of + timedelta(days=1), time())
     snapshot = (warehouse or Warehouse(spark)).snapshot_table("online_features", FEATURE_EXPORTS)
     snapshot.merge(
         read_table(spark, inputs, "demand_features"),
-        lambda stored, exports: feature_store.current_features(stored.unionByName(exports), day_end),
+        lambda stored, exports: feature_store.current_features(stored.unionByName(exports), _end_of(as_of)),
     )
     return snapshot.read()
 
@@ -117,6 +131,32 @@ def point_in_time_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def stored_feature_lookups(
+    spark: SparkSession, inputs: Inputs, *, warehouse: Warehouse, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Answer each lookup from the table that ``feature_table_build`` stored: as of its own time, and online.
+
+    The online answer comes from ``online_order_features``, which is first refreshed to the end of ``as_of``.
+    """
+    stored, lookups = warehouse.read("order_features"), read_table(spark, inputs, "feature_lookups")
+    online = warehouse.snapshot_table("online_order_features", COMPUTED_FEATURES)
+    online.replace(feature_store.current_features(stored, _end_of(as_of)))
+    answered = feature_store.features_as_of(lookups, stored)
+    return feature_store.with_online_lags(answered, online.read(), HotKeys.of(lookups, ENTITY))
+
+
+def orders_to_feature_lookups(
+    spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run the feature store end to end: compute features from orders, store them, and answer lookups from them.
+
+    Each lookup gets the lags that were current at its own time, and those that are current at the end of ``as_of``.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    feature_table_build(spark, inputs, warehouse=warehouse)
+    return stored_feature_lookups(spark, inputs, warehouse=warehouse, as_of=as_of)
+
+
 def prediction_feature_vectors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build the twelve model inputs of each complete lookup.
 

@@ -120,3 +120,17 @@ SELECT f.store, count(*) FILTER (f.status = 'found') AS found_days,
 FROM featured f LEFT JOIN featured before ON (before.store, before.item, before.date + 1) = (f.store, f.item, f.date)
 GROUP BY f.store
 """
+
+ORDERS_TO_FEATURE_LOOKUPS = f"""
+WITH stored AS ({FEATURE_TABLE_BUILD}), online AS (
+    FROM stored WHERE event_timestamp BETWEEN TIMESTAMP '2025-07-01' - INTERVAL 365 DAY AND TIMESTAMP '2025-07-01'
+    QUALIFY row_number() OVER (PARTITION BY restaurant_id, item_id ORDER BY event_timestamp DESC) = 1
+)
+SELECT l.*, s.event_timestamp AS feature_timestamp, s.demand_lag_1, s.demand_lag_7,
+    o.event_timestamp AS online_timestamp, o.demand_lag_1 AS online_lag_1, o.demand_lag_7 AS online_lag_7
+FROM feature_lookups l
+LEFT JOIN online o ON o.restaurant_id = l.restaurant_id AND o.item_id = l.item_id
+LEFT JOIN stored s ON s.restaurant_id = l.restaurant_id AND s.item_id = l.item_id
+    AND s.event_timestamp BETWEEN l.event_timestamp - INTERVAL 365 DAY AND l.event_timestamp
+QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY s.event_timestamp DESC) = 1
+"""

@@ -127,12 +127,13 @@ FROM forecast_requests LEFT JOIN answers USING (request_id)
 
 REQUEST_SERVICE_REPORT = f"""
 WITH {VALID_REQUESTS}, answers AS (
-    SELECT request_id, length, count(DISTINCT forecast_date) AS found
+    SELECT request_id, count(DISTINCT (item, forecast_date)) FILTER (item IS NOT NULL) AS found,
+        length * coalesce(list_unique(item_ids), count(DISTINCT item)) AS wanted
     FROM valid_requests LEFT JOIN forecasts ON {ASKS_FOR_FORECAST} AND item IS NOT NULL AND created_at <= received_at
-    GROUP BY request_id, length
+    GROUP BY request_id, length, item_ids
 )
-SELECT received_at::DATE AS date, count(*) AS requests, count(*) FILTER (found = length) AS answered,
-    count(*) FILTER (found > 0 AND found < length) AS partly_answered, count(*) FILTER (found = 0) AS unanswered,
+SELECT received_at::DATE AS date, count(*) AS requests, count(*) FILTER (found > 0 AND found = wanted) AS answered,
+    count(*) FILTER (found > 0 AND found < wanted) AS partly_answered, count(*) FILTER (found = 0) AS unanswered,
     count(*) FILTER (found IS NULL) AS invalid
 FROM forecast_requests LEFT JOIN answers USING (request_id) GROUP BY date
 """

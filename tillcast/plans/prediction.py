@@ -1,7 +1,7 @@
 """Jobs that forecast the coming days, from saved models or end to end from sales or orders.
 
-A job's forecasts are appended as one run, named after its day or its clock. A run that is already stored is returned
-as it is, so a restart adds no repeats.
+A job's forecasts are appended as one run, named after its day or its clock and a digest of its options. A run that is
+already stored is returned as it is, so a restart adds no repeats, while other options make a new run.
 """
 
 import logging
@@ -18,7 +18,8 @@ from tillcast.operators.forecasts import forecast_counts
 from tillcast.operators.sales import fill_missing_days, series_history
 from tillcast.plans.orders import daily_sales_from_orders
 from tillcast.plans.readers import read_series_days
-from tillcast.plans.training import TrainingRun, train_on_window
+from tillcast.plans.sales import SALES_HISTORY, sales_history_upsert
+from tillcast.plans.training import TrainingRun, checked_fits, models_in_force, train_on_window
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings
@@ -59,7 +60,7 @@ def startup_train_and_forecast(
     forecast from its model as loaded back. A series that fails is recorded and skipped.
     """
     sales = read_table(spark, inputs, "raw_sales_data")
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("startup", as_of), settings)
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("startup", as_of, horizon, settings), settings)
     stored = _train_and_forecast(run, lambda: train_on_window(run, sales, as_of), horizon)
     return stored.select(*FORECAST, "model_version")
 
@@ -79,15 +80,14 @@ def startup_shared_model_forecast(
     model's dates that lie after its own last day.
     """
     warehouse = warehouse or Warehouse(spark)
-    run = TrainingRun(warehouse, run_name("startup-shared", as_of), settings)
+    run = TrainingRun(warehouse, run_name("startup-shared", as_of, horizon, settings), settings)
     if not warehouse.forecasts.has(run.run_id):
-        train_on_window(run, read_table(spark, inputs, "raw_sales_data"), as_of, shared=True)
+        series = train_on_window(run, read_table(spark, inputs, "raw_sales_data"), as_of, shared=True)
+        model_dates = F.concat("history.date", dates.days_after("last_date", horizon))
+        shared = scoring.forecast_days(run.models(), model_dates, "model_version", settings=settings)
+        warehouse.append_forecasts(run.run_id, scoring.share_forecast(shared, series.where(fitting.is_eligible())))
 
-    model = run.models()
-    model_dates = F.concat("history.date", dates.days_after("last_date", horizon))
-    shared = scoring.forecast_days(model, model_dates, "model_version", settings=settings)
-    eligible = series_history(warehouse.sales()).where(fitting.is_eligible())
-    stored = warehouse.append_forecasts(run.run_id, scoring.share_forecast(shared, eligible))
+    stored, model = warehouse.forecasts.read([run.run_id]), run.models()
     return stored.select(*FORECAST, *(model.select(key).scalar().alias(f"model_{key}") for key in SERIES))
 
 
@@ -105,11 +105,41 @@ def full_history_forecast(
     With more than a year of history the yearly terms learn a real pattern, which 91 days cannot give them.
     """
     series = fitting.histories(read_series_days(spark, inputs))
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", run_date), settings)
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", run_date, horizon, settings), settings)
     stored = _train_and_forecast(run, lambda: run.save(fitting.train(series, settings)), horizon)
     return stored.join(run.models().select(*SERIES, "n_obs"), SERIES).select(*FORECAST, "n_obs")
 
 
+def feed_to_forecast(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    run_date: date = DEFAULT_AS_OF,
+    horizon: int = HORIZON_DAYS,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Go from delivered lines to stored forecasts: merge the feed into ``sales_history``, then train on that table.
+
+    Every series with 90 sales days is fitted on all of them, and the others are saved with the reason. ``n_obs`` and
+    ``mean_sales`` describe the days that a forecast rests on.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    run = TrainingRun(warehouse, run_name("feed", run_date, horizon, settings), settings)
+    sales_history_upsert(spark, inputs, warehouse=warehouse)
+
+    def train() -> None:
+        # The stored table has one row per series and day, so nothing is left to reduce.
+        days = warehouse.snapshot_table("sales_history", SALES_HISTORY).read()
+        means = days.groupBy(*SERIES).agg(F.count("*").alias("n_obs"), F.avg("sales").alias("mean_sales"))
+        trained = fitting.train(fitting.histories(days), settings)
+        run_together(spark, lambda: run.save(trained), lambda: warehouse.save_report("series_means", run.run_id, means))
+
+    stored = _train_and_forecast(run, train, horizon)
+    described = stored.join(warehouse.snapshot_table("series_means").read([run.run_id]), SERIES)
+    return described.select(*FORECAST_KEY, "n_obs", "mean_sales", *FORECAST_VALUES)
+
+
 def orders_to_forecast(
     spark: SparkSession,
     inputs: Inputs,
@@ -123,7 +153,7 @@ def orders_to_forecast(
 
     Leaving empty days out would bias the forecast upward, but only days with orders count toward a series' history.
     """
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("orders", as_of), settings)
+    run = TrainingRun(warehouse or Warehouse(spark), run_name("orders", as_of, horizon, settings), settings)
 
     def train() -> None:
         dense = fill_missing_days(daily_sales_from_orders(spark, inputs, warehouse=run.warehouse), as_of)
@@ -134,17 +164,17 @@ def orders_to_forecast(
 
 def predict(
     warehouse: Warehouse,
+    run_id: str,
     models: DataFrame,
     sales: DataFrame,
-    clock: datetime,
+    clock: datetime | None = None,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Forecast each series that has enough history from its newest usable model, as the run of ``clock``.
+    """Forecast each series that has enough history from its newest usable model, created now or at ``clock``.
 
     The other series are reported in ``skipped_series`` with their status, and the run log counts rows and series.
     """
-    run_id = run_name("prediction", clock)
     rated = registry.with_forecast_status(
         series_history(sales), models, *registry.CURVE, "model_version", settings=settings
     )
@@ -173,15 +203,20 @@ def batch_prediction_run(
 ) -> DataFrame:
     """Forecast every series with enough history from saved models, and append the rows.
 
-    The models are those of the input table, or of a ``training_run`` in the warehouse, given by its id or as "latest".
-    A series needs 90 reports and a usable model. The clock defaults to the start of the current hour.
+    The models are those of the input table, or of a ``training_run`` in the warehouse. "latest" means each series'
+    newest usable one from the last weekly training and the refits since. A series needs 90 reports and a usable model.
+    Without a ``clock`` the rows are created now, and a restart within the same hour resumes the same run.
     """
-    warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
-    sales = read_table(spark, inputs, "raw_sales_data")
+    warehouse = warehouse or Warehouse(spark)
     if training_run is None:
-        return predict(warehouse, read_table(spark, inputs, "saved_models"), sales, clock, horizon)
-    run = TrainingRun.load(warehouse, training_run)
-    return predict(warehouse, run.outcomes(), sales, clock, horizon, run.settings)
+        models, settings = read_table(spark, inputs, "saved_models"), DEFAULT_SETTINGS
+    elif training_run == "latest":
+        models, settings = models_in_force(warehouse, inputs)
+    else:
+        run = TrainingRun.load(warehouse, training_run)
+        models, settings = run.outcomes(), run.settings
+    run_id = run_name("prediction", clock or dates.this_hour(), horizon, training_run)
+    return predict(warehouse, run_id, models, read_table(spark, inputs, "raw_sales_data"), clock, horizon, settings)
 
 
 def shared_model_prediction_run(
@@ -197,7 +232,7 @@ def shared_model_prediction_run(
     Each series gets the days of the model's range and horizon that lie after its own last sale. Without a usable model
     the run stores nothing, and says so.
     """
-    warehouse, clock = warehouse or Warehouse(spark), clock or dates.this_hour()
+    warehouse = warehouse or Warehouse(spark)
     model = materialize(registry.first_model(read_table(spark, inputs, "saved_models")), "shared_model")
     chosen = model.select("model_id").first()
     if chosen is None:
@@ -205,24 +240,31 @@ def shared_model_prediction_run(
 
     shared = scoring.forecast_days(model, scoring.range_and_horizon(horizon), "model_version")
     series = series_history(read_table(spark, inputs, "raw_sales_data")).where(F.col("history_rows") >= MIN_HISTORY)
-    run_id = run_name("shared-prediction", clock)
+    run_id = run_name("shared-prediction", clock or dates.this_hour(), horizon)
     stored = warehouse.append_forecasts(run_id, scoring.share_forecast(shared, series), clock)
     warehouse.log_run(run_id, {"horizon": horizon, "model_id": chosen and chosen.model_id}, forecast_counts(stored))
     return stored.select(*FORECAST, "model_version")
 
 
 def holiday_model_forecast(
-    spark: SparkSession, inputs: Inputs, *, horizon: int = HORIZON_DAYS, settings: ModelSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    run_date: date = DEFAULT_AS_OF,
+    horizon: int = HORIZON_DAYS,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast the series that have a year of history, learning what holidays and the December season add.
 
-    ``holiday_effect`` is that part of the forecast, and is 0 on ordinary days.
+    ``holiday_effect`` is that part of the forecast, and is 0 on ordinary days. Unsound fits are reported.
     """
     indicators = [dates.is_holiday("date"), dates.in_holiday_season("date")]
     series = fitting.histories(read_series_days(spark, inputs), regressors=indicators)
-    models = fitting.fit(series.where(F.size("history") >= MIN_HOLIDAY_HISTORY), settings).where(all_present("sigma"))
+    fits = fitting.fit(series.where(F.size("history") >= MIN_HOLIDAY_HISTORY), settings)
+    fits = checked_fits(warehouse or Warehouse(spark), run_name("holiday", run_date), fits)
     coming_days = scoring.each_date(dates.days_after("last_date", horizon))
-    return scoring.score(models, coming_days, settings, indicators).select(
+    return scoring.score(fits.where(all_present("sigma")), coming_days, settings, indicators).select(
         *SERIES,
         F.col("date").alias("forecast_date"),
         F.col("regressor_effect").alias("holiday_effect"),

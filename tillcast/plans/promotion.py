@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import fitting, promotion, registry, scoring
 from tillcast.operators.boosting import DEFAULT_BOOSTING, BoostingSettings
+from tillcast.operators.evaluation import held_out_fits
 from tillcast.operators.promotion import BOOSTED, CONTENDERS, PER_SERIES, SAVED
 from tillcast.operators.sales import condensed_reports, winning_reports
-from tillcast.plans.evaluation import train_boosted
+from tillcast.plans.evaluation import checked_forecasts, train_boosted
 from tillcast.plans.training import TrainingRun
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
@@ -26,7 +27,7 @@ def model_promotion(
     inputs: Inputs,
     *,
     as_of: date = DEFAULT_AS_OF,
-    test_days: int = 7,
+    test_days: int | None = None,
     horizon: int = HORIZON_DAYS,
     settings: ModelSettings = DEFAULT_SETTINGS,
     boosting: BoostingSettings = DEFAULT_BOOSTING,
@@ -34,13 +35,14 @@ def model_promotion(
 ) -> DataFrame:
     """Backtest three models per series on the last days, register the best, and store its forecasts.
 
-    All three forecast the whole of the ``test_days`` from the day before them, so none sees a test day. A saved model
-    therefore competes only if its run finished and its range ends before the test. The result holds the forecasts with
-    the ``winner`` and its ``backtest_mae``; the table ``model_registry`` keeps every contender's error.
+    All three forecast the whole of the ``test_days``, by default as many as the horizon, from the day before them, so
+    none sees a test day. A saved model therefore competes only if its run finished and its range ends before the test.
+    The result holds the forecasts with the ``winner`` and its ``backtest_mae``. The table ``model_registry`` has every
+    series, with each contender's error or the reason why none won.
     """
-    warehouse = warehouse or Warehouse(spark)
-    run, cutoff = TrainingRun(warehouse, run_name("promotion", as_of), settings), as_of - timedelta(days=test_days)
-    register = warehouse.snapshot_table("model_registry")
+    warehouse, test_days = warehouse or Warehouse(spark), test_days or horizon
+    run = TrainingRun(warehouse, run_name("promotion", as_of, test_days, horizon, settings, boosting), settings)
+    register, cutoff = warehouse.snapshot_table("model_registry"), as_of - timedelta(days=test_days)
 
     if not warehouse.forecasts.has(run.run_id):
         reports = condensed_reports(read_table(spark, inputs, "raw_sales_data").where(F.col("date") <= as_of))
@@ -51,7 +53,9 @@ def model_promotion(
             lambda: materialize(fitting.histories(winning_reports(reports)), "histories"),
             lambda: materialize(_saved_by(spark, inputs, cutoff), "saved_models"),
         )
-        errors = promotion.backtest_errors(series, saved, trees, cutoff, test_days, settings)
+        fits = held_out_fits(series, F.lit([cutoff]), [settings], test_days)
+        from_fit = checked_forecasts(warehouse, run.run_id, fits, [settings])
+        errors = promotion.backtest_errors(series, saved, from_fit, trees, cutoff, test_days)
         winners = register.put(run.run_id, promotion.winners(series, saved, errors))
         forecasts = _forecast_from(winners, run, series, saved, trees, horizon)
 

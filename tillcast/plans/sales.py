@@ -24,11 +24,14 @@ SALES_HISTORY = table(
 
 
 def _quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Add a feed's invalid lines to the quarantine, which holds each line once however often it is loaded."""
+    """Add a feed's invalid lines to the quarantine, which holds each line once however often it is loaded.
+
+    Returns the invalid lines of this feed alone.
+    """
     rejected = feed.rejected_lines(lines)
     quarantine = warehouse.dated_table("sales_feed_quarantine", rejected.schema, "delivered_at")
     quarantine.merge(rejected, upsert_by(["line_id"]))
-    return quarantine.read()
+    return rejected
 
 
 def sales_history_load(
@@ -46,7 +49,7 @@ def sales_history_load(
         lambda: warehouse.overwrite_sales(feed.valid_lines(lines).withColumn("processing_timestamp", timestamp(clock))),
         lambda: _quarantine(warehouse, lines),
     )
-    log.info("Wrote %d sales rows; %d lines are in quarantine", *run_together(spark, loaded.count, rejected.count))
+    log.info("Wrote %d sales rows; quarantined %d lines", *run_together(spark, loaded.count, rejected.count))
     return loaded
 
 
@@ -99,7 +102,8 @@ def series_readiness_report(
     Only the first and last date decide whether a series is ``ready``; ``sales_gap_report`` shows what is missing in
     between. ``max_store`` and ``max_item`` limit the report to the lowest ids.
     """
-    return quality.readiness_report(read_table(spark, inputs, "raw_sales_data"), max_store, max_item)
+    coverage = quality.series_coverage(read_table(spark, inputs, "raw_sales_data"), max_store, max_item)
+    return quality.readiness_report(coverage)
 
 
 def trailing_window_summary(
@@ -127,16 +131,22 @@ def sales_gap_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     A gap lies between two reported days, so a late start or an early end is none. A day with zero sales is reported.
     """
-    return quality.gaps(read_table(spark, inputs, "raw_sales_data"))
+    return quality.gaps(sales.complete_rows(read_table(spark, inputs, "raw_sales_data")))
+
 
+def store_outage_report(spark: SparkSession, inputs: Inputs, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """List every run of days for which a store reported nothing at all: lost uploads rather than unsold items.
 
-def store_outage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """List every run of days for which a store reported nothing at all: lost uploads rather than unsold items."""
-    return quality.gaps(read_table(spark, inputs, "raw_sales_data"), ["store"])
+    Any row with a store and a date is a report. A run that lasts through ``as_of`` is ``ongoing``.
+    """
+    return quality.outages(read_table(spark, inputs, "raw_sales_data"), as_of)
 
 
 def sales_spike_report(spark: SparkSession, inputs: Inputs, *, factor: float = quality.SPIKE_FACTOR) -> DataFrame:
-    """List the days that look like keying errors. One such day sets its series' scale and widens all its bounds."""
+    """List the days that look like keying errors. One such day sets its series' scale and widens all its bounds.
+
+    ``distance`` tells how many spreads a day lies from the ``usual_sales`` of the days around it, in either direction.
+    """
     return quality.spikes(read_series_days(spark, inputs), factor)
 
 

@@ -83,21 +83,27 @@ SELECT store, item, date, coalesce(d.sales, 0) AS sales, d.sales IS NOT NULL AS
 FROM grid LEFT JOIN sales_days d USING (store, item, date)
 """
 
-STORE_OUTAGE_REPORT = f"""
-WITH {SALES_DAYS}, steps AS (
-    SELECT store, date, lead(date) OVER (PARTITION BY store ORDER BY date) AS next_date
-    FROM (SELECT DISTINCT store, date FROM sales_days)
+STORE_OUTAGE_REPORT = """
+WITH steps AS (
+    SELECT store, date, lead(date, 1, DATE '2025-07-01') OVER (PARTITION BY store ORDER BY date) AS next_date
+    FROM (SELECT DISTINCT store, date FROM raw_sales_data WHERE store IS NOT NULL AND date <= '2025-06-30')
 )
-SELECT store, date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - date - 1)::INT AS missing_days
+SELECT store, date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - date - 1)::INT AS missing_days,
+    next_date = '2025-07-01' AS ongoing
 FROM steps WHERE next_date > date + 1
 """
 
 SALES_SPIKE_REPORT = f"""
 WITH {SALES_DAYS}, compared AS (
-    SELECT store, item, date, sales, max(sales) OVER (
-        PARTITION BY store, item ORDER BY date ROWS BETWEEN 7 PRECEDING AND 7 FOLLOWING EXCLUDE CURRENT ROW
-    ) AS nearby_peak
-    FROM sales_days
+    SELECT store, item, date, sales,
+        coalesce(list(sales::DOUBLE) OVER (by_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING), []) AS earlier,
+        coalesce(list(sales::DOUBLE) OVER (by_date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING), []) AS later
+    FROM sales_days WINDOW by_date AS (PARTITION BY store, item ORDER BY date)
 )
-SELECT *, sales / greatest(nearby_peak, 10) AS ratio FROM compared WHERE nearby_peak IS NOT NULL AND ratio > 3
+SELECT store, item, date, sales, list_median(earlier || later) AS usual_sales,
+    greatest(1.4826 * list_mad(earlier || later), sqrt(abs(usual_sales) + 1)) AS spread,
+    abs(sales - usual_sales) / spread AS distance
+FROM compared WHERE distance > 12
+    AND (len(earlier) < 3 OR 2 * abs(sales - list_median(earlier)) >= abs(sales - usual_sales))
+    AND (len(later) < 3 OR 2 * abs(sales - list_median(later)) >= abs(sales - usual_sales))
 """

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,20 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import timestamp, utc_now
 from tillcast.functions.values import all_present
 from tillcast.operators import design, fitting, quality, registry, regression, scoring
-from tillcast.operators.sales import one_series, series_days, series_history, trailing_window
+from tillcast.operators.sales import one_series, sales_days_from, series_days, trailing_window
+from tillcast.operators.skew import HotKeys
 from tillcast.plans.readers import read_series_days
 from tillcast.schemas import SERIES
 from tillcast.session import run_together
-from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, LOOKBACK_DAYS, ModelSettings
+from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, LOOKBACK_DAYS, ModelSettings, widest
 from tillcast.sources.inputs import Inputs, read_table
 from tillcast.sources.locations import materialize
 from tillcast.sources.warehouse import Warehouse, run_name
 
+log = logging.getLogger(__name__)
+
 STATUSES = ("fitted", "unconverged", "short", "failed")
-WEEKLY = "training"
+WEEKLY, REFIT = "training", "refit"
 
 
 @dataclass(frozen=True)
@@ -69,31 +74,63 @@ class TrainingRun:
         return self.outcomes().where(all_present("sigma"))
 
 
+def models_in_force(warehouse: Warehouse, inputs: Inputs, before: date = date.max) -> tuple[DataFrame, ModelSettings]:
+    """The models of the last weekly training and of the refits since, and the settings that score them all.
+
+    The input table ``saved_models`` stands in while there has been no weekly training. Only a training up to the day
+    ``before``, and the refits of earlier days, count.
+    """
+    finished = warehouse.finished_runs()
+    weekly = [run for run in finished if f"{WEEKLY}-" < run <= run_name(WEEKLY, before)][-1:]
+    since = weekly[0].replace(WEEKLY, REFIT) if weekly else f"{REFIT}-"
+    refits = [run for run in finished if since <= run < run_name(REFIT, before)]
+    sources = [(run.outcomes(), run.settings) for run in (TrainingRun.load(warehouse, run) for run in weekly + refits)]
+    if not weekly:
+        sources.insert(0, (read_table(warehouse.spark, inputs, "saved_models"), DEFAULT_SETTINGS))
+    # Scoring reads the changepoints from each model, so runs that placed them differently can share a layout.
+    layout = widest([replace(own, changepoints=0, changepoint_range=1) for _, own in reversed(sources)])
+    columns = [*SERIES, *registry.NEWEST, *registry.CURVE, "model_version"]
+    models = (registry.in_layout(rows, own, layout).select(columns) for rows, own in sources)
+    return reduce(DataFrame.union, models), layout
+
+
+def checked_fits(warehouse: Warehouse, run_id: str, fits: DataFrame) -> DataFrame:
+    """Compute trial fits once, and report those that failed or did not converge in the table ``unsound_fits``."""
+    fits = materialize(fits.drop("input_example"), "fits")
+    unsound = warehouse.save_report("unsound_fits", run_id, fitting.unsound_fits(fits))
+    if count := unsound.count():
+        log.warning("%d fits of run %s failed or did not converge; see the table unsound_fits", count, run_id)
+    return fits
+
+
 def train_on_window(
     run: TrainingRun, sales: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS, shared: bool = False
-) -> TrainingRun:
+) -> DataFrame:
     """Load the days up to ``as_of`` into the sales table, report on them, and train on them under ``run``.
 
-    Every eligible series is fitted, or with ``shared`` only the first, whose model then keeps its history.
+    Every eligible series is fitted, or with ``shared`` only the first, whose model then keeps its history. Returns the
+    window's ``series_coverage``, from which the readiness report, the hot series and that first series all come.
     """
     warehouse = run.warehouse
     window = warehouse.overwrite_sales(trailing_window(sales, as_of, lookback_days))
+    coverage, _ = run_together(
+        warehouse.spark,
+        lambda: quality.series_coverage(window),
+        lambda: warehouse.save_report("quality_reports", run.run_id, quality.quality_report(window)),
+    )
 
     def train() -> None:
-        days = series_days(_first_eligible_series(window) if shared else window)
+        reports = _first_eligible_series(window, coverage) if shared else window
+        days = series_days(reports, HotKeys.of(coverage, SERIES, "record_count"))
         run.save(fitting.train(fitting.histories(days, F.max("history_rows")), run.settings, keep_history=shared))
 
-    run_together(
-        warehouse.spark,
-        train,
-        lambda: warehouse.save_report("quality_reports", run.run_id, quality.quality_report(window)),
-        lambda: warehouse.save_report("readiness_reports", run.run_id, quality.readiness_report(window)),
-    )
-    return run
+    readiness = quality.readiness_report(coverage)
+    run_together(warehouse.spark, train, lambda: warehouse.save_report("readiness_reports", run.run_id, readiness))
+    return coverage
 
 
-def _first_eligible_series(sales: DataFrame) -> DataFrame:
-    first = fitting.first_eligible(series_history(sales))
+def _first_eligible_series(sales: DataFrame, coverage: DataFrame) -> DataFrame:
+    first = fitting.first_eligible(coverage)
     return sales.limit(0) if first is None else one_series(sales, *first)
 
 
@@ -101,7 +138,9 @@ def train_weekly(
     warehouse: Warehouse, sales: DataFrame, as_of: date, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> TrainingRun:
     """The weekly training for ``as_of``. Returns the run's handle; running it again replaces only its own models."""
-    return train_on_window(TrainingRun(warehouse, run_name(WEEKLY, as_of), settings), sales, as_of)
+    run = TrainingRun(warehouse, run_name(WEEKLY, as_of), settings)
+    train_on_window(run, sales, as_of)
+    return run
 
 
 def weekly_training_run(
@@ -129,15 +168,22 @@ def drifted_model_refit(
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Between weekly trainings, refit only the eligible series whose saved model has drifted or that have none.
+    """Between weekly trainings, refit only the eligible series whose model in force has drifted or that have none.
 
-    The new models are fitted on the last 91 days and saved as a run. Each row names the model that it replaces, with
-    that model's error on the days sold since its training.
+    The new models are fitted on the last 91 days and saved as a run, and are in force from then on. Each row names the
+    model that it replaces, with that model's error on all the days sold since its training.
     """
-    days = series_days(trailing_window(read_table(spark, inputs, "raw_sales_data"), as_of))
-    series = materialize(fitting.histories(days, F.max("history_rows")), "histories")
-    saved = registry.current_models(read_table(spark, inputs, "saved_models"), *registry.CURVE)
-    drift = scoring.drift(saved, series).select(*SERIES, "drifted", F.col("rmse").alias("replaced_rmse"))
+    warehouse = warehouse or Warehouse(spark)
+    sales = read_table(spark, inputs, "raw_sales_data").where(F.col("date") <= as_of)
+    models, layout = models_in_force(warehouse, inputs, before=as_of)
+    window = fitting.histories(series_days(trailing_window(sales, as_of)), F.max("history_rows"))
+    series, saved = run_together(
+        spark,
+        lambda: materialize(window, "histories"),
+        lambda: materialize(registry.current_models(models, *registry.CURVE, settings=layout), "models_in_force"),
+    )
+    unseen = fitting.histories(sales_days_from(sales, saved.agg(F.date_add(F.min("last_date"), 1))))
+    drift = scoring.drift(saved, unseen, layout).select(*SERIES, "drifted", F.col("rmse").alias("replaced_rmse"))
     due = materialize(
         series.select(*SERIES)
         .join(saved.select(*SERIES, F.col("model_id").alias("replaced_model_id")), SERIES, "left")
@@ -145,7 +191,7 @@ def drifted_model_refit(
         .where(F.col("drifted") | F.col("replaced_model_id").isNull()),
         "due_series",
     )
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("refit", as_of), settings)
+    run = TrainingRun(warehouse, run_name(REFIT, as_of), settings)
     run.save(fitting.train(series.join(due, SERIES, "left_semi"), settings))
     return run.models().join(due, SERIES).select(*SERIES, "replaced_model_id", "replaced_rmse", "n_obs", "rmse")
 

@@ -8,7 +8,7 @@ from datetime import date, time, timedelta
 from statistics import NormalDist
 from typing import NamedTuple
 
-# The business day that a job runs for when its caller names none. Scheduled runs pass their own ``as_of``.
+# The day that a trial run from Python is for when it names none. The command line always asks for the day.
 DEFAULT_AS_OF = date(2025, 6, 30)
 
 # The day from which the chain's steady growth is counted.

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillcast.functions.values import all_present
 from tillcast.schemas import ENTITY, FEATURE_EXPORTS, TEXT
+from tillcast.sources.locations import unique_name
 
 # RFC 4180 quoting, with padding and microseconds kept. An empty field is null and a quoted one is empty text.
 _FORMAT = {
@@ -17,8 +18,8 @@ _FORMAT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# By default the reader also takes a quoted empty field for null. Naming a noncharacter as the null text prevents that.
-_NEVER_A_VALUE = "￿"
+# By default the reader also takes a quoted empty field for null. Naming a random text as the null prevents that.
+_NEVER_A_VALUE = unique_name("null")
 
 
 def write_feature_files(features: DataFrame, folder: str) -> None:

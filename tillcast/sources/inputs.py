@@ -22,8 +22,8 @@ def _source(inputs: Inputs, name: str) -> str | DataFrame:
     return inputs[name] if isinstance(inputs, Mapping) else f"{inputs}/{name}.parquet"
 
 
-def with_paths(inputs: Inputs, **paths: str) -> Inputs:
-    """The same inputs with some tables taken from other paths, such as the forecasts that a warehouse has stored."""
+def with_paths(inputs: Inputs, **paths: str | DataFrame) -> Inputs:
+    """The same inputs with some tables taken from elsewhere, such as the forecasts that a warehouse has stored."""
     if unknown := paths.keys() - INPUT_TABLES.keys():
         raise ValueError(f"there is no input table {', '.join(sorted(unknown))}")
     known = inputs if isinstance(inputs, Mapping) else INPUT_TABLES

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,18 +66,27 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex}"
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillcast-")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting unset; it is then given a temporary folder.
+    Only a session that runs in a single process may leave that setting unset; it then works in a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-        shared = context.getCheckpointDir()
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/tillcast/{unique_name(purpose)}"
 
 

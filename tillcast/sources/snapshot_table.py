@@ -186,6 +186,17 @@ def upsert_by(keys: Sequence[str]) -> Combine:
     return upsert
 
 
+def reduce_by(keys: Sequence[str], combine: Combine) -> Combine:
+    """A way to merge: only the stored rows whose keys have changes are combined with them, and the others stay."""
+
+    def reduce(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        touched = changes.select(*keys).distinct()
+        combined = combine(stored.join(touched, list(keys), "left_semi"), changes)
+        return stored.join(touched, list(keys), "left_anti").unionByName(combined)
+
+    return reduce
+
+
 def add_up_by(keys: Sequence[str]) -> Combine:
     """A way to merge: the changes' other columns are added to those of the stored row with their keys."""
 

@@ -4,6 +4,7 @@ import hashlib
 import logging
 from collections.abc import Mapping
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ FORECAST_TABLE = "forecast_results"
 PERIODS = ("day", "week", "month")
 DEFAULT_PERIOD = "month"
 
+_PARTITIONS_PER_STATEMENT = 500
+
 
 class Warehouse:
     """The tables under ``root``. Without a root, a new scratch folder is used, as for a trial run.
@@ -62,6 +65,15 @@ class Warehouse:
         first_day = day if self.period == "day" else f"trunc({day}, '{self.period}')"
         return SnapshotTable(self.root / name, schema, first_day, rebalance)
 
+    def daily_table(self, name: str, schema: StructType, column: str) -> SnapshotTable:
+        """A ``dated_table`` with a part for each day, whatever the period, for a stream that changes it often."""
+        return self.snapshot_table(name, schema, f"CAST({column} AS DATE)")
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any stored table, so that one job's output can be another's input."""
+        snapshots = self.snapshot_table(name)
+        return snapshots.read() if snapshots.exists() else self.spark.read.parquet(snapshots.folder.path)
+
     def catalog_name(self, table: str) -> str:
         """The name of the sales or the forecast table in Spark SQL."""
         return f"`{self.database}`.`{table}`"
@@ -74,8 +86,7 @@ class Warehouse:
         self._create_table(SALES_TABLE, SALES, self._sales_folder(), "COMMENT 'Daily till totals per store and item'")
         by_run = "COMMENT 'Demand forecasts' PARTITIONED BY (run_id STRING)"
         self._create_table(FORECAST_TABLE, FORECASTS, self.forecasts.folder.path, by_run)
-        # A catalog that does not outlive its session has to learn the stored runs again.
-        self._register_forecast_runs(self.forecasts.runs())
+        self._register_unknown_runs()
         self._created = True
 
     def sales(self) -> DataFrame:
@@ -104,7 +115,7 @@ class Warehouse:
         """Append the runs of stamped forecasts that the table lacks, each all or nothing."""
         self.create_tables()
         added = self.forecasts.append_runs(rows)
-        self._register_forecast_runs(self.forecasts.runs())
+        self._register_unknown_runs()
         log.info("Appended %d runs to %s", len(added), self.forecasts.folder.path)
 
     def save_report(self, name: str, run_id: str, rows: DataFrame) -> DataFrame:
@@ -136,15 +147,25 @@ class Warehouse:
             f"LOCATION {_quoted(folder)}"
         )
 
+    def _register_unknown_runs(self) -> None:
+        """The catalog lacks runs if it does not outlive its session, or if a job stopped right after storing one."""
+        if stored := self.forecasts.runs():
+            known = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(FORECAST_TABLE)}").collect()
+            self._register_forecast_runs(sorted(set(stored) - {row[0].removeprefix("run_id=") for row in known}))
+
     def _register_forecast_runs(self, run_ids: list[str]) -> None:
-        if run_ids:
-            partitions = " ".join(f"PARTITION (run_id = {_quoted(run_id)})" for run_id in run_ids)
+        for some in batched(run_ids, _PARTITIONS_PER_STATEMENT):
+            partitions = " ".join(f"PARTITION (run_id = {_quoted(run_id)})" for run_id in some)
             self.spark.sql(f"ALTER TABLE {self.catalog_name(FORECAST_TABLE)} ADD IF NOT EXISTS {partitions}")
 
 
-def run_name(job: str, moment: date | datetime) -> str:
-    """The id of a job's run for a day or an instant. Running again for the same one resumes or replaces that run."""
-    return f"{job}-{moment.isoformat().replace(':', '').replace('+', '_')}"
+def run_name(job: str, moment: date | datetime, *options: object) -> str:
+    """The id of a job's run for a day or an instant. Running again for the same one resumes or replaces that run.
+
+    A job whose stored run is final passes the ``options`` that shape it, so that other options make another run.
+    """
+    name = f"{job}-{moment.isoformat().replace(':', '').replace('+', '_')}"
+    return f"{name}-{hashlib.sha256(repr(options).encode()).hexdigest()[:8]}" if options else name
 
 
 def stamp_forecasts(rows: DataFrame, run_id: Column, created_at: Column) -> DataFrame:

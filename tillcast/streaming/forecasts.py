@@ -10,7 +10,7 @@ from tillcast.operators.notifications import run_previews, with_messages
 from tillcast.schemas import BIGINT, DATE, DOUBLE, FORECAST_KEY, FORECAST_VALUES, FORECASTS, TEXT, TIMESTAMP, table
 from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs, read_stream, read_table
-from tillcast.sources.snapshot_table import upsert_by
+from tillcast.sources.snapshot_table import reduce_by, upsert_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
 
@@ -35,11 +35,11 @@ def stream_latest_forecasts(
     Creation time decides, not arrival, so a delayed run never displaces a newer one.
     """
     warehouse = warehouse or Warehouse(spark)
-    served = warehouse.dated_table("serving_forecasts", FORECASTS, "forecast_date")
+    served = warehouse.daily_table("serving_forecasts", FORECASTS, "forecast_date")
     served.create()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        served.merge(batch, lambda stored, arrived: latest(stored.unionByName(arrived)))
+        served.merge(batch, reduce_by(FORECAST_KEY, lambda stored, arrived: latest(stored.unionByName(arrived))))
 
     forecasts = read_stream(spark, inputs, "forecasts", pace.max_files)
     run_stream(forecasts, apply_batch, warehouse, "serving_forecasts", pace)
@@ -81,7 +81,7 @@ def stream_request_answers(
     invalid = warehouse.run_table("request_answers_invalid", serving.invalid_requests(requests).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        forecasts = read_table(spark, inputs, "forecasts")
+        forecasts = serving.forecasts_asked_for(batch, read_table(spark, inputs, "forecasts"))
         run_together(
             spark,
             lambda: answers.append(batch_name(batch_id), serving.answers_when_received(batch, forecasts)),

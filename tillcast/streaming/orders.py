@@ -1,32 +1,31 @@
 """Streams of orders and order lines: daily sales per series and daily revenue per restaurant.
 
 A redelivery or a missing partner may arrive at any later time, so each batch's new rows are appended to a log. A batch
-consults only the stretch of the log that overlaps its own ids or times; Parquet statistics skip the rest.
+opens only the blocks of the log that hold its own order ids or days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import day_of
 from tillcast.operators.orders import daily_revenue, distinct_orders, line_totals, roll_up
 from tillcast.schemas import BIGINT, DATE, DOUBLE, ORDERS, SALES_KEY, table
 from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs, read_stream
-from tillcast.sources.run_table import RunTable
-from tillcast.sources.snapshot_table import add_up_by
+from tillcast.sources.locations import materialize
+from tillcast.sources.snapshot_table import add_up_by, reduce_by
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
+from tillcast.streaming.batch_log import BatchLog
+from tillcast.streaming.runner import CATCH_UP, Pace, run_stream
 
 LINE_TOTALS = table(order_id=BIGINT, item_id=BIGINT, units=BIGINT, lines=BIGINT)
 DAILY_SALES = table(date=DATE, store=BIGINT, item=BIGINT, sales=BIGINT, line_count=BIGINT)
 DAILY_REVENUE = table(restaurant_id=BIGINT, date=DATE, order_count=BIGINT, revenue=DOUBLE)
 
-
-def _logged_before(log: RunTable, batch: DataFrame, batch_id: int, column: str) -> DataFrame:
-    """The rows of earlier batches whose ``column`` lies within this batch's range of it."""
-    if batch_id == 0:
-        return log.read([]).drop("run_id")
-    low, high = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return log.read().where((F.col("run_id") < batch_name(batch_id)) & F.col(column).between(low, high)).drop("run_id")
+# A block of the logs holds 2 ** ID_BLOCK_BITS consecutive order ids. Block numbers wrap, so that ids which are not
+# handed out in order cannot make a folder each.
+ID_BLOCK_BITS = 16
+ID_BLOCKS = 4096
 
 
 def stream_daily_sales(
@@ -36,23 +35,24 @@ def stream_daily_sales(
 
     A line counts as soon as both it and its order have arrived, in either order. A redelivered order counts once.
     """
-    warehouse = warehouse or Warehouse(spark)
-    order_log = warehouse.run_table("daily_sales_orders", ORDERS)
-    line_log = warehouse.run_table("daily_sales_lines", LINE_TOTALS)
+    warehouse, block = warehouse or Warehouse(spark), F.pmod(F.shiftright("order_id", ID_BLOCK_BITS), ID_BLOCKS)
+    order_log = BatchLog(warehouse.root / "daily_sales_orders", ORDERS, block)
+    line_log = BatchLog(warehouse.root / "daily_sales_lines", LINE_TOTALS, block)
     sales = warehouse.dated_table("daily_sales", DAILY_SALES, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        old_orders = _logged_before(order_log, batch, batch_id, "order_id")
-        old_lines = _logged_before(line_log, batch, batch_id, "order_id")
+        blocks, ids = order_log.blocks_of(batch), batch.select("order_id").distinct()
+        old_orders = order_log.before(batch_id, blocks).join(ids, "order_id", "left_semi")
+        old_lines = line_log.before(batch_id, blocks).join(ids, "order_id", "left_semi")
         orders = distinct_orders(batch.where("is_order AND order_id IS NOT NULL").select(ORDERS.names))
         new_orders, new_lines = run_together(
             spark,
-            lambda: order_log.append(batch_name(batch_id), orders.subtract(old_orders)),
-            lambda: line_log.append(batch_name(batch_id), line_totals(batch.where("NOT is_order"))),
+            lambda: _remember(order_log, batch_id, orders.subtract(old_orders)),
+            lambda: _remember(line_log, batch_id, line_totals(batch.where("NOT is_order"))),
         )
         # A pair counts in the batch that brings the later of its two rows.
         added = roll_up(new_orders, old_lines.unionByName(new_lines)).unionByName(roll_up(old_orders, new_lines))
-        sales.merge(added, add_up_by(SALES_KEY), batch_id)
+        sales.merge(added, reduce_by(SALES_KEY, add_up_by(SALES_KEY)), batch_id)
 
     order_stream = read_stream(spark, inputs, "raw_orders", pace.max_files).withColumn("is_order", F.lit(True))
     line_stream = read_stream(spark, inputs, "raw_order_items", pace.max_files).withColumn("is_order", F.lit(False))
@@ -69,13 +69,20 @@ def stream_restaurant_revenue(
     An order that equals an earlier one in every column is a redelivery, however much later it comes.
     """
     warehouse = warehouse or Warehouse(spark)
-    order_log = warehouse.run_table("daily_revenue_orders", ORDERS)
-    revenue = warehouse.dated_table("daily_revenue", DAILY_REVENUE, "date")
+    order_log = BatchLog(warehouse.root / "daily_revenue_orders", ORDERS, day_of("order_date"))
+    revenue, key = warehouse.dated_table("daily_revenue", DAILY_REVENUE, "date"), ["restaurant_id", "date"]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        unseen = distinct_orders(batch).subtract(_logged_before(order_log, batch, batch_id, "order_date"))
-        added = daily_revenue(order_log.append(batch_name(batch_id), unseen)).fillna({"revenue": 0.0})
-        revenue.merge(added, add_up_by(["restaurant_id", "date"]), batch_id)
+        unseen = distinct_orders(batch).subtract(order_log.before(batch_id, order_log.blocks_of(batch)))
+        added = daily_revenue(_remember(order_log, batch_id, unseen)).fillna({"revenue": 0.0})
+        revenue.merge(added, reduce_by(key, add_up_by(key)), batch_id)
 
     run_stream(read_stream(spark, inputs, "raw_orders", pace.max_files), apply_batch, warehouse, "daily_revenue", pace)
     return revenue.read()
+
+
+def _remember(log: BatchLog, batch_id: int, rows: DataFrame) -> DataFrame:
+    """Compute a batch's new rows once, log them, and return them."""
+    rows = materialize(rows, "new_rows")
+    log.append(batch_id, rows)
+    return rows

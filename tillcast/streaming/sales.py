@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import accuracy, feed, quality
 from tillcast.operators.features import last_week, next_day_features
-from tillcast.operators.sales import PRECEDENCE, complete_rows
+from tillcast.operators.sales import PRECEDENCE, complete_rows, sales_days
 from tillcast.operators.skew import keep_greatest
-from tillcast.schemas import BIGINT, DATE, DOUBLE, SERIES, TIMESTAMP, table
+from tillcast.schemas import BIGINT, DATE, DOUBLE, SALES_KEY, SERIES, TIMESTAMP, table
 from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs, read_stream, read_table
-from tillcast.sources.snapshot_table import overwrite_parts, upsert_by
+from tillcast.sources.locations import materialize
+from tillcast.sources.snapshot_table import overwrite_parts, reduce_by, upsert_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.runner import CATCH_UP, Pace, batch_name, run_stream
 
@@ -20,9 +21,15 @@ FORECAST_ERRORS = table(
     store=BIGINT, date=DATE, item_count=BIGINT, actual_units=BIGINT, predicted_units=DOUBLE, absolute_error=DOUBLE
 )
 
+# The feature snapshot has a part for every 64 consecutive stores, and at most 4,096 parts.
+STORE_BLOCK = "pmod(shiftright(store, 6), 4096)"
+
 
 def _newest_reports(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return keep_greatest(stored.unionByName(arrived), ["date", *SERIES], PRECEDENCE)
+    def newest(rivals: DataFrame, reports: DataFrame) -> DataFrame:
+        return keep_greatest(rivals.unionByName(reports), ["date", *SERIES], PRECEDENCE)
+
+    return reduce_by(SALES_KEY, newest)(stored, arrived)
 
 
 def stream_sales_upsert(
@@ -34,7 +41,7 @@ def stream_sales_upsert(
     """
     warehouse = warehouse or Warehouse(spark)
     lines = read_stream(spark, inputs, "sales_feed", pace.max_files)
-    current = warehouse.dated_table("current_sales", CURRENT_SALES, "date")
+    current = warehouse.daily_table("current_sales", CURRENT_SALES, "date")
     quarantine = warehouse.run_table("current_sales_quarantine", feed.rejected_lines(lines).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,8 +71,9 @@ def stream_demand_features(
         return features_of(last_week(stored.select(*SERIES, F.inline("recent_days")).unionByName(arrived)))
 
     sales = complete_rows(read_stream(spark, inputs, "raw_sales_data", pace.max_files))
-    snapshot = warehouse.snapshot_table("next_day_features", features_of(sales).schema)
-    run_stream(sales, lambda batch, _: snapshot.merge(batch, refresh), warehouse, "next_day_features", pace)
+    snapshot = warehouse.snapshot_table("next_day_features", features_of(sales).schema, STORE_BLOCK)
+    touched_series = reduce_by(SERIES, refresh)
+    run_stream(sales, lambda batch, _: snapshot.merge(batch, touched_series), warehouse, "next_day_features", pace)
     return snapshot.read().drop("recent_days")
 
 
@@ -74,18 +82,17 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Track each store's daily forecast error as sales arrive.
 
-    The totals of a touched period are rebuilt from its current sales days, so a corrected value leaves no trace.
+    The totals of a touched day are rebuilt from its current sales days, so a corrected value leaves no trace.
     """
     warehouse = warehouse or Warehouse(spark)
-    scored_days = warehouse.dated_table("scored_sales_days", SCORED_DAYS, "date")
-    errors = warehouse.dated_table("forecast_errors", FORECAST_ERRORS, "date")
+    scored_days = warehouse.daily_table("scored_sales_days", SCORED_DAYS, "date")
+    errors = warehouse.daily_table("forecast_errors", FORECAST_ERRORS, "date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Only the forecasts from the batch's first date on are read.
-        since = batch.agg(F.min("date")).scalar()
-        forecasts = read_table(spark, inputs, "forecasts").where(F.col("forecast_date") >= since)
-        periods = scored_days.merge(accuracy.scored_days(forecasts, batch).select(SCORED_DAYS.names), _newest_reports)
-        errors.merge(accuracy.store_day_errors(scored_days.read(periods)), overwrite_parts)
+        forecasts = accuracy.forecasts_of_sales(read_table(spark, inputs, "forecasts"), batch)
+        scored = materialize(accuracy.standing_forecasts(forecasts).join(sales_days(batch), SALES_KEY), "scored_days")
+        days = scored_days.merge(scored.select(SCORED_DAYS.names), _newest_reports)
+        errors.merge(accuracy.store_day_errors(scored_days.read(days)), overwrite_parts)
 
     sales = read_stream(spark, inputs, "raw_sales_data", pace.max_files)
     run_stream(sales, apply_batch, warehouse, "forecast_errors", pace)
