@@ -1,4 +1,4 @@
-"""The transducer against the SentencePiece library, on a public BPE model and on a hand-written unigram one."""
+"""The transducer against the SentencePiece library, on a public BPE model and on hand-written unigram ones."""
 
 import os
 import struct
@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.building import rows_of
 from tests.llm.corpora import in_order, read_rows
@@ -17,7 +17,7 @@ from tillcast.llm.piece_transducer import MODEL_FILE, PieceDecoder, PieceEncoder
 from tillcast.llm.queries import sentencepiece_ids
 from tillcast.llm.texts import cut_lists
 
-FRAGMENTS = [*"abcthe  ▁\n\t.,01é漢😀\0", "the", "ing", "   ", "<s>", "<0x41>", "====", "aaaa", "ǆ"]
+FRAGMENTS = [*"abcthe  ▁\n\t.,01é漢😀\0", "the", "ing", "   ", "<s>", "<0x41>", "====", "aaaa", "ǆ", "Ａｂ", "e\u0301"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4)
 
 
@@ -34,11 +34,17 @@ def unigram_model(byte_fallback=True):
     return b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x98, 0x02, byte_fallback]))
 
 
+def normalising_model():
+    """The same pieces behind the library's NFKC rules. Messages that follow each other in a file are merged."""
+    spaces = dict.fromkeys(["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"], True)
+    return unigram_model() + SentencePieceNormalizer(rule_name="nmt_nfkc_cf", **spaces).serialized_model_proto()
+
+
 def bpe_model():
     return (Path(os.environ["TOKENIZER_DIR"]) / MODEL_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=[bpe_model, unigram_model], ids=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=[bpe_model, unigram_model, normalising_model])
 def coders(request):
     model = PieceModel.parse(request.param())
     return PieceEncoder(model), PieceDecoder(model), SentencePieceProcessor(model_proto=request.param())

@@ -26,6 +26,7 @@ class PieceModel:
 
     pieces: list[Piece]
     algorithm: int
+    character_map: bytes
     adds_leading_space: bool
     collapses_spaces: bool
     unknown_text: str
@@ -34,7 +35,7 @@ class PieceModel:
     def parse(cls, data: bytes) -> Self:
         """Read a unigram or BPE model with byte fallback. Raises for a feature that would change the ids unnoticed."""
         sections = list(_fields(data))
-        trainer, normaliser = (dict(_fields(dict(sections).get(number, b""))) for number in (2, 3))
+        trainer, normaliser, denormaliser = (dict(_fields(dict(sections).get(number, b""))) for number in (2, 3, 5))
         entries = (dict(_fields(value)) for number, value in sections if number == 1)
         pieces = [Piece(entry[1].decode(), entry.get(2, 0.0), entry.get(3, NORMAL)) for entry in entries]
         algorithm = trainer.get(3, UNIGRAM)
@@ -42,7 +43,7 @@ class PieceModel:
             "word or character pieces": algorithm not in (UNIGRAM, BPE),
             "no byte fallback": not trainer.get(35),
             "spaces at the end of pieces": trainer.get(24),
-            "a character map": normaliser.get(2),
+            "rules for decoding": denormaliser.get(2),
             "unescaped spaces": not normaliser.get(5, True),
             "user-defined or unused pieces": {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE},
         }
@@ -51,6 +52,7 @@ class PieceModel:
         return cls(
             pieces,
             algorithm,
+            character_map=normaliser.get(2, b""),
             adds_leading_space=bool(normaliser.get(3, True)),
             collapses_spaces=bool(normaliser.get(4, True)),
             unknown_text=trainer.get(44, " ⁇ ".encode()).decode(),

@@ -2,7 +2,7 @@
 
 A model compiles into three transducers over the tropical semiring (min, +):
 
-* N, the normaliser, a cascade of deterministic rewrites of white space.
+* N, the normaliser, which rewrites characters and spaces, and is deterministic.
 * L, the lexicon, which reads a piece and writes its id, or reads any other character and writes the ids of its bytes.
 * G, which weighs each piece by the one before it.
 
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Piece, PieceModel
+from tillcast.llm.piece_normaliser import Normaliser
 from tillcast.llm.texts import (
     cut_bytes,
     cut_lists,
@@ -91,7 +92,7 @@ class PieceEncoder(WordEncoder):
         self._ids = {(piece.kind, piece.text): ID_TYPE.type(n).tobytes() for n, piece in enumerate(model.pieces)}
         self._fallback_weight = max(map(self._piece_weight, self._scores)) + FALLBACK_PENALTY
         self._alphabet = {text for text in self._scores if len(text) == 1}
-        self._adds_leading_space, self._collapses_spaces = model.adds_leading_space, model.collapses_spaces
+        self._normalise = Normaliser(model)
         # Indexed by two bytes. A continuation byte always belongs with the byte before it.
         self._never_joined = np.arange(1 << 16) & 0xC0 != 0x80
         self._never_joined[[256 * a + b for text in self._scores for a, b in pairwise(text.encode())]] = False
@@ -105,15 +106,6 @@ class PieceEncoder(WordEncoder):
     def encode_words(self, words: pa.Array) -> list[bytes]:
         return list(map(self._shortest_path, words.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
 
-    def _normalise(self, texts: pa.Array) -> pa.Array:
-        """text ∘ N. As N is deterministic, this is a single path, which is kept as its string."""
-        if self._collapses_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
-        if self._adds_leading_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
-        texts = pc.replace_substring(texts, " ", SPACE)
-        return pc.utf8_rtrim(texts, SPACE) if self._collapses_spaces else texts
-
     def _lattice(self, word: str) -> Iterable[tuple[int, Arc]]:
         """word ∘ L: every arc with the position of its last character, in the order of those positions."""
         arcs = self._lexicon.iter(word)
@@ -179,6 +171,7 @@ class PieceDecoder:
         self._spellings = pa.array(map(spelling, model.pieces), pa.large_binary())
         self._is_silent = np.array([piece.kind == CONTROL for piece in model.pieces])
         self._drops_space = np.array([drops_space and piece.text.startswith(SPACE) for piece in model.pieces])
+        self._is_extra_space = np.array([model.collapses_spaces and piece.text == SPACE for piece in model.pieces])
         self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -188,10 +181,16 @@ class PieceDecoder:
         offsets = offsets_of(is_spoken)[offsets_of(lists.value_lengths().to_numpy())]
         ids = ids[is_spoken]
         data, ends = flat_bytes(self._spellings.take(ids))
-        skips = self._drops_space[np.append(ids, self._unknown)[offsets[:-1]]].tolist()
+        skips = self._leading_spaces(np.append(ids, self._unknown), offsets[:-1]).tolist()
         texts = cut_bytes(data, ends[offsets]).to_pylist()
         return pa.array([_as_text(text[skip:]) for text, skip in zip(texts, skips)], pa.string())
 
+    def _leading_spaces(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many spaces to drop from each text: the first, or all if the model collapses them."""
+        solid = np.flatnonzero(~self._is_extra_space[ids])
+        first = solid[np.searchsorted(solid, starts)]
+        return first - starts + self._drops_space[ids[first]]
+
 
 def _as_text(data: bytes) -> str:
     try:
