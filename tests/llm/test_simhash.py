@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -43,8 +44,14 @@ def test_fingerprints_and_components_match_brute_force(spark, corpus):
     assert sum(kept for *_, kept in found) == len(members)
 
 
-@pytest.mark.parametrize(("max_distance", "partitions"), [(4, 4), (4, 2), (1, 3)])
-def test_no_link_is_lost_among_skewed_fingerprints(spark, monkeypatch, max_distance, partitions):
+@pytest.mark.parametrize(
+    ("max_distance", "partitions", "probe_cost"), [(4, 4, 30), (4, 2, 30), (1, 3, 30), (4, 4, 0.05), (3, 3, 0.02)]
+)
+def test_no_link_is_lost_among_skewed_fingerprints(spark, monkeypatch, max_distance, partitions, probe_cost):
+    # Where probes cost next to nothing, the thick of the crowd meets halfway.
+    halfway = Mock(wraps=hamming._halfway_neighbours)
+    monkeypatch.setattr(hamming, "_halfway_neighbours", halfway)
+    monkeypatch.setattr(hamming, "PROBE_COST", probe_cost)
     monkeypatch.setattr(hamming, "partition_count", lambda *_: partitions)
     draw = random.Random(max_distance)
     centres = [mask_of(draw.sample(range(20, 64), 22)) for _ in range(150)]
@@ -54,6 +61,7 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, monkeypatch, max_dista
     stars = connected_components(hamming_links(rows, max_distance, bucket_size=16))
     roots = smallest_reachable(values, max_distance)
     assert dict(rows_of(stars)) == {node: root for node, root in roots.items() if node != root}
+    assert halfway.called == (probe_cost < 1)
 
 
 def test_thresholds_are_the_cheapest_that_add_up():

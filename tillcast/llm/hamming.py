@@ -3,8 +3,13 @@
 Divide the bits into m partitions, and give each a threshold of -1 or more so that they add up to d - m + 1. Two
 fingerprints within distance d then differ by no more than its threshold in some partition. Any such thresholds find
 every link, so each fingerprint takes those that are estimated to bring it the fewest candidates.
+
+Inside a huge crowd of near copies every choice brings a large share of the crowd, and the work would grow with its
+square. Such fingerprints don't probe. They are still found by all others, and find each other by meeting halfway, at a
+fixed cost each.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from math import ceil, comb
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.components import local_stars
 from tillcast.llm.lookups import broadcast_if_few, counted
 from tillcast.llm.texts import Batches, slice_ranges, sliced
+from tillcast.operators.skew import spread
 
 BITS = 64
 
@@ -29,6 +35,8 @@ HISTOGRAM_BITS = 8
 # A bucket of the index with more fingerprints than this is divided among tasks.
 BUCKET_SIZE = 256
 
+_BUCKET = ["partition", "signature"]
+
 
 @dataclass(frozen=True)
 class Histogram:
@@ -55,10 +63,6 @@ class Partition:
         probes = np.array([comb(len(self.bits), distance) for distance in range(max_distance + 1)], float)
         return np.pad((total * shares + PROBE_COST * probes).cumsum(axis=1), ((0, 0), (1, 0)))
 
-    def flips(self, threshold: int) -> np.ndarray:
-        """Every way to change up to ``threshold`` of these bits."""
-        return np.array([mask_of(bits) for size in range(threshold + 1) for bits in combinations(self.bits, size)])
-
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Links (``node``, ``root``) that connect just what the pairs within ``max_distance`` bits connect.
@@ -73,35 +77,29 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
     groups = group_correlated_bits(_bit_correlations(fingerprints, total), partition_count(total, max_distance))
     partitions = _with_histograms(fingerprints, groups, max_distance)
 
-    index = fingerprints.select("fingerprint", _projections(groups).alias("partition", "signature"))
-    sizes = index.groupBy("partition", "signature").agg(F.ceil(F.count("*") / bucket_size).alias("slices"))
+    index = fingerprints.select("fingerprint", _projections(groups).alias(*_BUCKET))
+    probes = _probes(fingerprints, partitions, total, max_distance)
+    sizes = index.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / bucket_size).alias("slices"))
     crowded = broadcast_if_few(*counted(sizes.where(F.col("slices") > 1), "crowded_buckets"))
-    slices = F.coalesce("slices", F.lit(1))
-    buckets = (
-        index.join(crowded, ["partition", "signature"], "left")
-        .groupBy("partition", "signature", F.pmod(F.xxhash64("fingerprint"), slices).alias("slice"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    probes = (
-        _probes(fingerprints, partitions, total, max_distance)
-        .join(crowded, ["partition", "signature"], "left")
-        .select("fingerprint", "partition", "signature", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
-    )
 
-    def is_near(member: Column) -> Column:
-        return (member < F.col("fingerprint")) & (F.bit_count(member.bitwiseXOR(F.col("fingerprint"))) <= max_distance)
+    halfway_cost = PROBE_COST * sum(comb(BITS, size) for size in range(ceil(max_distance / 2) + 1))
+    work = probes.join(crowded, _BUCKET).groupBy("fingerprint").agg((F.sum("slices") * bucket_size).alias("candidates"))
+    dense, dense_count = counted(work.where(F.col("candidates") > halfway_cost), "dense_fingerprints")
+    if dense_count:
+        probes = probes.join(broadcast_if_few(dense, dense_count), "fingerprint", "left_anti")
+    neighbours = _verified_neighbours(probes, index, crowded, max_distance)
+    if dense_count:
+        neighbours = neighbours.unionByName(_halfway_neighbours(dense, max_distance))
 
     def into_stars(batches: Batches) -> Batches:
         for batch in sliced(batches, "near"):
             asking = batch["fingerprint"].to_numpy().repeat(batch["near"].value_lengths().to_numpy())
             yield pa.record_batch(list(local_stars(asking, batch["near"].flatten().to_numpy())), ["node", "root"])
 
-    verified = probes.join(buckets, ["partition", "signature", "slice"]).where(F.exists("members", is_near))
-    neighbours = verified.select("fingerprint", F.filter("members", is_near).alias("near"))
     return neighbours.mapInArrow(into_stars, "node long, root long")
 
 
-def mask_of(bits: list[int] | tuple[int, ...]) -> int:
+def mask_of(bits: Sequence[int]) -> int:
     """The signed 64-bit number with these bits set."""
     return (sum(1 << bit for bit in bits) + 2**63) % 2**64 - 2**63
 
@@ -196,7 +194,7 @@ def _probes(fingerprints: DataFrame, partitions: list[Partition], total: int, ma
             thresholds = allocate_thresholds([partition.costs(values, total, max_distance) for partition in partitions])
             for number, partition in enumerate(partitions):
                 for threshold in set(thresholds[number].tolist()) - {-1}:
-                    chosen, flips = values[thresholds[number] == threshold], partition.flips(threshold)
+                    chosen, flips = values[thresholds[number] == threshold], _flips(partition.bits, threshold)
                     for rows in slice_ranges(np.full(len(chosen), flips.nbytes)):
                         signatures = ((chosen[rows, None] & mask_of(partition.bits)) ^ flips).ravel()
                         yield pa.record_batch({
@@ -206,3 +204,44 @@ def _probes(fingerprints: DataFrame, partitions: list[Partition], total: int, ma
                         })
 
     return fingerprints.mapInArrow(enumerate_probes, "fingerprint long, partition int, signature long")
+
+
+def _verified_neighbours(probes: DataFrame, index: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """For each probe and slice of its bucket, the other fingerprints there that are ``near``, if there are any."""
+    slices = F.coalesce("slices", F.lit(1))
+    buckets = (
+        index.join(crowded, _BUCKET, "left")
+        .groupBy(*_BUCKET, F.pmod(F.xxhash64("fingerprint"), slices).alias("slice"))
+        .agg(F.collect_list("fingerprint").alias("members"))
+    )
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    probes = probes.join(crowded, _BUCKET, "left").select("fingerprint", *_BUCKET, every_slice)
+
+    def is_near(member: Column) -> Column:
+        return (F.bit_count(member.bitwiseXOR(F.col("fingerprint"))) <= max_distance) & (member != F.col("fingerprint"))
+
+    verified = probes.join(buckets, [*_BUCKET, "slice"]).where(F.exists("members", is_near))
+    return verified.select("fingerprint", F.filter("members", is_near).alias("near"))
+
+
+def _halfway_neighbours(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Two fingerprints are near exactly if some point lies within half the distance of both, so none are compared.
+
+    A point gathers no more fingerprints than there are ways to reach it. Of an odd distance, one side has the
+    shorter half.
+    """
+    flips = F.expr(f"array({', '.join(f'{flip}L' for flip in _flips(range(BITS), ceil(max_distance / 2)))})")
+    inner = F.when(F.bit_count("flip") <= max_distance // 2, F.col("fingerprint"))
+    return (
+        spread(fingerprints)
+        .select("fingerprint", F.explode(flips).alias("flip"))
+        .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
+        .agg(F.min(inner).alias("fingerprint"), F.collect_list("fingerprint").alias("near"))
+        .where(F.isnotnull("fingerprint") & (F.size("near") > 1))
+        .drop("point")
+    )
+
+
+def _flips(bits: Sequence[int], at_most: int) -> np.ndarray:
+    """Every way to change up to ``at_most`` of the bits."""
+    return np.array([mask_of(chosen) for size in range(at_most + 1) for chosen in combinations(bits, size)])
