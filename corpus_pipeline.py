@@ -5,6 +5,8 @@ stage before it kept. All but the last return the columns that they were given.
 treated as ``tillcast.llm`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tillcast.llm.pii import redact_personal_data
 from tillcast.llm.queries import read_table
 from tillcast.llm.simhash import drop_near_copies
 from tillcast.llm.toxicity import drop_toxic, learn_lexicon
-from tillcast.sources.locations import materialize
+from tillcast.session import build_session
+from tillcast.sources.locations import Location, scratch_folder, unique_name
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    Results go to a folder per stage under ``work_dir``, or else under shared scratch space. Running again with the
+    same ``work_dir`` resumes after the last stage that was finished.
+    """
+    work, docs = Location(spark, work_dir or scratch_folder(spark, "pipeline")), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not (work / name).exists():
+            attempt = work / unique_name(f"_staging/{name}")
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            attempt.publish_as(work / name)
+        docs = spark.read.parquet((work / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="where each stage's result is kept; the last is in the folder packing")
+    options = parser.parse_args()
+    run(build_session(), options.inputs, options.work_dir)

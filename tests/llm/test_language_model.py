@@ -10,7 +10,7 @@ import pytest
 from tests.building import rows_of
 from tests.llm.corpora import documents, in_order, numbered, odd_rows, prose, read_rows, words_of
 from tillcast.llm.count_filter import CountFilter, build_shard, quantise, typical_counts
-from tillcast.llm.language_model import Smoothing, score_documents, train_language_model
+from tillcast.llm.language_model import LanguageModel, Smoothing, score_documents, train_language_model
 from tillcast.llm.queries import language_model_scores
 from tillcast.llm.words import count_words, unigram_scores
 
@@ -76,12 +76,14 @@ def test_rare_words_that_are_joined_count_like_those_that_are_broadcast(spark):
 
 
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_follow_the_quantised_counts_by_either_route(spark, order):
+def test_scores_follow_the_quantised_counts_by_either_route(spark, tmp_path, order):
     training, smoothing = [prose(seed % 40, 200) for seed in range(50)] + ["", "ka"], Smoothing(order)
     texts = [prose(seed, 200) for seed in (0, 20, 77)] + ["never seen", "ka", None]
     model = train_language_model(numbered(spark, training), smoothing, ngrams_per_shard=2000)
     broadcast = rows_of(score_documents(numbered(spark, texts), model), "doc_id", "score")
-    shuffled = rows_of(score_documents(numbered(spark, texts), model, max_broadcast_bytes=0), "doc_id", "score")
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    shuffled = rows_of(score_documents(numbered(spark, texts), loaded, max_broadcast_bytes=0), "doc_id", "score")
     assert model.shards > 4 and shuffled == broadcast
     assert [score for _, score in broadcast] == pytest.approx(quantised_scores(training, texts, smoothing), rel=0.01)
 

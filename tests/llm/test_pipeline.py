@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.building import rows_of
+from tests.failing import Stop, stop_at
 from tests.llm.corpora import numbered, prose, write_corpus
 from tests.llm.test_packing import library
+from tillcast.llm.__main__ import main
 from tillcast.llm.fuzzy_hash import with_fingerprints
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.piece_transducer import with_decoded_text, with_piece_ids
@@ -16,7 +18,7 @@ from tillcast.llm.queries import read_table
 from tillcast.llm.secret_scan import corpus_samples, train_secret_model, with_secrets
 from tillcast.llm.sharding import with_shards
 from tillcast.llm.toxicity import Lexicon, with_toxicity
-from tillcast.sources.locations import materialize
+from tillcast.sources.locations import Location, materialize
 
 CLASHING = """key row kept member document fingerprint sha256 toxic SCORE predicted terms spans ids decoded size shard
 slot length start offset sequence_id word value a.b""".split()
@@ -71,8 +73,16 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, odd_corpus):
     assert rows_of(pieces.where("start = 0"), "doc_id") == [(number,) for number in survivors]
 
 
-def test_no_documents_give_no_pieces(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+def test_a_stopped_run_resumes_and_no_documents_give_no_pieces(spark, empty_corpus, tmp_path):
+    with stop_at(Location, "publish_as", call=4), pytest.raises(Stop):
+        corpus_pipeline.run(spark, empty_corpus, str(tmp_path))
+    with stop_at(corpus_pipeline, "drop_near_copies"):
+        assert corpus_pipeline.run(spark, empty_corpus, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["document_fingerprints", sample, str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == read_table(spark, sample, "documents").count()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -5,13 +5,15 @@ the corpus. It is broadcast while it fits a size limit; beyond that the probes t
 exactly the same scores.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -19,7 +21,7 @@ from tillcast.llm.count_filter import CountFilter, build_shard, shard_of, typica
 from tillcast.llm.lookups import KEY_TYPE, document_key, numbered
 from tillcast.llm.texts import SLICE_BYTES, Batches, cut_lists, mix, offsets_of, sliced, whole_text
 from tillcast.llm.words import END, Vocabulary, count_words, tokenize
-from tillcast.sources.locations import materialize
+from tillcast.sources.locations import Location, materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -53,6 +55,21 @@ class LanguageModel:
     vocabulary: Vocabulary
     smoothing: Smoothing
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Its settings come last, so a model that can be loaded is complete."""
+        self.filter.write.parquet(f"{folder}/filter")
+        self.vocabulary.counts.write.parquet(f"{folder}/vocabulary")
+        sizes = {"shards": self.shards, "tokens": self.vocabulary.tokens, "words": self.vocabulary.size}
+        settings = json.dumps(sizes | {"smoothing": asdict(self.smoothing)})
+        Location(self.filter.sparkSession, f"{folder}/settings.json").write_text(settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        settings = json.loads(Location(spark, f"{folder}/settings.json").read_text())
+        words = Vocabulary(spark.read.parquet(f"{folder}/vocabulary"), settings["tokens"], settings["words"])
+        smoothing = Smoothing(**settings["smoothing"])
+        return cls(spark.read.parquet(f"{folder}/filter"), settings["shards"], words, smoothing)
+
 
 def train_language_model(
     docs: DataFrame, smoothing: Smoothing = Smoothing(), ngrams_per_shard: int = 2_000_000

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import pii, secret_scan, spans
 from tillcast.llm.exact_dedup import find_exact_copies
+from tillcast.llm.fuzzy_hash import with_fingerprints
 from tillcast.llm.language_model import score_documents, train_language_model
 from tillcast.llm.packing import cut_examples, expected_pieces, with_placements
 from tillcast.llm.piece_transducer import with_piece_ids
@@ -62,6 +63,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_words", "terms")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document a fingerprint by which its edited versions can be recognised later."""
+    return with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the secrets of every document, without repeating them."""
     docs = read_table(spark, folder, "documents")
