@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter toxicity, drop exact and near copies, redact and pack.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given. Null, empty and repeated rows are
-treated as ``tillcast.llm`` describes.
+stage before it kept. All but the last return the columns that they were given. Null texts are empty ones, long texts
+are read whole, repeated rows are copies of each other, and no documents give an empty result at every stage.
 """
 
 import argparse
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.exact_dedup import drop_exact_copies
 from tillcast.llm.packing import pack_documents
 from tillcast.llm.pii import redact_personal_data
-from tillcast.llm.queries import read_table
+from tillcast.llm.queries import read_documents, read_table
 from tillcast.llm.simhash import drop_near_copies
 from tillcast.llm.toxicity import drop_toxic, learn_lexicon
 from tillcast.session import build_session
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     Results go to a folder per stage under ``work_dir``, or else under shared scratch space. Running again with the
     same ``work_dir`` resumes after the last stage that was finished.
     """
-    work, docs = Location(spark, work_dir or scratch_folder(spark, "pipeline")), read_table(spark, sf_dir, "documents")
+    work, docs = Location(spark, work_dir or scratch_folder(spark, "pipeline")), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         if not (work / name).exists():
             attempt = work / unique_name(f"_staging/{name}")

@@ -56,8 +56,8 @@ def test_a_crowd_of_toxic_near_copies_does_not_taint_its_ordinary_words(spark):
     labels = spark.createDataFrame(table([(number, int(number >= 400)) for number in range(660)], LABELS))
     lexicon = learn_lexicon(numbered(spark, clean + toxic + crowd), labels)
     unseen = [prose(seed, 80) + " d0lt 0af" * (seed % 2) for seed in range(1000, 1100)]
-    verdicts = rows_of(with_toxicity(numbered(spark, unseen), lexicon), "doc_id", "predicted")
-    assert sum(predicted != number % 2 for number, predicted in verdicts) <= 2
+    decisions = rows_of(with_toxicity(numbered(spark, unseen), lexicon), "doc_id", "predicted")
+    assert sum(predicted != number % 2 for number, predicted in decisions) <= 2
 
 
 def test_every_row_gets_a_score_whatever_the_labels(spark, corpus):

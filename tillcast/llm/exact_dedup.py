@@ -135,6 +135,8 @@ def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     The table is taken in as ``batches`` ranges of ids, each screened against the snapshots of those before it; the
     result is the same for any number. Of equal texts exactly one row is kept: that with the largest id, where null is
     the smallest, or one of the rows that tie for it.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and other columns are ignored.
     """
     shares = [number / batches for number in range(batches)]
     cuts = sorted(set((docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares)).first()[0] or [])[1:]))
@@ -158,8 +160,8 @@ def drop_known_texts(batch: Batch, snapshots: Sequence[Snapshot]) -> DataFrame:
     for snapshot in snapshots:
         fresh = fresh.join(snapshot.matches(batch).select("new.sha256"), "sha256", "left_anti")
     keepers = fresh.select(F.col("keeper").alias("member"), F.lit(True).alias("kept"))
-    verdicts = batch.rows.join(keepers, "member", "left").select("member.key", F.isnotnull("kept").alias("kept"))
-    return keep_documents(batch.documents, verdicts)
+    decisions = batch.rows.join(keepers, "member", "left").select("member.key", F.isnotnull("kept").alias("kept"))
+    return keep_documents(batch.documents, decisions)
 
 
 def _copies_across(snapshots: Sequence[Snapshot], batch: Batch) -> DataFrame:

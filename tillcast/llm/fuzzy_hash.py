@@ -31,7 +31,11 @@ _POWERS = np.array([pow(0x9E3779B1, power + 1, 2**32) for power in range(WINDOW_
 
 
 def with_fingerprints(docs: DataFrame, output: str = "fingerprint") -> DataFrame:
-    """The documents with the fingerprint of their text."""
+    """The documents with the fingerprint of their text, which is ``3::`` for an empty or null one.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and outputs replace any columns of
+    the same names.
+    """
     return docs.withColumn(output, fingerprint(whole_text()))
 
 

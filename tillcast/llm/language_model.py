@@ -103,6 +103,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
 
     An empty or null text is the single token that ends it. A model trained on nothing knows only the unknown word, and
     gives every text a score of 0.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and other columns are ignored.
     """
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     size = model.filter.agg(F.sum("size")).first()[0] or 0

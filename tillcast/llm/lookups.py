@@ -63,12 +63,12 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], frequency: str) -
     return rows.join(crowded, keys).unionByName(others)
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, given each row's ``document_key`` as ``key`` and whether it is ``kept``.
 
     Of repeated rows, which share a key, at most one stays: the first in the order of their JSON forms.
     """
-    by_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("untouched"))
+    by_key = decisions.groupBy("key").agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("untouched"))
     touched, count = counted(by_key.where(~F.col("untouched")), "dropped_documents")
     kept = select_documents(docs, touched.select("key"), count, "left_anti")
     repeated = touched.where("one_stays").select("key")

@@ -51,7 +51,11 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """The pieces of ``cut_examples``, each with the ``sequence_id`` and the ``offset`` at which it lies."""
+    """The pieces of ``cut_examples``, each with the ``sequence_id`` and the ``offset`` at which it lies.
+
+    Every row, repeated or not, is packed whole, a long one in several pieces and an empty or null one as its end token.
+    No rows give no pieces, and other columns are ignored.
+    """
     pieces = cut_examples(docs, limits, prompt, tokenizer_path, end_id)
     return with_placements(pieces, limits, expected_pieces(docs, limits, prompt))
 

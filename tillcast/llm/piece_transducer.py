@@ -53,6 +53,9 @@ def with_piece_ids(docs: DataFrame, model_path: str | None = None, decode: bool
     """The documents with the ``ids`` of their text, without begin and end marks. An empty or null text has none.
 
     With ``decode``, the same pass also adds the ``decoded`` text of those ids.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and outputs replace any columns of
+    the same names.
     """
     model = PieceModel.parse(read_tokenizer_file(docs.sparkSession, model_path, MODEL_FILE))
     shared = share(docs.sparkSession, (PieceEncoder(model), PieceDecoder(model)))

@@ -28,6 +28,9 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with ``plain_spans``, and with ``spans``, which adds the disguised ones.
 
     Both are ordered as in ``KINDS``, then by start, and are empty for an empty or null text.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and outputs replace any columns of
+    the same names.
     """
     found = row_function(personal_spans, f"plain_spans {SPANS_TYPE}, spans {SPANS_TYPE}")(whole_text())
     return with_fields(docs, found, "plain_spans", "spans")

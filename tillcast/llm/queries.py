@@ -17,6 +17,7 @@ from tillcast.llm.simhash import find_near_copies
 from tillcast.llm.texts import whole_text
 from tillcast.llm.toxicity import learn_lexicon, with_toxicity
 from tillcast.llm.words import unigram_scores
+from tillcast.operators.skew import spread
 
 SHARDS = 24
 
@@ -25,6 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for work that is heavy per byte. A single file may have one row group, so it is dealt out."""
+    docs = read_table(spark, folder, "documents")
+    return spread(docs) if len(docs.inputFiles()) == 1 else docs
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's id falls into one of some folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -32,7 +39,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with an n-gram model of six sevenths of them, beside an exact unigram baseline."""
-    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    docs, held_out = read_documents(spark, folder), in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     baseline = unigram_scores(docs, model.vocabulary).dropDuplicates(["key"])
     return (
@@ -45,7 +52,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, and tell whether decoding its ids gives the text back."""
-    coded = with_piece_ids(read_table(spark, folder, "documents"), decode=True)
+    coded = with_piece_ids(read_documents(spark, folder), decode=True)
     return coded.select(
         "doc_id",
         "ids",
@@ -57,7 +64,7 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents with a lexicon that is learned from two thirds of the labels."""
-    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    docs, held_out = read_documents(spark, folder), in_fold(1, 3)
     lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = with_toxicity(docs, lexicon)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_words", "terms")
@@ -65,12 +72,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document a fingerprint by which its edited versions can be recognised later."""
-    return with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+    return with_fingerprints(read_documents(spark, folder)).select("doc_id", "fingerprint")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the secrets of every document, without repeating them."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = secret_scan.train_secret_model(secret_scan.corpus_samples(docs))
     return _findings(secret_scan.with_secrets(docs, model), "rule_spans", secret_scan.KINDS[:-1])
 
@@ -82,18 +89,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the personal data of every document, without repeating them."""
-    return _findings(pii.with_personal_data(read_table(spark, folder, "documents")), "plain_spans", pii.KINDS)
+    return _findings(pii.with_personal_data(read_documents(spark, folder)), "plain_spans", pii.KINDS)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash and the smallest id of its group of near copies."""
-    found = find_near_copies(read_table(spark, folder, "documents"))
+    found = find_near_copies(read_documents(spark, folder))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")).drop("key")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Lay all documents out in training sequences, with a checksum in place of each piece's ids."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     pieces = cut_examples(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return with_placements(pieces, piece_count=expected_pieces(docs)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"

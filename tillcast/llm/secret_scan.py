@@ -72,6 +72,9 @@ def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """The documents with ``rule_spans``, and with ``spans``, which adds the random strings that no rule covers.
 
     Both are ordered by start, then as in ``KINDS``, and are empty for an empty or null text.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and outputs replace any columns of
+    the same names.
     """
 
     def scan(text: str) -> tuple[list[Span], list[Span]]:

@@ -41,6 +41,8 @@ def with_shards(rows: DataFrame, shards: int, size: Column | None = None, group:
     By default a row weighs its ``document_size`` and equal texts form a group. A null group is the empty one, and a
     size that is null or below 1 counts as 1. A group of at least an even share takes one of the first shards for
     itself, so that it does not set the capacity of all others. With few groups, the last shards stay empty.
+
+    Every row, repeated or not, gets a slot of its own, and outputs replace any columns of the same names.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -51,6 +51,8 @@ def find_near_copies(
     ``component_id`` is the smallest id that links of at most ``max_distance`` bits reach, and null only if all those
     ids are. Exactly one row with that id is kept in each component. Texts without words share fingerprint 0 and link
     like any other. Texts are read once and never shuffled, and equal fingerprints are searched as one.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and other columns are ignored.
     """
     fingerprint = simhash(whole_text(), shingle_words)
     rows = numbered(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")), "fingerprints")

@@ -60,6 +60,9 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOL
 
     Evidence is the sum of the weights of all occurrences. A text without any, such as an empty or null one, gets the
     lowest score that the lexicon gives.
+
+    Texts of any length are read whole. Every row, repeated or not, gives one row, and outputs replace any columns of
+    the same names.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
     shared = share(docs.sparkSession, (Matcher(terms, lexicon.exceptions), terms, weights))
@@ -71,8 +74,8 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOL
 
     found = row_function(weigh, "evidence double, n_words long, terms array<string>")(whole_text())
     score = 1 / (1 + F.exp(-lexicon.bias - lexicon.slope * _strength(found.evidence, found.n_words)))
-    verdict = found.withField("score", score).withField("predicted", (score >= threshold).cast("int"))
-    return with_fields(docs, verdict, "score", "predicted", "n_words", "terms")
+    decision = found.withField("score", score).withField("predicted", (score >= threshold).cast("int"))
+    return with_fields(docs, decision, "score", "predicted", "n_words", "terms")
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
@@ -151,10 +154,15 @@ def _calibrate(examples: DataFrame, penalty: float = 0.01) -> tuple[float, float
     cells = examples.groupBy(F.round("strength", 3), "toxic").count().collect()
     strength, toxic, count = np.array(sorted(cells), float).T
     features, fit = np.stack([np.ones_like(strength), strength]), np.zeros(2)
+
+    def loss(weights: np.ndarray) -> float:
+        return count @ np.logaddexp(0, (1 - 2 * toxic) * (weights @ features)) + penalty * weights @ weights / 2
+
     for _ in range(50):
         chance = _logistic(fit @ features)
         curvature = features * (count * chance * (1 - chance)) @ features.T + penalty * np.eye(2)
-        fit -= np.linalg.solve(curvature, features @ (count * (chance - toxic)) + penalty * fit)
+        step = np.linalg.solve(curvature, features @ (count * (chance - toxic)) + penalty * fit)
+        fit = min((fit - step / 2**halvings for halvings in range(20)), key=loss)
     return fit[0].item(), max(fit[1].item(), 0.0)
 
 
