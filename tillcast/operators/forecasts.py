@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import clock_hour, day_of, days_after
+from tillcast.functions.dates import clock_hour, day_of, days_after, timestamp
 from tillcast.functions.values import all_finite, all_present, non_negative
 from tillcast.operators.sales import complete_rows
 from tillcast.operators.skew import HotKeys, keep_greatest, salted_join
@@ -78,7 +78,9 @@ def day_tallies(forecasts: DataFrame) -> DataFrame:
 def created_on_any(days: Sequence[date | None]) -> Column:
     """Whether a row was created on one of the days, where None stands for rows without a creation time."""
     known = [day for day in days if day is not None]
-    return F.coalesce(day_of("created_at").isin(known), F.lit(False)) | (F.isnull("created_at") & F.lit(None in days))
+    # Only a comparison of the column itself lets the scan skip older files.
+    dated = (F.col("created_at") >= timestamp(min(known, default=date.max))) & day_of("created_at").isin(known)
+    return dated | F.isnull("created_at") if None in days else dated
 
 
 def rejection_reason() -> Column:

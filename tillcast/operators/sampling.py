@@ -5,6 +5,7 @@ leaves its task. A model's draws depend on the seed and its series alone, and re
 """
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tillcast.schemas import DOUBLES, SERIES
 from tillcast.settings import DEFAULT_SETTINGS, HORIZON_DAYS, ModelSettings
 
 DRAWS = 1000
+MODELS_PER_STACK = 32
 SERVICE_LEVEL = 0.95
 
 
@@ -38,11 +40,14 @@ def _deviations(horizon: int, draws: int, seed: int, noise: float, changes_per_d
 
 
 def _summary_of_futures(summarise: Callable[[np.ndarray], np.ndarray], seed: int, horizon: int, draws: int) -> Column:
-    """An array column: ``summarise`` applied to each model's ``_deviations``."""
+    """An array column: each model's row of what ``summarise`` makes of a stack of ``_deviations``."""
 
     @F.arrow_udf(DOUBLES)
     def summarise_futures(processes: pa.Array) -> pa.Array:
-        summaries = [summarise(_deviations(horizon, draws, **process)) for process in processes.to_pylist()]
+        summaries = []
+        for stack in batched(processes.to_pylist(), MODELS_PER_STACK):
+            # Each model draws from its own seed, so that its result does not depend on the others in its stack.
+            summaries.extend(summarise(np.stack([_deviations(horizon, draws, **process) for process in stack])))
         return pa.array(summaries, pa.list_(pa.float64()))
 
     span = F.datediff("last_date", "first_date")
@@ -66,7 +71,7 @@ def sampled_intervals(
     tail = (1 - settings.interval_width) / 2
 
     def daily_margins(futures: np.ndarray) -> np.ndarray:
-        return np.quantile(futures, [tail, 1 - tail], axis=1).ravel()
+        return np.hstack(np.quantile(futures, [tail, 1 - tail], axis=2))
 
     sampled = spread(models).withColumn("margins", _summary_of_futures(daily_margins, seed, horizon, draws))
     step = F.datediff("date", "last_date") - 1
@@ -94,7 +99,7 @@ def stock_levels(
     """
 
     def total_margin(futures: np.ndarray) -> np.ndarray:
-        return np.quantile(futures.sum(axis=0), [service_level])
+        return np.quantile(futures.sum(axis=1), service_level, axis=1, keepdims=True)
 
     safety_stock = _summary_of_futures(total_margin, seed, horizon, draws)[0]
     sampled = spread(models).withColumn("safety_stock", safety_stock)

@@ -19,7 +19,7 @@ from tillcast.operators.sales import fill_missing_days, series_history
 from tillcast.plans.orders import daily_sales_from_orders
 from tillcast.plans.readers import read_series_days
 from tillcast.plans.sales import SALES_HISTORY, sales_history_upsert
-from tillcast.plans.training import TrainingRun, checked_fits, models_in_force, train_on_window
+from tillcast.plans.training import TrainingRun, checked_fits, models_in_force, train_as_chosen, train_on_window
 from tillcast.schemas import FORECAST_KEY, FORECAST_VALUES, SERIES
 from tillcast.session import run_together
 from tillcast.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, HORIZON_DAYS, MIN_HISTORY, ModelSettings
@@ -97,16 +97,23 @@ def full_history_forecast(
     *,
     run_date: date = DEFAULT_AS_OF,
     horizon: int = HORIZON_DAYS,
+    search_run: str | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast every series with 90 sales days from a model of all of them, and store models and forecasts.
 
-    With more than a year of history the yearly terms learn a real pattern, which 91 days cannot give them.
+    With more than a year of history the yearly terms learn a real pattern, which 91 days cannot give them. Name the
+    ``search_run`` of a ``model_settings_search`` to fit each series under the settings chosen for it there.
     """
-    series = fitting.histories(read_series_days(spark, inputs))
-    run = TrainingRun(warehouse or Warehouse(spark), run_name("full-history", run_date, horizon, settings), settings)
-    stored = _train_and_forecast(run, lambda: run.save(fitting.train(series, settings)), horizon)
+    warehouse, series = warehouse or Warehouse(spark), fitting.histories(read_series_days(spark, inputs))
+    if search_run:
+        chosen = warehouse.snapshot_table("chosen_settings").read([search_run])
+        trained, layout = train_as_chosen(series, chosen, settings)
+    else:
+        trained, layout = fitting.train(series, settings), settings
+    run = TrainingRun(warehouse, run_name("full-history", run_date, horizon, search_run, settings), layout)
+    stored = _train_and_forecast(run, lambda: run.save(trained), horizon)
     return stored.join(run.models().select(*SERIES, "n_obs"), SERIES).select(*FORECAST, "n_obs")
 
 

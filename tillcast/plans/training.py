@@ -103,6 +103,22 @@ def checked_fits(warehouse: Warehouse, run_id: str, fits: DataFrame) -> DataFram
     return fits
 
 
+def train_as_chosen(series: DataFrame, chosen: DataFrame, settings: ModelSettings) -> tuple[DataFrame, ModelSettings]:
+    """Fit each series under its ``chosen`` prior and yearly order, if it has any. Returns models and their layout."""
+    tuned = ["changepoint_prior_scale", "yearly_order"]
+    choices = chosen.select(*SERIES, F.col(tuned[0]).cast("double"), tuned[1])
+    defaults = {name: getattr(settings, name) for name in tuned}
+    series = materialize(series.join(choices, SERIES, "left").fillna(defaults), "tuned_histories")
+    variants = {settings, *(replace(settings, **row.asDict()) for row in choices.select(tuned).distinct().collect())}
+    layout = widest([settings, *variants])
+
+    def train(own: ModelSettings) -> DataFrame:
+        scale_matches, order_matches = (F.col(name) == getattr(own, name) for name in tuned)
+        return registry.in_layout(fitting.train(series.where(scale_matches & order_matches), own), own, layout)
+
+    return reduce(DataFrame.union, map(train, variants)), layout
+
+
 def train_on_window(
     run: TrainingRun, sales: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS, shared: bool = False
 ) -> DataFrame:
