@@ -8,7 +8,7 @@ from tillcast.llm.lexicon import Matcher
 from tillcast.llm.queries import toxicity_scores
 from tillcast.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, with_toxicity
 
-TERMS = ["idiot", "loser", "trash", "shut up"]
+TERMS = ["idiot", "loser", "trash", "shut up", "moron", "тупой"]
 
 
 @pytest.mark.parametrize(
@@ -18,6 +18,7 @@ TERMS = ["idiot", "loser", "trash", "shut up"]
         ("1d10t l0$3r 1oser tr@5h id!ot", ["idiot", "loser", "loser", "trash", "idiot"]),
         ("іdіοt ＬＯＳＥＲ tra\u200bsh 𝐢𝐝𝐢𝐨𝐭", ["idiot", "loser", "trash", "idiot"]),
         ("shut \n- up", ["shut up"]),
+        ("MOROΝ Тупой", ["moron", "тупой"]),
         ("idiotic closer trashy", []),
         ("take out the trash, you trash, into the tr4sh can", ["trash"]),
         ("loser trash can loser", ["loser", "loser"]),

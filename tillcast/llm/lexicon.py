@@ -84,8 +84,8 @@ def _spellings(phrase: str) -> set[str]:
 def _fold(char: str) -> int:
     if not plain_form(char):
         return _INVISIBLE
-    # Both cases of a letter must fold alike, although sometimes only one of them has a Latin twin.
-    forms = [plain_form(form).lower() for form in (char.lower()[0], char.upper(), char) if len(form) == 1]
+    # A letter without a Latin twin takes that of its other case, so that both cases fold alike.
+    forms = [plain_form(form).lower() for form in (char, char.lower()[0], char.upper()) if len(form) == 1]
     plain = next((form for form in forms if form.isascii()), forms[0])[0]
     plain = SUBSTITUTIONS.get(plain, plain)
     if ord(plain) in _LOOSE_ACCENTS:
