@@ -6,7 +6,9 @@ which gives the same trees under squared loss. The number of categories, not of
 trees iterate over, and no sampling or row order affects them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,6 +23,9 @@ from tillcast.sources.locations import materialize
 
 MODEL_VERSION = "boosted_v1"
 
+# Days that are predicted one from another are stored after this many, because a deep plan is slow to optimise.
+DAYS_PER_PASS = 5
+
 # Category edges: of a lag against the level and of the level, both on the log scale, and of the week's relative spread.
 LAG_EDGES = (-0.8, -0.4, -0.2, -0.07, 0.07, 0.2, 0.4, 0.8)
 LEVEL_EDGES = (0.01, 0.7, 1.5, 2.5, 3.5)
@@ -67,14 +72,20 @@ def train(featured_days: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTIN
 
 def predict(model: GBTRegressionModel | None, featured_days: DataFrame) -> DataFrame:
     """Add ``predicted`` units to rows with a series, a date and window features. Without a model, it is the level."""
-    inputs = _inputs()
-    rows = _on_log_scale(featured_days).select("*", *inputs.values())
-    if model is None:
-        ratios = rows.withColumn("prediction", F.lit(0.0))
-    else:
-        ratios = model.transform(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(rows))
-    predicted = non_negative(F.expm1(F.col("log_level") + F.col("prediction")))
-    return ratios.select(*featured_days.columns, predicted.alias("predicted"))
+    return _predictor(model)(featured_days)
+
+
+def _predictor(model: GBTRegressionModel | None) -> Callable[[DataFrame], DataFrame]:
+    """``predict`` for one model, with its expressions built once for any number of tables."""
+    inputs, predicted = _inputs(), non_negative(F.expm1(F.col("log_level") + F.col("prediction"))).alias("predicted")
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+
+    def with_predicted(featured_days: DataFrame) -> DataFrame:
+        rows = _on_log_scale(featured_days).select("*", *inputs.values())
+        ratios = model.transform(assembler.transform(rows)) if model else rows.withColumn("prediction", F.lit(0.0))
+        return ratios.select(*featured_days.columns, predicted)
+
+    return with_predicted
 
 
 def predict_ahead(model: GBTRegressionModel | None, series: DataFrame, last_day: Column, horizon: int) -> DataFrame:
@@ -94,8 +105,11 @@ def predict_ahead(model: GBTRegressionModel | None, series: DataFrame, last_day:
     lags = {"demand_lag_1": F.expr(last_week[-1]), "demand_lag_7": F.expr(last_week[0])}
     # A generator keeps the optimiser from copying one day's expressions into those of the next.
     next_day = F.expr("inline(array(struct(array_append(units, predicted) AS units, date + 1 AS date)))")
-    for _ in range(horizon):
-        days = predict(model, with_week_statistics(days, last_week).withColumns(lags)).select(*carried, next_day)
+    with_predicted = _predictor(model)
+    for steps in batched(range(horizon), DAYS_PER_PASS):
+        for _ in steps:
+            days = with_predicted(with_week_statistics(days, last_week).withColumns(lags)).select(*carried, next_day)
+        days = materialize(days, "predicted_days")
     return days.select(*carried, F.slice("units", WINDOW_DAYS + 1, horizon).alias("ahead"))
 
 

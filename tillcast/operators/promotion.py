@@ -23,22 +23,23 @@ CONTENDERS = SAVED, PER_SERIES, BOOSTED = ("saved", "per_series", "boosted")
 NO_WINNER = "no sales during the test, no saved model, and too few days for a model of its own"
 
 
+def boosted_paths(series: DataFrame, trees: GBTRegressionModel | None, cutoff: date, days: int) -> DataFrame:
+    """What the trees predict ``ahead`` of two ``start`` days of each series: the cutoff, and its last sales day."""
+    start = F.explode(F.array_distinct(F.array(F.lit(cutoff), "last_sales_date"))).alias("start")
+    return boosting.predict_ahead(trees, series.select(*SERIES, "history", start), F.col("start"), days)
+
+
 def backtest_errors(
-    series: DataFrame,
-    saved: DataFrame,
-    from_fit: DataFrame,
-    trees: GBTRegressionModel | None,
-    cutoff: date,
-    test_days: int,
+    series: DataFrame, saved: DataFrame, from_fit: DataFrame, paths: DataFrame, cutoff: date, test_days: int
 ) -> DataFrame:
     """The ``error`` of each ``contender`` on each sales day of the test, knowing only the days up to the cutoff.
 
-    ``from_fit`` are the ``held_out_forecasts`` of the series' own models for the same test.
+    ``from_fit`` are the ``held_out_forecasts`` of the series' own models, and ``paths`` the ``boosted_paths``.
     """
-    tested = series.select(*SERIES, "history", days_following(F.lit(cutoff), test_days))
+    tested = series.select(*SERIES, days_following(F.lit(cutoff), test_days))
     from_saved = score(tested.join(saved, SERIES), F.inline("held_out"))
     from_trees = (
-        boosting.predict_ahead(trees, tested, F.lit(cutoff), test_days)
+        tested.join(paths.where(F.col("start") == cutoff), SERIES)
         .select(*SERIES, "ahead", F.inline("held_out"))
         .withColumn("yhat", F.element_at("ahead", F.datediff("date", F.lit(cutoff))))
     )
@@ -70,12 +71,11 @@ def winners(series: DataFrame, saved: DataFrame, errors: DataFrame) -> DataFrame
     )
 
 
-def boosted_forecast(series: DataFrame, trees: GBTRegressionModel | None, horizon: int, z_score: float) -> DataFrame:
+def boosted_forecast(series: DataFrame, paths: DataFrame, horizon: int, z_score: float) -> DataFrame:
     """Forecast rows from the trees. They give no interval, so it is taken from each series' ``boosted_rmse``."""
-    series = series.select(*SERIES, "history", "boosted_rmse", "last_sales_date")
-    paths = boosting.predict_ahead(trees, series, F.col("last_sales_date"), horizon)
+    coming = series.join(paths, SERIES).where(F.col("start") == F.col("last_sales_date"))
     yhat, margin = F.col("predicted"), z_score * F.col("boosted_rmse")
-    bounded = paths.select("*", F.posexplode("ahead").alias("step", "predicted")).select(
+    bounded = coming.select("*", F.posexplode(F.slice("ahead", 1, horizon)).alias("step", "predicted")).select(
         *SERIES,
         F.date_add("last_sales_date", F.col("step") + 1).alias("forecast_date"),
         yhat.alias("yhat"),

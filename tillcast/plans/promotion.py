@@ -3,7 +3,6 @@
 from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +53,14 @@ def model_promotion(
             lambda: materialize(_saved_by(spark, inputs, cutoff), "saved_models"),
         )
         fits = held_out_fits(series, F.lit([cutoff]), [settings], test_days)
-        from_fit = checked_forecasts(warehouse, run.run_id, fits, [settings])
-        errors = promotion.backtest_errors(series, saved, from_fit, trees, cutoff, test_days)
+        from_fit, paths = run_together(
+            spark,
+            lambda: checked_forecasts(warehouse, run.run_id, fits, [settings]),
+            lambda: promotion.boosted_paths(series, trees, cutoff, max(test_days, horizon)),
+        )
+        errors = promotion.backtest_errors(series, saved, from_fit, paths, cutoff, test_days)
         winners = register.put(run.run_id, promotion.winners(series, saved, errors))
-        forecasts = _forecast_from(winners, run, series, saved, trees, horizon)
+        forecasts = _forecast_from(winners, run, series, saved, paths, horizon)
 
         wins = [F.count_if(F.col("winner") == name).alias(f"{name}_wins") for name in CONTENDERS]
         params = settings.to_params() | asdict(boosting) | {"cutoff": cutoff, "boosted_model_path": path}
@@ -80,15 +83,14 @@ def _forecast_from(
     run: TrainingRun,
     series: DataFrame,
     saved: DataFrame,
-    trees: GBTRegressionModel | None,
+    paths: DataFrame,
     horizon: int,
 ) -> DataFrame:
     """Each winner's forecasts after its series' last day. A series' own model is first refitted on all its days."""
     won = {name: winners.where(F.col("winner") == name) for name in CONTENDERS}
     run.save_models(fitting.train(series.join(won[PER_SERIES], SERIES, "left_semi"), run.settings))
-    kept, boosted = won[SAVED].join(saved, SERIES), won[BOOSTED].join(series.select(*SERIES, "history"), SERIES)
     return (
-        scoring.forecast(kept, "model_version", after="last_sales_date", horizon=horizon)
+        scoring.forecast(won[SAVED].join(saved, SERIES), "model_version", after="last_sales_date", horizon=horizon)
         .unionByName(scoring.forecast(run.models(), "model_version", horizon=horizon, settings=run.settings))
-        .unionByName(promotion.boosted_forecast(boosted, trees, horizon, run.settings.z_score))
+        .unionByName(promotion.boosted_forecast(won[BOOSTED], paths, horizon, run.settings.z_score))
     )
