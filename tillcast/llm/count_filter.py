@@ -5,15 +5,17 @@ reader probes level after level until one is absent. Levels can be overestimated
 """
 
 from dataclasses import dataclass
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 
 from tillcast.llm.texts import mix
 
-# Each (key, level) sets HASHES of its BITS_PER_ENTRY bits, so that about 0.5% of probes err.
+# Each (key, level) sets three bits in each of two 64-bit words, so that a probe reads memory only twice. With this many
+# bits for each, about 0.5% of probes err.
 BITS_PER_ENTRY = 12
-HASHES = 5
+
+_THREE_BITS = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], np.uint64)
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -34,13 +36,12 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits that hold distinct keys with their counts. Their number follows the entries, so the error is fixed."""
     levels = quantise(counts)
-    bits = np.zeros(8 * (8 + int(levels.sum()) * BITS_PER_ENTRY // 8), bool)
+    words = np.zeros(1 + int(levels.sum()) * BITS_PER_ENTRY // 64, "<u8")
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        hashes = mix(keys, level)
-        for number in range(HASHES):
-            bits[_position(hashes, number, np.uint64(len(bits)))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        for seed in (2 * level, 2 * level + 1):
+            np.bitwise_or.at(words, *_locate(keys, seed, len(words)))
+    return words.tobytes()
 
 
 @dataclass(frozen=True)
@@ -52,21 +53,21 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The stored level of each key."""
-        data, found = np.frombuffer(self.data, np.uint8), np.zeros(len(keys), np.int8)
+        words, found = np.frombuffer(self.data, "<u8"), np.zeros(len(keys), np.int8)
         shards = shard_of(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], (8 * np.diff(self.offsets)).astype(np.uint64)[shards]
+        starts, sizes = self.offsets[shards] // 8, np.diff(self.offsets // 8)[shards]
         asked = np.flatnonzero(sizes)
         for level in count(1):
+            for seed in (2 * level, 2 * level + 1):
+                word, bits = _locate(keys[asked], seed, sizes[asked])
+                asked = asked[words[starts[asked] + word] & bits == bits]
             if not len(asked):
                 return found
-            hashes, start, size, present = mix(keys[asked], level), starts[asked], sizes[asked], 1
-            for number in range(HASHES):
-                position = _position(hashes, number, size)
-                present &= data[start + (position >> 3)] >> (position & 7).astype(np.uint8)
-            asked = asked[present.view(bool)]
             found[asked] = level
 
 
-def _position(hashes: np.ndarray, number: int, size: np.ndarray) -> np.ndarray:
-    """Double hashing: the high half of the hash plus ``number`` times its low half, scaled to the shard's bits."""
-    return ((hashes * np.uint64(1 + (number << 32)) >> 32) * size >> 32).view(np.int64)
+def _locate(keys: np.ndarray, seed: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The high half of each key's hash picks a word of its shard, and the low half three bits of that."""
+    hashes = mix(keys, seed)
+    high, low = (hashes >> 32).view(np.int64), (hashes & 0xFFFFFFFF).view(np.int64)
+    return high * words >> 32, _THREE_BITS[low * len(_THREE_BITS) >> 32]
