@@ -93,6 +93,11 @@ def test_instruction_data_meets_all_three_limits_and_masks_its_prompts(spark, mo
         assert rebuilt[number] == [(token, bears_loss) for bears_loss, ids in parts.items() for token in ids]
 
 
-def test_the_layout_does_not_depend_on_partitioning(spark):
+def test_the_layout_does_not_depend_on_partitions_or_batches(spark):
     docs = numbered(spark, [prose(seed % 5, 100 + seed % 3) for seed in range(60)])
-    assert rows_of(pack_documents(docs.repartition(3))) == rows_of(pack_documents(docs.coalesce(1)))
+    expected = rows_of(pack_documents(docs.coalesce(1)))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert rows_of(pack_documents(docs.repartition(3))) == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.byte_bpe import load_encoder
-from tillcast.llm.texts import arrow_type, cut_lists, flat_bytes, share, slice_function, whole_text
+from tillcast.llm.texts import Batches, arrow_type, cut_lists, flat_bytes, share, slice_function, whole_text
 from tillcast.llm.token_cache import ID_TYPE, read_tokenizer_file
 from tillcast.sources.locations import unique_name
 
@@ -98,7 +98,7 @@ def with_placements(pieces: DataFrame, limits: Limits = Limits(), piece_count: i
 
     Null counts as 0, and a piece that exceeds a limit on its own raises an error. Ties are broken by a hash of the
     whole row, so the layout does not depend on how the input is partitioned. ``piece_count`` may be rough; it saves
-    counting the rows. A pool that is swollen by repeats of one row is packed one batch at a time.
+    counting the rows. A pool that is swollen by repeats of one row is packed a bounded part at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pools = 1 + (pieces.count() if piece_count is None else piece_count) // POOL_PIECES
@@ -106,7 +106,7 @@ def with_placements(pieces: DataFrame, limits: Limits = Limits(), piece_count: i
 
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for batch in batches:
+        for batch in _gathered(batches, 3 * POOL_PIECES):
             batch = batch.sort_by(draw).drop_columns([draw, pool])
             lengths, losses = (batch[name].fill_null(0).to_numpy() for name in ("length", "loss_tokens"))
             sequences, offsets = place(lengths, losses, limits)
@@ -183,6 +183,18 @@ def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int
     )
 
 
+def _gathered(batches: Batches, rows: int) -> Batches:
+    """Join consecutive batches until they hold this many rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _prompt(column: str | None) -> Column:
     return F.lit("") if column is None else whole_text(column)
 
