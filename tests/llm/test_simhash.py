@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.building import rows_of
 from tests.llm.corpora import in_order, numbered, prose, read_rows, words_of
 from tillcast.llm import hamming
-from tillcast.llm.components import connected_components
+from tillcast.llm.components import connected_components, reduced_links
 from tillcast.llm.hamming import allocate_thresholds, group_correlated_bits, hamming_links, mask_of
 from tillcast.llm.queries import near_copies
 from tillcast.llm.simhash import drop_near_copies
@@ -79,6 +79,13 @@ def test_correlated_bits_share_a_partition_and_larger_corpora_get_wider_ones():
     assert [hamming.partition_count(total, 4) for total in (10**5, 10**8, 10**10)] == [4, 3, 2]
 
 
+def test_a_task_turns_all_pairs_of_a_crowd_into_one_link_for_each_member():
+    batches = np.array_split(np.array(list(combinations(range(50), 2))).T, 40, axis=1)
+    assert np.hstack(list(reduced_links(batches, held_links=100))).T.tolist() == [[node, 0] for node in range(1, 50)]
+    passed_on_early = list(reduced_links(batches, held_links=10))
+    assert len(passed_on_early) > 1 and next(reduced_links(passed_on_early))[1].tolist() == [0] * 49
+
+
 def test_a_long_chain_becomes_one_star(spark):
     nodes = random.Random(0).sample(range(100), 100)
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairwise(nodes)], "node long, root long")

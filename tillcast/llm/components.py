@@ -1,5 +1,7 @@
 """Connected components of a graph that no single machine holds."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,20 @@ from tillcast.llm.lookups import attach
 from tillcast.sources.locations import materialize
 
 
-def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace some links by at most one per node, to the smallest node that they connect it with."""
-    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
+def reduced_links(batches: Iterable[np.ndarray], held_links: int = 500_000) -> Iterator[np.ndarray]:
+    """Far fewer links that connect the same nodes, from arrays of [end, link], holding about ``held_links`` at most."""
+    held = np.empty((2, 0), np.int64)
+    for links in batches:
+        held = np.hstack([held, _stars(links)])
+        if held.shape[1] > held_links and (held := _stars(held)).shape[1] > held_links // 2:
+            yield held
+            held = held[:, :0]
+    yield _stars(held)
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    """At most one link per node, to the smallest node that the given links connect it with."""
+    nodes, places = np.unique(links, return_inverse=True)
     ends, roots = places.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -19,7 +32,7 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
     leaves = roots != np.arange(len(nodes))
-    return nodes[leaves], nodes[roots[leaves]]
+    return np.stack([nodes[leaves], nodes[roots[leaves]]])
 
 
 def connected_components(links: DataFrame) -> DataFrame:

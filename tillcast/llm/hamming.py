@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import local_stars
+from tillcast.llm.components import reduced_links
 from tillcast.llm.lookups import broadcast_if_few, counted
 from tillcast.llm.texts import Batches, slice_ranges, sliced
 from tillcast.operators.skew import spread
@@ -90,13 +90,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
     neighbours = _verified_neighbours(probes, index, crowded, max_distance)
     if dense_count:
         neighbours = neighbours.unionByName(_halfway_neighbours(dense, max_distance))
-
-    def into_stars(batches: Batches) -> Batches:
-        for batch in sliced(batches, "near"):
-            asking = batch["fingerprint"].to_numpy().repeat(batch["near"].value_lengths().to_numpy())
-            yield pa.record_batch(list(local_stars(asking, batch["near"].flatten().to_numpy())), ["node", "root"])
-
-    return neighbours.mapInArrow(into_stars, "node long, root long")
+    return neighbours.mapInArrow(_into_stars, "node long, root long")
 
 
 def mask_of(bits: Sequence[int]) -> int:
@@ -242,6 +236,15 @@ def _halfway_neighbours(fingerprints: DataFrame, max_distance: int) -> DataFrame
     )
 
 
+def _into_stars(batches: Batches) -> Batches:
+    def links_of(batch: pa.RecordBatch) -> np.ndarray:
+        asking = batch["fingerprint"].to_numpy().repeat(batch["near"].value_lengths().to_numpy())
+        return np.stack([asking, batch["near"].flatten().to_numpy()])
+
+    for links in reduced_links(map(links_of, sliced(batches, "near"))):
+        yield pa.record_batch(list(links), ["node", "root"])
+
+
 def _flips(bits: Sequence[int], at_most: int) -> np.ndarray:
     """Every way to change up to ``at_most`` of the bits."""
     return np.array([mask_of(chosen) for size in range(at_most + 1) for chosen in combinations(bits, size)])
