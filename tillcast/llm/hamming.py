@@ -82,14 +82,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_size: int =
     sizes = index.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / bucket_size).alias("slices"))
     crowded = broadcast_if_few(*counted(sizes.where(F.col("slices") > 1), "crowded_buckets"))
 
-    halfway_cost = PROBE_COST * sum(comb(BITS, size) for size in range(ceil(max_distance / 2) + 1))
-    work = probes.join(crowded, _BUCKET).groupBy("fingerprint").agg((F.sum("slices") * bucket_size).alias("candidates"))
-    dense, dense_count = counted(work.where(F.col("candidates") > halfway_cost), "dense_fingerprints")
-    if dense_count:
-        probes = probes.join(broadcast_if_few(dense, dense_count), "fingerprint", "left_anti")
-    neighbours = _verified_neighbours(probes, index, crowded, max_distance)
-    if dense_count:
-        neighbours = neighbours.unionByName(_halfway_neighbours(dense, max_distance))
+    dense = _dense_fingerprints(probes, crowded, max_distance, bucket_size)
+    if dense is None:
+        neighbours = _verified_neighbours(probes, index, crowded, max_distance)
+    else:
+        probed = _verified_neighbours(probes.join(dense, "fingerprint", "left_anti"), index, crowded, max_distance)
+        neighbours = probed.unionByName(_halfway_neighbours(dense, max_distance))
     return neighbours.mapInArrow(_into_stars, "node long, root long")
 
 
@@ -200,6 +198,16 @@ def _probes(fingerprints: DataFrame, partitions: list[Partition], total: int, ma
     return fingerprints.mapInArrow(enumerate_probes, "fingerprint long, partition int, signature long")
 
 
+def _dense_fingerprints(probes: DataFrame, crowded: DataFrame, max_distance: int, bucket_size: int) -> DataFrame | None:
+    """The fingerprints whose candidates would cost more than meeting halfway does, if there are any."""
+    affordable = PROBE_COST * sum(comb(BITS, size) for size in range(ceil(max_distance / 2) + 1)) / bucket_size
+    if (crowded.agg(F.sum("slices")).first()[0] or 0) <= affordable:
+        return None
+    work = probes.join(crowded, _BUCKET).groupBy("fingerprint").agg(F.sum("slices").alias("slices"))
+    dense, count = counted(work.where(F.col("slices") > affordable).select("fingerprint"), "dense_fingerprints")
+    return broadcast_if_few(dense, count) if count else None
+
+
 def _verified_neighbours(probes: DataFrame, index: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
     """For each probe and slice of its bucket, the other fingerprints there that are ``near``, if there are any."""
     slices = F.coalesce("slices", F.lit(1))
