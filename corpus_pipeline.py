@@ -21,7 +21,7 @@ from tillcast.sources.locations import Location, scratch_folder, unique_name
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon, learned from the table ``labels``, finds toxic. Without labels all stay."""
+    """Drop the documents that a lexicon, learned from the table ``labels``, finds toxic. If it is empty, all stay."""
     return drop_toxic(docs, learn_lexicon(docs, read_table(spark, sf_dir, "labels")))
 
 

@@ -112,7 +112,7 @@ def _minimax_cuts(spans: DataFrame, shards: int) -> DataFrame:
     """The span in which each shard but the first starts, in order.
 
     The spans are the blocks and the groups of the few opened ones, so that one row can hold them all: about two
-    million for ten billion groups.
+    million for ten billion groups in a few dozen shards.
     """
     end = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("key"))
     laid_out = spans.withColumn("end", end).agg(
