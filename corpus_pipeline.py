@@ -15,13 +15,18 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.pii import redact_personal_data
 from tillcast.llm.queries import read_documents, read_table
 from tillcast.llm.simhash import drop_near_copies
+from tillcast.llm.texts import prefer_small_batches
 from tillcast.llm.toxicity import drop_toxic, learn_lexicon
 from tillcast.session import build_session
 from tillcast.sources.locations import Location, scratch_folder, unique_name
 
+# The same executors run all stages and keep what each has allocated, so batches and the word cache are kept small.
+CACHED_WORDS = 80_000
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon, learned from the table ``labels``, finds toxic. If it is empty, all stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, learn_lexicon(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -32,17 +37,20 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row with the smallest id. Texts without words are one group."""
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    prefer_small_batches(spark)
     return redact_personal_data(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ``ids``, their checksum and its place. An empty or null text is one token."""
-    pieces = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    prefer_small_batches(spark)
+    pieces = pack_documents(docs, cached_words=CACHED_WORDS).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens", "ids"
     )

@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillcast.llm.texts import cut_bytes, flat_bytes, offsets_of
-from tillcast.llm.token_cache import ID_TYPE, WordEncoder
+from tillcast.llm.token_cache import CACHED_WORDS, ID_TYPE, WordEncoder
 
 _BYTES = np.arange(256)
 _ASCII_ALPHANUMERIC = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
@@ -22,7 +22,7 @@ _MAY_BE_SPACE = np.isin(_BYTES, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PHRASE_WORDS = 32
 
 
-def load_encoder(definition: bytes) -> "WholeTextEncoder":
+def load_encoder(definition: bytes, cached_words: int = CACHED_WORDS) -> "WholeTextEncoder":
     """The fastest encoder that is exact for this tokenizer."""
     settings = json.loads(definition)
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
@@ -34,14 +34,14 @@ def load_encoder(definition: bytes) -> "WholeTextEncoder":
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
         and all(token["special"] for token in settings.get("added_tokens", []))
     )
-    return (ByteBpeEncoder if is_plain and "merges" in model else WholeTextEncoder)(definition)
+    return (ByteBpeEncoder if is_plain and "merges" in model else WholeTextEncoder)(definition, cached_words)
 
 
 class WholeTextEncoder(WordEncoder):
     """Any tokenizer, given whole texts. No special tokens are added, and their names in a text are ordinary text."""
 
-    def __init__(self, definition: bytes):
-        super().__init__()
+    def __init__(self, definition: bytes, cached_words: int = CACHED_WORDS):
+        super().__init__(cached_words)
         self._definition = definition
 
     @cached_property

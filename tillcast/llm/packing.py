@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.llm.byte_bpe import load_encoder
 from tillcast.llm.texts import Batches, arrow_type, cut_lists, flat_bytes, share, slice_function, whole_text
-from tillcast.llm.token_cache import ID_TYPE, read_tokenizer_file
+from tillcast.llm.token_cache import CACHED_WORDS, ID_TYPE, read_tokenizer_file
 from tillcast.sources.locations import unique_name
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -50,13 +50,14 @@ def pack_documents(
     prompt: str | None = None,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """The pieces of ``cut_examples``, each with the ``sequence_id`` and the ``offset`` at which it lies.
 
     Every row, repeated or not, is packed whole, a long one in several pieces and an empty or null one as its end token.
     No rows give no pieces, and other columns are ignored.
     """
-    pieces = cut_examples(docs, limits, prompt, tokenizer_path, end_id)
+    pieces = cut_examples(docs, limits, prompt, tokenizer_path, end_id, cached_words)
     return with_placements(pieces, limits, expected_pieces(docs, limits, prompt))
 
 
@@ -66,15 +67,17 @@ def cut_examples(
     prompt: str | None = None,
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Tokenize each row, and cut it only where it would not fit a sequence of its own.
 
     An example is the ids of the column ``prompt``, if one is named, which bear no loss, then those of ``text`` and
     ``end_id``, which do. An empty or null text is thus one token. Each piece has ``doc_id``, ``start`` (the example's
     ids before it), ``length``, ``loss_tokens`` (its last ones), ``doc_tokens`` and ``ids`` (little-endian 32-bit).
+    Fewer ``cached_words`` cost time and save memory, about 160 bytes each per worker, and change no id.
     """
     spark = docs.sparkSession
-    shared = share(spark, load_encoder(read_tokenizer_file(spark, tokenizer_path, TOKENIZER_FILE)))
+    shared = share(spark, load_encoder(read_tokenizer_file(spark, tokenizer_path, TOKENIZER_FILE), cached_words))
     end, kind = np.array([end_id], ID_TYPE), arrow_type(_PIECES)
 
     def cut(prompts: pa.Array, texts: pa.Array) -> pa.Array:

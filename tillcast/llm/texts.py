@@ -54,6 +54,13 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
     pa.default_memory_pool().release_unused()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have it hand Python one slice at a time rather than 64 MB."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SLICE_BYTES)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model together with its code. Each worker keeps one copy, caches included, across its tasks."""
 

@@ -28,7 +28,8 @@ def read_tokenizer_file(spark: SparkSession, path: str | None, default_name: str
 class WordEncoder(ABC):
     """A tokenizer that knows places in a text that no token reaches across. Broadcast, it keeps its cache."""
 
-    def __init__(self):
+    def __init__(self, cached_words: int = CACHED_WORDS):
+        self._cached_words = cached_words
         self._known: dict[bytes, bytes] = {}
 
     @abstractmethod
@@ -51,7 +52,7 @@ class WordEncoder(ABC):
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self.encode_words(coded.dictionary.take(np.array(missing, np.int64)))):
             encoded[place] = ids
-            if len(self._known) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_BYTES:
+            if len(self._known) < self._cached_words and len(words[place]) <= CACHED_WORD_BYTES:
                 self._known[words[place]] = ids
         ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
