@@ -34,8 +34,17 @@ def assert_gapless(placed):
     assert all(sorted(numbers) == list(range(len(numbers))) for numbers in slots.values())
 
 
-@pytest.mark.parametrize("shards", [1, 3, 11])
-def test_the_largest_shard_is_as_small_as_contiguous_cuts_allow(spark, shards):
+@pytest.fixture
+def deep_tree(monkeypatch):
+    """Blocks so small that a few hundred groups need several levels of them."""
+    monkeypatch.setattr(sharding, "BLOCK_GROUPS", 16)
+    monkeypatch.setattr(sharding, "BRANCH_BITS", 3)
+
+
+@pytest.mark.parametrize(("shards", "deep"), [(1, False), (3, False), (11, False), (3, True), (11, True)])
+def test_the_largest_shard_is_as_small_as_contiguous_cuts_allow(spark, request, shards, deep):
+    if deep:
+        request.getfixturevalue("deep_tree")
     draw, totals = random.Random(shards), Counter()
     rows = [(number, f"group {draw.randrange(250)}", draw.randint(1, 200)) for number in range(400)]
     sized = spark.createDataFrame(rows, "doc_id long, name string, size long")
@@ -51,6 +60,22 @@ def test_the_largest_shard_is_as_small_as_contiguous_cuts_allow(spark, shards):
     assert_gapless((row.shard, row.slot) for row in placed)
 
 
+def test_the_search_sees_few_of_many_groups_and_finds_the_same_cuts(spark, request, monkeypatch):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") * 7919 % 500 + 1).alias("size"))
+
+    def shard_sizes():
+        return rows_of(with_shards(rows, 3, F.col("size"), F.col("doc_id")).groupBy("shard").sum("size"))
+
+    def counting(spans, shards):
+        seen.append(spans.count())
+        return search(spans, shards)
+
+    expected, seen, search = shard_sizes(), [], sharding._minimax_cuts
+    request.getfixturevalue("deep_tree")
+    monkeypatch.setattr(sharding, "_minimax_cuts", counting)
+    assert shard_sizes() == expected and max(seen) < 150
+
+
 def test_a_crowd_of_repeated_rows_takes_one_shard_and_the_rest_stay_even(spark, monkeypatch):
     monkeypatch.setattr(sharding, "CROWDED_ROWS", 10)
     rows = [(7, prose(0, 10))] * 300 + [(number, prose(number, 10)) for number in range(1, 601)]

@@ -4,13 +4,12 @@ Groups are laid end to end in the order of their SHA-256, which mixes the corpus
 feasible capacity is found by binary search, checking each capacity by filling shards greedily, and the cuts are those
 of that check. All of this is Spark SQL expressions.
 
-The search never sees all groups. It starts from the totals of about sqrt(groups x shards) blocks, and pretends that a
-block can be cut anywhere, which can only lower the capacity. The blocks that the cuts fall into are then replaced by
-their groups, and it searches again. Once every cut lies between two groups, the capacity is both feasible and minimal.
+The search never sees all groups. They are added up in a tree of blocks. It starts from the top blocks, and pretends that
+a block can be cut anywhere, which can only lower the capacity. The blocks that the cuts fall into are then replaced by
+their parts, and it searches again. Once every cut lies between two groups, the capacity is both feasible and minimal.
 """
 
 from collections.abc import Callable
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +21,10 @@ from tillcast.sources.locations import materialize, unique_name
 # What a stored document needs beside its text: a 64-bit length.
 RECORD_OVERHEAD = 8
 
+# The smallest blocks hold up to about this many groups, and every other block up to 2 ** BRANCH_BITS smaller ones.
+BLOCK_GROUPS = 256
+BRANCH_BITS = 10
+
 # Slots are numbered in lanes of about this many rows, or in MAX_LANES longer ones.
 LANE_ROWS = 32
 MAX_LANES = 200_000
@@ -29,6 +32,8 @@ MAX_LANES = 200_000
 # Repeats of one row can be told apart only by where they were read. That is used in groups with more rows than this.
 CROWDED_ROWS = 100_000
 
+_ROOT_BLOCK = 1
+
 
 def document_size() -> Column:
     """The UTF-8 bytes of the text, none for null, plus the record overhead."""
@@ -92,27 +97,39 @@ def _oversized(groups: DataFrame, total: int, shards: int) -> list[bytes]:
 
 def _first_keys(groups: DataFrame, group_count: int, shards: int) -> list[bytes]:
     """The key of the first group of every shard but the first, under the smallest feasible capacity."""
-    block_count = 1 + isqrt(group_count * shards) // 2
-    leading_bits = F.conv(F.hex(F.substring("key", 1, 4)), 16, 10).cast("long")
-    groups = groups.select("key", "size", F.shiftright(leading_bits * block_count, 32).alias("block"))
-    blocks = groups.groupBy("block").agg(
-        F.min("key").alias("key"), F.sum("size").alias("size"), (F.count("*") > 1).alias("divisible")
-    )
-    blocks, opened = materialize(blocks, "blocks"), set()
+    tree, opened = _block_tree(groups, group_count), {_ROOT_BLOCK}
     while True:
-        is_open = F.col("block").isin(opened)
-        spans = blocks.where(~is_open).unionByName(groups.where(is_open).withColumn("divisible", F.lit(False)))
+        spans = tree.where(F.col("parent").isin(opened) & ~F.col("block").isin(opened))
         cuts = _minimax_cuts(spans, shards).collect()
         if not any(cut.divisible for cut in cuts):
             return [cut.key for cut in cuts]
         opened |= {cut.block for cut in cuts if cut.divisible}
 
 
+def _block_tree(groups: DataFrame, group_count: int) -> DataFrame:
+    """Every block and every group, with its first ``key``, its ``size`` and the ``parent`` block that it is part of.
+
+    A ``block`` is numbered by the leading bits that its keys share, behind a 1. A group has number 0.
+    """
+    bits = (group_count // BLOCK_GROUPS).bit_length()
+    shifts = range(0, max(bits, 1), BRANCH_BITS)
+    leading_bits = F.shiftright(F.conv(F.hex(F.substring("key", 1, 7)), 16, 10).cast("long"), 56 - bits)
+    members = groups.select("key", "size", (leading_bits + (_ROOT_BLOCK << BRANCH_BITS * len(shifts))).alias("parent"))
+    blocks = (
+        members.withColumn("block", F.explode(F.array(*(F.shiftright("parent", shift) for shift in shifts))))
+        .groupBy("block")
+        .agg(F.min("key").alias("key"), F.sum("size").alias("size"), (F.count("*") > 1).alias("divisible"))
+        .withColumn("parent", F.shiftright("block", BRANCH_BITS))
+    )
+    leaves = members.withColumns({"block": F.lit(0).cast("long"), "divisible": F.lit(False)})
+    return materialize(blocks, "blocks").unionByName(leaves)
+
+
 def _minimax_cuts(spans: DataFrame, shards: int) -> DataFrame:
     """The span in which each shard but the first starts, in order.
 
-    The spans are the blocks and the groups of the few opened ones, so that one row can hold them all: about two
-    million for ten billion groups in a few dozen shards.
+    The spans are the parts of the few opened blocks, so that one row can hold them all. Their number grows with the
+    shards, but only with the logarithm of the groups: a few thousand per shard for tens of billions of groups.
     """
     end = F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("key"))
     laid_out = spans.withColumn("end", end).agg(
