@@ -1,7 +1,7 @@
 """Token ids against the tokenizer library, and the limits and layout of packed sequences."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 from zlib import crc32
@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.building import rows_of
-from tests.llm.corpora import in_order, numbered, prose, read_rows
+from tests.llm.corpora import documents, in_order, numbered, prose, read_rows
 from tillcast.llm import packing
 from tillcast.llm.byte_bpe import load_encoder
 from tillcast.llm.packing import TOKENIZER_FILE, Limits, assemble_sequences, pack_documents, place
@@ -93,6 +93,20 @@ def test_instruction_data_meets_all_three_limits_and_masks_its_prompts(spark, mo
         assert rebuilt[number] == [(token, bears_loss) for bears_loss, ids in parts.items() for token in ids]
 
 
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_a_crowd_of_repeated_rows_is_dealt_over_all_pools(spark, monkeypatch, crowded_id):
+    monkeypatch.setattr(packing, "POOL_PIECES", 64)
+    rows = [(crowded_id, prose(0, 10))] * 300 + [(crowded_id, None), *((seed, prose(seed, 10)) for seed in range(600))]
+    docs, ids_of = documents(spark, rows), library()
+    pieces = pack_documents(docs).select("doc_id", "length", "repeat", "sequence_id", "offset")
+    found = rows_of(pieces)
+    assert [row[:2] for row in found] == in_order((number, len(ids_of(text)) + 1) for number, text in rows)
+
+    pools = 1 + len(rows) // 64
+    assert max(Counter(row[3] % pools for row in found).values()) < 100
+    assert rows_of(pack_documents(docs.repartition(3)), *pieces.columns) == found
+
+
 def test_the_layout_does_not_depend_on_partitions_or_batches(spark):
     docs = numbered(spark, [prose(seed % 5, 100 + seed % 3) for seed in range(60)])
     expected = rows_of(pack_documents(docs.coalesce(1)))

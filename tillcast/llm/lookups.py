@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.texts import whole_text
+from tillcast.operators.skew import task_count
 from tillcast.sources.locations import materialize, unique_name
 
 # Tables of fixed-width keys are broadcast up to this many rows, and shuffled beyond.
@@ -63,6 +64,31 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], frequency: str) -
     return rows.join(crowded, keys).unionByName(others)
 
 
+def with_repeat_numbers(rows: DataFrame, key: str, crowd: int) -> DataFrame:
+    """The rows with a ``repeat`` that counts equal rows from 0, if over ``crowd`` share their key, and else is null.
+
+    No hash can deal equal rows out to different tasks, and their place in a file would not survive another layout.
+    So they are counted before the shuffle, and made again in runs of ``crowd`` that any task can take.
+    """
+    name = unique_name("key")
+    sizes = rows.groupBy(F.col(key).alias(name)).count()
+    crowded, count = counted(sizes.where(F.col("count") > crowd).select(name), "crowded_keys")
+    if not count:
+        return rows.withColumn("repeat", F.lit(None).cast("long"))
+    crowded, is_listed = broadcast_if_few(crowded, count), F.col(key).eqNullSafe(F.col(name))
+    last = F.col("count") - 1
+    repeats = (
+        rows.join(crowded, is_listed, "left_semi")
+        .select(F.struct("*").alias("row"))
+        .groupBy("row")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(crowd))))
+        .repartition(task_count(rows.sparkSession), "row", "first")
+        .select("row.*", F.explode(F.sequence("first", F.least(F.col("first") + crowd - 1, last))).alias("repeat"))
+    )
+    return rows.join(crowded, is_listed, "left_anti").unionByName(repeats, allowMissingColumns=True)
+
+
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents that stay, given each row's ``document_key`` as ``key`` and whether it is ``kept``.
 

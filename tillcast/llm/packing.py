@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.llm.byte_bpe import load_encoder
+from tillcast.llm.lookups import with_repeat_numbers
 from tillcast.llm.texts import Batches, arrow_type, cut_lists, flat_bytes, share, slice_function, whole_text
 from tillcast.llm.token_cache import CACHED_WORDS, ID_TYPE, read_tokenizer_file
 from tillcast.sources.locations import unique_name
@@ -74,6 +75,7 @@ def cut_examples(
     An example is the ids of the column ``prompt``, if one is named, which bear no loss, then those of ``text`` and
     ``end_id``, which do. An empty or null text is thus one token. Each piece has ``doc_id``, ``start`` (the example's
     ids before it), ``length``, ``loss_tokens`` (its last ones), ``doc_tokens`` and ``ids`` (little-endian 32-bit).
+    If an id has more rows than a pool holds, ``repeat`` numbers the equal ones, so that they go to different pools.
     Fewer ``cached_words`` cost time and save memory, about 160 bytes each per worker, and change no id.
     """
     spark = docs.sparkSession
@@ -85,8 +87,9 @@ def cut_examples(
         pieces = [_pieces(np.concatenate([head, rest, end]), len(head), limits) for head, rest in zip(given, taught)]
         return pa.array(pieces, kind)
 
-    pieces = slice_function(cut, _PIECES)(_prompt(prompt), whole_text())
-    return docs.select(F.col("doc_id").cast("long"), F.inline_outer(pieces))
+    examples = docs.select(F.col("doc_id").cast("long"), _prompt(prompt).alias("prompt"), whole_text().alias("text"))
+    pieces = slice_function(cut, _PIECES)("prompt", "text")
+    return with_repeat_numbers(examples, "doc_id", POOL_PIECES).select("doc_id", F.inline_outer(pieces), "repeat")
 
 
 def expected_pieces(docs: DataFrame, limits: Limits = Limits(), prompt: str | None = None) -> int:
@@ -101,7 +104,7 @@ def with_placements(pieces: DataFrame, limits: Limits = Limits(), piece_count: i
 
     Null counts as 0, and a piece that exceeds a limit on its own raises an error. Ties are broken by a hash of the
     whole row, so the layout does not depend on how the input is partitioned. ``piece_count`` may be rough; it saves
-    counting the rows. A pool that is swollen by repeats of one row is packed a bounded part at a time.
+    counting the rows. Rows that are equal in every column share a pool, which is packed a bounded part at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     pools = 1 + (pieces.count() if piece_count is None else piece_count) // POOL_PIECES
