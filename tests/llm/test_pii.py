@@ -30,6 +30,7 @@ RULES = {
 }
 PLAIN = [*"@@..  -+_()é😀", "a", "b.c", "1", ".1", ".25", "0256", "00001", "4111 1111", "11111111", "+49 30"]
 DISGUISES = [*"\u200b＠１оİ", " at ", " AT ", " dot ", "[at]", " (dot) ", "one", " Two", " five ", "plus ", " . "]
+ESCAPES = ["&#64;", "&#x2E;", "&#49;", "&#1;", "&#xD800;", "&#9999999;", "%40", "&nbsp;"]
 
 
 def expected_spans(text):
@@ -48,7 +49,7 @@ def test_the_detectors_find_what_their_patterns_state(text):
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(PLAIN + DISGUISES * 2), min_size=8, max_size=40).map("".join))
+@given(st.lists(st.sampled_from(PLAIN + DISGUISES * 2 + ESCAPES), min_size=8, max_size=40).map("".join))
 def test_deobfuscation_only_adds_spans_and_they_lie_in_the_source(text):
     plain, spans = personal_spans(text)
     assert plain == expected_spans(text) and set(plain) <= set(spans)
@@ -64,11 +65,14 @@ def test_deobfuscation_only_adds_spans_and_they_lie_in_the_source(text):
         ("email", "ann AT example.org"),
         ("email", "ann @ example . org"),
         ("email", "аnn＠exa\u200bmple．оrg"),
+        ("email", "&#97;nn&commat;example&#x2e;or&#103;"),
+        ("email", "ann%40example%2Eorg"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "192 dot 0 dot 2 dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ １１１１ １１１１ ١١١١"),
         ("card", "Four one, one-one 1111 1111 111 one"),
+        ("phone", "%2B1&nbsp;202&nbsp;555&nbsp;0143"),
         ("phone", "plus one (202) five five five 0143"),
         ("phone", "+vier neun drei null fünf fünf fünf null eins"),
     ],
@@ -87,7 +91,7 @@ def test_ordinary_sentences_hold_nothing(text):
     assert personal_spans(text) == ([], [])
 
 
-@pytest.mark.parametrize("unit", [*"a1 о", "a@", "1 ", "+1", "one ", "a dot ", "a at ", "a at b dot ", "[at]"])
+@pytest.mark.parametrize("unit", [*"a1 о", "a@", "1 ", "+1", "one ", "a dot ", "a at ", "a at b dot ", "[at]", "%40"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     personal_spans(unit * 30_000 + " at x.y")

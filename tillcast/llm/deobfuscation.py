@@ -3,6 +3,8 @@
 import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from html import unescape
+from urllib.parse import unquote
 
 from tillcast.llm.homoglyphs import plain_form
 
@@ -31,6 +33,7 @@ _DIGIT_RUN = re.compile(
 _RUN_PART = re.compile(rf"plus ?| (?:{_DOT_NAMES}|dash) |[^\W\d]+")
 _SIGNS = {"plus": "+", "dash": "-"} | dict.fromkeys(_DOT_NAMES.split("|"), ".")
 
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%(?:40|2[bBeE])")
 _MAY_BE_HOMOGLYPH = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 _BRACKETED = re.compile(rf"[\[({{<] ?(?:({_AT_NAMES}|@)|{_DOT_NAMES}|\.) ?[\])}}>] {{0,3}}")
 # Between words, "point" is far more often itself than a dot.
@@ -71,7 +74,7 @@ class Deobfuscated:
 
     def __init__(self, source: str):
         self.text, self._steps = source, []
-        for transducer in (homoglyphs, bracketed_signs, spelled_digits, spoken_addresses):
+        for transducer in (escapes, homoglyphs, bracketed_signs, spelled_digits, spoken_addresses):
             if edits := list(transducer(self.text)):
                 self._steps.append(Rewritten(self.text, edits))
                 self.text = self._steps[-1].text
@@ -82,6 +85,12 @@ class Deobfuscated:
         return start, end
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """HTML character references such as ``&#64;``, and the URL escapes of ``@``, ``.`` and ``+``, are written out."""
+    for match in _ESCAPE.finditer(text) if "&" in text or "%" in text else ():
+        yield *match.span(), unescape(unquote(match[0]))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike characters become ASCII, and invisible ones go."""
     for match in _MAY_BE_HOMOGLYPH.finditer(text) if not text.isascii() else ():
