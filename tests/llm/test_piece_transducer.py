@@ -1,6 +1,7 @@
 """The transducer against the SentencePiece library, on a public BPE model and on hand-written unigram ones."""
 
 import os
+import random
 import struct
 from pathlib import Path
 
@@ -12,12 +13,14 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.building import rows_of
 from tests.llm.corpora import in_order, read_rows
-from tillcast.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tillcast.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from tillcast.llm.piece_transducer import MODEL_FILE, PieceDecoder, PieceEncoder, with_decoded_text
 from tillcast.llm.queries import sentencepiece_ids
 from tillcast.llm.texts import cut_lists
 
 FRAGMENTS = [*"abcthe  ▁\n\t.,01é漢😀\0", "the", "ing", "   ", "<s>", "<0x41>", "====", "aaaa", "ǆ", "Ａｂ", "e\u0301"]
+SYMBOLS = ["<Turn>", "<Turn>a", "a<T", "Ａ", "▁<b>"]
+FRAGMENTS += [*SYMBOLS, "<b>", "urn>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=4)
 
 
@@ -25,13 +28,18 @@ def field(number, payload):
     return bytes([number << 3 | 2, len(payload)]) + payload
 
 
+def piece_entries(pieces):
+    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
+    return b"".join(field(1, entry) for entry in entries)
+
+
 def unigram_model(byte_fallback=True):
     """A model file with made-up pieces, whose scores are such that no two paths tie unless they permute pieces."""
     scores = {"▁": -2, "a": -3.01, "b": -3.13, "c": -4.37, "ab": -4.5, "bc": -3.7, "▁a": -4.9, "▁abc": -9.9, "the": -3}
-    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
+    pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE if byte_fallback else CONTROL) for byte in range(256)]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
-    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
-    return b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x98, 0x02, byte_fallback]))
+    return piece_entries(pieces) + field(2, bytes([0x98, 0x02, byte_fallback]))
 
 
 def normalising_model():
@@ -44,10 +52,26 @@ def bpe_model():
     return (Path(os.environ["TOKENIZER_DIR"]) / MODEL_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=[bpe_model, unigram_model, normalising_model])
+def with_symbols(model):
+    known = {piece.text for piece in PieceModel.parse(model).pieces}
+    return model + piece_entries((text, 0, USER_DEFINED) for text in SYMBOLS if text not in known)
+
+
+MODELS = {
+    "bpe": bpe_model,
+    "bpe with symbols": lambda: with_symbols(bpe_model()),
+    "unigram": unigram_model,
+    "unigram without byte fallback": lambda: unigram_model(byte_fallback=False),
+    "normalising": normalising_model,
+    "normalising with symbols": lambda: with_symbols(normalising_model()),
+}
+
+
+@pytest.fixture(scope="module", params=MODELS)
 def coders(request):
-    model = PieceModel.parse(request.param())
-    return PieceEncoder(model), PieceDecoder(model), SentencePieceProcessor(model_proto=request.param())
+    stored = MODELS[request.param]()
+    model = PieceModel.parse(stored)
+    return PieceEncoder(model), PieceDecoder(model), SentencePieceProcessor(model_proto=stored)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -65,6 +89,26 @@ def test_any_ids_decode_as_in_the_library(coders, lists):
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in lists]
 
 
+@pytest.mark.parametrize("base", [unigram_model, normalising_model])
+def test_overlapping_symbols_can_tie_but_the_path_is_as_short_as_the_librarys(base):
+    draw = random.Random(1)
+
+    def weight(ids):
+        chosen = [model.pieces[number] for number in ids]
+        fallback = bytes(int(text[1:-1], 16) for text, _, kind in chosen if kind == BYTE).decode()
+        bonus = sum(0.1 * (len(text.encode()) - 1) for text, _, kind in chosen if kind == USER_DEFINED)
+        return 19.9 * len(fallback) - sum(piece.score for piece in chosen) - bonus
+
+    known = {piece.text for piece in PieceModel.parse(base()).pieces}
+    for _ in range(30):
+        symbols = sorted({"".join(draw.choices("abxé▁漢", k=draw.randint(1, 4))) for _ in range(8)} - known)
+        stored = base() + piece_entries((text, 0, USER_DEFINED) for text in symbols)
+        model, library = PieceModel.parse(stored), SentencePieceProcessor(model_proto=stored)
+        texts = ["".join(draw.choices([*"abcxé 漢", *symbols], k=draw.randint(0, 12))) for _ in range(400)]
+        found = cut_lists(*PieceEncoder(model).encode(pa.array(texts))).to_pylist()
+        assert list(map(weight, found)) == pytest.approx([weight(library.encode(text)) for text in texts], abs=1e-4)
+
+
 def test_every_document_is_encoded_exactly_and_comes_back(spark, corpus):
     library = SentencePieceProcessor(model_proto=bpe_model())
     expected = in_order((number, library.encode(text or ""), True) for number, text in read_rows(corpus))
@@ -77,5 +121,5 @@ def test_missing_and_impossible_ids_have_a_text(spark):
 
 
 def test_a_model_that_would_be_misread_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(unigram_model(byte_fallback=False))
+    with pytest.raises(ValueError, match="unused pieces"):
+        PieceModel.parse(unigram_model() + piece_entries([("abc", 0, UNUSED)]))

@@ -7,7 +7,7 @@ from io import BytesIO
 from typing import NamedTuple, Self
 
 # Kinds of piece and of model, as the file format numbers them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
 # How pieces write a space.
@@ -26,14 +26,20 @@ class PieceModel:
 
     pieces: list[Piece]
     algorithm: int
+    byte_fallback: bool
     character_map: bytes
     adds_leading_space: bool
     collapses_spaces: bool
     unknown_text: str
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, longest first. They are neither normalised nor merged with their neighbours."""
+        return sorted((piece.text for piece in self.pieces if piece.kind == USER_DEFINED), key=len, reverse=True)
+
     @classmethod
     def parse(cls, data: bytes) -> Self:
-        """Read a unigram or BPE model with byte fallback. Raises for a feature that would change the ids unnoticed."""
+        """Read a unigram or BPE model. Raises for a feature that would change the ids unnoticed."""
         sections = list(_fields(data))
         trainer, normaliser, denormaliser = (dict(_fields(dict(sections).get(number, b""))) for number in (2, 3, 5))
         entries = (dict(_fields(value)) for number, value in sections if number == 1)
@@ -41,17 +47,18 @@ class PieceModel:
         algorithm = trainer.get(3, UNIGRAM)
         unsupported = {
             "word or character pieces": algorithm not in (UNIGRAM, BPE),
-            "no byte fallback": not trainer.get(35),
             "spaces at the end of pieces": trainer.get(24),
             "rules for decoding": denormaliser.get(2),
             "unescaped spaces": not normaliser.get(5, True),
-            "user-defined or unused pieces": {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE},
+            "unused pieces": any(piece.kind == UNUSED for piece in pieces),
+            "spaces in user-defined pieces": any(kind == USER_DEFINED and " " in text for text, _, kind in pieces),
         }
         if found := [feature for feature, present in unsupported.items() if present]:
             raise ValueError(f"models with {' or '.join(found)} are not supported")
         return cls(
             pieces,
             algorithm,
+            byte_fallback=bool(trainer.get(35)),
             character_map=normaliser.get(2, b""),
             adds_leading_space=bool(normaliser.get(3, True)),
             collapses_spaces=bool(normaliser.get(4, True)),

@@ -1,5 +1,6 @@
 """The normaliser of a SentencePiece model, as a cascade of deterministic transducers."""
 
+import re
 from itertools import repeat
 
 import numpy as np
@@ -13,7 +14,7 @@ class Normaliser:
     """The model's character map if it has one, then its rules for spaces."""
 
     def __init__(self, model: PieceModel):
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        self._character_map = CharacterMap(model.character_map, model.symbols) if model.character_map else None
         self._adds_leading_space, self._collapses_spaces = model.adds_leading_space, model.collapses_spaces
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -30,24 +31,31 @@ class Normaliser:
 
 
 class CharacterMap:
-    """Rewriting rules such as NFKC, of which the leftmost and then the longest applies.
+    """Rewriting rules such as NFKC, of which the leftmost and then the longest applies. Symbols are copied.
 
     A model stores them as an automaton over bytes in a double array, where the arc that leaves a state on a byte has
     the number ``state ^ byte``. A final state points into a table of replacements that each end in a zero byte.
     """
 
-    def __init__(self, stored: bytes):
+    def __init__(self, stored: bytes, symbols: list[str]):
         size = int.from_bytes(stored[:4], "little")
         units = np.frombuffer(stored, "<u4", size // 4, 4).astype(np.int64)
         self._labels, self._accepts, self._outputs = units & 0x800000FF, units & 0x100 > 0, units & 0x7FFFFFFF
         self._targets = np.arange(len(units)) ^ (units >> 10 << ((units & 0x200) >> 6))
         self._replacements = stored[4 + size :]
+        self._symbol = re.compile(f"(?=({'|'.join(map(re.escape, symbols))}))".encode()) if symbols else None
 
     def __call__(self, text: bytes) -> bytes:
+        rules = {
+            start: (length, self._replacements[output : self._replacements.index(0, output)])
+            for start, (length, output) in self._longest_rules(np.frombuffer(text, np.uint8)).items()
+        }
+        if self._symbol:
+            rules |= {match.start(): (len(match[1]), match[1]) for match in self._symbol.finditer(text)}
         parts, done = [], 0
-        for start, (length, output) in sorted(self._longest_rules(np.frombuffer(text, np.uint8)).items()):
+        for start, (length, replacement) in sorted(rules.items()):
             if start >= done:
-                parts += [text[done:start], self._replacements[output : self._replacements.index(0, output)]]
+                parts += [text[done:start], replacement]
                 done = start + length
         return b"".join([*parts, text[done:]])
 

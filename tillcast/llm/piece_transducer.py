@@ -4,6 +4,7 @@ A model compiles into three transducers over the tropical semiring (min, +):
 
 * N, the normaliser, which rewrites characters and spaces, and is deterministic.
 * L, the lexicon, which reads a piece and writes its id, or reads any other character and writes the ids of its bytes.
+  Without byte fallback, it writes the unknown id once for each run of such characters.
 * G, which weighs each piece by the one before it.
 
 The ids of a text are the output of the shortest path through text ∘ N ∘ L ∘ G, which is expanded on the fly. In a
@@ -12,6 +13,7 @@ don't add up along a path. There every piece weighs 1, and G gives infinite weig
 not leave side by side. Exactly one path stays finite, and it is the merges' own (Berglund and van der Merwe, 2023).
 """
 
+import re
 from collections.abc import Callable, Iterable
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, Piece, PieceModel
+from tillcast.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, USER_DEFINED, Piece, PieceModel
 from tillcast.llm.piece_normaliser import Normaliser
 from tillcast.llm.texts import (
     cut_bytes,
@@ -42,6 +44,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 # How much more a fallback arc weighs than the heaviest piece.
 FALLBACK_PENALTY = 10.0
 
+# What a user-defined piece weighs in a unigram model, for each byte after its first.
+SYMBOL_BYTE_WEIGHT = -0.1
+
 _CACHED_PAIRS = 200_000
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -93,20 +98,30 @@ class PieceEncoder(WordEncoder):
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._ids = {(piece.kind, piece.text): ID_TYPE.type(n).tobytes() for n, piece in enumerate(model.pieces)}
         self._fallback_weight = max(map(self._piece_weight, self._scores)) + FALLBACK_PENALTY
-        self._alphabet = {text for text in self._scores if len(text) == 1}
+        self._unknown = None if model.byte_fallback else [piece.kind for piece in model.pieces].index(UNKNOWN)
+        self._symbols = model.symbols
+        texts = [*self._scores, *self._symbols]
+        self._alphabet = {text for text in texts if len(text) == 1}
         self._normalise = Normaliser(model)
         # Indexed by two bytes. A continuation byte always belongs with the byte before it.
         self._never_joined = np.arange(1 << 16) & 0xC0 != 0x80
-        self._never_joined[[256 * a + b for text in self._scores for a, b in pairwise(text.encode())]] = False
+        self._never_joined[[256 * a + b for text in texts for a, b in pairwise(text.encode())]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return super().encode(self._normalise(texts.cast(pa.string())))
+        ids, offsets = super().encode(self._normalise(texts.cast(pa.string())))
+        return (ids, offsets) if self._unknown is None else _without_repeats_of(self._unknown, ids, offsets)
 
     def starts_word(self, data: np.ndarray) -> np.ndarray:
         return self._never_joined[np.roll(data, 1).astype(np.uint16) << 8 | data]
 
     def encode_words(self, words: pa.Array) -> list[bytes]:
-        return list(map(self._shortest_path, words.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
+        solve = self._path_through_symbols if self._is_bpe and self._symbols else self._shortest_path
+        return list(map(solve, words.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
+
+    def _path_through_symbols(self, word: str) -> bytes:
+        """A BPE path must take the leftmost, then longest user-defined pieces, so only the gaps are searched."""
+        parts = enumerate(self._symbol.split(word))
+        return b"".join(self._ids[USER_DEFINED, part] if at % 2 else self._shortest_path(part) for at, part in parts)
 
     def _lattice(self, word: str) -> Iterable[tuple[int, Arc]]:
         """word ∘ L: every arc with the position of its last character, in the order of those positions."""
@@ -114,12 +129,17 @@ class PieceEncoder(WordEncoder):
         if self._alphabet.issuperset(word):
             return arcs
         fallbacks = [
-            (at, (char, b"".join(self._ids[BYTE, f"<0x{byte:02X}>"] for byte in char.encode()), self._fallback_weight))
+            (at, (char, self._fallback_ids(char), self._fallback_weight))
             for at, char in enumerate(word)
             if char not in self._alphabet
         ]
         return sorted([*arcs, *fallbacks], key=lambda arc: arc[0])
 
+    def _fallback_ids(self, char: str) -> bytes:
+        if self._unknown is not None:
+            return ID_TYPE.type(self._unknown).tobytes()
+        return b"".join(self._ids[BYTE, f"<0x{byte:02X}>"] for byte in char.encode())
+
     def _shortest_path(self, word: str) -> bytes:
         """Relax the lattice's arcs in order. One state per position is enough: G is free, or lets only one through."""
         pair_weight = self._pair_weight
@@ -140,9 +160,15 @@ class PieceEncoder(WordEncoder):
         lexicon = ahocorasick.Automaton()
         for text in self._scores:
             lexicon.add_word(text, (text, self._ids[NORMAL, text], self._piece_weight(text)))
+        for text in self._symbols:
+            lexicon.add_word(text, (text, self._ids[USER_DEFINED, text], SYMBOL_BYTE_WEIGHT * (len(text.encode()) - 1)))
         lexicon.make_automaton()
         return lexicon
 
+    @cached_property
+    def _symbol(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, self._symbols))})")
+
     @cached_property
     def _pair_weight(self) -> Callable[[str, str], float]:
         """The arcs of G, each worked out when a path first needs it."""
@@ -194,6 +220,13 @@ class PieceDecoder:
         return first - starts + self._drops_space[ids[first]]
 
 
+def _without_repeats_of(piece: int, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts, with each run of one piece within a text reduced to its first id."""
+    stays = np.append((ids != piece) | (np.roll(ids, 1) != piece), True)
+    stays[offsets] = True
+    return ids[stays[:-1]], offsets_of(stays)[offsets]
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

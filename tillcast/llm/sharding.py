@@ -4,7 +4,7 @@ Groups are laid end to end in the order of their SHA-256, which mixes the corpus
 feasible capacity is found by binary search, checking each capacity by filling shards greedily, and the cuts are those
 of that check. All of this is Spark SQL expressions.
 
-The search never sees all groups. They are added up in a tree of blocks. It starts from the top blocks, and pretends that
+The search never sees all groups, which are added up in a tree of blocks. It starts from the top ones, and pretends that
 a block can be cut anywhere, which can only lower the capacity. The blocks that the cuts fall into are then replaced by
 their parts, and it searches again. Once every cut lies between two groups, the capacity is both feasible and minimal.
 """
