@@ -10,7 +10,8 @@ from tillcast.llm import pii, secret_scan, spans
 from tillcast.llm.exact_dedup import find_exact_copies
 from tillcast.llm.fuzzy_hash import with_fingerprints
 from tillcast.llm.language_model import score_documents, train_language_model
-from tillcast.llm.packing import cut_examples, expected_pieces, with_placements
+from tillcast.llm.lookups import counted
+from tillcast.llm.packing import cut_examples, with_placements
 from tillcast.llm.piece_transducer import with_piece_ids
 from tillcast.llm.sharding import document_size, with_shards
 from tillcast.llm.simhash import find_near_copies
@@ -100,9 +101,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Lay all documents out in training sequences, with a checksum in place of each piece's ids."""
-    docs = read_documents(spark, folder)
-    pieces = cut_examples(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return with_placements(pieces, piece_count=expected_pieces(docs)).select(
+    cut = cut_examples(read_documents(spark, folder))
+    pieces, count = counted(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return with_placements(pieces, piece_count=count).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
 
