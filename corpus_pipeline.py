@@ -15,9 +15,8 @@ from tillcast.llm.packing import pack_documents
 from tillcast.llm.pii import redact_personal_data
 from tillcast.llm.queries import read_documents, read_table
 from tillcast.llm.simhash import drop_near_copies
-from tillcast.llm.texts import prefer_small_batches
 from tillcast.llm.toxicity import drop_toxic, learn_lexicon
-from tillcast.session import build_session
+from tillcast.session import build_session, prefer_small_batches
 from tillcast.sources.locations import Location, scratch_folder, unique_name
 
 # The same executors run all stages and keep what each has allocated, so batches and the word cache are kept small.

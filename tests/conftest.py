@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import DataFrameWriter
 
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
 from tillcast.operators.skew import HOT_ROWS_SETTING
 from tillcast.schemas import INPUT_TABLES
-from tillcast.session import build_session
+from tillcast.session import BATCH_BYTES_SETTING, build_session
 from tillcast.sources.warehouse import Warehouse
 
 # No result may depend on a time zone, so the session and the JVM get two different ones with daylight saving time.
@@ -80,6 +81,32 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def largest_batch(spark, monkeypatch):
+    """An accumulator of the most bytes that ``mapInArrow`` hands Python at once, in a session that sets no limit."""
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        addInPlace = staticmethod(max)
+
+    largest, frames = spark.sparkContext.accumulator(0, Largest()), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def measuring(rows, function, schema):
+        def measured(batches):
+            for batch in batches:
+                largest.add(batch.nbytes)
+                yield batch
+
+        return map_in_arrow(rows, lambda batches: function(measured(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", measuring)
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    return largest
+
+
 @pytest.fixture
 def hot_keys(spark):
     """Let keys of any size count as hot, so that small tables take the ways meant for them."""

@@ -8,6 +8,7 @@ exactly the same scores.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import pairwise
 from typing import Self
 
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillcast.llm.count_filter import CountFilter, build_shard, shard_of, typical_counts
-from tillcast.llm.lookups import KEY_TYPE, document_key, numbered
-from tillcast.llm.texts import SLICE_BYTES, Batches, cut_lists, mix, offsets_of, sliced, whole_text
+from tillcast.llm.lookups import KEY_TYPE, LARGE_ROWS, document_key, numbered, settled
+from tillcast.llm.texts import SLICE_BYTES, Batches, cut_lists, mix, offsets_of, regrouped, sliced, whole_text
 from tillcast.llm.words import END, Vocabulary, count_words, tokenize
-from tillcast.sources.locations import Location, materialize
+from tillcast.session import prefer_small_batches
+from tillcast.sources.locations import Location
 
-MAX_BROADCAST_BYTES = 128 << 20
+# Every Python worker holds its own copy of a filter that is broadcast.
+MAX_BROADCAST_BYTES = 16 << 20
+
+# Probes take more room than their texts, so they travel in this many waves, of which only one is on disk at a time.
+PROBE_WAVES = 3
 
 # A text begins after an end, whose count is therefore the number of times that a first word was seen.
 _START = np.uint64(xxh64_intdigest(END.encode()))
@@ -57,7 +63,7 @@ class LanguageModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder. Its settings come last, so a model that can be loaded is complete."""
-        self.filter.write.parquet(f"{folder}/filter")
+        self.filter.write.options(**LARGE_ROWS).parquet(f"{folder}/filter")
         self.vocabulary.counts.write.parquet(f"{folder}/vocabulary")
         sizes = {"shards": self.shards, "tokens": self.vocabulary.tokens, "words": self.vocabulary.size}
         settings = json.dumps(sizes | {"smoothing": asdict(self.smoothing)})
@@ -75,18 +81,19 @@ def train_language_model(
     docs: DataFrame, smoothing: Smoothing = Smoothing(), ngrams_per_shard: int = 2_000_000
 ) -> LanguageModel:
     """Count all n-grams up to the order, and store them in the filter. Repeated rows count each time."""
+    prefer_small_batches(docs.sparkSession)
     vocabulary = count_words(docs)
     shards = 1 + vocabulary.tokens * smoothing.order // ngrams_per_shard
 
     def count(batches: Batches) -> Batches:
-        for batch in sliced(batches, limit=2 * SLICE_BYTES):
+        for batch in regrouped(batches, limit=2 * SLICE_BYTES):
             ngrams = _ngrams(*_hashed_tokens(batch["text"]), smoothing.order)
             keys, counts = np.unique(np.concatenate([keys[whole] for keys, whole in ngrams]), return_counts=True)
             yield _by_shard(keys, shards, counts=counts.astype(np.int32))
 
     def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0)
-        for batch in batches:
+        for batch in regrouped(batches, "keys", 4 * SLICE_BYTES):
             keys, places = np.unique(np.concatenate([keys, batch["keys"].flatten()]), return_inverse=True)
             counts = np.bincount(places, np.concatenate([counts, batch["counts"].flatten()]))
         bits = build_shard(keys, counts)
@@ -95,7 +102,7 @@ def train_language_model(
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count, "shard int, keys array<long>, counts array<int>")
     built = partial.groupBy("shard").applyInArrow(build, "shard int, size long, bits binary")
-    return LanguageModel(materialize(built, "count_filter"), shards, vocabulary, smoothing)
+    return LanguageModel(settled(built, "count_filter", LARGE_ROWS), shards, vocabulary, smoothing)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -106,6 +113,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
 
     Texts of any length are read whole. Every row, repeated or not, gives one row, and other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     size = model.filter.agg(F.sum("size")).first()[0] or 0
     scores = (_score_by_broadcast if size <= max_broadcast_bytes else _score_by_shuffle)(texts, model)
@@ -130,18 +138,21 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each block of texts asks once for each of its n-grams, so a frequent n-gram adds little to its shard's work."""
+    """Each block of texts asks once for each of its n-grams, so a frequent n-gram adds little to its shard's work.
+
+    A task holds one block or one shard at a time. Answers are bare levels, in the order in which they were asked for.
+    """
     smoothing, total, shards = model.smoothing, model.vocabulary.add_one_total, model.shards
 
     def into_blocks(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            columns = (batch["key"], *(values.view(np.int64) for values in _hashed_tokens(batch["text"])))
-            yield pa.record_batch([cut_lists(part, [0, len(part)]) for part in columns], ["texts", "tokens", "at"])
+        for batch in regrouped(batches):
+            yield _packed(batch["key"], *_hashed_tokens(batch["text"]))
 
     def ask(batches: Batches) -> Batches:
         for block in sliced(batches, "tokens", limit=1):
             ngrams = _ngrams(*_unpacked(block), smoothing.order)
-            questions = _by_shard(np.unique(np.concatenate([[_START], *(keys for keys, _ in ngrams)])), shards)
+            keys = np.sort(np.concatenate([[_START], *(keys for keys, _ in ngrams)]))
+            questions = _by_shard(keys[np.append(True, keys[1:] != keys[:-1])], shards)
             yield questions.append_column("row", pa.repeat(block["row"][0], len(questions)))
 
     def answer(batches: Batches) -> Batches:
@@ -150,26 +161,33 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
             for start, end in pairwise(_run_offsets(batch["shard"].to_numpy())):
                 if batch["shard"][start].as_py() != held:
                     held, bits = batch["shard"][start].as_py(), batch["bits"][start].as_py() or b""
-                questions = batch[start:end].select(["row", "keys"]).drop_null()
+                questions = batch[start:end].select(["row", "shard", "keys"]).drop_null()
                 levels = CountFilter(bits, np.array([0, len(bits)])).levels(questions["keys"].flatten().to_numpy())
                 sizes = questions["keys"].value_lengths().to_numpy()
-                yield questions.append_column("levels", cut_lists(levels, offsets_of(sizes)))
+                yield questions.drop_columns("keys").append_column("levels", cut_lists(levels, offsets_of(sizes)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, levels = (answers[name].combine_chunks().flatten().to_numpy() for name in ("keys", "levels"))
-        in_key_order = levels[np.argsort(keys.view(np.uint64))]
-        return pa.table(_scores(block["texts"][0].values, *_unpacked(block), lambda _: in_key_order, smoothing, total))
-
-    schema = f"texts array<{KEY_TYPE}>, tokens array<long>, at array<long>"
-    blocks = numbered(texts.mapInArrow(into_blocks, schema), "token_blocks")
-    answers = (
-        blocks.mapInArrow(ask, "shard int, keys array<long>, row long")
-        .unionByName(model.filter.select("shard", "bits"), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.isnull("bits"))
-        .mapInArrow(answer, "row long, keys array<long>, levels array<byte>")
-    )
-    return blocks.groupBy("row").cogroup(answers.groupBy("row")).applyInArrow(score, _SCORES)
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            levels, answered = np.empty(len(keys), np.int8), answers.sort_by("shard")["levels"].combine_chunks()
+            levels[_shard_order(shard_of(keys, shards), shards)] = answered.flatten().to_numpy()
+            return levels
+
+        return pa.table(_scores(block["texts"][0].values, *_unpacked(block), levels_of, smoothing, total))
+
+    def score_wave(wave: DataFrame) -> DataFrame:
+        answers = (
+            wave.mapInArrow(ask, "shard int, keys array<long>, row long")
+            .unionByName(model.filter.select("shard", "bits"), allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.isnull("bits"))
+            .mapInArrow(answer, "row long, shard int, levels array<byte>")
+        )
+        return settled(wave.groupBy("row").cogroup(answers.groupBy("row")).applyInArrow(score, _SCORES), "scores")
+
+    schema = f"texts array<{KEY_TYPE}>, tokens binary, at array<long>"
+    blocks = numbered(texts.mapInArrow(into_blocks, schema), "token_blocks", LARGE_ROWS)
+    wave_of_block = F.pmod(F.xxhash64("row"), PROBE_WAVES)
+    return reduce(DataFrame.union, [score_wave(blocks.where(wave_of_block == wave)) for wave in range(PROBE_WAVES)])
 
 
 def _scores(
@@ -221,16 +239,31 @@ def _preceding(values: np.ndarray, offsets: np.ndarray, at_start: np.generic) ->
 def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> pa.RecordBatch:
     """One row for each shard that has keys, with the list of its ``keys`` and the lists of their values."""
     shard = shard_of(keys, shards)
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    order = _shard_order(shard, shards)
     offsets = _run_offsets(shard[order])
     columns = {"keys": keys.view(np.int64), **values}
     lists = {name: cut_lists(column[order], offsets) for name, column in columns.items()}
     return pa.record_batch({"shard": shard[order[offsets[:-1]]], **lists})
 
 
+def _shard_order(shard: np.ndarray, shards: int) -> np.ndarray:
+    return np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+
+
 def _run_offsets(shards: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
 
 
+def _packed(names: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """A block of texts as one row, with its tokens compressed."""
+    return pa.record_batch({
+        "texts": cut_lists(names, [0, len(names)]),
+        "tokens": [pa.compress(tokens.view(np.uint8), "zstd", asbytes=True)],
+        "at": cut_lists(offsets, [0, len(offsets)]),
+    })
+
+
 def _unpacked(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return block["tokens"][0].values.to_numpy().view(np.uint64), block["at"][0].values.to_numpy()
+    offsets = block["at"][0].values.to_numpy()
+    tokens = pa.decompress(block["tokens"][0].as_buffer(), 8 * int(offsets[-1]), "zstd")
+    return np.frombuffer(tokens, np.uint64), offsets

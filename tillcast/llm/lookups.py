@@ -1,12 +1,13 @@
 """Joins between documents and narrow tables about them, which hold up when one key has a large share of the rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.texts import whole_text
 from tillcast.operators.skew import task_count
+from tillcast.session import with_setting
 from tillcast.sources.locations import materialize, unique_name
 
 # Tables of fixed-width keys are broadcast up to this many rows, and shuffled beyond.
@@ -17,6 +18,17 @@ CROWDED_KEYS = 10_000
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+# Write options for rows of about a megabyte that do not compress. Parquet would otherwise buffer a hundred rows before
+# it first looks at their size, and a scan would load thousands at once.
+LARGE_ROWS = {
+    "compression": "none",
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+
 
 def document_key() -> Column:
     """What finds a row again in its table, even if its id is null or repeated. Only repeated rows share it."""
@@ -29,9 +41,15 @@ def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
-def numbered(rows: DataFrame, purpose: str) -> DataFrame:
+def settled(rows: DataFrame, purpose: str, write_options: Mapping[str, object] | None = None) -> DataFrame:
+    """Store the rows, and have Spark free the shuffles behind them now rather than at some later garbage collection."""
+    with with_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        return materialize(rows, purpose, write_options)
+
+
+def numbered(rows: DataFrame, purpose: str, write_options: Mapping[str, object] | None = None) -> DataFrame:
     """Store the rows with a unique ``row`` number. Being stored, the numbers hold when a task is run again."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), purpose, write_options)
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:

@@ -54,11 +54,18 @@ def sliced(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
     pa.default_memory_pool().release_unused()
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has its own limit, have it hand Python one slice at a time rather than 64 MB."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, SLICE_BYTES)
+def regrouped(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Batches:
+    """Like ``sliced``, but small batches are also joined, for kernels that gain from seeing many rows together."""
+    held, size = [], 0
+    for batch in sliced(batches, column, max(limit // 4, 1)):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:

@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.lookups import KEY_TYPE, document_key, numbered
-from tillcast.llm.texts import SLICE_BYTES, Batches, cut_lists, offsets_of, sliced, whole_text
-from tillcast.sources.locations import materialize
+from tillcast.llm.lookups import KEY_TYPE, document_key, numbered, settled
+from tillcast.llm.texts import SLICE_BYTES, Batches, cut_lists, offsets_of, regrouped, whole_text
+from tillcast.session import prefer_small_batches
 
 # The token that ends every text. No word is empty, so none can be mistaken for it.
 END = ""
@@ -57,12 +57,13 @@ def count_words(docs: DataFrame) -> Vocabulary:
     """Count every token of the documents, ``END`` included. Tasks add up their own tokens before the shuffle."""
 
     def count(batches: Batches) -> Batches:
-        for batch in sliced(batches, limit=4 * SLICE_BYTES):
+        for batch in regrouped(batches, limit=2 * SLICE_BYTES):
             tokens = tokenize(batch["text"])
             yield pa.record_batch({"word": tokens.words, "occurrences": np.bincount(tokens.codes)})
 
+    prefer_small_batches(docs.sparkSession)
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, occurrences long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), "vocabulary")
+    counts = settled(partial.groupBy("word").agg(F.sum("occurrences").alias("occurrences")), "vocabulary")
     tokens, size = counts.agg(F.sum("occurrences"), F.count("*")).first()
     return Vocabulary(counts, tokens or 0, size)
 
@@ -78,7 +79,7 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
     shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow())
 
     def score_frequent(batches: Batches) -> Batches:
-        for batch in sliced(batches, limit=4 * SLICE_BYTES):
+        for batch in regrouped(batches, limit=2 * SLICE_BYTES):
             tokens = tokenize(batch["text"])
             places = pc.index_in(tokens.words, shared.value["word"].cast(pa.string()))
             counts = shared.value["occurrences"].take(places).fill_null(0).to_numpy()
@@ -91,6 +92,7 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
                 "rare": cut_lists(tokens.words.take(tokens.codes[is_rare]), offsets_of(is_rare)[tokens.offsets]),
             })
 
+    prefer_small_batches(docs.sparkSession)
     schema = f"key {KEY_TYPE}, n_tokens long, known long, gain double, rare array<string>"
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     rows = numbered(texts.mapInArrow(score_frequent, schema), "unigram_scores")
