@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tests.building import at, day, write_tables
 from tests.comparing import assert_equal_tables
+from tillcast.operators import skew
 from tillcast.plans import accuracy, evaluation, features, forecasts, models, orders, prediction, sales, training
 from tillcast.sources.inputs import read_table
 from tillcast.sources.snapshot_table import upsert_by
@@ -102,3 +104,21 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 )
 def test_large_tables_are_scanned_no_more_often_than_needed(plan_of, job, table, scans):
     assert len(re.findall(f"FileScan .*/{table}", plan_of(job))) == scans
+
+
+ORDER_JOINS = [
+    features.feature_table_build,
+]
+
+
+@pytest.mark.parametrize("job", ORDER_JOINS, ids=lambda job: job.__name__)
+def test_more_orders_are_joined_in_more_tasks(spark, tmp_path, monkeypatch, plan_of, job):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    tasks = skew.task_count(spark) + 3
+    inputs = write_tables(
+        tmp_path,
+        raw_orders=[(number, 1, 1, at(day(-number)), 5.0) for number in range(2 * tasks)],
+        raw_order_items=[(number, 1, "soup", 1, 5.0) for number in range(2 * tasks)],
+        feature_lookups=[],
+    )
+    assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", plan_of(job, inputs))) == {str(tasks)}

@@ -27,6 +27,9 @@ _BUCKETS_PER_TASK = 16
 
 COPIES_PER_BUNDLE = 16
 
+# A task that aggregates and joins holds each row several times over, in hash tables and sort buffers.
+ROWS_PER_TASK = 500_000
+
 
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
@@ -39,10 +42,14 @@ def task_count(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold hot keys, each with the number of ``pieces`` to cut it into. False without any."""
+    """The hash buckets that hold hot keys, each with the number of ``pieces`` to cut it into. False without any.
+
+    ``total_rows`` counts the rows of all keys, hot or not.
+    """
 
     bucket: Column
     pieces: dict[int, int]
+    total_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], count: str | None = None) -> HotKeys:
@@ -54,8 +61,9 @@ class HotKeys:
         bucket = F.pmod(F.xxhash64(*keys), _BUCKETS_PER_TASK * tasks).cast("int")
         counts = dict(rows.groupBy(bucket).agg(F.sum(count or F.lit(1))).collect())
         floor = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        limit = max(sum(counts.values()) / (_PIECES_PER_TASK * tasks), floor)
-        return cls(bucket, {number: math.ceil(size / limit) for number, size in counts.items() if size > limit})
+        total = sum(counts.values())
+        limit = max(total / (_PIECES_PER_TASK * tasks), floor)
+        return cls(bucket, {number: math.ceil(size / limit) for number, size in counts.items() if size > limit}, total)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -119,11 +127,15 @@ def join_reduced(left: DataFrame, right: DataFrame, key: str, reduce_left: Step,
 
     Ordinary keys are shuffled once, for the aggregations and the join alike. The rows of a key that is hot on either
     side are aggregated where they lie, and what is left of them is salted.
+
+    The number of tasks follows the number of rows, so larger tables take more tasks and not more memory in each.
     """
     hot = HotKeys.of(left.select(key).unionByName(right.select(key)).where(F.col(key).isNotNull()), [key])
     (left, hot_left), (right, hot_right) = hot.split(left), hot.split(right)
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(hot.total_rows / ROWS_PER_TASK))
+    left, right = left.repartition(tasks, key), right.repartition(tasks, key)
     # Both sides already lie together, so even a small one is not worth broadcasting.
-    joined = reduce_left(left.repartition(key)).join(reduce_right(right.repartition(key)).hint("merge"), key)
+    joined = reduce_left(left).join(reduce_right(right).hint("merge"), key)
     if not hot:
         return joined
     reduced = reduce_left(hot_left)
