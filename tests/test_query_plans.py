@@ -109,6 +109,7 @@ def test_large_tables_are_scanned_no_more_often_than_needed(plan_of, job, table,
 ORDER_JOINS = [
     features.feature_table_build,
     features.orders_to_feature_lookups,
+    orders.daily_sales_from_orders,
 ]
 
 
