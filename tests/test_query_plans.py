@@ -110,6 +110,7 @@ ORDER_JOINS = [
     features.feature_table_build,
     features.orders_to_feature_lookups,
     orders.daily_sales_from_orders,
+    prediction.orders_to_forecast,
 ]
 
 
