@@ -157,3 +157,10 @@ def test_lasso_meets_the_conditions_of_an_optimum(seed):
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):
         replace(DEFAULT_SETTINGS, **change)
+
+
+def test_a_worker_is_handed_only_a_few_megabytes_of_histories_at_once(spark, largest_batch):
+    history = "transform(sequence(1, 700), back -> struct(date_from_unix_date(back) AS date, id + back % 7 AS sales))"
+    many = spark.range(800, numPartitions=1).selectExpr("id AS item", f"{history} AS history")
+    assert rows_of(fitting.fit(many), "item", "n_obs") == [(item, 700) for item in range(800)]
+    assert 0 < largest_batch.value < 3 << 20

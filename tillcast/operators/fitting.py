@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillcast.functions.values import all_present
 from tillcast.operators.solver import Priors, posterior_modes
 from tillcast.schemas import FIT, SERIES
+from tillcast.session import prefer_small_batches
 from tillcast.settings import DEFAULT_SETTINGS, MIN_HISTORY, ModelSettings, widest
 
 EXAMPLE_ROWS = 5
@@ -62,6 +63,8 @@ def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = Fals
                     columns = pa.RecordBatch.from_pylist(models, added_schema).columns
                     yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *added_schema.names])
 
+    # A row holds a whole history, so Spark's usual batch of thousands of rows would fill the Python worker's memory.
+    prefer_small_batches(series.sparkSession)
     return series.mapInArrow(fit_batches, StructType([*(series.schema[name] for name in carried), *added]))
 
 
