@@ -111,6 +111,7 @@ ORDER_JOINS = [
     features.orders_to_feature_lookups,
     orders.daily_sales_from_orders,
     prediction.orders_to_forecast,
+    orders.restaurant_menus,
 ]
 
 
