@@ -164,3 +164,14 @@ def test_a_worker_is_handed_only_a_few_megabytes_of_histories_at_once(spark, lar
     many = spark.range(800, numPartitions=1).selectExpr("id AS item", f"{history} AS history")
     assert rows_of(fitting.fit(many), "item", "n_obs") == [(item, 700) for item in range(800)]
     assert 0 < largest_batch.value < 3 << 20
+
+
+def test_lasso_solves_only_for_its_active_weights(monkeypatch):
+    sizes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda system, sides: sizes.append(len(system.T)) or solve(system, sides))
+    moment = np.zeros((2, 25))
+    moment[0, [3, 20]], moment[1, 7] = (4, -3), 2
+    weights, solved = solver.lasso(np.stack([np.eye(25)] * 2), moment, np.ones(2), np.zeros((2, 25)))
+
+    assert solved.all() and max(sizes) == 2
+    np.testing.assert_array_equal(weights, moment - np.sign(moment))

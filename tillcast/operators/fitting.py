@@ -179,23 +179,24 @@ def _solve_or_fail(problems: list[_Problem | None], layout: ModelSettings, setti
 
 
 def _solve(problems: list[_Problem], layout: ModelSettings, settings: ModelSettings) -> Iterator[dict]:
-    products = np.stack([problem.products for problem in problems])
-    if not np.isfinite(products).all():
-        raise FloatingPointError("the history holds a value that is not finite")
-
     # The layout's harmonics beyond the candidate's orders are left out of the fit, and their weights stay 0.
-    seasons_end, smooth_end = 2 + layout.seasonal_terms, products.shape[1] - layout.changepoints - 1
-    used = np.ones(products.shape[1], dtype=bool)
+    used = np.ones(len(problems[0].products), dtype=bool)
+    seasons_end, smooth_end = 2 + layout.seasonal_terms, len(used) - layout.changepoints - 1
     used[2:seasons_end] = np.concatenate([
         np.arange(2 * full.order) < 2 * own.order for full, own in zip(layout.seasons, settings.seasons)
     ])
+    cells = np.flatnonzero(np.outer(used, used)).reshape(used.sum(), -1)
+    products = np.stack([problem.products.take(cells) for problem in problems])
+    if not np.isfinite(products).all():
+        raise FloatingPointError("the history holds a value that is not finite")
+
     scales = np.repeat(
         [settings.trend_prior_scale, settings.seasonality_prior_scale, settings.regressor_prior_scale],
         [2, settings.seasonal_terms, smooth_end - seasons_end],
     )
     priors = Priors(scales, settings.changepoint_prior_scale, settings.noise_prior_scale, settings.noise_floor)
     counts = np.array([len(problem.columns) for problem in problems], dtype=float)
-    modes = posterior_modes(np.ascontiguousarray(products[:, used][:, :, used]), counts, priors)
+    modes = posterior_modes(products, counts, priors)
     all_weights = np.zeros((len(problems), len(used) - 1))
     all_weights[:, used[:-1]] = modes.weights
 
