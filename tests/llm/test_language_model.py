@@ -14,7 +14,7 @@ from tillcast.llm.count_filter import CountFilter, build_shard, quantise, typica
 from tillcast.llm.language_model import LanguageModel, Smoothing, score_documents, train_language_model
 from tillcast.llm.queries import language_model_scores
 from tillcast.llm.words import count_words, unigram_scores
-from tillcast.session import with_setting
+from tillcast.sources import locations
 
 
 def is_held_out(number):
@@ -101,13 +101,13 @@ def test_a_model_of_nothing_scores_everything_zero(spark):
     assert rows_of(scores, "score", "perplexity") == [(0, 1)] * len(odd_rows())
 
 
-def test_a_task_holds_only_a_few_megabytes_of_a_large_partition(spark, tmp_path, largest_batch):
+def test_a_task_holds_only_a_few_megabytes_of_a_large_partition(spark, tmp_path, monkeypatch, largest_batch):
     # Made-up texts of 1,000 numbers each, 20 MB in one partition.
     text = "array_join(transform(sequence(1, 1000), place -> string(pmod(xxhash64(id, place), 900000))), ' ')"
     docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
-    with with_setting(spark, "spark.checkpoint.dir", str(tmp_path)):
-        model = train_language_model(docs.where("doc_id < 100"), ngrams_per_shard=50_000)
-        shuffled = rows_of(score_documents(docs, model, max_broadcast_bytes=0), "doc_id", "score")
+    monkeypatch.setattr(locations, "scratch_folder", lambda _, purpose: str(tmp_path / locations.unique_name(purpose)))
+    model = train_language_model(docs.where("doc_id < 100"), ngrams_per_shard=50_000)
+    shuffled = rows_of(score_documents(docs, model, max_broadcast_bytes=0), "doc_id", "score")
     assert 0 < largest_batch.value < 6 << 20
     files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert max(file.row_group(at).total_byte_size for file in files for at in range(file.num_row_groups)) < 12 << 20
