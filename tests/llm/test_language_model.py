@@ -1,5 +1,6 @@
 """The count filter's errors, and language-model scores against exact counts."""
 
+import re
 from collections import Counter
 from math import log10, sqrt
 from zlib import crc32
@@ -112,3 +113,16 @@ def test_a_task_holds_only_a_few_megabytes_of_a_large_partition(spark, tmp_path,
     files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert max(file.row_group(at).total_byte_size for file in files for at in range(file.num_row_groups)) < 12 << 20
     assert shuffled[::100] == rows_of(score_documents(docs.where("doc_id % 100 = 0"), model), "doc_id", "score")
+
+
+def test_a_larger_filter_is_built_and_probed_in_more_tasks(spark, written, capsys):
+    docs = numbered(spark, [prose(seed, 200) for seed in range(20)])
+    model = train_language_model(docs, ngrams_per_shard=200)
+    score_documents(docs, model, max_broadcast_bytes=0)
+    for rows in written:
+        rows.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((shard|row)#\w+, (\d+)\)", capsys.readouterr().out)
+    probing = max(spark.sparkContext.defaultParallelism, model.shards // 3)
+    wave = [("row", probing), ("row", probing), ("shard", probing)]
+    assert model.shards > 30
+    assert [(key, int(tasks)) for key, tasks in shuffles] == [("shard", model.shards), *wave * 3]

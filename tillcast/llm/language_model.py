@@ -31,6 +31,9 @@ MAX_BROADCAST_BYTES = 16 << 20
 # Probes take more room than their texts, so they travel in this many waves, of which only one is on disk at a time.
 PROBE_WAVES = 3
 
+# A task of a wave sorts the probes of about this many shards, or about this many blocks of texts with their answers.
+PIECES_PER_TASK = 3
+
 # A text begins after an end, whose count is therefore the number of times that a first word was seen.
 _START = np.uint64(xxh64_intdigest(END.encode()))
 _SCORES = f"key {KEY_TYPE}, n_tokens long, score double"
@@ -86,10 +89,8 @@ def train_language_model(
     shards = 1 + vocabulary.tokens * smoothing.order // ngrams_per_shard
 
     def count(batches: Batches) -> Batches:
-        for batch in regrouped(batches, limit=2 * SLICE_BYTES):
-            ngrams = _ngrams(*_hashed_tokens(batch["text"]), smoothing.order)
-            keys, counts = np.unique(np.concatenate([keys[whole] for keys, whole in ngrams]), return_counts=True)
-            yield _by_shard(keys, shards, counts=counts.astype(np.int32))
+        for batch in regrouped(batches):
+            yield _counts_by_shard(batch["text"], smoothing.order, shards)
 
     def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0)
@@ -101,7 +102,8 @@ def train_language_model(
 
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count, "shard int, keys array<long>, counts array<int>")
-    built = partial.groupBy("shard").applyInArrow(build, "shard int, size long, bits binary")
+    by_shard = partial.repartition(shards, "shard").groupBy("shard")
+    built = by_shard.applyInArrow(build, "shard int, size long, bits binary")
     return LanguageModel(settled(built, "count_filter", LARGE_ROWS), shards, vocabulary, smoothing)
 
 
@@ -140,7 +142,8 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Each block of texts asks once for each of its n-grams, so a frequent n-gram adds little to its shard's work.
 
-    A task holds one block or one shard at a time. Answers are bare levels, in the order in which they were asked for.
+    A task holds one block or one shard at a time, and sorts only a few however many there are. Answers are bare levels,
+    in the order in which they were asked for.
     """
     smoothing, total, shards = model.smoothing, model.vocabulary.add_one_total, model.shards
 
@@ -174,20 +177,23 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
         return pa.table(_scores(block["texts"][0].values, *_unpacked(block), levels_of, smoothing, total))
 
-    def score_wave(wave: DataFrame) -> DataFrame:
+    def score_wave(wave: DataFrame, tasks: int) -> DataFrame:
         answers = (
             wave.mapInArrow(ask, "shard int, keys array<long>, row long")
             .unionByName(model.filter.select("shard", "bits"), allowMissingColumns=True)
-            .repartition("shard")
+            .repartition(tasks, "shard")
             .sortWithinPartitions("shard", F.isnull("bits"))
             .mapInArrow(answer, "row long, shard int, levels array<byte>")
         )
-        return settled(wave.groupBy("row").cogroup(answers.groupBy("row")).applyInArrow(score, _SCORES), "scores")
+        asked, answered = (rows.repartition(tasks, "row").groupBy("row") for rows in (wave, answers))
+        return settled(asked.cogroup(answered).applyInArrow(score, _SCORES), "scores")
 
     schema = f"texts array<{KEY_TYPE}>, tokens binary, at array<long>"
     blocks = numbered(texts.mapInArrow(into_blocks, schema), "token_blocks", LARGE_ROWS)
-    wave_of_block = F.pmod(F.xxhash64("row"), PROBE_WAVES)
-    return reduce(DataFrame.union, [score_wave(blocks.where(wave_of_block == wave)) for wave in range(PROBE_WAVES)])
+    pieces = max(shards, blocks.count() // PROBE_WAVES)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, pieces // PIECES_PER_TASK)
+    waves = (blocks.where(F.pmod(F.xxhash64("row"), PROBE_WAVES) == wave) for wave in range(PROBE_WAVES))
+    return reduce(DataFrame.union, [score_wave(wave, tasks) for wave in waves])
 
 
 def _scores(
@@ -214,6 +220,13 @@ def _scores(
     return pa.record_batch({"key": names, "n_tokens": np.diff(offsets), "score": score})
 
 
+def _counts_by_shard(texts: pa.Array, order: int, shards: int) -> pa.RecordBatch:
+    """The distinct n-grams of some texts with their ``counts``, as rows of ``_by_shard``."""
+    keys = np.concatenate([keys[whole] for keys, whole in _ngrams(*_hashed_tokens(texts), order)])
+    keys, counts = np.unique(keys, return_counts=True)
+    return _by_shard(keys, shards, counts=counts.astype(np.int32))
+
+
 def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, codes, offsets = tokenize(texts)
     hashes = np.fromiter(map(xxh64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)

@@ -79,10 +79,9 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
     shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow())
 
     def score_frequent(batches: Batches) -> Batches:
-        for batch in regrouped(batches, limit=2 * SLICE_BYTES):
+        for batch in regrouped(batches):
             tokens = tokenize(batch["text"])
-            places = pc.index_in(tokens.words, shared.value["word"].cast(pa.string()))
-            counts = shared.value["occurrences"].take(places).fill_null(0).to_numpy()
+            counts = _occurrences(tokens.words, shared.value)
             is_rare = (counts == 0)[tokens.codes]
             yield pa.record_batch({
                 "key": batch["key"],
@@ -110,6 +109,14 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
     )
 
 
+def _occurrences(words: pa.Array, counts: pa.Table) -> np.ndarray:
+    """The count of each of some distinct words, or 0. They are the smaller side, so the hash table is built of them."""
+    places = pc.index_in(counts["word"].cast(pa.string()), words)
+    found = np.zeros(len(words), np.int64)
+    found[places.drop_null().to_numpy()] = counts["occurrences"].filter(places.is_valid()).to_numpy()
+    return found
+
+
 def _count_beyond(counts: DataFrame, words: int) -> int:
     """The smallest count that at most ``words`` words exceed. N tokens have fewer than sqrt(2 N) different counts."""
     for occurrences, number in sorted(counts.groupBy("occurrences").count().collect(), reverse=True):
