@@ -126,3 +126,29 @@ def test_more_orders_are_joined_in_more_tasks(spark, tmp_path, monkeypatch, plan
         feature_lookups=[],
     )
     assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", plan_of(job, inputs))) == {str(tasks)}
+
+
+@pytest.fixture
+def many_orders(spark, tmp_path, monkeypatch):
+    """Restaurants with one order, line and lookup each: enough for four times the session's tasks, at 4 rows a task."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    stores = range(16 * skew.task_count(spark))
+    return write_tables(
+        tmp_path,
+        raw_orders=[(store, store, 1, at(day(-2)), 5.0) for store in stores],
+        raw_order_items=[(store, 1, "soup", 1, 5.0) for store in stores],
+        feature_lookups=[(store, str(store), "1", at(day(0))) for store in stores],
+    )
+
+
+def rows_per_file(stored):
+    return [count for _, count in stored.groupBy("_metadata.file_path").count().collect()]
+
+
+def test_more_features_are_stored_and_looked_up_in_more_tasks(spark, many_orders, warehouse, plan_of):
+    plan = plan_of(features.orders_to_feature_lookups, many_orders, warehouse=warehouse)
+    for table in ("order_features", "online_order_features"):
+        sizes = rows_per_file(warehouse.read(table))
+        assert sum(sizes) == 16 * skew.task_count(spark) and max(sizes) < 16
+    timeline_tasks = re.search(r"hashpartitioning\(restaurant_id#\w+, item_id#\w+, (\d+)\)", plan)[1]
+    assert int(timeline_tasks) == 8 * skew.task_count(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.values import all_present
-from tillcast.operators.skew import HotKeys, in_sorted_blocks
+from tillcast.operators.skew import HotKeys, in_sorted_blocks, tasks_for
 
 
 def as_of_join(
@@ -27,15 +27,21 @@ def as_of_join(
 
     Ordinary keys take one shuffle. The timeline of a key that owns very many rows or versions is cut into blocks, for
     which ``row_id`` has to tell apart the rows of one key and time. Pass ``hot`` if cheaper tables can find such keys.
+    Without it the whole timeline is counted, and the number of tasks then follows its length.
     """
     values = [name for name in versions.columns if name not in keys and name != since]
     changes = versions.where(all_present(*keys, since)).select(
         *keys, F.col(since).alias(at), F.struct(since, *values).alias("version")
     )
     timeline = rows.withColumn("asks", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    hot = HotKeys.of(timeline, keys) if hot is None else hot
+    tasks = None
+    if hot is None:
+        hot = HotKeys.of(timeline, keys)
+        tasks = tasks_for(rows.sparkSession, hot.total_rows)
     answered = hot.route(
-        timeline, ordinary=lambda part: _walk(part, keys, at), hot=lambda part: _walk_blocks(part, keys, at, row_id)
+        timeline,
+        ordinary=lambda part: _walk(part.repartition(tasks, *keys) if tasks else part, keys, at),
+        hot=lambda part: _walk_blocks(part, keys, at, row_id),
     )
     return answered.select(*rows.columns, "version")
 

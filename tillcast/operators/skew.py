@@ -7,12 +7,14 @@ overload a task, and only their rows take a longer way. Both ways give the same
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.session import with_setting
 from tillcast.sources.locations import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -40,6 +42,28 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The number of tasks that gives each about ``ROWS_PER_TASK`` of so many rows, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
+@contextmanager
+def tasks_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Count the rows now, and divide the scans and shuffles that run within the block into ``tasks_for`` that many.
+
+    Spark sizes tasks by compressed bytes, which leaves millions of narrow rows to each. Unlike ``repartition``, this
+    lets an aggregate still reduce a hot key before its shuffle. Rows that need at most a task per core change nothing.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, rows.count())
+    with ExitStack() as settings:
+        if tasks > spark.sparkContext.defaultParallelism:
+            settings.enter_context(with_setting(spark, "spark.sql.files.minPartitionNum", tasks))
+            settings.enter_context(with_setting(spark, "spark.sql.shuffle.partitions", tasks))
+            settings.enter_context(with_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False))
+        yield
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hash buckets that hold hot keys, each with the number of ``pieces`` to cut it into. False without any.
@@ -53,7 +77,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], count: str | None = None) -> HotKeys:
-        """Count the rows per bucket now. This reads only the keys, and its result grows with the cluster alone.
+        """Count the rows per bucket now. This reads only the keys, and gives a few numbers for each task.
 
         A table that already has a ``count`` of each key's rows can stand in for the rows themselves.
         """
@@ -132,7 +156,7 @@ def join_reduced(left: DataFrame, right: DataFrame, key: str, reduce_left: Step,
     """
     hot = HotKeys.of(left.select(key).unionByName(right.select(key)).where(F.col(key).isNotNull()), [key])
     (left, hot_left), (right, hot_right) = hot.split(left), hot.split(right)
-    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(hot.total_rows / ROWS_PER_TASK))
+    tasks = tasks_for(left.sparkSession, hot.total_rows)
     left, right = left.repartition(tasks, key), right.repartition(tasks, key)
     # Both sides already lie together, so even a small one is not worth broadcasting.
     joined = reduce_left(left).join(reduce_right(right).hint("merge"), key)

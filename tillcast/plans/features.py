@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import timestamp
 from tillcast.operators import feature_store, features
 from tillcast.operators.sales import sales_days, series_days
-from tillcast.operators.skew import HotKeys
+from tillcast.operators.skew import HotKeys, tasks_sized_for
 from tillcast.plans.readers import read_order_tables, read_series_days
 from tillcast.schemas import (
     BIGINT,
@@ -62,7 +62,9 @@ def feature_table_build(spark: SparkSession, inputs: Inputs, *, warehouse: Wareh
     come from earlier days only, so they were known at the row's ``event_timestamp``, the day's midnight.
     """
     stored = (warehouse or Warehouse(spark)).snapshot_table("order_features", COMPUTED_FEATURES)
-    stored.replace(features.order_features(*read_order_tables(spark, inputs)))
+    placed, items = read_order_tables(spark, inputs)
+    with tasks_sized_for(items):
+        stored.replace(features.order_features(placed, items))
     return stored.read()
 
 
@@ -140,7 +142,8 @@ def stored_feature_lookups(
     """
     stored, lookups = warehouse.read("order_features"), read_table(spark, inputs, "feature_lookups")
     online = warehouse.snapshot_table("online_order_features", COMPUTED_FEATURES)
-    online.replace(feature_store.current_features(stored, _end_of(as_of)))
+    with tasks_sized_for(stored):
+        online.replace(feature_store.current_features(stored, _end_of(as_of)))
     answered = feature_store.features_as_of(lookups, stored)
     return feature_store.with_online_lags(answered, online.read(), HotKeys.of(lookups, ENTITY))
 
