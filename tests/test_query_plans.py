@@ -152,3 +152,10 @@ def test_more_features_are_stored_and_looked_up_in_more_tasks(spark, many_orders
         assert sum(sizes) == 16 * skew.task_count(spark) and max(sizes) < 16
     timeline_tasks = re.search(r"hashpartitioning\(restaurant_id#\w+, item_id#\w+, (\d+)\)", plan)[1]
     assert int(timeline_tasks) == 8 * skew.task_count(spark)
+
+
+def test_more_sales_days_are_added_up_in_more_tasks(spark, many_orders):
+    settings = spark.conf.getAll
+    sizes = rows_per_file(orders.daily_sales_from_orders(spark, many_orders))
+    assert spark.conf.getAll == settings
+    assert sum(sizes) == 16 * skew.task_count(spark) and max(sizes) < 16
