@@ -159,3 +159,8 @@ def test_more_sales_days_are_added_up_in_more_tasks(spark, many_orders):
     sizes = rows_per_file(orders.daily_sales_from_orders(spark, many_orders))
     assert spark.conf.getAll == settings
     assert sum(sizes) == 16 * skew.task_count(spark) and max(sizes) < 16
+
+
+def test_days_without_orders_count_toward_the_tasks_of_a_fit(spark, many_orders, plan_of):
+    plan = plan_of(prediction.orders_to_forecast, many_orders)
+    assert re.findall(r"hashpartitioning\(store#\w+, item#\w+, (\d+)\)", plan) == [str(12 * skew.task_count(spark))]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import midnight
 from tillcast.functions.values import all_present
-from tillcast.operators.skew import HotKeys
+from tillcast.operators.skew import HotKeys, tasks_for
 from tillcast.schemas import SALES_KEY, SERIES
 from tillcast.settings import LOOKBACK_DAYS, MIN_HISTORY
 
@@ -130,6 +130,13 @@ def fill_missing_days(days: DataFrame, end: date) -> DataFrame:
     )
 
 
+def spread_for_filling(days: DataFrame, end: date) -> DataFrame:
+    """Group sales days by series, in as many tasks as they need once ``fill_missing_days`` has made them dense."""
+    spans = days.where(F.col("date") <= end).groupBy(*SERIES).agg(F.min("date").alias("first"))
+    (dense_rows,) = spans.agg(F.sum(F.datediff(F.lit(end), "first") + 1)).first()
+    return days.repartition(tasks_for(days.sparkSession, dense_rows or 0), *SERIES)
+
+
 def in_date_ranges(rows: DataFrame) -> DataFrame:
     """Divide rows with few copies of any day into even ranges of dates.
 

@@ -15,7 +15,7 @@ from tillcast.functions import dates
 from tillcast.functions.values import all_present, non_negative
 from tillcast.operators import fitting, registry, regression, scoring
 from tillcast.operators.forecasts import forecast_counts
-from tillcast.operators.sales import fill_missing_days, series_history
+from tillcast.operators.sales import fill_missing_days, series_history, spread_for_filling
 from tillcast.plans.orders import daily_sales_from_orders
 from tillcast.plans.readers import read_series_days
 from tillcast.plans.sales import SALES_HISTORY, sales_history_upsert
@@ -163,7 +163,8 @@ def orders_to_forecast(
     run = TrainingRun(warehouse or Warehouse(spark), run_name("orders", as_of, horizon, settings), settings)
 
     def train() -> None:
-        dense = fill_missing_days(daily_sales_from_orders(spark, inputs, warehouse=run.warehouse), as_of)
+        sold = daily_sales_from_orders(spark, inputs, warehouse=run.warehouse)
+        dense = fill_missing_days(spread_for_filling(sold, as_of), as_of)
         run.save(fitting.train(fitting.histories(dense, F.count_if("observed")), settings))
 
     return _train_and_forecast(run, train, horizon).select(FORECAST)
