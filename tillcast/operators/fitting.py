@@ -53,15 +53,18 @@ def fit(series: DataFrame, *candidates: ModelSettings, keep_history: bool = Fals
     added = [field for field in _CANDIDATE_FIT if keep_history or field.name != "fitted"]
     added_schema = to_arrow_schema(StructType(added))
 
+    # A stack's matrices are most of a worker's memory. In a scope of their own, they go before the next ones are built.
+    def fit_stack(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        problems = _pose_all(rows["history"], layout)
+        for index, settings in enumerate(candidates):
+            models = [{"candidate": index, **model} for model in _solve_or_fail(problems, layout, settings)]
+            columns = pa.RecordBatch.from_pylist(models, added_schema).columns
+            yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *added_schema.names])
+
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SERIES_PER_STACK):
-                rows = batch.slice(start, SERIES_PER_STACK)
-                problems = _pose_all(rows["history"], layout)
-                for index, settings in enumerate(candidates):
-                    models = [{"candidate": index, **model} for model in _solve_or_fail(problems, layout, settings)]
-                    columns = pa.RecordBatch.from_pylist(models, added_schema).columns
-                    yield pa.record_batch([*rows.select(carried).columns, *columns], [*carried, *added_schema.names])
+                yield from fit_stack(batch.slice(start, SERIES_PER_STACK))
 
     # A row holds a whole history, so Spark's usual batch of thousands of rows would fill the Python worker's memory.
     prefer_small_batches(series.sparkSession)
