@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.building import at, day, write_tables
+from tests.building import at, day, rows_of, write_tables
 from tests.comparing import assert_equal_tables
 from tillcast.operators import skew
 from tillcast.plans import accuracy, evaluation, features, forecasts, models, orders, prediction, sales, training
+from tillcast.session import with_setting
 from tillcast.sources.inputs import read_table
 from tillcast.sources.snapshot_table import upsert_by
 
@@ -164,3 +165,15 @@ def test_more_sales_days_are_added_up_in_more_tasks(spark, many_orders):
 def test_days_without_orders_count_toward_the_tasks_of_a_fit(spark, many_orders, plan_of):
     plan = plan_of(prediction.orders_to_forecast, many_orders)
     assert re.findall(r"hashpartitioning\(store#\w+, item#\w+, (\d+)\)", plan) == [str(12 * skew.task_count(spark))]
+
+
+def test_more_lines_are_read_for_the_menus_in_more_tasks(spark, many_orders):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "menus")
+    with with_setting(spark, "spark.sql.files.openCostInBytes", 1):
+        menus = rows_of(orders.restaurant_menus(spark, many_orders))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup("menus")]
+    scans = [tracker.getStageInfo(stages[0]).numTasks for stages in jobs if len(stages) == 1]
+    assert menus == [(store, 1, "soup") for store in range(16 * skew.task_count(spark))]
+    assert sum(tasks >= 4 * skew.task_count(spark) for tasks in scans) == 3
